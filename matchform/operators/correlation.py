@@ -1,0 +1,75 @@
+"""Pearson correlations over pairwise-complete rows, for many pairs of columns in one pass.
+
+Spark's ``corr`` raises on a constant column and MLlib's matrix cannot skip nulls pair by pair.
+"""
+
+from collections.abc import Sequence
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from matchform.functions import sql
+from matchform.functions.numeric import clip
+from matchform.operators.summaries import Summary, ship_with_tasks, summarize
+
+ship_with_tasks(__name__)
+
+# What is kept per pair: its row count, both means, and the sums of squared and crossed deviations.
+_MOMENTS = ("n", "mean_a", "mean_b", "square_a", "square_b", "cross")
+
+# A spread this small, relative to the values, is floating-point noise on a constant.
+NOISE = 1e-13
+
+
+def correlations(rows: DataFrame, left: Sequence[str], right: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """One row per group and pair: ``column_a`` from ``left``, ``column_b`` from ``right``, ``r`` and ``n_pairs``.
+
+    A pair uses the rows where both its columns have a value. ``r`` is null if either is constant there.
+    """
+    moments = Summary(len(_MOMENTS), partial(_pair_moments, n_left=len(left)), _merge_moments)
+    summaries = summarize(rows, by, [sql.quoted(name) for name in (*left, *right)], moments)
+    if not by:
+        # An empty table has no summary but still has its pairs.
+        summaries = summaries.selectExpr("first(summary) AS summary")
+    varies = " AND ".join(f"square_{side} > n * pow({NOISE} * mean_{side}, 2)" for side in "ab")
+    r = clip("`cross` / (sqrt(square_a) * sqrt(square_b))", -1.0, 1.0)
+    return (
+        summaries.selectExpr("*", f"explode(sequence(0, {len(left) * len(right) - 1})) AS pair")
+        .selectExpr(*by, "pair", *(f"summary[pair * {len(_MOMENTS)} + {i}] AS `{m}`" for i, m in enumerate(_MOMENTS)))
+        .selectExpr(
+            *by,
+            f"{sql.array(map(sql.text, left))}[pair DIV {len(right)}] AS column_a",
+            f"{sql.array(map(sql.text, right))}[pair % {len(right)}] AS column_b",
+            f"if({varies}, {r}, NULL) AS r",
+            "CAST(coalesce(n, 0) AS BIGINT) AS n_pairs",
+        )
+    )
+
+
+def _pair_moments(block: np.ndarray, n_left: int) -> np.ndarray:
+    present = np.isfinite(block)
+    # Sums are taken about each column's median, so that large offsets do not cancel the spread away.
+    ordered = np.sort(np.where(present, block, np.nan), axis=0)
+    centre = np.nan_to_num(ordered[present.sum(axis=0) // 2, np.arange(block.shape[1])])
+    a, b = np.hsplit(np.where(present, block - centre, 0.0), [n_left])
+    has_a, has_b = np.hsplit(present.astype(float), [n_left])
+
+    n = has_a.T @ has_b
+    offset_a, offset_b = (a.T @ has_b) / np.maximum(n, 1), (has_a.T @ b) / np.maximum(n, 1)
+    squares = []
+    for raw, offset in (((a * a).T @ has_b, offset_a), (has_a.T @ (b * b), offset_b)):
+        square = raw - n * offset**2
+        squares.append(np.where(square > NOISE * raw, square, 0.0))
+    means = centre[:n_left, None] + offset_a, centre[None, n_left:] + offset_b
+    return np.stack([n, *means, *squares, a.T @ b - n * offset_a * offset_b], axis=-1).reshape(-1, len(_MOMENTS))
+
+
+def _merge_moments(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The pairwise update of Chan, Golub and LeVeque."""
+    n = first[:, 0] + second[:, 0]
+    share = second[:, 0] / np.maximum(n, 1)
+    means = first[:, 1:3] * (1 - share[:, None]) + second[:, 1:3] * share[:, None]
+    gap_a, gap_b = (second[:, 1:3] - first[:, 1:3]).T
+    between = np.column_stack([gap_a**2, gap_b**2, gap_a * gap_b]) * (first[:, 0] * share)[:, None]
+    return np.column_stack([n, means, first[:, 3:] + second[:, 3:] + between])
