@@ -9,7 +9,7 @@ from matchform.concurrency import together
 from matchform.features import extras, modeling
 from matchform.features.modeling import by_window_size
 from matchform.features.refresh import refresh_modeling_table
-from matchform.features.sides import team_rows
+from matchform.features.sides import mirror_pairing_errors, team_rows
 from matchform.features.timeline import match_weeks, with_gameweek
 from matchform.jobs.checks import check_quality
 from matchform.jobs.loading import load_csv_lines
@@ -52,6 +52,11 @@ def build_features_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_window_size(modeling.modeling_table(STORED_MATCHES.read(spark, data_dir), pairing="mirror"), SIDE_KEY)
 
 
+def pairing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often the legacy positional pairing picks the wrong opponent, per league and season."""
+    return mirror_pairing_errors(STORED_MATCHES.read(spark, data_dir))
+
+
 def lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modeling table with each row's features taken from the team's previous match at that venue."""
     return by_window_size(modeling.modeling_table(STORED_MATCHES.read(spark, data_dir), lagged=True), SIDE_KEY)
