@@ -1,7 +1,7 @@
 """Gameweeks and trailing windows over each team's matches, in a single shuffle of the rows.
 
 An ordinary league is small, so all its rows go to one task, which numbers its weeks and then walks its
-teams. A hot league is spread by team instead and looks its gameweeks up in a calendar, and a hot team is
+teams. A large league is spread by team instead and looks its gameweeks up in a calendar, and a hot team is
 cut further into slices of time.
 """
 
@@ -38,7 +38,7 @@ class Timeline:
         teams = OrderedGroups(TEAM, PLAYING_ORDER, sample.hot_keys())
         if not gameweek:
             return cls(sides, teams).extend(columns)
-        numbered = _number_weeks(teams.split(sides, *context_of(columns)), sample.hot_keys(LEAGUE), teams.partition)
+        numbered = _number_weeks(teams.split(sides, *context_of(columns)), sample.bulky_keys(LEAGUE), teams.partition)
         rows = teams.rejoin(teams.evaluate(numbered, columns, within=[_SHARD]))
         # Rows that a later window copies to another slice would take the wrong shard with them.
         return cls(rows.drop(_SHARD), teams) if teams.hot else cls(rows, teams, (_SHARD,))
@@ -77,13 +77,13 @@ def match_weeks(matches: DataFrame) -> DataFrame:
     return ranked_weeks(weeks).select("league", "gameweek", "week_start", "n_matches", "first_date", "last_date")
 
 
-def _number_weeks(rows: DataFrame, hot_leagues: HotKeys | None, spread_by: Sequence[str]) -> DataFrame:
+def _number_weeks(rows: DataFrame, large_leagues: HotKeys | None, spread_by: Sequence[str]) -> DataFrame:
     """Add ``gameweek`` and ``_SHARD``, leaving the rows partitioned by league and shard."""
     weekly = rows.selectExpr("*", f"{week_start('date')} AS week_start")
     gameweek = f"CAST(dense_rank() OVER (PARTITION BY league, {_SHARD} ORDER BY week_start) AS BIGINT)"
     shard = "0"
-    if hot_leagues:
-        weeks = hot_leagues.mark(weekly).where(f"{PIECES} IS NOT NULL").select("league", "week_start").distinct()
+    if large_leagues:
+        weeks = large_leagues.mark(weekly).where(f"{PIECES} IS NOT NULL").select("league", "week_start").distinct()
         weekly = lookup(weekly, ranked_weeks(weeks), ["league", "week_start"])
         gameweek, shard = f"coalesce(gameweek, {gameweek})", f"if(gameweek IS NULL, 0, hash({', '.join(spread_by)}))"
     return weekly.selectExpr("*", f"{shard} AS {_SHARD}").selectExpr(*rows.columns, _SHARD, f"{gameweek} AS gameweek")

@@ -4,13 +4,11 @@ Filling a gap with a constant is a linear map of the value (0 where missing) and
 rows are reduced once in that form, and each model's own medians are applied to the small result.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from matchform.functions import sql
@@ -18,16 +16,14 @@ from matchform.functions.dates import season_name, season_start
 from matchform.models.linear import regressions_by
 from matchform.models.preprocessing import feature_statistics
 from matchform.models.split import IS_TEST, IS_TRAIN, with_split
+from matchform.operators.arrow_tasks import Batches, map_to_records, records_of
 from matchform.operators.lookup import lookup
 from matchform.operators.quantiles import exact_quantiles
 from matchform.operators.regression import Regression, regression_factors
-from matchform.operators.summaries import batches_of, records_of, ship_with_tasks
 from matchform.reports.completeness import MIN_PRESENT_SHARE
 from matchform.schema import LABEL, LEAGUE, feature_columns
 from matchform.sources.scratch import small_table
 
-ship_with_tasks(__name__)
-
 # A model predicts intercept + sum(weights * (feature - medians) / scales), a missing feature adding nothing.
 # The arrays follow the modeling table's features, and a dropped feature has weight 0.
 _MODEL = "n_train BIGINT, train_mse DOUBLE, intercept DOUBLE, weights ARRAY<DOUBLE>, medians ARRAY<DOUBLE>, scales ARRAY<DOUBLE>"
@@ -46,17 +42,16 @@ def fit_league_models(modeling: DataFrame) -> DataFrame:
         .selectExpr("league", "entries.kept", "entries.median", "entries.scale")
     )
     schema = StructType.fromDDL(f"league STRING, n_features INT, {_MODEL}")
-    arrow_schema = to_arrow_schema(schema)
 
-    def solve(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def solve(batches: Batches) -> Iterator[tuple]:
         for league, n_rows, summary, kept, medians, scales in records_of(batches):
             training = Regression.of(n_rows, summary, 2 * len(kept)).filled(medians)
             fit = training.least_squares(kept)
             at_medians = fit.intercept + fit.weights @ medians
             yield league, kept.sum(), n_rows, training.mse(fit), at_medians, fit.weights * scales, medians, scales
 
-    factors = regression_factors(rows.where(IS_TRAIN), _values_and_flags(features), LABEL, LEAGUE)
-    models = factors.join(statistics, "league").mapInArrow(lambda part: batches_of(solve(part), arrow_schema), schema)
+    factors = regression_factors(rows.where(IS_TRAIN), features, LABEL, LEAGUE, with_gaps=True)
+    models = map_to_records(factors.join(statistics, "league"), solve, schema)
     return models.withColumn("features", F.expr(sql.array(map(sql.text, features))))
 
 
@@ -75,7 +70,7 @@ def walk_forward_errors(lagged: DataFrame) -> DataFrame:
     """
     spark, features = lagged.sparkSession, feature_columns(lagged)
     rows = lagged.where(f"{LABEL} IS NOT NULL").selectExpr("*", f"{season_start('date')} AS season")
-    seasons = regressions_by(rows, _values_and_flags(features), "season")
+    seasons = regressions_by(rows, features, "season", with_gaps=True)
     history = {season: [earlier for earlier in seasons if earlier < season] for season in sorted(seasons)[1:]}
     pools = small_table(spark, [(old, new) for new in history for old in history[new]], "season INT, forecast INT")
     medians = exact_quantiles(rows, features, ["season"], {"median": 0.5}, pools=pools)
@@ -104,13 +99,10 @@ def walk_forward_errors(lagged: DataFrame) -> DataFrame:
 
 def predict_by(rows: DataFrame, features: Sequence[str], models: DataFrame, key: str) -> DataFrame:
     """Add ``predicted`` to the rows whose ``key`` has a model in the table."""
-    terms = (f"coalesce(weights[{i}] * ({name} - medians[{i}]) / scales[{i}], 0D)" for i, name in enumerate(features))
+    term = "coalesce(weights[i] * (value - medians[i]) / scales[i], 0D)"
+    total = f"aggregate(transform({sql.array(features)}, (value, i) -> {term}), intercept, (a, b) -> a + b)"
     joined = lookup(rows, models.select(key, "intercept", "weights", "medians", "scales"), [key], "inner")
-    return joined.selectExpr(*rows.columns, f"aggregate({sql.array(terms)}, intercept, (a, b) -> a + b) AS predicted")
-
-
-def _values_and_flags(features: Sequence[str]) -> list[str]:
-    return [f"coalesce({name}, 0)" for name in features] + [f"{name} IS NULL" for name in features]
+    return joined.selectExpr(*rows.columns, f"{total} AS predicted")
 
 
 def _errors(predicted: DataFrame, key: str) -> DataFrame:

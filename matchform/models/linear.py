@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from typing import NamedTuple
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import SQLTransformer
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 
 from matchform.functions import sql
 from matchform.models.preprocessing import Design
+from matchform.operators.arrow_tasks import records_of
 from matchform.operators.regression import LinearFit, Regression, regression_factors
 from matchform.schema import LABEL
 from matchform.sources.scratch import small_table
@@ -28,10 +29,11 @@ def linear_stage(inputs: Sequence[str], fit: LinearFit, output: str) -> SQLTrans
     return SQLTransformer(statement=f"SELECT *, {' + '.join([sql.double(fit.intercept), *terms])} AS {output} FROM __THIS__")
 
 
-def regressions_by(rows: DataFrame, inputs: Sequence[str], group: str) -> dict[object, Regression]:
+def regressions_by(rows: DataFrame, inputs: Sequence[str], group: str, with_gaps: bool = False) -> dict[Any, Regression]:
     """The reduced rows for each of the few values of ``group``, such as a fold or a season."""
-    factors = regression_factors(rows, inputs, LABEL, [group]).collect()
-    return {row[group]: Regression.of(row.n_rows, row.summary, len(inputs)) for row in factors}
+    factors = regression_factors(rows, inputs, LABEL, [group], with_gaps).toArrow()
+    n_features = len(inputs) * (2 if with_gaps else 1)
+    return {key: Regression.of(n_rows, summary, n_features) for key, n_rows, summary in records_of(factors.to_batches())}
 
 
 class CrossValidation(NamedTuple):

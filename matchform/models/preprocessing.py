@@ -54,17 +54,19 @@ class Scaling(NamedTuple):
 
 @dataclass(frozen=True)
 class Preprocessing:
-    """The fitted filling and scaling of the kept features."""
+    """The filling and scaling of the kept features, and the number of rows they were fitted on."""
 
     features: dict[str, Scaling]
+    n_train: int
 
     @classmethod
     def from_statistics(cls, statistics: DataFrame, order: Sequence[str]) -> "Preprocessing":
         """From ungrouped ``feature_statistics``, fresh or read back, with the features in the given order."""
-        kept = {row.feature: Scaling(row.median, row.scale) for row in statistics.collect() if row.kept}
+        kept = {row.feature: row for row in statistics.collect() if row.kept}
         if not kept:
             raise ValueError("No feature is usable: there are no labelled training rows, or all features are sparse")
-        return cls({name: kept[name] for name in order if name in kept})
+        scalings = {name: Scaling(kept[name].median, kept[name].scale) for name in order if name in kept}
+        return cls(scalings, max(row.n_train for row in kept.values()))
 
     @property
     def outputs(self) -> list[str]:

@@ -1,5 +1,6 @@
 """The random forest and gradient boosting, both fitted by MLlib on all training rows."""
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -9,23 +10,32 @@ from pyspark.sql import DataFrame
 
 from matchform.models.preprocessing import Design
 from matchform.models.store import XgModel
-from matchform.schema import LABEL
-from matchform.sources.scratch import shared_folder, small_table
+from matchform.schema import LABEL, SIDE_KEY
+from matchform.sources.scratch import checkpoint, small_table
 
 TreeModel = RandomForestRegressionModel | GBTRegressionModel
 
+# Every task ships a histogram of every open tree node, so it needs enough rows to be worth that.
+MIN_TASK_ROWS = 4_000
+MAX_TASK_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """The hyperparameters of both tree models."""
+    """The hyperparameters of both tree models.
+
+    MLlib splits a feature only between quantile bins. The forest's cost grows with its bins times its
+    many nodes, so it uses fewer bins than the shallow boosted trees.
+    """
 
     n_trees: int = 100
     forest_depth: int = 10
+    forest_bins: int = 16
     min_leaf_rows: int = 5
     n_stages: int = 100
     boosting_depth: int = 3
+    boosting_bins: int = 32
     learning_rate: float = 0.1
-    n_bins: int = 32
     seed: int = 42
 
 
@@ -36,16 +46,20 @@ class TreeModels:
         self.design = design
         self.settings = settings
         self.assembler = VectorAssembler(inputCols=design.preprocessing.outputs, outputCol="features")
-        shared_folder(design.rows.sparkSession)
+        n_train, n_cores = design.preprocessing.n_train, design.rows.sparkSession.sparkContext.defaultParallelism
+        n_tasks = math.ceil(max(n_train / MAX_TASK_ROWS, min(n_cores, n_train / MIN_TASK_ROWS)))
+        # Arranged by key, the rows get the same bootstrap draws however the input was laid out.
+        arranged = design.train.repartition(n_tasks, *SIDE_KEY).sortWithinPartitions(*SIDE_KEY)
         # The learners run hundreds of short stages. From a checkpoint, none of them ships the SQL plan, and
         # a lost executor's rows are read again instead of recomputed.
-        self._rows = self.assembler.transform(design.train).select(LABEL, "features").checkpoint()
+        self._rows = checkpoint(self.assembler.transform(arranged).select(LABEL, "features"))
 
     def forest(self, output: str) -> RandomForestRegressionModel:
         """Trees on bootstrap samples, with every feature open to every split."""
         return RandomForestRegressor(
             numTrees=self.settings.n_trees,
             maxDepth=self.settings.forest_depth,
+            maxBins=self.settings.forest_bins,
             minInstancesPerNode=self.settings.min_leaf_rows,
             **self._common(output),
         ).fit(self._rows)
@@ -55,6 +69,7 @@ class TreeModels:
         return GBTRegressor(
             maxIter=self.settings.n_stages,
             maxDepth=self.settings.boosting_depth,
+            maxBins=self.settings.boosting_bins,
             stepSize=self.settings.learning_rate,
             **self._common(output),
         ).fit(self._rows)
@@ -78,6 +93,5 @@ class TreeModels:
             "labelCol": LABEL,
             "predictionCol": output,
             "featureSubsetStrategy": "all",
-            "maxBins": self.settings.n_bins,
             "seed": self.settings.seed,
         }

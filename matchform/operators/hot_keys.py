@@ -23,6 +23,9 @@ PIECES = "_pieces"
 MAX_PIECES = 32_768
 POINTS_PER_PIECE = 16
 
+# Keys that each hold more than this share of one core's rows do not average out when they are hashed.
+BULKY_SHARE = 1 / 16
+
 
 def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(keys)})"
@@ -63,6 +66,7 @@ class KeySample:
     """A bounded random sample of a table's keys, and of the rows' places in ``order``.
 
     It answers for ``keys`` and for each leading part of them, so one pass serves both leagues and teams.
+    A table that fits in one task is only counted.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()):
@@ -70,34 +74,43 @@ class KeySample:
         self._keys = tuple(keys)
         self._order = tuple(order)
         self._points = None
-        n_rows = rows.count()
-        piece_rows = max(SLICE_ROWS.of(self._spark), n_rows / MAX_PIECES)
-        if n_rows <= piece_rows:
+        n_rows, slice_rows = rows.count(), SLICE_ROWS.of(self._spark)
+        n_cores = self._spark.sparkContext.defaultParallelism
+        self._hot_rows = max(n_rows / MAX_PIECES, slice_rows)
+        self._bulky_rows = max(n_rows / MAX_PIECES, min(slice_rows, n_rows / n_cores * BULKY_SHARE))
+        if n_rows <= slice_rows:
             return
-        self._step = min(POINTS_PER_PIECE, math.ceil(piece_rows))
         hashes = [f"{_key_hash(self._keys[:depth])} AS hash_{depth}" for depth in range(1, len(keys) + 1)]
         narrow = rows.selectExpr(*hashes, *(f"{term} AS {name}" for name, term in _order_fields(order).items()))
         self._place_type = narrow.schema[len(keys) :]
-        self._points = narrow.sample(min(1.0, self._step / piece_rows), seed=0).toArrow()
+        self._fraction = min(1.0, POINTS_PER_PIECE / self._bulky_rows)
+        self._points = narrow.sample(self._fraction, seed=0).toArrow()
+
+    def hot_keys(self) -> HotKeys | None:
+        """The keys with more rows than one task should take; none if there are no such keys."""
+        return self._larger_than(self._keys, self._hot_rows, with_cuts=bool(self._order))
 
-    def hot_keys(self, keys: Sequence[str] | None = None) -> HotKeys | None:
-        """The hot values of the sampled keys or of a leading part of them; none if every value fits a task."""
-        keys = self._keys if keys is None else tuple(keys)
-        if keys != self._keys[: len(keys)]:
+    def bulky_keys(self, keys: Sequence[str]) -> HotKeys | None:
+        """The values of a leading part of the keys that are hot, or just large enough to unbalance a shuffle."""
+        if tuple(keys) != self._keys[: len(keys)]:
             raise ValueError(f"{keys} is not a leading part of {self._keys}")
+        return self._larger_than(tuple(keys), self._bulky_rows, with_cuts=False)
+
+    def _larger_than(self, keys: tuple[str, ...], piece_rows: float, with_cuts: bool) -> HotKeys | None:
         if self._points is None:
             return None
         hashed, places = f"hash_{len(keys)}", self._place_type.names
         points = self._points.sort_by([(name, "ascending") for name in (hashed, *places)], null_placement="at_start")
         values, starts, counts = np.unique(points[hashed].to_numpy(), return_index=True, return_counts=True)
-        hot = counts > self._step
+        pieces = np.ceil(counts / (piece_rows * self._fraction)).astype(np.int32)
+        hot = pieces > 1
         if not hot.any():
             return None
-        pieces = np.ceil(counts[hot] / self._step).astype(np.int32)
-        columns = {"_hash": values[hot], PIECES: pieces}
+        values, starts, counts, pieces = values[hot], starts[hot], counts[hot], pieces[hot]
+        columns = {"_hash": values, PIECES: pieces}
         schema = StructType().add("_hash", "long").add(PIECES, "integer")
-        if places:
-            cuts = [start + np.arange(1, n) * count // n for start, count, n in zip(starts[hot], counts[hot], pieces)]
+        if with_cuts:
+            cuts = [start + np.arange(1, n) * count // n for start, count, n in zip(starts, counts, pieces)]
             chosen = points.select(places).take(np.concatenate(cuts)).to_struct_array().combine_chunks()
             columns["_cuts"] = pa.ListArray.from_arrays(np.append(0, np.cumsum(pieces - 1)), chosen)
             schema.add("_cuts", ArrayType(self._place_type))

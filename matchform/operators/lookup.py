@@ -42,9 +42,16 @@ def lookup(
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def split_by_group_size(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """Separate the groups that provably fit in one task's memory from the rest, if there are any."""
-    most_rows = GROUP_CELLS.of(rows.sparkSession) // len(rows.columns)
+def split_by_group_size(
+    rows: DataFrame, keys: Sequence[str], cells_per_row: int
+) -> tuple[DataFrame | None, DataFrame | None]:
+    """Count the groups, and separate the rows of those that fit in one task's memory from the rest.
+
+    The second part is none if every group fits. Without keys the table is one group and the other part is none.
+    """
+    most_rows = GROUP_CELLS.of(rows.sparkSession) // cells_per_row
+    if not keys:
+        return (rows, None) if rows.count() <= most_rows else (None, rows)
     large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {most_rows}").select(*keys)
     large, measured = materialize_measuring(large, n_bytes=total_bytes(large))
     if not measured["n_bytes"]:

@@ -1,38 +1,29 @@
-"""Exact, linearly interpolated quantiles of many columns at once, for groups of any size.
+"""Quantiles of many columns at once, for groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task. Here only groups that were
-counted and found small are sorted in a task. For the others, and for a whole table, a histogram shows
-which bins hold the wanted ranks, and further passes split just those bins until each holds one value.
-Only bin counts are shuffled. Two passes settle millions of rows, and each further pass thousands of
-times more.
+Spark's ``percentile`` gathers all distinct values of a group in one task, however many they are. Here the
+groups are counted first. Only the columns of a small group are sorted in tasks, each column on its own;
+those of a large group are searched with histograms.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import reduce
+from itertools import groupby
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions import sql
-from matchform.functions.numeric import finite
-from matchform.operators.lookup import lookup, split_by_group_size, total_bytes
-from matchform.sources.scratch import materialize_measuring
+from matchform.operators.arrow_tasks import Batches, blocks_of, keys_and_doubles, map_to_records, records_of
+from matchform.operators.lookup import split_by_group_size
+from matchform.operators.narrowing import quantiles_by_narrowing
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# Bins on each side of zero in the first pass, and bins that a later pass makes out of one.
-FIRST_BINS = 512
-SPLIT_BINS = 8192
-
-# A bin with no more values than this is split straight into its distinct values.
-RESOLVE_ROWS = 131_072
-
 # A sketch errs by at most 1 / accuracy in rank. One task merges a group's sketches, so their number is bounded.
 SKETCH_ACCURACY = 2_500
 MAX_SKETCHES = 4_096
 
-_BIN_FIELDS = ("column_no", "n_values", "n_missing", "below", "n", "low", "high")
-
 
 def exact_quantiles(
     rows: DataFrame,
@@ -44,25 +35,22 @@ def exact_quantiles(
 ) -> DataFrame:
     """One row per group and column: ``column_name``, ``n_values``, ``n_missing`` and the named quantiles.
 
-    Nulls and non-finite values are skipped, or with ``fill_with_median`` count as the median of the others.
-    The ``by`` columns hold no nulls. The rows are read several times, so they should be a written table.
+    Quantiles are interpolated linearly. Nulls and non-finite values are skipped, or with
+    ``fill_with_median`` count as the median of the others. The ``by`` columns hold no nulls. The rows are
+    read several times, so they should be a written table.
 
     ``pools`` is a small table that maps values of ``by`` to its other columns. The quantiles are then those
-    of each pool, and pools may overlap without any row being repeated.
+    of each pool, and pools may overlap.
     """
-    rows, values = _as_doubles(rows, columns, by)
-    ranks, results = _interpolation(quantiles, fill_with_median)
-    groups = list(by) if pools is None else [name for name in pools.columns if name not in by]
-
-    small, large = split_by_group_size(rows, by) if by and pools is None else (None, rows)
-    parts = []
-    if small is not None:
-        parts.append(_select_by_sorting(small, by, values, ranks))
-    if large is not None:
-        packed = large.selectExpr(*by, f"{sql.array(values)} AS _values")
-        parts.append(_select_by_narrowing(packed, by, groups, pools, ranks))
-    selected = reduce(DataFrame.unionByName, parts)
-    return selected.selectExpr(*groups, _column_name(columns), "n_values", "n_missing", *results)
+    rows = keys_and_doubles(rows, by, map(sql.quoted, columns))
+    sized = split_by_group_size(rows, by if pools is None else [], cells_per_row=1)
+    results = [
+        method(part, by, quantiles, fill_with_median, pools)
+        for method, part in zip((_quantiles_by_sorting, quantiles_by_narrowing), sized)
+        if part is not None
+    ]
+    numbered = reduce(DataFrame.unionByName, results)
+    return numbered.selectExpr(*(_column_name(columns) if name == "column_no" else name for name in numbered.columns))
 
 
 def approximate_quantiles(
@@ -72,156 +60,75 @@ def approximate_quantiles(
     quantiles: Mapping[str, float] = QUARTILES,
     fill_with_median: bool = False,
 ) -> DataFrame:
-    """The same table from sketches. Each quantile is a value whose rank is off by under 0.1% of the rows.
+    """The same table from one pass of sketches, for columns that hold only finite values and nulls.
 
-    This takes one pass whatever the size of the table, and one more to find the medians to fill with.
+    Each quantile is a value whose rank is off by under 0.1% of the rows. Filling needs a count first, and
+    is only offered for a whole table.
     """
-    rows, values = _as_doubles(rows.coalesce(MAX_SKETCHES), columns, by)
-    sketched, fillers = values, []
-    results = {name: f"_quantiles[{index}]" for index, name in enumerate(quantiles)}
+    names = [sql.quoted(name) for name in columns]
+    counted = F.expr("count(*) AS _rows"), F.expr(f"{sql.array(f'count({name})' for name in names)} AS _counts")
+    wanted = [list(quantiles.values())] * len(columns)
     if fill_with_median:
-        medians = sql.array(f"approx_percentile({value}, 0.5D, {SKETCH_ACCURACY})" for value in values)
-        rows = lookup(rows, rows.groupBy(*by).agg(F.expr(f"{medians} AS _medians")), by)
-        sketched = [f"coalesce({value}, _medians[{index}])" for index, value in enumerate(values)]
-        fillers = [F.first("_medians").alias("_medians")]
-        results |= {name: "_medians[column_no]" for name, probability in quantiles.items() if probability == 0.5}
-    probabilities = sql.array(map(sql.double, quantiles.values()))
-    sketches = sql.array(f"approx_percentile({value}, {probabilities}, {SKETCH_ACCURACY})" for value in sketched)
-    counts = sql.array(f"count({value})" for value in values)
+        if by:
+            raise ValueError("Approximate quantiles of filled columns cannot be grouped")
+        n_rows, counts = rows.agg(*counted).first()
+        wanted = [[_before_filling(p, n_values, n_rows) for p in quantiles.values()] for n_values in counts]
+    sketches = sql.array(
+        f"approx_percentile(double({name}), {sql.array(map(sql.double, probabilities))}, {SKETCH_ACCURACY})"
+        for name, probabilities in zip(names, wanted)
+    )
     return (
-        rows.groupBy(*by)
-        .agg(F.count("*").alias("_rows"), F.expr(f"{counts} AS _counts"), F.expr(f"{sketches} AS _sketches"), *fillers)
+        rows.coalesce(MAX_SKETCHES)
+        .groupBy(*by)
+        .agg(*counted, F.expr(f"{sketches} AS _sketches"))
         .selectExpr("*", "posexplode(_sketches) AS (column_no, _quantiles)")
         .selectExpr(
             *by,
             _column_name(columns),
             "_counts[column_no] AS n_values",
             "_rows - _counts[column_no] AS n_missing",
-            *(f"{result} AS {name}" for name, result in results.items()),
+            *(f"_quantiles[{index}] AS {name}" for index, name in enumerate(quantiles)),
         )
     )
 
 
-def _as_doubles(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> tuple[DataFrame, list[str]]:
-    values = {f"_value_{index}": finite(f"CAST({sql.quoted(name)} AS DOUBLE)") for index, name in enumerate(columns)}
-    return rows.selectExpr(*by, *(f"{value} AS {name}" for name, value in values.items())), list(values)
-
-
-def _column_name(columns: Sequence[str]) -> str:
-    return f"{sql.array(map(sql.text, columns))}[column_no] AS column_name"
-
-
-def _interpolation(quantiles: Mapping[str, float], fill_with_median: bool) -> tuple[dict[str, str], list[str]]:
-    """Named ranks among the sorted values, from 0, and the quantiles in terms of the values at those ranks."""
-    ranks = {}
-
-    def interpolate(name: str, probability: float, filler: str | None) -> str:
-        position = f"({sql.double(probability)} * (n_values {'+ n_missing' if filler else ''} - 1))"
-        neighbours = []
-        for side in ("floor", "ceil"):
-            rank, value = f"{side}({position})", f"_{name}_{side}"
-            if filler:
-                # The filled values form one run in the middle; ranks above it shift down by its length.
-                after = f"{rank} - n_missing"
-                rank = f"CASE WHEN {rank} < n_values DIV 2 THEN {rank} WHEN {after} >= n_values DIV 2 THEN {after} END"
-            ranks[value] = rank
-            neighbours.append(f"coalesce({value}, {filler})" if filler else value)
-        low, high = neighbours
-        return f"({low} + ({high} - {low}) * ({position} - floor({position})))"
-
-    filler = interpolate("filler", 0.5, None) if fill_with_median else None
-    return ranks, [f"{interpolate(name, probability, filler)} AS {name}" for name, probability in quantiles.items()]
-
-
-def _select_by_sorting(rows: DataFrame, by: Sequence[str], values: Sequence[str], ranks: Mapping[str, str]) -> DataFrame:
-    """The values at the wanted ranks, for groups known to fit in a task."""
-    lists = F.expr(f"{sql.array(f'collect_list({value})' for value in values)} AS _lists")
-    return (
-        rows.repartition(*by)
-        .groupBy(*by)
-        .agg(F.count("*").alias("_rows"), lists)
-        .selectExpr(*by, "_rows", "posexplode(_lists) AS (column_no, _list)")
-        .selectExpr(
-            *by,
-            "column_no",
-            "CAST(size(_list) AS BIGINT) AS n_values",
-            "_rows - size(_list) AS n_missing",
-            "sort_array(_list) AS _sorted",
-        )
-        .selectExpr("*", *(f"get(_sorted, CAST({rank} AS INT)) AS {name}" for name, rank in ranks.items()))
-        .drop("_sorted")
-    )
+def _before_filling(probability: float, n_values: int, n_rows: int) -> float:
+    """The quantile of a column's values that becomes the given one once its gaps hold the median."""
+    from_below, from_above = probability * n_rows / max(n_values, 1), (1 - probability) * n_rows / max(n_values, 1)
+    return min(from_below, 0.5) if probability <= 0.5 else max(1 - from_above, 0.5)
 
 
-def _select_by_narrowing(
-    rows: DataFrame, by: Sequence[str], groups: Sequence[str], pools: DataFrame | None, ranks: Mapping[str, str]
+def _quantiles_by_sorting(
+    rows: DataFrame, by: Sequence[str], quantiles: Mapping[str, float], fill_with_median: bool, pools: DataFrame | None
 ) -> DataFrame:
-    """The values at the wanted ranks, found by splitting bins.
-
-    A bin holds the ``n`` values from ``low`` to ``high`` and has ``below`` values under it.
-    """
-    holds = {name: f"({rank}) BETWEEN below AND below + n - 1" for name, rank in ranks.items()}
-    wanted = f"n_values = 0 OR {' OR '.join(holds.values())}"
-    fields = [*([] if pools is None else groups), *_BIN_FIELDS]
-    bins = _first_bins(rows, by, groups, pools).where(wanted)
-    settled = []
-    while True:
-        spread = bins if pools is None else bins.join(pools, groups)
-        state = spread.groupBy(*by).agg(
-            F.expr(f"collect_list(if(low < high, {sql.struct(fields)}, NULL)) AS _open"),
-            F.expr(f"collect_list(if(low < high, NULL, {sql.struct(fields)})) AS _settled"),
-        )
-        state, measured = materialize_measuring(state, n_bytes=total_bytes(state), fullest="max(array_max(_open.n))")
-        settled.append(state.selectExpr(*by, "inline(_settled)").select(*groups, *_BIN_FIELDS))
-        if measured["fullest"] is None:
-            break
-        joined = lookup(rows, state.select(*by, "_open"), by, "inner", measured["n_bytes"])
-        bins = _split_bins(joined.selectExpr(*by, "_values", "inline(_open)"), groups).where(wanted)
-        if measured["fullest"] <= RESOLVE_ROWS:
-            settled.append(bins)
-            break
-    picks = [F.expr(f"max(if({condition}, low, NULL)) AS {name}") for name, condition in holds.items()]
-    return reduce(DataFrame.unionByName, settled).groupBy(*groups, "column_no", "n_values", "n_missing").agg(*picks)
-
-
-def _first_bins(rows: DataFrame, by: Sequence[str], groups: Sequence[str], pools: DataFrame | None) -> DataFrame:
-    """A histogram over all doubles that needs no known range. Missing values form the last bin."""
-    # Every step is monotone in floating point too, so bins never overlap.
-    squashed = f"floor(signum(_value) * (1 - 1 / (1 + abs(_value))) * {FIRST_BINS})"
-    bins = (
-        rows.selectExpr(*by, "posexplode(_values) AS (column_no, _value)")
-        .groupBy(*by, "column_no", F.expr(f"{squashed} AS _bin"))
-        .agg(F.expr("count(*) AS n"), F.expr("min(_value) AS low"), F.expr("max(_value) AS high"))
-    )
+    """For groups whose columns are known to fit in a task. A column travels as packed pieces, not value by value."""
+    probabilities = list(quantiles.values())
+
+    def pack(batches: Batches) -> Iterator[tuple]:
+        for key, block in blocks_of(batches, len(by)):
+            for column_no, column in enumerate(block.T):
+                yield *key, column_no, len(column), column[np.isfinite(column)].tobytes()
+
+    def select(batches: Batches) -> Iterator[tuple]:
+        for key, records in groupby(records_of(batches), key=lambda record: record[:-2]):
+            *_, lengths, packed = zip(*records)
+            values = np.frombuffer(b"".join(packed))
+            n_values, n_missing = len(values), sum(lengths) - len(values)
+            if n_values and fill_with_median:
+                values = np.append(values, np.full(n_missing, np.median(values)))
+            found = np.quantile(values, probabilities) if n_values else [None] * len(probabilities)
+            yield *key, n_values, n_missing, *found
+
+    piece = rows.schema[: len(by)].add("column_no", "integer").add("n_rows", "long").add("packed", "binary")
+    pieces = map_to_records(rows, pack, piece)
     if pools is not None:
-        bins = (
-            bins.join(pools, list(by))
-            .groupBy(*groups, "column_no", "_bin")
-            .agg(F.expr("sum(n) AS n"), F.expr("min(low) AS low"), F.expr("max(high) AS high"))
-        )
-    column = f"PARTITION BY {', '.join([*groups, 'column_no'])}"
-    return bins.selectExpr(
-        *groups,
-        "column_no",
-        f"sum(if(_bin IS NULL, 0, n)) OVER ({column}) AS n_values",
-        f"sum(if(_bin IS NULL, n, 0)) OVER ({column}) AS n_missing",
-        f"sum(n) OVER ({column} ORDER BY _bin NULLS LAST ROWS UNBOUNDED PRECEDING) - n AS below",
-        "n",
-        "low",
-        "high",
-    )
+        pieces = pools.join(pieces, list(by)).drop(*by)
+    column = pieces.columns[:-2]
+    result = pieces.schema[:-2].add("n_values", "long").add("n_missing", "long")
+    for name in quantiles:
+        result.add(name, "double")
+    return map_to_records(pieces.repartition(*column).sortWithinPartitions(*column), select, result)
 
 
-def _split_bins(candidates: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """A finer histogram inside each open bin, from rows that are paired with the open bins of their group."""
-    parent = [*groups, "column_no", "n_values", "n_missing", "below"]
-    finer = f"if(n <= {RESOLVE_ROWS}, _value, floor((_value - low) / (high - low) * {SPLIT_BINS}))"
-    inside = f"PARTITION BY {', '.join(parent)} ORDER BY _bin ROWS UNBOUNDED PRECEDING"
-    return (
-        candidates.selectExpr("*", "_values[column_no] AS _value")
-        .where("_value BETWEEN low AND high")
-        .groupBy(*parent, F.expr(f"{finer} AS _bin"))
-        .agg(F.expr("count(*) AS n"), F.expr("min(_value) AS low"), F.expr("max(_value) AS high"))
-        .withColumn("below", F.expr(f"below + sum(n) OVER ({inside}) - n"))
-        .drop("_bin")
-    )
+def _column_name(columns: Sequence[str]) -> str:
+    return f"{sql.array(map(sql.text, columns))}[column_no] AS column_name"

@@ -12,7 +12,8 @@ from typing import NamedTuple
 import numpy as np
 from pyspark.sql import DataFrame
 
-from matchform.operators.summaries import Summary, ship_with_tasks, summarize
+from matchform.operators.arrow_tasks import ship_with_tasks
+from matchform.operators.summaries import Summary, summarize
 
 ship_with_tasks(__name__)
 
@@ -30,12 +31,23 @@ class LinearFit(NamedTuple):
     weights: np.ndarray
 
 
-def regression_factors(rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:
-    """One row per group with ``n_rows`` and the ``summary`` that ``Regression.of`` reads. No value may be null."""
-    factor = Summary(len(features) + 2, _triangle, lambda first, second: _triangle(np.vstack([first, second])))
+def regression_factors(
+    rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = (), with_gaps: bool = False
+) -> DataFrame:
+    """One row per group with ``n_rows`` and the ``summary`` that ``Regression.of`` reads.
+
+    Features may be null only ``with_gaps``. The factor then has twice as many features, which
+    ``Regression.filled`` resolves: the values, with 0 where missing, followed by their missing flags.
+    """
+    create, n_features = (_triangle_with_flags, 2 * len(features)) if with_gaps else (_triangle, len(features))
+    factor = Summary(n_features + 2, create, lambda first, second: _triangle(np.vstack([first, second])))
     return summarize(rows, by, ["1", *features, label], factor)
 
 
+def _triangle_with_flags(block: np.ndarray) -> np.ndarray:
+    return _triangle(np.hstack([np.nan_to_num(block[:, :-1]), np.isnan(block[:, 1:-1]), block[:, -1:]]))
+
+
 def _triangle(block: np.ndarray) -> np.ndarray:
     return np.linalg.qr(block, mode="r")
 
@@ -57,10 +69,7 @@ class Regression(NamedTuple):
         return cls(sum(part.n_rows for part in parts), _triangle(np.vstack([part.factor for part in parts])))
 
     def filled(self, fill_values: np.ndarray) -> "Regression":
-        """Fill in missing values after the fact.
-
-        The features must have been the values, with 0 where missing, followed by their missing flags.
-        """
+        """The rows of a factor made ``with_gaps``, as if each feature's gaps had held its fill value."""
         ones, values, flags, label = np.hsplit(self.factor, np.cumsum([1, len(fill_values), len(fill_values)]))
         return self._replace(factor=_triangle(np.hstack([ones, values + flags * fill_values, label])))
 

@@ -1,38 +1,38 @@
 """Aggregation into one small matrix per group, for statistics that cost a matrix product per batch of rows.
 
-As SQL aggregates these would need thousands of buffers per group. Instead each task folds its Arrow batches
-into a summary per group, and only the summaries are shuffled and merged. No task holds a group's rows.
+As SQL aggregates these would need hundreds or thousands of buffers per group. Instead each task folds its
+Arrow batches into a summary per group, and only the summaries are shuffled and merged. No task holds a
+group's rows.
 """
 
-import sys
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import groupby, islice
+from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType
 
-# The most partial summaries that can reach the task that merges a group.
-MAX_PARTIALS = 16_384
-
-# The most summaries a task keeps open before it passes them on.
-MAX_OPEN_GROUPS = 512
+from matchform.operators.arrow_tasks import (
+    Batches,
+    blocks_of,
+    keys_and_doubles,
+    map_to_records,
+    records_of,
+    ship_with_tasks,
+)
 
+ship_with_tasks(__name__)
 
-def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with the tasks that call them, so executors need not import it."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
+# The most tasks that make partial summaries, which bounds the work of the task that merges a group's.
+MAX_PARTIALS = 16_384
 
-ship_with_tasks(__name__)
+# The most summaries a task keeps open before it passes the stalest one on.
+MAX_OPEN_GROUPS = 512
 
 
 class Summary(NamedTuple):
-    """How to reduce a block of rows (nulls as NaN) to a matrix of ``width`` columns, and two such matrices to one."""
+    """How to reduce a block of rows to a matrix of ``width`` columns, and two such matrices to one."""
 
     width: int
     create: Callable[[np.ndarray], np.ndarray]
@@ -42,23 +42,20 @@ class Summary(NamedTuple):
 def summarize(rows: DataFrame, by: Sequence[str], values: Sequence[str], summary: Summary) -> DataFrame:
     """One row per group: ``n_rows`` and the ``summary`` of its ``values``, flattened row by row."""
     width, create, merge = summary
-    by = list(by)
-    rows = rows.selectExpr(*by, *(f"CAST({value} AS DOUBLE) AS _value_{index}" for index, value in enumerate(values)))
+    rows = keys_and_doubles(rows, by, values)
     schema = rows.schema[: len(by)].add("n_rows", "long").add("summary", ArrayType(DoubleType()))
-    arrow_schema = to_arrow_schema(schema)
 
-    def fold_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def fold_rows(batches: Batches) -> Iterator[tuple]:
         open_groups = {}
-        for batch in batches:
-            for key, block in _blocks(batch, by):
-                n_rows, known = open_groups.pop(key, (0, None))
-                open_groups[key] = n_rows + len(block), merge(known, create(block)) if n_rows else create(block)
-                if len(open_groups) > MAX_OPEN_GROUPS:
-                    stalest = next(iter(open_groups))
-                    yield *stalest, *open_groups.pop(stalest)
+        for key, block in blocks_of(batches, len(by)):
+            n_rows, known = open_groups.pop(key, (0, None))
+            open_groups[key] = n_rows + len(block), merge(known, create(block)) if n_rows else create(block)
+            if len(open_groups) > MAX_OPEN_GROUPS:
+                stalest = next(iter(open_groups))
+                yield *stalest, *open_groups.pop(stalest)
         yield from ((*key, *state) for key, state in open_groups.items())
 
-    def fold_partials(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+    def fold_partials(batches: Batches) -> Iterator[tuple]:
         for key, partials in groupby(records_of(batches), key=lambda record: record[:-2]):
             n_rows, merged = 0, None
             for *_, count, flat in partials:
@@ -66,36 +63,14 @@ def summarize(rows: DataFrame, by: Sequence[str], values: Sequence[str], summary
                 n_rows, merged = n_rows + count, merge(merged, partial) if n_rows else partial
             yield *key, n_rows, merged
 
-    partials = rows.coalesce(MAX_PARTIALS).mapInArrow(lambda part: batches_of(fold_rows(part), arrow_schema), schema)
+    partials = map_to_records(rows.coalesce(MAX_PARTIALS), fold_rows, schema)
     gathered = partials.repartition(*by).sortWithinPartitions(*by) if by else partials.repartition(1)
-    return gathered.mapInArrow(lambda part: batches_of(fold_partials(part), arrow_schema), schema)
-
-
-def records_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-    """The rows of Arrow batches as tuples, with each list as a NumPy array."""
-    for batch in batches:
-        yield from zip(
-            *(
-                column.to_numpy(zero_copy_only=False) if pa.types.is_list(column.type) else column.to_pylist()
-                for column in batch.columns
-            )
-        )
-
-
-def batches_of(records: Iterator[tuple], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Tuples as Arrow batches, with each NumPy array flattened into a list."""
-    while chunk := list(islice(records, MAX_OPEN_GROUPS)):
-        columns = [[cell.ravel() if isinstance(cell, np.ndarray) else cell for cell in cells] for cells in zip(*chunk)]
-        yield pa.record_batch(columns, schema=schema)
+    return map_to_records(gathered, fold_partials, schema)
 
 
-def _blocks(batch: pa.RecordBatch, by: list[str]) -> Iterator[tuple[tuple, np.ndarray]]:
-    """The values of a batch as one matrix per group."""
-    matrix = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns[len(by) :]]).T
+def summary_rows(summaries: DataFrame, by: Sequence[str], n_entries: int, fields: Sequence[str]) -> DataFrame:
+    """Each summary matrix as rows, numbered from 0 in ``entry``. An empty, ungrouped table gives rows of nulls."""
     if not by:
-        yield (), matrix
-        return
-    numbered = pa.table(batch.select(by)).append_column("_row", pa.array(np.arange(len(matrix))))
-    members = numbered.group_by(by, use_threads=False).aggregate([("_row", "list")]).select([*by, "_row_list"])
-    for *key, indices in records_of(members.to_batches()):
-        yield tuple(key), matrix[indices]
+        summaries = summaries.selectExpr("first(summary) AS summary")
+    cells = (f"summary[entry * {len(fields)} + {index}] AS {name}" for index, name in enumerate(fields))
+    return summaries.selectExpr("*", f"explode(sequence(0, {n_entries - 1})) AS entry").selectExpr(*by, "entry", *cells)

@@ -72,7 +72,7 @@ def process_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_features_incremental(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The rows of the modeling table that an update of the matches adds or changes."""
-    workspace, stored = Workspace.temporary(spark), STORED_MATCHES.read(spark, data_dir)
+    workspace, stored = Workspace.temporary(spark, incremental=True), STORED_MATCHES.read(spark, data_dir)
 
     def ingest() -> None:
         workspace.store.import_matches(stored)

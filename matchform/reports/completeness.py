@@ -1,4 +1,4 @@
-"""How much of a table is filled in. A cell is missing if it is null, NaN or infinite; empty text is a value."""
+"""How much of a table is filled in. A cell is missing if it is null; empty text is a value."""
 
 from collections.abc import Sequence
 
@@ -21,8 +21,7 @@ def present_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and column: ``column_name``, its ``n_present`` cells and the group's ``n_rows``."""
     counts = sql.array(f"count({sql.quoted(name)})" for name in rows.columns)
     return (
-        null_non_finite(rows)
-        .groupBy(*by)
+        rows.groupBy(*by)
         .agg(F.count("*").alias("n_rows"), F.expr(f"{counts} AS _counts"))
         .selectExpr(*by, "n_rows", "posexplode(_counts) AS (_place, n_present)")
         .selectExpr(*by, f"{sql.array(map(sql.text, rows.columns))}[_place] AS column_name", "n_present", "n_rows")
@@ -49,6 +48,7 @@ def without_sparse_columns(rows: DataFrame, min_share: float = MIN_PRESENT_SHARE
 
     Non-finite numbers become null. The remaining numeric columns come first, then all the others.
     """
+    rows = null_non_finite(rows)
     counts = {row.column_name: row for row in present_counts(rows).collect()}
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     kept = [name for name in numeric if counts[name].n_present >= min_share * counts[name].n_rows]
@@ -59,7 +59,7 @@ def without_sparse_columns(rows: DataFrame, min_share: float = MIN_PRESENT_SHARE
         [(name, name in numeric, c.n_present, c.n_rows, name in kept, position.get(name)) for name, c in counts.items()],
         "column_name STRING, is_numeric BOOLEAN, n_present BIGINT, n_rows BIGINT, kept BOOLEAN, new_position INT",
     )
-    return null_non_finite(rows).selectExpr(*map(sql.quoted, kept)), report
+    return rows.selectExpr(*map(sql.quoted, kept)), report
 
 
 def feed_overview(feed: DataFrame) -> DataFrame:

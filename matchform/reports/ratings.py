@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from matchform.functions import sql
 from matchform.functions.dates import season_label
+from matchform.operators.arrow_tasks import ship_with_tasks
 from matchform.operators.lookup import lookup, split_by_group_size
-from matchform.operators.summaries import ship_with_tasks
 from matchform.reports.standings import HAS_USABLE_XG
 from matchform.sources.scratch import materialize
 
@@ -38,7 +38,7 @@ def team_ratings(matches: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     games = matches.where(HAS_USABLE_XG).selectExpr(
         "league", f"{season_label('date')} AS season", "home_team", "away_team", "home_xg", "away_xg"
     )
-    small, large = split_by_group_size(games, _COMPETITION)
+    small, large = split_by_group_size(games, _COMPETITION, cells_per_row=len(games.columns))
     ratings = small.groupBy(*_COMPETITION).applyInArrow(lambda season: _rate_in_task(season, iterations), _RATINGS)
     return ratings if large is None else ratings.unionByName(_rate_with_joins(large, iterations))
 

@@ -20,7 +20,7 @@ class Limit(NamedTuple):
 SLICE_ROWS = Limit("spark.matchform.sliceRows", 50_000)
 
 # A group with more values (rows times columns) than this is never held in one task's memory.
-GROUP_CELLS = Limit("spark.matchform.groupCells", 2_000_000)
+GROUP_CELLS = Limit("spark.matchform.groupCells", 4_000_000)
 
 # A lookup table larger than this, uncompressed, is shuffled instead of broadcast.
 BROADCAST_BYTES = Limit("spark.matchform.broadcastBytes", 64 * 1024 * 1024)

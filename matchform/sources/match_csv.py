@@ -72,7 +72,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return (
         lookup(lines.where("line_no != 1"), headers, ["file_name"])
         .selectExpr("*", f"{_fields('line')} AS _fields")
-        .selectExpr(*kept, "array_size(_fields) = _width AS _fits", *(f"{_text(c)} AS _text_{c}" for c in MATCH_COLUMNS))
+        .selectExpr(*kept, "array_size(_fields) = _width AS _fits", f"{_texts()} AS _texts")
+        .selectExpr(*kept, "_fits", *(f"get(_texts, {i}) AS _text_{name}" for i, name in enumerate(MATCH_COLUMNS)))
         .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in MATCH_SCHEMA))
         .selectExpr(*kept, f"{status} AS status", *MATCH_COLUMNS)
         .selectExpr(*kept, "status", *(f"if(status = 'ok', {value}, NULL) AS {name}" for name, value in values.items()))
@@ -94,13 +95,14 @@ def _fields(line: str) -> str:
     )
 
 
-def _text(column: str) -> str:
-    """The text a line holds for a match column, or null if it holds no value."""
-    position = f"_positions[{MATCH_COLUMNS.index(column)}]"
-    field = f"get(_fields, {position} - 1)"
-    blanks = ("", *NON_FINITE_WORDS) if column in METRIC_COLUMNS else ("",)
-    value = f"if({field} IN ({', '.join(map(sql.text, blanks))}), NULL, {field})"
-    return f"if({position} = 0, {sql.text(DEFAULT_LEAGUE)}, {value})" if column == "league" else value
+def _texts() -> str:
+    """The text that a line holds for each match column, or null where it holds no value."""
+    metrics = ", ".join(str(MATCH_COLUMNS.index(name)) for name in METRIC_COLUMNS)
+    field = "get(_fields, position - 1)"
+    is_blank = f"{field} = '' OR (column_no IN ({metrics}) AND {field} IN ({', '.join(map(sql.text, NON_FINITE_WORDS))}))"
+    lacks_league = f"column_no = {MATCH_COLUMNS.index('league')} AND position = 0"
+    text = f"CASE WHEN {lacks_league} THEN {sql.text(DEFAULT_LEAGUE)} WHEN NOT ({is_blank}) THEN {field} END"
+    return f"transform(_positions, (position, column_no) -> {text})"
 
 
 def _typed(field: StructField) -> str:

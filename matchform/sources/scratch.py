@@ -60,6 +60,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return PARQUET.reader(rows.sparkSession).schema(rows.schema).load(folder)
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for rows that have to keep their partitions and their order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
 def observed(rows: DataFrame, **aggregates: str) -> tuple[DataFrame, Observation]:
     """Have the next action on the returned rows also compute some aggregates, without another pass."""
     observation = Observation()

@@ -12,7 +12,7 @@ Replaced folders stay where they are for readers that are still running. One job
 """
 
 import json
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,14 +66,16 @@ class Table:
         """The folders that hold the current rows, for tools that read the files themselves."""
         return [f"{self.path}/{folder}" for folder in self._published()["folders"]]
 
-    def seasons(self) -> set[int]:
-        """The starting years of the seasons that have rows."""
-        return {_season_of(folder) for folder in self._published()["folders"]}
+    def read(self, from_season: int | None = None) -> DataFrame:
+        """The current rows under the schema they were written with.
 
-    def read(self, seasons: Collection[int] | None = None) -> DataFrame:
-        """The current rows under the schema they were written with, from all seasons or only some."""
+        ``from_season`` skips the folders of earlier seasons. It only saves work: a table that is not split
+        returns those rows too.
+        """
         state = self._published()
-        folders = [name for name in state["folders"] if seasons is None or _season_of(name) in seasons]
+        folders = state["folders"]
+        if from_season is not None:
+            folders = [name for name in folders if _season_of(name) is None or _season_of(name) >= from_season]
         return self._load(state, folders)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -103,7 +105,7 @@ class Table:
         outgoing = (rows if replacing is None else replacing).select(*keys)
         hits = self._load(state, state["folders"]).join(outgoing, list(keys), "left_semi")
         seasons = {row[0] for row in hits.selectExpr(self._season or "NULL").distinct().collect()}
-        stale = [name for name in state["folders"] if _season_of(name) in seasons]
+        stale = [name for name in state["folders"] if _may_hold(name, seasons)]
         survivors = self._load(state, stale).join(outgoing, list(keys), "left_anti")
         kept = [name for name in state["folders"] if name not in stale]
         self._commit(state, self._aligned(state, survivors.unionByName(rows)), kept, batch)
@@ -146,6 +148,11 @@ class Table:
         return n_rows
 
 
+def _may_hold(folder: str, seasons: set[int | None]) -> bool:
+    """Whether a folder can have rows of these seasons. Either side may not know its season."""
+    return any(season is None or _season_of(folder) in (season, None) for season in seasons)
+
+
 def _season_of(folder: str) -> int | None:
     """The season a folder holds; none for a table that is not split and for rows without a date."""
     value = folder.partition(f"/{SEASON_FOLDER}=")[2]

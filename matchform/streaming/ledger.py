@@ -5,7 +5,6 @@ brings its own table in line with these changes and only then records them here.
 the replayed batch yields the same changes; if it stops afterwards, none.
 """
 
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -51,11 +50,11 @@ class Changes:
         """The incoming and the outgoing versions together."""
         return self.incoming if self.outgoing is None else self.incoming.unionByName(self.outgoing)
 
-    def surviving(self, seasons: Collection[int] | None = None) -> DataFrame:
+    def surviving(self, from_season: int | None = None) -> DataFrame:
         """The versions in the ledger that stay."""
         if not self.ledger.exists():
             return self.incoming.limit(0)
-        held = self.ledger.read(seasons)
+        held = self.ledger.read(from_season)
         return held if self.outgoing is None else held.join(self.outgoing.select("game_id"), "game_id", "left_anti")
 
     def record(self) -> None:

@@ -19,7 +19,7 @@ _WEEK = ("league", "week_start")
 class WeeklyTotals:
     """One row per league and Monday-to-Sunday week, over the latest version of each match.
 
-    A batch adds up afresh the weeks that gain or lose a match, reading only their seasons. Subtracting old
+    A batch adds up afresh the weeks that gain or lose a match, skipping older seasons. Subtracting old
     versions instead would let floating-point error build up.
     """
 
@@ -55,8 +55,8 @@ class WeeklyTotals:
             weeks, measured = materialize_measuring(
                 weeks, n_bytes=total_bytes(weeks), first_season=f"min({season_start('week_start')})"
             )
-            seasons = [season for season in self._totals.seasons() if season >= measured["first_season"]]
-            counted = lookup(changes.surviving(seasons), weeks, _WEEK, "left_semi", measured["n_bytes"])
+            surviving = changes.surviving(from_season=measured["first_season"])
+            counted = lookup(surviving, weeks, _WEEK, "left_semi", measured["n_bytes"])
             self._totals.merge(_add_up(counted.unionByName(changes.incoming)), _WEEK, replacing=weeks, batch=name)
         changes.record()
 

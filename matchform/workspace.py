@@ -10,9 +10,14 @@ from matchform.sources.table import Table
 
 
 class Workspace:
-    """The tables, models and reports under one output folder. Each job reads what earlier ones wrote here."""
+    """The tables, models and reports under one output folder. Each job reads what earlier ones wrote here.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    In an ``incremental`` workspace the modeling table and the streams' tables are split by season, so that
+    an update rewrites only the seasons it touches. Tables that are written just once are better off whole.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, incremental: bool = True):
+        self._incremental = incremental
         self.spark = spark
         self.folder = folder.rstrip("/")
         self.store = MatchStore(spark, self.folder)
@@ -22,13 +27,13 @@ class Workspace:
         self.training_reports = f"{self.folder}/reports/training"
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> "Workspace":
+    def temporary(cls, spark: SparkSession, incremental: bool = False) -> "Workspace":
         """An empty workspace in scratch space, for running a job just to see its result."""
-        return cls(spark, scratch_folder(spark))
+        return cls(spark, scratch_folder(spark), incremental)
 
     def table(self, name: str, dated_by: str | None = None) -> Table:
         """A Parquet table."""
-        return Table(self.spark, f"{self.folder}/{name}", dated_by)
+        return Table(self.spark, f"{self.folder}/{name}", dated_by if self._incremental else None)
 
     def report(self, name: str) -> Table:
         """The latest report of some kind."""
