@@ -99,10 +99,10 @@ def walk_forward_errors(lagged: DataFrame) -> DataFrame:
 
 def predict_by(rows: DataFrame, features: Sequence[str], models: DataFrame, key: str) -> DataFrame:
     """Add ``predicted`` to the rows whose ``key`` has a model in the table."""
-    term = "coalesce(weights[i] * (value - medians[i]) / scales[i], 0D)"
-    total = f"aggregate(transform({sql.array(features)}, (value, i) -> {term}), intercept, (a, b) -> a + b)"
-    joined = lookup(rows, models.select(key, "intercept", "weights", "medians", "scales"), [key], "inner")
-    return joined.selectExpr(*rows.columns, f"{total} AS predicted")
+    terms = (f"coalesce(slopes[{i}] * ({name} - medians[{i}]), 0D)" for i, name in enumerate(features))
+    unscaled = models.selectExpr(key, "intercept", "medians", "zip_with(weights, scales, (w, s) -> w / s) AS slopes")
+    joined = lookup(rows, unscaled, [key], "inner")
+    return joined.selectExpr(*rows.columns, f"intercept + {' + '.join(terms)} AS predicted")
 
 
 def _errors(predicted: DataFrame, key: str) -> DataFrame:

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.ingest.feed import DELIVERY_COLUMNS
 from matchform.jobs.training import train_forecaster
 from matchform.models.trees import TreeSettings
 from matchform.plans.inputs import workspace_with_features, workspace_with_matches
 from matchform.sources.landed import FIXTURES, MATCH_FEED
 from matchform.streaming.feed_quality import FeedQuality
-from matchform.streaming.ingest import IS_STREAMED, start_ingest
+from matchform.streaming.ingest import ContinuousIngest
 from matchform.streaming.live_odds import LiveOdds
 from matchform.streaming.predictions import RequestScorer
 from matchform.streaming.team_form import TeamForm
@@ -18,9 +17,9 @@ from matchform.workspace import Workspace
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that the continuous update adds to the stored ones, each as first delivered."""
-    workspace = workspace_with_matches(spark, data_dir)
-    start_ingest(workspace, MATCH_FEED.stream(spark, data_dir)).awaitTermination()
-    return workspace.store.table.read().where(IS_STREAMED).select(*DELIVERY_COLUMNS)
+    job = ContinuousIngest(workspace_with_matches(spark, data_dir))
+    job.start(MATCH_FEED.stream(spark, data_dir)).awaitTermination()
+    return job.read()
 
 
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:

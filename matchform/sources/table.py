@@ -66,6 +66,14 @@ class Table:
         """The folders that hold the current rows, for tools that read the files themselves."""
         return [f"{self.path}/{folder}" for folder in self._published()["folders"]]
 
+    def unused_folders(self) -> list[str]:
+        """The folders of replaced or unfinished writes, which a retention job may remove while none is running."""
+        current = set(self._published()["folders"])
+        unused = []
+        for write in files.names_in(self.spark, self.path, "data-*"):
+            unused += [folder for folder in self._folders_of(write) if folder not in current]
+        return [f"{self.path}/{folder}" for folder in unused]
+
     def read(self, from_season: int | None = None) -> DataFrame:
         """The current rows under the schema they were written with.
 
@@ -116,6 +124,11 @@ class Table:
             raise FileNotFoundError(f"No table has been written to {self.path}")
         return state
 
+    def _folders_of(self, write: str) -> list[str]:
+        """The season folders that one write made, or its own folder if it made none."""
+        seasons = files.names_in(self.spark, f"{self.path}/{write}", f"{SEASON_FOLDER}=*")
+        return [f"{write}/{season}" for season in seasons] or [write]
+
     def _load(self, state: dict[str, Any], folders: Sequence[str]) -> DataFrame:
         reader = self._format.reader(self.spark).schema(StructType.fromJson(state["schema"]))
         return reader.load([f"{self.path}/{folder}" for folder in folders])
@@ -134,17 +147,17 @@ class Table:
         counted, observation = observed(rows, n_rows="count(*)")
         if self._season:
             dated = counted.selectExpr("*", f"{self._season} AS {SEASON_FOLDER}")
-            self._format.writer(dated).partitionBy(SEASON_FOLDER).mode("append").save(target.path)
-            written = [f"{target.name}/{name}" for name in files.names_in(self.spark, target.path, f"{SEASON_FOLDER}=*")]
+            writer = self._format.writer(dated).partitionBy(SEASON_FOLDER)
         else:
-            self._format.writer(counted).mode("append").save(target.path)
-            written = [target.name]
+            writer = self._format.writer(counted)
+        writer.mode("append").save(target.path)
         n_rows = observation.get["n_rows"]
-        if n_rows == 0 and kept == state.get("folders"):
+        if not n_rows:
             target.remove()
-        else:
-            schema = rows.schema.jsonValue()
-            self._versions.publish(state, folders=kept + written, batch=batch or state.get("batch"), schema=schema)
+        folders = kept + (self._folders_of(target.name) if n_rows else [])
+        if folders != state.get("folders"):
+            batch = batch or state.get("batch")
+            self._versions.publish(state, folders=folders, batch=batch, schema=rows.schema.jsonValue())
         return n_rows
 
 

@@ -5,30 +5,40 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchform.concurrency import together
 from matchform.functions.dates import season_start
-from matchform.ingest.feed import accepted, rejected
-from matchform.ingest.store import MatchStore, stamped
+from matchform.ingest.feed import DELIVERY_COLUMNS, accepted, rejected
+from matchform.ingest.store import stamped
 from matchform.streaming.ledger import Changes
 from matchform.streaming.runner import start
 from matchform.workspace import Workspace
 
-IS_STREAMED = "origin = 'streamed'"
+_IS_STREAMED = "origin = 'streamed'"
 
 
-def start_ingest(workspace: Workspace, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Add each match to the store as the feed first delivers it during its own season."""
-    return start(feed, workspace.checkpoint("ingest"), lambda batch, name: ingest_batch(workspace.store, batch, name), every)
-
-
-def ingest_batch(store: MatchStore, batch: DataFrame, name: str) -> None:
-    """Store a micro-batch's unseen matches and set its incomplete rows aside.
+class ContinuousIngest:
+    """Adds each match to the store as the feed first delivers it during its own season.
 
     Later corrections are ignored. The one case in which a row gives way is a poll that landed out of order
     with an even earlier delivery of a match that this stream added.
     """
-    in_season = accepted(batch).where(f"{season_start('date')} = {season_start('fetched_at')}")
-    deliveries = stamped(in_season, "'streamed'")
-    together(
-        store.spark,
-        lambda: Changes.of(store.table, deliveries, latest_wins=False, replaceable=IS_STREAMED).record(),
-        lambda: store.rejected.append(rejected(batch), name),
-    )
+
+    def __init__(self, workspace: Workspace):
+        self._checkpoint = workspace.checkpoint("ingest")
+        self._store = workspace.store
+
+    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+        """Start following the feed."""
+        return start(feed, self._checkpoint, self.write_batch, every)
+
+    def read(self) -> DataFrame:
+        """The matches that the stream has added, with their deliveries."""
+        return self._store.table.read().where(_IS_STREAMED).select(*DELIVERY_COLUMNS)
+
+    def write_batch(self, batch: DataFrame, name: str) -> None:
+        """Store a micro-batch's unseen matches and set its incomplete rows aside."""
+        in_season = accepted(batch).where(f"{season_start('date')} = {season_start('fetched_at')}")
+        deliveries = stamped(in_season, "'streamed'")
+        together(
+            self._store.spark,
+            lambda: Changes.of(self._store.table, deliveries, latest_wins=False, replaceable=_IS_STREAMED).record(),
+            lambda: self._store.rejected.append(rejected(batch), name),
+        )
