@@ -11,6 +11,7 @@ from matchform.features.modeling import PAIRINGS, modeling_table
 from matchform.features.refresh import refresh_modeling_table
 from matchform.jobs import checks, loading, prediction, refresh, training
 from matchform.models.trees import TreeSettings
+from matchform.plans.catalog import QUERIES
 from matchform.schema import WINDOW_SIZES
 from matchform.session import create_session
 from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES, LandedTable
@@ -108,6 +109,13 @@ def _stream(workspace: Workspace, options: Namespace) -> None:
     job(workspace).start(*inputs, every=options.every).awaitTermination()
 
 
+def _query(workspace: Workspace, options: Namespace) -> None:
+    """write the result of the ready-made query NAME as a report and show its first rows"""
+    if _name(options) not in QUERIES:
+        raise ValueError(f"NAME must be one of {', '.join(QUERIES)}")
+    workspace.report(options.name).replace(QUERIES[options.name](workspace.spark, _data_dir(options))).show()
+
+
 JOBS: dict[str, Callable[[Workspace, Namespace], None]] = {
     "import": _import,
     "import-csv": _import_csv,
@@ -122,6 +130,7 @@ JOBS: dict[str, Callable[[Workspace, Namespace], None]] = {
     "refresh": _refresh,
     "export": _export,
     "stream": _stream,
+    "query": _query,
 }
 
 
@@ -143,7 +152,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser("matchform", epilog=epilog, formatter_class=RawDescriptionHelpFormatter)
     add = parser.add_argument
     add("job", choices=JOBS, metavar="JOB", help="one of the jobs below")
-    add("name", nargs="?", metavar="NAME", help="the table to export or the stream to run")
+    add("name", nargs="?", metavar="NAME", help="the table to export, or the stream or query to run")
     add("--output", required=True, help="the workspace folder")
     add("--data", help="the folder of landed tables")
     add("--run-at", type=datetime.fromisoformat, default=datetime.combine(date.today(), time()), help="default: today")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchform.features.modeling import venue_form
 from matchform.features.timeline import Timeline
+from matchform.functions import sql
 from matchform.functions.numeric import strength_ratio
 from matchform.operators.ordered import Trailing
 from matchform.schema import METRICS, SIDE_COLUMNS, WINDOW_SIZES, xg_columns
@@ -15,7 +16,9 @@ OPPONENT_STRENGTH_WINDOW = 5
 INTERACTION_WINDOW = 4
 
 
-def form_by_venue(sides: DataFrame, windows: Sequence[int] = WINDOW_SIZES, metrics: Sequence[str] = METRICS) -> DataFrame:
+def form_by_venue(
+    sides: DataFrame, windows: Sequence[int] = WINDOW_SIZES, metrics: Sequence[str] = METRICS
+) -> DataFrame:
     """Each team row with only its venue form, for any window sizes and metrics."""
     form = venue_form(windows, metrics)
     return Timeline.of(sides, form).select(*SIDE_COLUMNS, *form)
@@ -39,7 +42,7 @@ def overall_xg_form(sides: DataFrame, windows: Sequence[int] = WINDOW_SIZES) ->
 def strength_of_opponents(sides: DataFrame, window: int = OPPONENT_STRENGTH_WINDOW) -> DataFrame:
     """How the opponent measured up to the team in each match, and on average in the team's latest matches."""
     ratios = {f"opponent_relative_{metric}": strength_ratio(f"opponent_{metric}", metric) for metric in METRICS}
-    rated = sides.selectExpr(*SIDE_COLUMNS, "opponent", *(f"{ratio} AS {name}" for name, ratio in ratios.items()))
+    rated = sides.selectExpr(*SIDE_COLUMNS, "opponent", *sql.named(ratios))
     means = {f"{name}_rolling_{window}": Trailing(f"avg({name})", window) for name in ratios}
     return Timeline.of(rated, means).select(*rated.columns, *means)
 

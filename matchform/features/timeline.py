@@ -16,6 +16,7 @@ from matchform.operators.hot_keys import PIECES, HotKeys, KeySample
 from matchform.operators.lookup import lookup
 from matchform.operators.ordered import OrderedGroups, Trailing, context_of
 from matchform.schema import LEAGUE, PLAYING_ORDER, TEAM
+from matchform.sources.scratch import materialize
 
 # The lane of a window that counts only the team's matches at the same venue.
 SAME_VENUE = ("is_home",)
@@ -36,15 +37,17 @@ class Timeline:
         """Add trailing aggregates over each team's rows in playing order, and ``gameweek`` if asked."""
         sample = KeySample(sides, TEAM, PLAYING_ORDER)
         teams = OrderedGroups(TEAM, PLAYING_ORDER, sample.hot_keys())
-        if not gameweek:
-            return cls(sides, teams).extend(columns)
-        numbered = _number_weeks(teams.split(sides, *context_of(columns)), sample.bulky_keys(LEAGUE), teams.partition)
-        rows = teams.rejoin(teams.evaluate(numbered, columns, within=[_SHARD]))
-        # Rows that a later window copies to another slice would take the wrong shard with them.
-        return cls(rows.drop(_SHARD), teams) if teams.hot else cls(rows, teams, (_SHARD,))
+        rows, within = teams.split(sides, *context_of(columns)), ()
+        if gameweek:
+            rows = _number_weeks(rows, _calendar(sides, sample.bulky_keys(LEAGUE)), spread_by=teams.partition)
+            within = (_SHARD,)
+        return cls(teams.rejoin(teams.evaluate(rows, columns, within)), teams, within)
 
     def extend(self, columns: Mapping[str, Trailing]) -> "Timeline":
-        """Add further trailing aggregates."""
+        """Add trailing aggregates over the columns computed so far."""
+        if self.teams.hot:
+            # Computed rows now have to cross slices. Writing them spares computing them twice to find those.
+            return Timeline(self.teams.trailing(materialize(self.rows.drop(*self.within)), columns), self.teams)
         return replace(self, rows=self.teams.trailing(self.rows, columns, self.within))
 
     def project(self, *expressions: str) -> "Timeline":
@@ -61,12 +64,13 @@ def with_gameweek(matches: DataFrame) -> DataFrame:
 
     It does not start again with a new season.
     """
-    return _number_weeks(matches, KeySample(matches, LEAGUE).hot_keys(), spread_by=["game_id"]).drop(_SHARD)
+    calendar = _calendar(matches, KeySample(matches, LEAGUE).hot_keys())
+    return _number_weeks(matches, calendar, spread_by=["game_id"]).drop(_SHARD)
 
 
 def ranked_weeks(weeks: DataFrame) -> DataFrame:
     """Add ``gameweek`` to one row per ``league`` and ``week_start``. The calendar bounds a league's rows."""
-    return weeks.selectExpr("*", "CAST(row_number() OVER (PARTITION BY league ORDER BY week_start) AS BIGINT) AS gameweek")
+    return weeks.selectExpr("*", "bigint(row_number() OVER (PARTITION BY league ORDER BY week_start)) AS gameweek")
 
 
 def match_weeks(matches: DataFrame) -> DataFrame:
@@ -77,13 +81,21 @@ def match_weeks(matches: DataFrame) -> DataFrame:
     return ranked_weeks(weeks).select("league", "gameweek", "week_start", "n_matches", "first_date", "last_date")
 
 
-def _number_weeks(rows: DataFrame, large_leagues: HotKeys | None, spread_by: Sequence[str]) -> DataFrame:
-    """Add ``gameweek`` and ``_SHARD``, leaving the rows partitioned by league and shard."""
+def _calendar(rows: DataFrame, leagues: HotKeys | None) -> DataFrame | None:
+    """The gameweeks of some leagues, if there are any."""
+    if leagues is None:
+        return None
+    return match_weeks(leagues.mark(rows).where(f"{PIECES} IS NOT NULL")).select("league", "week_start", "gameweek")
+
+
+def _number_weeks(rows: DataFrame, calendar: DataFrame | None, spread_by: Sequence[str]) -> DataFrame:
+    """Add ``gameweek``, and the ``_SHARD`` that partitions the rows together with their league.
+
+    A league in the calendar needs no window over all its rows, so it is spread over many shards.
+    """
     weekly = rows.selectExpr("*", f"{week_start('date')} AS week_start")
-    gameweek = f"CAST(dense_rank() OVER (PARTITION BY league, {_SHARD} ORDER BY week_start) AS BIGINT)"
-    shard = "0"
-    if large_leagues:
-        weeks = large_leagues.mark(weekly).where(f"{PIECES} IS NOT NULL").select("league", "week_start").distinct()
-        weekly = lookup(weekly, ranked_weeks(weeks), ["league", "week_start"])
+    gameweek, shard = f"bigint(dense_rank() OVER (PARTITION BY league, {_SHARD} ORDER BY week_start))", "0"
+    if calendar is not None:
+        weekly = lookup(weekly, calendar, ["league", "week_start"])
         gameweek, shard = f"coalesce(gameweek, {gameweek})", f"if(gameweek IS NULL, 0, hash({', '.join(spread_by)}))"
     return weekly.selectExpr("*", f"{shard} AS {_SHARD}").selectExpr(*rows.columns, _SHARD, f"{gameweek} AS gameweek")

@@ -1,6 +1,6 @@
 """Identifiers, literals and small constructs of Spark SQL."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
 
 
@@ -40,6 +40,11 @@ def rows_of(records: Iterable[Mapping[str, str]]) -> str:
     return f"inline({array(struct(record) for record in records)})"
 
 
-def descending(order: Iterable[str]) -> str:
-    """The exact reverse of an ascending sort order."""
-    return ", ".join(f"{term} DESC" for term in order)
+def window(keys: Iterable[str], order: Sequence[str] = ()) -> str:
+    """A window specification without a frame."""
+    return f"PARTITION BY {', '.join(keys)}" + (f" ORDER BY {', '.join(order)}" if order else "")
+
+
+def named(expressions: Mapping[str, str]) -> list[str]:
+    """Expressions by name as the items of a projection."""
+    return [f"{expression} AS {name}" for name, expression in expressions.items()]

@@ -26,7 +26,10 @@ from matchform.sources.scratch import small_table
 
 # A model predicts intercept + sum(weights * (feature - medians) / scales), a missing feature adding nothing.
 # The arrays follow the modeling table's features, and a dropped feature has weight 0.
-_MODEL = "n_train BIGINT, train_mse DOUBLE, intercept DOUBLE, weights ARRAY<DOUBLE>, medians ARRAY<DOUBLE>, scales ARRAY<DOUBLE>"
+_MODEL = """
+    n_train BIGINT, train_mse DOUBLE,
+    intercept DOUBLE, weights ARRAY<DOUBLE>, medians ARRAY<DOUBLE>, scales ARRAY<DOUBLE>
+"""
 
 
 def fit_league_models(modeling: DataFrame) -> DataFrame:
@@ -34,7 +37,7 @@ def fit_league_models(modeling: DataFrame) -> DataFrame:
     features = feature_columns(modeling)
     rows = with_split(modeling)
     place = f"array_position({sql.array(map(sql.text, features))}, feature)"
-    entry = sql.struct({"place": place, "kept": "kept", "median": "coalesce(median, 0D)", "scale": "coalesce(scale, 1D)"})
+    entry = f"struct({place}, kept, coalesce(median, 0D) AS median, coalesce(scale, 1D) AS scale)"
     statistics = (
         feature_statistics(rows, features, LEAGUE)
         .groupBy("league")
@@ -57,9 +60,15 @@ def fit_league_models(modeling: DataFrame) -> DataFrame:
 
 def league_errors(modeling: DataFrame, models: DataFrame) -> DataFrame:
     """Each league's saved model with its errors on the league's test rows."""
-    errors = _errors(predict_by(with_split(modeling).where(IS_TEST), feature_columns(modeling), models, "league"), "league")
-    return models.join(errors, "league", "left").selectExpr(
-        "league", "n_train", "coalesce(n_test, 0) AS n_test", "n_features", "train_mse", "mse AS test_mse", "mae AS test_mae"
+    predicted = predict_by(with_split(modeling).where(IS_TEST), feature_columns(modeling), models, "league")
+    return models.join(_errors(predicted, "league"), "league", "left").selectExpr(
+        "league",
+        "n_train",
+        "coalesce(n_test, 0) AS n_test",
+        "n_features",
+        "train_mse",
+        "mse AS test_mse",
+        "mae AS test_mae",
     )
 
 

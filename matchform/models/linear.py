@@ -26,14 +26,15 @@ SELECTION_THRESHOLD = 1e-5
 def linear_stage(inputs: Sequence[str], fit: LinearFit, output: str) -> SQLTransformer:
     """A linear model as a pipeline stage."""
     terms = [f"{sql.double(weight)} * {name}" for name, weight in zip(inputs, fit.weights) if weight]
-    return SQLTransformer(statement=f"SELECT *, {' + '.join([sql.double(fit.intercept), *terms])} AS {output} FROM __THIS__")
+    prediction = " + ".join([sql.double(fit.intercept), *terms])
+    return SQLTransformer(statement=f"SELECT *, {prediction} AS {output} FROM __THIS__")
 
 
-def regressions_by(rows: DataFrame, inputs: Sequence[str], group: str, with_gaps: bool = False) -> dict[Any, Regression]:
-    """The reduced rows for each of the few values of ``group``, such as a fold or a season."""
-    factors = regression_factors(rows, inputs, LABEL, [group], with_gaps).toArrow()
+def regressions_by(rows: DataFrame, inputs: Sequence[str], key: str, with_gaps: bool = False) -> dict[Any, Regression]:
+    """The reduced rows for each of the few values of ``key``, such as a fold or a season."""
+    factors = regression_factors(rows, inputs, LABEL, [key], with_gaps).toArrow().to_batches()
     n_features = len(inputs) * (2 if with_gaps else 1)
-    return {key: Regression.of(n_rows, summary, n_features) for key, n_rows, summary in records_of(factors.to_batches())}
+    return {value: Regression.of(n_rows, summary, n_features) for value, n_rows, summary in records_of(factors)}
 
 
 class CrossValidation(NamedTuple):
@@ -103,8 +104,9 @@ class LinearModels:
     def cross_validation_table(self, alpha: float = LASSO_ALPHA) -> DataFrame:
         """``cross_validation`` with one row per fold."""
         scores = self.cross_validation(alpha)
+        overall = scores.average_mse, scores.mse_two_std
         return self._table(
-            [(fold, scores.n_rows[fold], mse, scores.average_mse, scores.mse_two_std) for fold, mse in scores.mse.items()],
+            [(fold, scores.n_rows[fold], mse, *overall) for fold, mse in scores.mse.items()],
             "fold INT, n_rows BIGINT, mse DOUBLE, average_mse DOUBLE, mse_two_std DOUBLE",
         )
 
@@ -126,7 +128,9 @@ class LinearModels:
             objective = train_mse / 2 + alpha * l1_norm
             steps.append((step, alpha, objective, train_mse, l1_norm, int(_is_selected(fit).sum()), test_mse))
         return self._table(
-            steps, "step INT, alpha DOUBLE, objective DOUBLE, train_mse DOUBLE, l1_norm DOUBLE, n_selected INT, test_mse DOUBLE"
+            steps,
+            "step INT, alpha DOUBLE, objective DOUBLE, train_mse DOUBLE, l1_norm DOUBLE, n_selected INT, "
+            "test_mse DOUBLE",
         )
 
     def _selection(self, alpha: float) -> np.ndarray:

@@ -19,7 +19,9 @@ from matchform.reports.completeness import MIN_PRESENT_SHARE, present_counts
 from matchform.schema import LABEL, SIDE_KEY, feature_columns
 
 
-def feature_statistics(rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), exact: bool = True) -> DataFrame:
+def feature_statistics(
+    rows: DataFrame, features: Sequence[str], by: Sequence[str] = (), exact: bool = True
+) -> DataFrame:
     """One row per group and feature of rows that have a ``split``: whether it is ``kept``, and how to prepare it.
 
     A feature is kept if at least half of all rows, and some training row, have a value in it. Its ``median``

@@ -48,7 +48,7 @@ def report_figures(reports: DataFrame) -> DataFrame:
     """Reports with one row per figure: ``run_id``, ``section``, ``name``, ``statistic`` and ``value``."""
 
     def figure(section: str, name: str, statistic: str, value: str) -> str:
-        return sql.struct({"section": sql.text(section), "name": name, "statistic": sql.text(statistic), "value": value})
+        return f"struct('{section}' AS section, {name} AS name, '{statistic}' AS statistic, {value} AS value)"
 
     errors = sql.array(figure("model", "m.key", statistic, f"m.value.{statistic}") for statistic in ("mse", "mae"))
     selected = figure("selected_feature", "feature", "selected", "1D")

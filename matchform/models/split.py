@@ -18,7 +18,7 @@ def with_split(rows: DataFrame, seed: int = SPLIT_SEED, test_percent: int = TEST
     The draw is a hash of the match and team. Unlike ``randomSplit`` it gives the same answer under any
     partitioning, after a lost executor, and when other rows are added.
     """
-    split = f"CASE WHEN {LABEL} IS NULL THEN NULL WHEN {_draw(seed)} % 100 < {test_percent} THEN 'test' ELSE 'train' END"
+    split = f"if({LABEL} IS NULL, NULL, if({_draw(seed)} % 100 < {test_percent}, 'test', 'train'))"
     fold = f"if({IS_TRAIN}, CAST(1 + {_draw(seed + 1)} % {N_FOLDS} AS INT), NULL)"
     return rows.selectExpr("*", f"{split} AS split").selectExpr("*", f"{fold} AS fold")
 

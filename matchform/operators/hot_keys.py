@@ -4,7 +4,6 @@ The sample drawn here only decides how work is divided. Every operator that uses
 whichever keys it names and wherever it puts the cuts.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -55,7 +54,8 @@ class HotKeys:
         # A binary search among the key's cuts, one halving per projection so that it stays in generated code.
         for power in reversed(range((self.most_pieces - 1).bit_length())):
             further = f"{piece} + {2**power}"
-            rows = rows.withColumn(piece, F.expr(f"if(try_element_at(_cuts, {further}) <= {place}, {further}, {piece})"))
+            is_past_cut = f"try_element_at(_cuts, {further}) <= {place}"
+            rows = rows.withColumn(piece, F.expr(f"if({is_past_cut}, {further}, {piece})"))
         return rows.drop("_cuts")
 
     def _join(self, rows: DataFrame) -> DataFrame:

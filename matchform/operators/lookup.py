@@ -73,7 +73,8 @@ def _bytes(value: str, data_type: DataType, depth: int = 0) -> str:
             content = " + ".join(_bytes(f"{value}.{sql.quoted(f.name)}", f.dataType, depth) for f in data_type)
         case ArrayType():
             item = f"item_{depth}"
-            content = f"aggregate({value}, 0L, (total, {item}) -> total + {_bytes(item, data_type.elementType, depth + 1)})"
+            item_bytes = _bytes(item, data_type.elementType, depth + 1)
+            content = f"aggregate({value}, 0L, (total, {item}) -> total + {item_bytes})"
         case _:
             return f"{WORD_BYTES}L"
     return f"({WORD_BYTES}L + coalesce({content}, 0))"

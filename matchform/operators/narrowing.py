@@ -94,7 +94,8 @@ def _select_ranks(
             .where("value >= low AND value <= high")
         )
         if measured["fullest"] <= min(SORTABLE_VALUES, GROUP_CELLS.of(rows.sparkSession)):
-            gathered = inside.groupBy(*groups, *_COLUMN, "below", "ranks").agg(F.expr("sort_array(collect_list(value)) AS _sorted"))
+            in_order = F.expr("sort_array(collect_list(value)) AS _sorted")
+            gathered = inside.groupBy(*groups, *_COLUMN, "below", "ranks").agg(in_order)
             found.append(_pick(gathered, groups, "_sorted[rank - below]"))
             break
         bins = _split_bins(inside, groups)
@@ -107,7 +108,9 @@ def _histogram(values: DataFrame, keys: Sequence[str], bin_of_value: str) -> Dat
     )
 
 
-def _first_bins(rows: DataFrame, by: Sequence[str], groups: Sequence[str], pools: DataFrame | None, ranks: str) -> DataFrame:
+def _first_bins(
+    rows: DataFrame, by: Sequence[str], groups: Sequence[str], pools: DataFrame | None, ranks: str
+) -> DataFrame:
     """A histogram over all doubles that needs no known range. Missing values form the last bin."""
     # Every step is monotone in floating point too, so bins never overlap.
     squashed = f"floor(signum(value) * (1 - 1 / (1 + abs(value))) * {FIRST_BINS})"
@@ -119,7 +122,7 @@ def _first_bins(rows: DataFrame, by: Sequence[str], groups: Sequence[str], pools
             .groupBy(*groups, "column_no", "_bin")
             .agg(F.expr("sum(n) AS n"), F.expr("min(low) AS low"), F.expr("max(high) AS high"))
         )
-    column = f"PARTITION BY {', '.join([*groups, 'column_no'])} ORDER BY _bin NULLS LAST ROWS BETWEEN UNBOUNDED PRECEDING"
+    column = f"{sql.window([*groups, 'column_no'], ['_bin NULLS LAST'])} ROWS BETWEEN UNBOUNDED PRECEDING"
     return bins.selectExpr(
         "*",
         f"sum(if(_bin IS NULL, 0, n)) OVER ({column} AND UNBOUNDED FOLLOWING) AS n_values",
@@ -132,5 +135,5 @@ def _split_bins(inside: DataFrame, groups: Sequence[str]) -> DataFrame:
     """A finer histogram of the values inside the open bins."""
     parent = [*groups, *_COLUMN, "below"]
     finer = _histogram(inside, [*parent, "ranks"], f"floor((value - low) / (high - low) * {SPLIT_BINS})")
-    in_parent = f"PARTITION BY {', '.join(parent)} ORDER BY _bin ROWS UNBOUNDED PRECEDING"
+    in_parent = f"{sql.window(parent, ['_bin'])} ROWS UNBOUNDED PRECEDING"
     return finer.withColumn("below", F.expr(f"below + sum(n) OVER ({in_parent}) - n"))

@@ -41,6 +41,10 @@ class Trailing:
         """How many rows back the frame starts."""
         return self.rows + self.skip - 1
 
+    def over(self, window: str) -> str:
+        """The window expression, given the partitioning and order."""
+        return f"{self.aggregate} OVER ({window} ROWS BETWEEN {self.reach} PRECEDING AND {self.skip} PRECEDING)"
+
 
 def context_of(columns: Mapping[str, Trailing]) -> tuple[int, list[str]]:
     """The reach and the lanes that ``OrderedGroups.split`` must provide for these aggregates."""
@@ -68,49 +72,36 @@ class OrderedGroups:
 
     def window(self, *within: str) -> str:
         """A window specification, without a frame, for rows that went through ``split``."""
-        return f"PARTITION BY {', '.join([*self.partition, *within])} ORDER BY {', '.join(self.order)}"
+        return sql.window([*self.partition, *within], self.order)
+
+    def trailing(self, rows: DataFrame, columns: Mapping[str, Trailing], within: Sequence[str] = ()) -> DataFrame:
+        """Add trailing aggregates to every row."""
+        return self.rejoin(self.evaluate(self.split(rows, *context_of(columns)), columns, within))
 
     def number(self, rows: DataFrame, position: str, size: str | None = None) -> DataFrame:
         """Add each row's ``position`` in its group, from 1, and optionally the group's ``size``."""
-        columns = [sql.quoted(name) for name in rows.columns]
-        place = f"CAST(row_number() OVER ({self.window()}) AS BIGINT)"
-        total = f"count(*) OVER (PARTITION BY {', '.join(self.partition)})"
-        if self.hot:
-            rows = self.hot.cut(rows, SLICE).selectExpr("*", f"{sql.struct(self.keys)} AS _group")
-            # One row per slice of a hot group, so no more than the sample has pieces.
-            offsets = (
-                rows.where(f"{PIECES} IS NOT NULL")
-                .groupBy("_group", SLICE)
-                .agg(F.count("*").alias("_rows"))
-                .selectExpr(
-                    "_group",
-                    SLICE,
-                    f"sum(_rows) OVER (PARTITION BY _group ORDER BY {SLICE}) - _rows AS _before",
-                    "sum(_rows) OVER (PARTITION BY _group) AS _total",
-                )
-            )
-            rows = rows.join(F.broadcast(offsets), ["_group", SLICE], "left")
-            place, total = f"coalesce(_before, 0) + {place}", f"coalesce(_total, {total})"
-        return rows.selectExpr(*columns, f"{place} AS {position}", *([f"{total} AS {size}"] if size else []))
+        return self.rejoin(self.count_so_far(self.split(rows, reach=0), position, total=size))
 
     def split(self, rows: DataFrame, reach: int, lanes: Sequence[str] = (), carry: str = "true") -> DataFrame:
         """Slice the hot groups, and copy into each slice the ``reach`` rows of every lane that precede it.
 
-        Only rows that satisfy ``carry`` are copied. ``rejoin`` takes the copies out again.
+        Only rows that satisfy ``carry`` are copied. Finding them reads ``rows`` a second time.
         """
         if not self.hot:
             return rows
-        sliced = self.hot.cut(rows, SLICE)
+        sliced = self.hot.cut(rows, SLICE).withColumn(CARRIED, F.lit(False))
+        if not reach:
+            return sliced
         eligible = sliced.where(f"{PIECES} IS NOT NULL AND ({carry})")
         tails = top_per_key(eligible, [*self.partition, *lanes], self.order, reach, "_age", last=True)
         # A row stays in reach up to the slice of the row that pushes it out, which may be several slices on.
-        whole_group = f"PARTITION BY {', '.join([*self.keys, *lanes])} ORDER BY {', '.join(self.order)}"
+        whole_lane = sql.window([*self.keys, *lanes], self.order)
         copies = (
-            tails.selectExpr("*", f"coalesce(lead({SLICE}, {reach}) OVER ({whole_group}), {PIECES} - 1) AS _until")
+            tails.selectExpr("*", f"coalesce(lead({SLICE}, {reach}) OVER ({whole_lane}), {PIECES} - 1) AS _until")
             .where(f"_until > {SLICE}")
-            .selectExpr(*map(sql.quoted, rows.columns), f"explode(sequence({SLICE} + 1, _until)) AS {SLICE}")
+            .withColumns({SLICE: F.expr(f"explode(sequence({SLICE} + 1, _until))"), CARRIED: F.lit(True)})
         )
-        return sliced.drop(PIECES).withColumn(CARRIED, F.lit(False)).unionByName(copies.withColumn(CARRIED, F.lit(True)))
+        return sliced.unionByName(copies.drop("_age", "_until"))
 
     def evaluate(self, rows: DataFrame, columns: Mapping[str, Trailing], within: Sequence[str] = ()) -> DataFrame:
         """Add trailing aggregates to rows that went through ``split``.
@@ -120,18 +111,31 @@ class OrderedGroups:
         """
         for lane in sorted({frame.lane for frame in columns.values()}, key=len):
             window = self.window(*within, *lane)
-            added = [
-                f"{frame.aggregate} OVER ({window} ROWS BETWEEN {frame.reach} PRECEDING AND {frame.skip} PRECEDING) AS {name}"
-                for name, frame in columns.items()
-                if frame.lane == lane
-            ]
+            added = (f"{frame.over(window)} AS {name}" for name, frame in columns.items() if frame.lane == lane)
             rows = rows.selectExpr("*", *added)
         return rows
 
+    def count_so_far(self, rows: DataFrame, name: str, counted: str = "true", total: str | None = None) -> DataFrame:
+        """Add a running count, and optionally the group's ``total``, to rows that went through ``split``."""
+        columns = [sql.quoted(column) for column in rows.columns]
+        count = f"count_if(({counted}) AND NOT {CARRIED})" if self.hot else f"count_if({counted})"
+        so_far = f"{count} OVER ({self.window()} ROWS UNBOUNDED PRECEDING)"
+        in_all = f"{count} OVER ({sql.window(self.partition)})"
+        if self.hot:
+            # Compared as one struct, null keys are equal to each other, as they are in a window.
+            rows = rows.selectExpr("*", f"{sql.struct(self.keys)} AS _group")
+            slices = rows.where(f"{PIECES} IS NOT NULL AND NOT {CARRIED}").groupBy("_group", SLICE)
+            offsets = slices.agg(F.expr(f"{count} AS _rows")).selectExpr(
+                "_group",
+                SLICE,
+                f"sum(_rows) OVER (PARTITION BY _group ORDER BY {SLICE}) - _rows AS _before",
+                "sum(_rows) OVER (PARTITION BY _group) AS _total",
+            )
+            # One row per slice of a hot group, which the size of the key sample bounds.
+            rows = rows.join(F.broadcast(offsets), ["_group", SLICE], "left")
+            so_far, in_all = f"coalesce(_before, 0) + {so_far}", f"coalesce(_total, {in_all})"
+        return rows.selectExpr(*columns, f"{so_far} AS {name}", *([f"{in_all} AS {total}"] if total else []))
+
     def rejoin(self, rows: DataFrame) -> DataFrame:
         """Undo ``split``."""
-        return rows.where(f"NOT {CARRIED}").drop(SLICE, CARRIED) if self.hot else rows
-
-    def trailing(self, rows: DataFrame, columns: Mapping[str, Trailing], within: Sequence[str] = ()) -> DataFrame:
-        """Add trailing aggregates to every row."""
-        return self.rejoin(self.evaluate(self.split(rows, *context_of(columns)), columns, within))
+        return rows.where(f"NOT {CARRIED}").drop(PIECES, SLICE, CARRIED) if self.hot else rows

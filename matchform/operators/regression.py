@@ -20,7 +20,7 @@ ship_with_tasks(__name__)
 # Directions weaker than this, relative to the strongest, are treated as exact dependence.
 RANK_TOLERANCE = 1e-12
 
-LASSO_TOLERANCE = 1e-8
+LASSO_TOLERANCE = 1e-7
 LASSO_MAX_SWEEPS = 100_000
 
 
@@ -97,9 +97,11 @@ class Regression(NamedTuple):
         covariance = features.T @ features / self.n_rows
         slope = features.T @ label / self.n_rows
         weights = np.zeros(len(spread))
+        tolerance = LASSO_TOLERANCE * np.maximum(1, np.sqrt(covariance.diagonal()))
+        # Coordinate descent, revisiting only the weights that still break the optimality conditions.
         for _ in range(LASSO_MAX_SWEEPS):
             excess = np.where(weights == 0, np.abs(slope) - alpha, np.abs(slope - alpha * np.sign(weights)))
-            unsettled = np.flatnonzero((spread > 0) & (excess > LASSO_TOLERANCE * np.maximum(1, spread / self.n_rows**0.5)))
+            unsettled = np.flatnonzero((spread > 0) & (excess > tolerance))
             if not len(unsettled):
                 return self._with_intercept(weights)
             for index in unsettled:

@@ -24,6 +24,5 @@ def top_per_key(
     Spark applies a row-number limit to each task's own rows first, so a hot key sends on only ``count``
     rows per task.
     """
-    direction = sql.descending(order) if last else ", ".join(order)
-    numbered = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {direction}) AS {rank}")
-    return numbered.where(f"{rank} <= {count}")
+    window = sql.window(keys, [f"{term} DESC" for term in order] if last else order)
+    return rows.selectExpr("*", f"row_number() OVER ({window}) AS {rank}").where(f"{rank} <= {count}")

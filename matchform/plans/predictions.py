@@ -10,7 +10,6 @@ from matchform.jobs.prediction import fixture_status, predict
 from matchform.jobs.refresh import refresh
 from matchform.jobs.training import train_forecaster
 from matchform.models.trees import TreeSettings
-from matchform.plans.features import modeling_table
 from matchform.plans.inputs import RUN_DATE, workspace_with_features, written_modeling
 from matchform.predictions import backtest, history, odds
 from matchform.sources.landed import FIXTURES, STORED_MATCHES
@@ -43,7 +42,7 @@ def unscorable_fixtures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixture_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input for each scorable fixture, once per ``window_size``."""
-    inputs = history.model_inputs(FIXTURES.read(spark, data_dir), modeling_table(spark, data_dir))
+    inputs = history.model_inputs(FIXTURES.read(spark, data_dir), written_modeling(spark, data_dir))
     features = inputs.columns[inputs.columns.index("gameweek") :]
     return by_window_size(inputs.where("reason IS NULL").selectExpr("fixture_id", *features), ["fixture_id"])
 

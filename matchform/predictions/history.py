@@ -5,8 +5,6 @@ team's home and away matches are separate histories. Leagues and names must matc
 league, name or date matches nothing.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,7 @@ from matchform.features.sides import team_rows
 from matchform.functions import sql
 from matchform.operators.asof import LATEST, asof_join
 from matchform.operators.lookup import lookup
-from matchform.operators.ordered import OrderedGroups, Trailing
+from matchform.operators.ordered import Trailing
 from matchform.predictions.odds import AWAY_FACTOR, away_rate
 from matchform.schema import LEAGUE, TEAM_AT_VENUE, feature_columns
 from matchform.sources.scratch import materialize
@@ -42,27 +40,26 @@ def gameweek_before(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
 def last_matches(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
     """Per fixture and side: how many earlier matches it has at that venue, and the latest one's id, date and xG."""
     sides = team_rows(matches).select(*TEAM_AT_VENUE, *MATCH_ORDER, "xg")
-    counted = OrderedGroups.of(sides, TEAM_AT_VENUE, MATCH_ORDER).number(sides, "history")
     fields = {"game_id": "game_id", "last_date": "date", "last_xg": "xg"}
     columns = []
     for side in ("home", "away"):
         columns.append(f"coalesce({side}.history, 0) AS {side}_history")
         columns += [f"{side}.{field} AS {side}_{name}" for name, field in fields.items()]
-    found = _latest_at_venue(fixtures, counted, ["history", *fields.values()])
+    found = _latest_at_venue(fixtures, sides, columns=list(fields.values()), count="history")
     return _side_by_side(found).selectExpr("fixture_id", *columns)
 
 
 def latest_matches(fixtures: DataFrame, matches: DataFrame, count: int = RECENT_MATCHES) -> DataFrame:
     """Each side's latest earlier matches at its venue, one per row, with ``recency`` 1 for the latest."""
-    fields = {name: name for name in ("date", "game_id", "opponent", "goals", "xg")}
-    fields |= {"goals_conceded": "opponent_goals", "xg_conceded": "opponent_xg"}
+    fields = {name: name for name in ("game_id", "date", "opponent")}
+    fields |= {"goals": "goals", "goals_conceded": "opponent_goals", "xg": "xg", "xg_conceded": "opponent_xg"}
     sides = team_rows(matches).select(*TEAM_AT_VENUE, *fields.values())
-    recent = Trailing(f"collect_list({sql.struct(fields)})", count)
+    sortable = sql.struct({name: name for name in MATCH_ORDER} | fields)
+    recent = Trailing(f"collect_list({sortable})", count)
     return (
         _latest_at_venue(fixtures, sides, trailing={"recent": recent})
         .selectExpr("fixture_id", "is_home", f"posexplode(sort_array({LATEST}.recent, false)) AS (age, played)")
-        .selectExpr("fixture_id", "is_home", "age + 1 AS recency", "played.*")
-        .select("fixture_id", "is_home", "recency", "game_id", "date", "opponent", "goals", "goals_conceded", "xg", "xg_conceded")
+        .selectExpr("fixture_id", "is_home", "age + 1 AS recency", *(f"played.{name}" for name in fields))
     )
 
 
@@ -78,7 +75,7 @@ def without_history(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def model_inputs(fixtures: DataFrame, modeling: DataFrame) -> DataFrame:
-    """Every fixture with the features a model would be given for it.
+    """Every fixture with the features a model would be given for it, from a written modeling table.
 
     The unprefixed features are those of the home side's last home row, the ``away_rolling_`` ones those of
     the away side's last away row, and ``home_game_id`` and ``away_game_id`` name these rows. ``reason`` is
@@ -86,7 +83,7 @@ def model_inputs(fixtures: DataFrame, modeling: DataFrame) -> DataFrame:
     """
     features = [name for name in feature_columns(modeling) if name != "gameweek"]
     history = modeling.select(*TEAM_AT_VENUE, *MATCH_ORDER, *features)
-    states = _side_by_side(_latest_at_venue(fixtures, history, ["game_id", *features]))
+    states = _side_by_side(_latest_at_venue(fixtures, history, columns=["game_id", *features]))
     # A gameweek counts from its first match on, so one row per league and week is enough to look it up.
     weeks = modeling.groupBy("league", "gameweek").agg(*(F.min(name).alias(name) for name in MATCH_ORDER))
     return states.join(gameweek_before(fixtures, materialize(weeks)), "fixture_id").selectExpr(
@@ -110,7 +107,8 @@ def with_form_rates(
     """Add ``home_rate``, the home team's mean xG in its latest earlier home matches, and the ``away_rate`` to match."""
     keys = ("league", "home_team")
     history = matches.select(*keys, *MATCH_ORDER, "home_xg")
-    found = asof_join(probes, history, keys, probe_order, MATCH_ORDER, trailing={"rate": Trailing("avg(home_xg)", window)})
+    form = {"rate": Trailing("avg(home_xg)", window)}
+    found = asof_join(probes, history, keys, probe_order, MATCH_ORDER, trailing=form)
     rate = f"{LATEST}.rate"
     return found.selectExpr(*probes.columns, f"{rate} AS home_rate", f"{away_rate(rate, away_factor)} AS away_rate")
 
@@ -120,11 +118,9 @@ def _fixture_sides(fixtures: DataFrame) -> DataFrame:
     return sides.selectExpr("*", "if(is_home, home_team, away_team) AS team")
 
 
-def _latest_at_venue(
-    fixtures: DataFrame, sides: DataFrame, columns: Sequence[str] = (), trailing: Mapping[str, Trailing] | None = None
-) -> DataFrame:
+def _latest_at_venue(fixtures: DataFrame, sides: DataFrame, **wanted) -> DataFrame:
     """Both sides of every fixture, looked up in a single as-of join."""
-    return asof_join(_fixture_sides(fixtures), sides, TEAM_AT_VENUE, FIXTURE_ORDER, MATCH_ORDER, columns, trailing)
+    return asof_join(_fixture_sides(fixtures), sides, TEAM_AT_VENUE, FIXTURE_ORDER, MATCH_ORDER, **wanted)
 
 
 def _side_by_side(found: DataFrame) -> DataFrame:

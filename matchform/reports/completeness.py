@@ -54,9 +54,13 @@ def without_sparse_columns(rows: DataFrame, min_share: float = MIN_PRESENT_SHARE
     kept = [name for name in numeric if counts[name].n_present >= min_share * counts[name].n_rows]
     kept += [name for name in rows.columns if name not in numeric]
     position = {name: place for place, name in enumerate(kept, start=1)}
+    fates = [
+        (name, name in numeric, count.n_present, count.n_rows, name in kept, position.get(name))
+        for name, count in counts.items()
+    ]
     report = small_table(
         rows.sparkSession,
-        [(name, name in numeric, c.n_present, c.n_rows, name in kept, position.get(name)) for name, c in counts.items()],
+        fates,
         "column_name STRING, is_numeric BOOLEAN, n_present BIGINT, n_rows BIGINT, kept BOOLEAN, new_position INT",
     )
     return rows.selectExpr(*map(sql.quoted, kept)), report

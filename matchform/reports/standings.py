@@ -39,15 +39,16 @@ def current_form(matches: DataFrame, window: int = EFFICIENCY_WINDOW) -> DataFra
 def expected_points(matches: DataFrame) -> DataFrame:
     """Per league, season and team: the points won, and the points that both sides' xG made likely."""
     played = matches.where(f"{HAS_USABLE_XG} AND home_goals IS NOT NULL AND away_goals IS NOT NULL")
-    won = "if(is_home, win_probability, lose_probability)"
+    wins, draws = "count_if(goals > opponent_goals)", "count_if(goals = opponent_goals)"
+    chance_to_win = "if(is_home, win_probability, lose_probability)"
     return (
         team_rows(with_outcome_probabilities(played, "home_xg", "away_xg"))
         .groupBy("league", F.expr(season_label("date")).alias("season"), "team")
         .agg(
             F.count("*").alias("played"),
-            F.expr(f"{POINTS_FOR_A_WIN} * count_if(goals > opponent_goals) + count_if(goals = opponent_goals) AS points"),
+            F.expr(f"{POINTS_FOR_A_WIN} * {wins} + {draws} AS points"),
             F.sum("xg").alias("xg_for"),
             F.sum("opponent_xg").alias("xg_against"),
-            F.expr(f"sum({POINTS_FOR_A_WIN} * {won} + draw_probability) AS expected_points"),
+            F.expr(f"sum({POINTS_FOR_A_WIN} * {chance_to_win} + draw_probability) AS expected_points"),
         )
     )

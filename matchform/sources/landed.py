@@ -8,6 +8,9 @@ from pyspark.sql.types import StructType
 from matchform.functions.numeric import null_non_finite
 from matchform.schema import CSV_LINE_SCHEMA, FEED_SCHEMA, FIXTURE_SCHEMA, MATCH_SCHEMA
 
+# A backlog is worked off in micro-batches of this size, which is the most that a restart has to repeat.
+BYTES_PER_BATCH = 2**40
+
 
 class LandedTable(NamedTuple):
     """A Parquet file, or a folder of them, at ``<data_dir>/<name>.parquet``."""
@@ -28,6 +31,8 @@ class LandedTable(NamedTuple):
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_BATCH)
         # A file stream accepts a single file only when its path is a pattern.
         return null_non_finite(reader.parquet(f"{data_dir}/{{{self.name}.parquet}}"))
 

@@ -98,8 +98,8 @@ def _fields(line: str) -> str:
 def _texts() -> str:
     """The text that a line holds for each match column, or null where it holds no value."""
     metrics = ", ".join(str(MATCH_COLUMNS.index(name)) for name in METRIC_COLUMNS)
-    field = "get(_fields, position - 1)"
-    is_blank = f"{field} = '' OR (column_no IN ({metrics}) AND {field} IN ({', '.join(map(sql.text, NON_FINITE_WORDS))}))"
+    field, words = "get(_fields, position - 1)", ", ".join(map(sql.text, NON_FINITE_WORDS))
+    is_blank = f"{field} = '' OR (column_no IN ({metrics}) AND {field} IN ({words}))"
     lacks_league = f"column_no = {MATCH_COLUMNS.index('league')} AND position = 0"
     text = f"CASE WHEN {lacks_league} THEN {sql.text(DEFAULT_LEAGUE)} WHEN NOT ({is_blank}) THEN {field} END"
     return f"transform(_positions, (position, column_no) -> {text})"

@@ -16,12 +16,13 @@ from matchform.workspace import Workspace
 
 _HOME_TEAM = ("league", "home_team")
 _REQUEST = ("fixture_id", "match_date", "requested_at")
+_MATCH = ("game_id", "date", "fetched_at")
 _DELIVERY = ("game_id", *_HOME_TEAM, "date", "home_xg", *DELIVERY_ORDER)
 
 
 def odds_as_known(requests: DataFrame, matches: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
     """Add to each request the odds from its home team's latest home matches that had been fetched by then."""
-    known = latest_known(requests, matches, _HOME_TEAM, _REQUEST, ("game_id", "date", "fetched_at"), ["home_xg"], window)
+    known = latest_known(requests, matches, _HOME_TEAM, _REQUEST, _MATCH, ["home_xg"], window)
     form = known.groupBy("fixture_id").agg(F.count("*").alias("n_matches"), F.avg("home_xg").alias("home_rate"))
     rated = requests.join(form, "fixture_id", "left").fillna({"n_matches": 0})
     return with_outcome_probabilities(rated, "home_rate", away_rate("home_rate"))
@@ -57,13 +58,16 @@ class LiveOdds:
         if self._answers.exists():
             requests = materialize(requests.unionByName(self._reopened(changes)).dropDuplicates(["fixture_id"]))
             asked_about = requests.select(*_HOME_TEAM).distinct()
-            matches = materialize(lookup(matches.unionByName(changes.surviving()), asked_about, _HOME_TEAM, "left_semi"))
+            matches = matches.unionByName(changes.surviving())
+            matches = materialize(lookup(matches, asked_about, _HOME_TEAM, "left_semi"))
         self._answers.merge(odds_as_known(requests, matches), ["fixture_id"], replacing=requests, batch=name)
         changes.record()
 
     def _reopened(self, changes: Changes) -> DataFrame:
         """The answered requests that could have seen one of the changed matches."""
-        earliest = changes.touched.groupBy(*_HOME_TEAM).agg(F.min("fetched_at").alias("known"), F.min("date").alias("played"))
+        earliest = changes.touched.groupBy(*_HOME_TEAM).agg(
+            F.min("fetched_at").alias("known"), F.min("date").alias("played")
+        )
         return (
             lookup(self._answers.read().select(*_HOME_TEAM, *_REQUEST), earliest, _HOME_TEAM, "inner")
             .where("known <= requested_at AND played < match_date")

@@ -68,7 +68,9 @@ class TeamForm:
 
     def _summarize(self, sides: DataFrame) -> DataFrame:
         counts = sides.groupBy(*_KEYS).agg(F.sum("counts_for").alias("n_matches"))
-        means = {name: f"avg(if(age <= {size}, {source}, NULL))" for name, (source, size) in form_inputs(self._windows).items()}
+        inputs = form_inputs(self._windows)
+        means = {name: f"avg(if(age <= {size}, {source}, NULL))" for name, (source, size) in inputs.items()}
+        latest = {"last_game_id": "recent[0].game_id", "last_date": "recent[0].date"}
         return (
             top_per_key(sides, _KEYS, ["date", "game_id"], max(self._windows), "age", last=True)
             .groupBy(*_KEYS)
@@ -77,7 +79,7 @@ class TeamForm:
                 F.expr(f"{sql.struct(means)} AS means"),
             )
             .join(counts, _KEYS)
-            .selectExpr(*_KEYS, "n_matches", "recent[0].game_id AS last_game_id", "recent[0].date AS last_date", "means.*", "recent")
+            .selectExpr(*_KEYS, "n_matches", *sql.named(latest), "means.*", "recent")
         )
 
 

@@ -1,6 +1,5 @@
 """Running SQL definitions and comparing tables."""
 
-import inspect
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -9,16 +8,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from matchform.plans import features, ingest, models, predictions, reports, streams
 from matchform.plans.definitions import definition
 
-QUERIES = {
-    name: function
-    for module in (ingest, features, reports, models, predictions, streams)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
-
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement in DuckDB, with each table of the folder as a view."""

@@ -11,7 +11,18 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from matchform.schema import METRIC_COLUMNS, REQUIRED_COLUMNS
 from matchform.sources.landed import FIXTURES, MATCH_CSV_LINES, MATCH_FEED, STORED_MATCHES, LandedTable
 
-AWKWARD_NAMES = ['Quote "Us" FC', "Comma, Town", " padded ", "", "two\nlines", "cr\r\nlf", "back\\slash", "Ünïon 蹴球", "𝐀stral", "ﬁve"]
+AWKWARD_NAMES = [
+    'Quote "Us" FC',
+    "Comma, Town",
+    " padded ",
+    "",
+    "two\nlines",
+    "cr\r\nlf",
+    "back\\slash",
+    "Ünïon 蹴球",
+    "𝐀stral",
+    "ﬁve",
+]
 BUSY_TEAM = "Guests"
 BUSY_KICK_OFF = datetime(2023, 3, 12, 2, 30)
 
@@ -53,7 +64,9 @@ def crowded_tables(n_matches: int = 600, seed: int = 7) -> dict[str, list[dict]]
 def _random_match(chance: random.Random, game_id: int) -> dict:
     league = chance.choices(["Open", "North", "north", "Sparse"], [12, 4, 1, 2])[0]
     names = AWKWARD_NAMES if league == "Open" else ["A", "B", "C", "a", BUSY_TEAM]
-    home, away = (BUSY_TEAM if league == "Open" and chance.random() < share else chance.choice(names) for share in (0.6, 0.1))
+    home, away = (
+        BUSY_TEAM if league == "Open" and chance.random() < share else chance.choice(names) for share in (0.6, 0.1)
+    )
     opening = datetime(chance.choice([2013, 2014, 2021, 2022, 2023, 2023, 2024, 2024]), 8, 1)
     date = opening + timedelta(days=chance.randrange(-1, 220), hours=chance.choice([0, 0, 15, 23]))
     if league == "Open" and chance.random() < 0.3:
@@ -81,7 +94,10 @@ def _feed(chance: random.Random, matches: list[dict]) -> list[dict]:
             row = _random_match(chance, row["game_id"])
         fetched_at = row["date"].replace(hour=0, minute=0) + timedelta(days=chance.choice([-3, 1, 1, 8, 30, 200]))
         lacking = {chance.choice(REQUIRED_COLUMNS): None} if chance.random() < 0.05 else {}
-        extras = {"remarks": chance.choice([None, "", "a\nb"]), "home_possession": chance.choice([None, float("nan"), 50.0])}
+        extras = {
+            "remarks": chance.choice([None, "", "a\nb"]),
+            "home_possession": chance.choice([None, float("nan"), 50.0]),
+        }
         rows.append(row | lacking | extras | {"delivery_id": delivery_id, "fetched_at": fetched_at})
     rows += chance.sample(rows, 30) + [rows[-1]] * 100
     chance.shuffle(rows)

@@ -61,7 +61,8 @@ def test_lasso_is_optimal(linear, rows, features, train, alpha):
 def test_lasso_agrees_with_mllib(linear):
     assembler = VectorAssembler(inputCols=linear.design.preprocessing.outputs, outputCol="features")
     learner = LinearRegression(labelCol=LABEL, predictionCol="predicted", regParam=0.1, elasticNetParam=1)
-    fitted = learner.setParams(standardization=False, maxIter=2000, tol=1e-12).fit(assembler.transform(linear.design.train))
+    learner.setParams(standardization=False, maxIter=2000, tol=1e-12)
+    fitted = learner.fit(assembler.transform(linear.design.train))
     expected = by_key(held_out_predictions(linear.design, assembler, fitted))
     actual = by_key(held_out_predictions(linear.design, linear.lasso("predicted")))
     np.testing.assert_allclose(actual.predicted, expected.predicted, atol=1e-3)
@@ -99,7 +100,7 @@ def test_cross_validation_holds_each_fold_out(linear, rows, features, train):
 
 
 def test_dependent_and_constant_features_still_give_a_minimiser(spark):
-    points = spark.range(0, 200, numPartitions=5).selectExpr("id", "sin(id) AS x", "2 * sin(id) + 1 + cos(id * 7) / 9 AS y")
+    points = spark.range(0, 200, numPartitions=5).selectExpr("id", "sin(id) AS x", "2 * x + 1 + cos(id * 7) / 9 AS y")
     n_rows, summary = regression_factors(points, ["x", "3 * x + 1e6", "0.1D"], "y").first()
     regression = Regression.of(n_rows, summary, 3)
     local = points.toPandas()
@@ -169,7 +170,8 @@ def test_lagging_removes_the_accuracy_that_leakage_gave(spark, small_dir):
     for feature_set, table in (("same_match", "modeling_table"), ("lagged", "lagged_table")):
         rows = brute_force.split_table(small_dir, table)
         train, test = rows.split == "train", rows.split == "test"
-        predicted, actual = least_squares(brute_force.prepared(rows, train), rows[LABEL], train)[test], rows[LABEL][test]
+        predicted = least_squares(brute_force.prepared(rows, train), rows[LABEL], train)[test]
+        actual = rows[LABEL][test]
         errors = mse(predicted, actual), mae(predicted, actual), mse(rows[LABEL][train].mean(), actual)
         assert result.loc[feature_set].tolist() == pytest.approx([train.sum(), test.sum(), *errors])
     assert result.mse["same_match"] < result.mse["lagged"]

@@ -20,9 +20,17 @@ HEADER = 'note,"game_id",date,home_team,away_team,home_goals,home_xg'
 # Each line with its status and some of the values it should give.
 LINES = [
     ("x,1,2024-02-29,A,B,2,1.5", "ok", {"date": datetime(2024, 2, 29), "league": "default", "away_xg": None}),
-    (",2.0,2024-03-10 02:30:00,A,B,+2.0,-1e-2", "ok", {"game_id": 2, "date": datetime(2024, 3, 10, 2, 30), "home_xg": -0.01}),
+    (
+        ",2.0,2024-03-10 02:30:00,A,B,+2.0,-1e-2",
+        "ok",
+        {"game_id": 2, "date": datetime(2024, 3, 10, 2, 30), "home_xg": -0.01},
+    ),
     ('"",3,2024-01-01,"A, ""B""", C ,"7",""', "ok", {"home_team": 'A, "B"', "away_team": " C ", "home_goals": 7}),
-    (",9007199254740993,2024-01-01,NaN,inf,NaN,-inf", "ok", {"game_id": 2**53 + 1, "home_team": "NaN", "home_goals": None}),
+    (
+        ",9007199254740993,2024-01-01,NaN,inf,NaN,-inf",
+        "ok",
+        {"game_id": 2**53 + 1, "home_team": "NaN", "home_goals": None},
+    ),
     ('"' + 'long "" ,' * 20_000 + '",5,2024-01-01,A,B,,1e999', "ok", {"game_id": 5, "home_xg": None}),
     (None, "malformed", {}),
     ("", "malformed", {}),
@@ -89,7 +97,10 @@ def test_lines_of_a_split_file_are_numbered_in_order(spark, tmp_path, small_task
 
 
 def test_exporting_twice_leaves_each_match_once(spark, workspace, tmp_path):
-    stored = [made_up.match(i, "2024-03-10 02:30:00.000123", name, home_xg=0.1 + 0.2) for i, name in enumerate(made_up.AWKWARD_NAMES)]
+    stored = [
+        made_up.match(game_id, "2024-03-10 02:30:00.000123", name, home_xg=0.1 + 0.2)
+        for game_id, name in enumerate([*made_up.AWKWARD_NAMES, "lone\rreturn", "\r", '"', '""', "\0", "\t", "\ufeff"])
+    ]
     matches = STORED_MATCHES.read(spark, made_up.write_tables(tmp_path, stored_matches=stored))
     workspace.export("matches").replace(matches)
     assert_same_rows(workspace.export("matches").replace(matches), matches, tolerance=0)
@@ -97,9 +108,9 @@ def test_exporting_twice_leaves_each_match_once(spark, workspace, tmp_path):
 
 def read_with_python(data_dir):
     """The good lines of the shared exports, by line id, according to Python's own CSV reader."""
-    lines = sorted(pq.read_table(MATCH_CSV_LINES.path(data_dir)).to_pylist(), key=lambda r: (r["file_name"], r["line_no"]))
+    lines = pq.read_table(MATCH_CSV_LINES.path(data_dir)).to_pylist()
     good = {}
-    for line in lines:
+    for line in sorted(lines, key=lambda line: (line["file_name"], line["line_no"])):
         try:
             fields = next(csv.reader([line["line"] or ""], strict=True), [])
             if line["line_no"] == 1:
@@ -109,8 +120,9 @@ def read_with_python(data_dir):
             row = {name: text[name] for name in REQUIRED_COLUMNS}
             row |= {"game_id": int(text["game_id"]), "date": datetime.fromisoformat(text["date"])}
             for name in METRIC_COLUMNS:
-                number = None if text.get(name, "") in ("", "NaN", "inf", "-inf") else float(text[name])
-                row[name] = int(number) if number is not None and name.endswith(("goals", "completions")) else number
+                parse = int if name.endswith(("goals", "completions")) else float
+                is_blank = text.get(name, "") in ("", "NaN", "inf", "-inf")
+                row[name] = None if is_blank else parse(text[name].removesuffix(".0"))
         except (csv.Error, ValueError):
             continue
         if all(row[name] for name in REQUIRED_COLUMNS):

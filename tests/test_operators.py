@@ -16,7 +16,7 @@ from matchform.operators.lookup import lookup
 from matchform.operators.moments import column_moments, correlations
 from matchform.operators.ordered import SLICE, OrderedGroups, Trailing
 from matchform.operators.quantiles import exact_quantiles
-from matchform.settings import GROUP_CELLS, SLICE_ROWS
+from matchform.settings import BROADCAST_BYTES, SLICE_ROWS
 from tests.helpers import assert_same_rows, physical_plan, session_settings, tuples
 
 
@@ -82,14 +82,16 @@ def test_a_lookup_is_broadcast_only_while_it_is_small(spark, events):
     def plan_with(payload):
         return physical_plan(lookup(events, spark.range(2).selectExpr("id", f"{payload} AS payload"), ["id"]))
 
-    with session_settings(spark, {"spark.matchform.broadcastBytes": 10_000}):
+    with session_settings(spark, {BROADCAST_BYTES.key: 10_000}):
         assert "BroadcastHashJoin" in plan_with("'short'")
         assert "BroadcastHashJoin" not in plan_with("array(struct(repeat('x', 6000)))")
 
 
 def test_asof_join_sees_only_strictly_earlier_rows(events, small_tasks):
-    history, probes = events.where("rare OR id % 9 = 0"), events.selectExpr("key", "nullif(time, 7) AS at", "id AS probe")
-    result = asof_join(probes, history, ["key"], ("at", "probe"), ("time", "id"), ["id", "value"], {"n": Trailing("count(*)", 3)})
+    history = events.where("rare OR id % 9 = 0")
+    recent = {"n": Trailing("count(*)", 3)}
+    probes = events.selectExpr("key", "nullif(time, 7) AS at", "id AS probe")
+    result = asof_join(probes, history, ["key"], ("at", "probe"), ("time", "id"), ["id", "value"], recent)
     known = sorted(history.collect(), key=lambda row: (row.time, row.id))
     answers = result.collect()
     assert len(answers) == 900
@@ -101,7 +103,8 @@ def test_asof_join_sees_only_strictly_earlier_rows(events, small_tasks):
 @pytest.mark.parametrize("page_rows", [5, 1_000])
 def test_latest_known_respects_both_clocks(events, page_rows):
     probes = events.selectExpr("key", "id AS probe", "time AS at", "known DIV (1 + id % 8) AS asked")
-    result = latest_known(probes, events, ["key"], ("probe", "at", "asked"), ("id", "time", "known"), ["id"], 3, page_rows)
+    clocks = ("probe", "at", "asked"), ("id", "time", "known")
+    result = latest_known(probes, events, ["key"], *clocks, ["id"], 3, page_rows)
     history = sorted(events.where("key IS NOT NULL").collect(), key=lambda row: (row.time, row.id))
     expected = [
         (probe, row.id)
@@ -160,7 +163,8 @@ def test_moments_and_correlations_survive_offsets_gaps_and_constants(spark, awkw
     table = awkward.drop(columns="scales").assign(constant_on_gaps=np.where(awkward.gaps.isna(), awkward.plain, 0.3))
     rows, columns, groups = as_spark(spark, table).repartition(5), list(table.columns[1:]), finite_groups(table)
     with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
-        pairs, moments = correlations(rows, columns, columns, ["part"]).collect(), column_moments(rows, columns, ["part"]).collect()
+        pairs = correlations(rows, columns, columns, ["part"]).collect()
+        moments = column_moments(rows, columns, ["part"]).collect()
     assert len(pairs) == 3 * len(columns) ** 2
     for part, a, b, r, n_pairs in pairs:
         both = groups.get_group(part)[[a, b]].dropna().to_numpy()

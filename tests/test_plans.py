@@ -5,7 +5,8 @@ import re
 import pytest
 
 from matchform.plans import features, ingest, reports
-from tests.helpers import QUERIES, physical_plan
+from matchform.plans.catalog import QUERIES
+from tests.helpers import physical_plan
 
 
 def shuffles(rows):

@@ -43,7 +43,8 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, crowded_dir,
             made_up.write_rows(Path(table.path(tmp_path), f"{part}.parquet"), table, rows[part::3])
 
     def run():
-        job(workspace).start(*(table.stream(spark, str(tmp_path), files_per_batch=1) for table in tables)).awaitTermination()
+        streams = [table.stream(spark, str(tmp_path), files_per_batch=1) for table in tables]
+        job(workspace).start(*streams).awaitTermination()
 
     scratch_before = set(Path(shared_folder(spark)).iterdir())
     land(0)
@@ -68,13 +69,15 @@ def test_a_correction_empties_the_week_it_leaves(spark, workspace, tmp_path):
     job = WeeklyTotals(workspace)
     first = [delivery(1, "2024-09-09", match(1, "2024-09-01")), delivery(2, "2024-09-09", match(2, "2024-09-08"))]
     job.write_batch(batch_of(spark, tmp_path / "1", *first), "1")
-    job.write_batch(batch_of(spark, tmp_path / "2", delivery(3, "2024-09-16", match(1, "2024-09-02", home_goals=5))), "2")
+    corrected = delivery(3, "2024-09-16", match(1, "2024-09-02", home_goals=5))
+    job.write_batch(batch_of(spark, tmp_path / "2", corrected), "2")
     assert tuples(job.read().select("gameweek", "n_matches", "total_goals")) == [(1, 2, 8)]
 
 
 def test_an_earlier_delivery_withdraws_a_misnamed_team(spark, workspace, tmp_path):
     job = TeamForm(workspace)
-    job.write_batch(batch_of(spark, tmp_path / "1", delivery(2, "2024-09-09", match(1, "2024-09-01", home="Typo"))), "1")
+    misnamed = batch_of(spark, tmp_path / "1", delivery(2, "2024-09-09", match(1, "2024-09-01", home="Typo")))
+    job.write_batch(misnamed, "1")
     earlier = batch_of(spark, tmp_path / "2", delivery(1, "2024-09-02", match(1, "2024-09-01")))
     for name in ("2", "a replay under another name"):
         job.write_batch(earlier, name)

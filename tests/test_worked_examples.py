@@ -62,7 +62,7 @@ def data_dir(tmp_path_factory):
     metrics = ("home_goals", "away_goals", "home_xg", "away_xg")
     stored = [made_up.match(*row[:4], **dict(zip(metrics, row[4:]))) for row in MATCHES]
     fixtures = [
-        {"fixture_id": i, "league": "L", "home_team": home, "away_team": away, "match_date": datetime.fromisoformat(day)}
+        dict(fixture_id=i, league="L", home_team=home, away_team=away, match_date=datetime.fromisoformat(day))
         for i, (home, away, day, _) in enumerate(REQUESTS)
     ]
     return made_up.write_tables(tmp_path_factory.mktemp("worked"), stored_matches=stored, fixtures=fixtures)
@@ -80,7 +80,7 @@ def test_features(matches):
 
 def test_mirror_pairing_crosses_simultaneous_matches(matches):
     mirrored = modeling_table(matches, pairing="mirror").where("game_id <= 3").orderBy("game_id", "team")
-    assert ["".join(pair) for pair in tuples(mirrored.select("team", "opponent"))] == ["AD", "BC", "CB", "DA", "BC", "CB"]
+    assert [row.team + row.opponent for row in mirrored.collect()] == ["AD", "BC", "CB", "DA", "BC", "CB"]
 
 
 def test_an_unknown_pairing_is_refused(matches):
