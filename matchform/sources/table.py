@@ -47,8 +47,8 @@ class Versions:
 class Table:
     """A table of Parquet or CSV files, split by the season of the column ``dated_by`` if one is given.
 
-    ``append`` and ``merge`` take an optional ``batch`` name. Repeating the latest write under the same name
-    does nothing, which makes a replayed micro-batch harmless.
+    Every write takes an optional ``batch`` name. Repeating the latest named write does nothing, which makes
+    a replayed micro-batch harmless.
     """
 
     def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None, file_format: FileFormat = PARQUET):
@@ -86,16 +86,14 @@ class Table:
             folders = [name for name in folders if _season_of(name) is None or _season_of(name) >= from_season]
         return self._load(state, folders)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as read back."""
-        self._commit(self._versions.current(), rows, kept=[], batch=None)
+        self._commit(self._versions.current(), rows, [], batch)
         return self.read()
 
     def append(self, rows: DataFrame, batch: str | None = None) -> int:
         """Add rows and return how many. An existing table is left untouched if there are none."""
         state = self._versions.current()
-        if batch and state.get("batch") == batch:
-            return 0
         return self._commit(state, self._aligned(state, rows), state.get("folders", []), batch)
 
     def merge(
@@ -107,7 +105,7 @@ class Table:
         than once, so it should be materialized.
         """
         state = self._versions.current()
-        if not state or (batch and state.get("batch") == batch):
+        if not state:
             self.append(rows, batch)
             return
         outgoing = (rows if replacing is None else replacing).select(*keys)
@@ -143,6 +141,9 @@ class Table:
         return rows if rows.columns == list(expected) else rows.select(*expected)
 
     def _commit(self, state: dict[str, Any], rows: DataFrame, kept: list[str], batch: str | None) -> int:
+        """Publish the ``kept`` folders plus a new one with the rows, and return the number of rows."""
+        if batch and state.get("batch") == batch:
+            return 0
         target = files.OwnFolder(self.spark, self.path, "data")
         counted, observation = observed(rows, n_rows="count(*)")
         if self._season:

@@ -7,45 +7,59 @@ from pyspark.sql.streaming import StreamingQuery
 from matchform.functions.dates import week_start
 from matchform.ingest.feed import IS_INCOMPLETE
 from matchform.schema import METRIC_COLUMNS
+from matchform.sources.scratch import materialize
 from matchform.streaming.runner import start
 from matchform.workspace import Workspace
 
+_COUNTS = ("n_deliveries", "n_rejected", "n_missing_metrics")
 
-def weekly_feed_quality(feed: DataFrame) -> DataFrame:
-    """One row per week in which something was fetched, for a stream or a table. Repeated rows count once."""
-    lacks_metric = " OR ".join(f"{name} IS NULL" for name in METRIC_COLUMNS)
-    deliveries = feed.selectExpr(
-        "delivery_id",
-        "date",
-        f"{week_start('fetched_at')} AS week_start",
-        f"{IS_INCOMPLETE} AS is_rejected",
-        f"{lacks_metric} AS lacks_metric",
-    )
-    return (
-        deliveries.dropDuplicates(["delivery_id"])
-        .groupBy("week_start")
-        .agg(
-            F.count("*").alias("n_deliveries"),
-            F.count_if("is_rejected").alias("n_rejected"),
-            F.count_if("lacks_metric").alias("n_missing_metrics"),
-            F.min("date").alias("first_date"),
-            F.max("date").alias("last_date"),
-        )
-    )
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it. For update mode.
+
+    A streaming ``dropDuplicates`` shuffles every copy of a row to one task, whereas an aggregation merges
+    copies before the shuffle. In a stream the current timestamp identifies the micro-batch, also when it is
+    replayed, so a row is new exactly if all its sightings share one.
+    """
+    is_new = F.min("_batch") == F.max("_batch")
+    sightings = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns).agg(is_new.alias("_is_new"))
+    return sightings.where("_is_new").drop("_is_new")
 
 
 class FeedQuality:
-    """``weekly_feed_quality`` as a written table. Spark's state store holds the ids seen and the running figures."""
+    """One row per week in which something was fetched. Spark's state store remembers the deliveries seen."""
 
     def __init__(self, workspace: Workspace):
         self._checkpoint = workspace.checkpoint("feed_quality")
         self._weeks = workspace.report("feed_quality")
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start following the feed. There are few weeks, so each batch writes them all."""
-        weeks = weekly_feed_quality(feed)
-        return start(weeks, self._checkpoint, lambda batch, _: self._weeks.replace(batch), every, "complete")
+        """Start following the feed."""
+        lacks_metric = " OR ".join(f"{name} IS NULL" for name in METRIC_COLUMNS)
+        figures = feed.selectExpr(
+            "delivery_id",
+            f"{week_start('fetched_at')} AS week_start",
+            "1L AS n_deliveries",
+            f"bigint({IS_INCOMPLETE}) AS n_rejected",
+            f"bigint({lacks_metric}) AS n_missing_metrics",
+            "date AS first_date",
+            "date AS last_date",
+        )
+        new_deliveries = first_sightings(figures).drop("delivery_id")
+        return start(new_deliveries, self._checkpoint, self.write_batch, every, output_mode="update")
 
     def read(self) -> DataFrame:
         """The current figures."""
         return self._weeks.read()
+
+    def write_batch(self, figures: DataFrame, name: str) -> None:
+        """Add the figures of a micro-batch's new deliveries. There are few weeks, so all are written again."""
+        if self._weeks.exists():
+            figures = figures.unionByName(self.read())
+        weeks = figures.groupBy("week_start").agg(
+            *(F.sum(count).alias(count) for count in _COUNTS),
+            F.min("first_date").alias("first_date"),
+            F.max("last_date").alias("last_date"),
+        )
+        # Even a replayed batch has to be computed in full, or the state store would not record it.
+        self._weeks.replace(materialize(weeks), name)

@@ -10,7 +10,6 @@ from pyspark.errors import StreamingQueryException
 from matchform.ingest.feed import rejected
 from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES
 from matchform.sources.scratch import shared_folder
-from matchform.sources.table import Table
 from matchform.streaming.feed_quality import FeedQuality
 from matchform.streaming.ingest import ContinuousIngest
 from matchform.streaming.ledger import Changes
@@ -21,19 +20,32 @@ from tests import made_up
 from tests.helpers import assert_same_rows, defined, tuples
 from tests.made_up import delivery, match
 
-# Each job with the tables it follows and the last step of its micro-batch.
+# Each job with the tables it follows.
 JOBS = {
-    "stream_ingest": (ContinuousIngest, [MATCH_FEED], (Changes, "record")),
-    "stream_team_form": (TeamForm, [MATCH_FEED], (Changes, "record")),
-    "stream_gameweek_totals": (WeeklyTotals, [MATCH_FEED], (Changes, "record")),
-    "stream_feed_quality": (FeedQuality, [MATCH_FEED], (Table, "replace")),
-    "stream_live_odds": (LiveOdds, [MATCH_FEED, FIXTURES], (Changes, "record")),
+    "stream_ingest": (ContinuousIngest, [MATCH_FEED]),
+    "stream_team_form": (TeamForm, [MATCH_FEED]),
+    "stream_gameweek_totals": (WeeklyTotals, [MATCH_FEED]),
+    "stream_feed_quality": (FeedQuality, [MATCH_FEED]),
+    "stream_live_odds": (LiveOdds, [MATCH_FEED, FIXTURES]),
 }
 
 
+def crash_after_writing(job):
+    """Fail a micro-batch when its table is already written but it has not been recorded as done."""
+    if job is not FeedQuality:
+        return mock.patch.object(Changes, "record", side_effect=OSError)
+    write_batch = job.write_batch
+
+    def write_and_fail(*arguments):
+        write_batch(*arguments)
+        raise OSError
+
+    return mock.patch.object(job, "write_batch", write_and_fail)
+
+
 @pytest.mark.parametrize("name", JOBS)
 def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, crowded_dir, workspace, tmp_path, name):
-    job, tables, last_step = JOBS[name]
+    job, tables = JOBS[name]
     if job is ContinuousIngest:
         workspace.store.import_matches(STORED_MATCHES.read(spark, crowded_dir))
 
@@ -50,7 +62,7 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, crowded_dir,
     land(0)
     run()
     land(1)
-    with mock.patch.object(*last_step, side_effect=OSError), pytest.raises(StreamingQueryException):
+    with crash_after_writing(job), pytest.raises(StreamingQueryException):
         run()
     land(2)
     run()
