@@ -1,5 +1,6 @@
 """The modeling table: what the models learn from and what fixtures are scored on."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from matchform.features.timeline import SAME_VENUE, Timeline
 from matchform.functions import sql
 from matchform.functions.numeric import finite, strength_ratio
 from matchform.operators.ordered import Trailing
-from matchform.schema import METRICS, SIDE_COLUMNS, WINDOW_SIZES, feature_columns
+from matchform.schema import METRICS, SIDE_COLUMNS, WINDOW_SIZES, feature_columns, window_sizes
 
 PAIRINGS = {"match": team_rows, "mirror": mirrored_team_rows}
 
@@ -89,17 +90,15 @@ def lag_features(modeling: DataFrame) -> DataFrame:
     return Timeline.of(modeling, previous).select(*columns)
 
 
-def by_window_size(rows: DataFrame, keys: Sequence[str], windows: Sequence[int] = WINDOW_SIZES) -> DataFrame:
+def by_window_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each row once per ``window_size``, with only that size's form columns and without their suffix."""
-    form = [name for name in rows.columns if "rolling_" in name]
-    stems = {name: name.rpartition("_")[0] for name in form if name.endswith(f"_{windows[0]}")}
+    unsuffixed = dict.fromkeys(re.sub(r"(rolling_.+)_\d+$", r"\1", name) for name in rows.columns)
+    form = [name for name in unsuffixed if name not in rows.columns]
     stacked = sql.rows_of(
-        {"window_size": str(size), **{stem: f"{stem}_{size}" for stem in stems.values()}} for size in windows
-    )
-    others = [stems.get(name, name) for name in rows.columns if name in stems or name not in (*form, *keys)]
-    return rows.selectExpr(*(name for name in rows.columns if name not in form), stacked).selectExpr(
-        *keys, "window_size", *others
+        {"window_size": str(size), **{name: f"{name}_{size}" for name in form}} for size in window_sizes(rows)
     )
+    others = [name for name in unsuffixed if name not in keys]
+    return rows.selectExpr("*", stacked).selectExpr(*keys, "window_size", *others)
 
 
 def _one_match_earlier(modeling: DataFrame) -> tuple[dict[str, Trailing], list[str]]:

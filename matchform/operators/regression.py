@@ -17,6 +17,9 @@ from matchform.operators.summaries import Summary, summarize
 
 ship_with_tasks(__name__)
 
+# Rows are folded in so many at a time, which keeps the decomposition in the processor's cache.
+QR_ROWS = 1_000
+
 # Directions weaker than this, relative to the strongest, are treated as exact dependence.
 RANK_TOLERANCE = 1e-12
 
@@ -49,7 +52,10 @@ def _triangle_with_flags(block: np.ndarray) -> np.ndarray:
 
 
 def _triangle(block: np.ndarray) -> np.ndarray:
-    return np.linalg.qr(block, mode="r")
+    factor = block[:0]
+    for start in range(0, len(block), QR_ROWS):
+        factor = np.linalg.qr(np.vstack([factor, block[start : start + QR_ROWS]]), mode="r")
+    return factor
 
 
 class Regression(NamedTuple):

@@ -70,7 +70,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     values = {f.name: finite(f.name) if isinstance(f.dataType, DoubleType) else f.name for f in MATCH_SCHEMA}
     return (
-        lookup(lines.where("line_no != 1"), headers, ["file_name"])
+        lookup(_on_all_cores(lines.where("line_no != 1")), headers, ["file_name"])
         .selectExpr("*", f"{_fields('line')} AS _fields")
         .selectExpr(*kept, "array_size(_fields) = _width AS _fits", f"{_texts()} AS _texts")
         .selectExpr(*kept, "_fits", *(f"get(_texts, {i}) AS _text_{name}" for i, name in enumerate(MATCH_COLUMNS)))
@@ -85,6 +85,12 @@ def latest_exports(good_lines: DataFrame) -> DataFrame:
     return one_per_key(good_lines, ["game_id"], ["file_name", "line_no"]).select(*MATCH_COLUMNS)
 
 
+def _on_all_cores(lines: DataFrame) -> DataFrame:
+    """Text compresses so well that a table can have fewer partitions than its parsing is worth."""
+    n_cores = lines.sparkSession.sparkContext.defaultParallelism
+    return lines.repartition(n_cores, "file_name", "line_no") if lines.rdd.getNumPartitions() < n_cores else lines
+
+
 def _fields(line: str) -> str:
     """The unquoted fields of a line, or null if its quoting is broken."""
     raw = f"regexp_extract_all(concat(',', {line}), {sql.text(f',({_FIELD})')}, 1)"

@@ -14,6 +14,7 @@ from matchform.streaming.feed_quality import FeedQuality
 from matchform.streaming.ingest import ContinuousIngest
 from matchform.streaming.ledger import Changes
 from matchform.streaming.live_odds import LiveOdds
+from matchform.streaming.runner import start
 from matchform.streaming.team_form import TeamForm
 from matchform.streaming.weekly_totals import WeeklyTotals
 from tests import made_up
@@ -73,6 +74,14 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, crowded_dir,
         assert_same_rows(workspace.store.rejected.read(), rejected(MATCH_FEED.read(spark, crowded_dir)))
 
 
+def test_a_stream_that_starts_afresh_does_not_reuse_batch_names(spark, crowded_dir, tmp_path):
+    names = []
+    for checkpoint in ("first", "second"):
+        requests = FIXTURES.stream(spark, crowded_dir)
+        start(requests, str(tmp_path / checkpoint), lambda _, name: names.append(name)).awaitTermination()
+    assert len(set(names)) == 2
+
+
 def batch_of(spark, folder, *deliveries):
     return MATCH_FEED.read(spark, made_up.write_tables(folder, match_feed=list(deliveries)))
 

@@ -3,16 +3,17 @@
 They include a shared kick-off, a goalless draw, zero xG, a Sunday next to a Monday, and a change of season.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
 from matchform.features.modeling import modeling_table
 from matchform.predictions.history import model_inputs
 from matchform.predictions.odds import PROBABILITY_COLUMNS, with_outcome_probabilities
+from matchform.reports.teams import team_history
 from matchform.sources.landed import FIXTURES, STORED_MATCHES
 from tests import made_up
-from tests.helpers import tuples
+from tests.helpers import assert_same_rows, tuples
 
 # Id, kick-off, teams, goals and xG.
 MATCHES = [
@@ -88,6 +89,16 @@ def test_an_unknown_pairing_is_refused(matches):
         modeling_table(matches, pairing="nearest")
 
 
+def test_a_teams_history_stops_short_of_the_day(matches):
+    history = team_history(modeling_table(matches), date(2024, 9, 14), team="A", at_home=True)
+    assert tuples(history.select("game_id")) == [(1,)]
+
+
+def test_later_matches_and_row_order_never_change_earlier_features(matches):
+    earlier = matches.where("date < '2024-09-01'").orderBy("away_xg").repartition(3)
+    assert_same_rows(modeling_table(earlier), team_history(modeling_table(matches), date(2024, 9, 1)))
+
+
 def test_fixtures_see_only_earlier_matches(spark, data_dir, matches):
     inputs = model_inputs(FIXTURES.read(spark, data_dir), modeling_table(matches)).orderBy("fixture_id")
     assert tuples(inputs.select("gameweek", "home_game_id", "away_game_id", "reason")) == [row[3] for row in REQUESTS]
