@@ -74,8 +74,7 @@ def _diagnose(workspace: Workspace, options: Namespace) -> None:
 
 def _train(workspace: Workspace, options: Namespace) -> None:
     """fit and compare the six models, and fit the model that scores fixtures"""
-    training.train_and_compare(workspace, refresh.run_id_of(options.run_at), _trees(options)).show(truncate=False)
-    training.train_forecaster(workspace, _trees(options))
+    training.train(workspace, refresh.run_id_of(options.run_at), _trees(options)).show(truncate=False)
 
 
 def _train_leagues(workspace: Workspace, options: Namespace) -> None:
