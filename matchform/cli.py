@@ -109,10 +109,11 @@ def _stream(workspace: Workspace, options: Namespace) -> None:
 
 
 def _query(workspace: Workspace, options: Namespace) -> None:
-    """write the result of the ready-made query NAME as a report and show its first rows"""
+    """write the result of the ready-made query NAME and show its first rows"""
     if _name(options) not in QUERIES:
         raise ValueError(f"NAME must be one of {', '.join(QUERIES)}")
-    workspace.report(options.name).replace(QUERIES[options.name](workspace.spark, _data_dir(options))).show()
+    result = QUERIES[options.name](workspace.spark, _data_dir(options))
+    workspace.table(f"queries/{options.name}").replace(result).show(truncate=False)
 
 
 JOBS: dict[str, Callable[[Workspace, Namespace], None]] = {

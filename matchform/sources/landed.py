@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from matchform.functions.numeric import null_non_finite
 from matchform.schema import CSV_LINE_SCHEMA, FEED_SCHEMA, FIXTURE_SCHEMA, MATCH_SCHEMA
+from matchform.sources import files
 
 # A backlog is worked off in micro-batches of this size, which is the most that a restart has to repeat.
 BYTES_PER_BATCH = 2**40
@@ -22,12 +23,18 @@ class LandedTable(NamedTuple):
         """Where the table lies."""
         return f"{data_dir}/{self.name}.parquet"
 
+    def exists(self, spark: SparkSession, data_dir: str) -> bool:
+        """Whether the data folder has this table."""
+        return files.exists(spark, self.path(data_dir))
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """All rows, with NaN and infinities as nulls so that no later step has to expect them."""
+        self._require(spark, data_dir)
         return null_non_finite(spark.read.schema(self.schema).parquet(self.path(data_dir)))
 
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream that takes files in the order they landed."""
+        self._require(spark, data_dir)
         reader = spark.readStream.schema(self.schema)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -36,6 +43,10 @@ class LandedTable(NamedTuple):
         # A file stream accepts a single file only when its path is a pattern.
         return null_non_finite(reader.parquet(f"{data_dir}/{{{self.name}.parquet}}"))
 
+    def _require(self, spark: SparkSession, data_dir: str) -> None:
+        if not self.exists(spark, data_dir):
+            raise FileNotFoundError(f"Nothing has landed at {self.path(data_dir)}")
+
 
 MATCH_FEED = LandedTable("match_feed", FEED_SCHEMA)
 STORED_MATCHES = LandedTable("stored_matches", MATCH_SCHEMA)
