@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions.dates import week_start
-from matchform.operators.hot_keys import PIECES, HotKeys, KeySample
+from matchform.operators.hot_keys import HotKeys, KeySample
 from matchform.operators.lookup import lookup
 from matchform.operators.ordered import OrderedGroups, Trailing, context_of
 from matchform.schema import LEAGUE, PLAYING_ORDER, TEAM
@@ -85,7 +85,8 @@ def _calendar(rows: DataFrame, leagues: HotKeys | None) -> DataFrame | None:
     """The gameweeks of some leagues, if there are any."""
     if leagues is None:
         return None
-    return match_weeks(leagues.mark(rows).where(f"{PIECES} IS NOT NULL")).select("league", "week_start", "gameweek")
+    theirs = leagues.mark(rows, "_marked").where("_marked IS NOT NULL")
+    return match_weeks(theirs).select("league", "week_start", "gameweek")
 
 
 def _number_weeks(rows: DataFrame, calendar: DataFrame | None, spread_by: Sequence[str]) -> DataFrame:

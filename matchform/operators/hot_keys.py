@@ -43,14 +43,14 @@ class HotKeys:
     table: DataFrame
     most_pieces: int
 
-    def mark(self, rows: DataFrame) -> DataFrame:
-        """Add ``PIECES``: the number of pieces for the row's key, or null if the key is not hot."""
-        return self._join(rows).drop("_cuts")
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of pieces for the row's key under a name, or null if the key is not hot."""
+        return self._join(rows, self.table.selectExpr("_hash", f"{PIECES} AS {name}"))
 
     def cut(self, rows: DataFrame, piece: str) -> DataFrame:
         """Add ``PIECES`` and ``piece``, a number from 0 that never decreases along a key's order."""
         place = sql.struct(_order_fields(self.order))
-        rows = self._join(rows).withColumn(piece, F.lit(0))
+        rows = self._join(rows, self.table).withColumn(piece, F.lit(0))
         # A binary search among the key's cuts, one halving per projection so that it stays in generated code.
         for power in reversed(range((self.most_pieces - 1).bit_length())):
             further = f"{piece} + {2**power}"
@@ -58,8 +58,8 @@ class HotKeys:
             rows = rows.withColumn(piece, F.expr(f"if({is_past_cut}, {further}, {piece})"))
         return rows.drop("_cuts")
 
-    def _join(self, rows: DataFrame) -> DataFrame:
-        return rows.join(F.broadcast(self.table), F.expr(f"{_key_hash(self.keys)} = _hash"), "left").drop("_hash")
+    def _join(self, rows: DataFrame, table: DataFrame) -> DataFrame:
+        return rows.join(F.broadcast(table), F.expr(f"{_key_hash(self.keys)} = _hash"), "left").drop("_hash")
 
 
 class KeySample:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from matchform.functions import sql
-from matchform.operators.hot_keys import PIECES, KeySample
+from matchform.operators.hot_keys import KeySample
 from matchform.settings import BROADCAST_BYTES, GROUP_CELLS
 from matchform.sources.scratch import materialize_measuring
 
@@ -36,9 +36,10 @@ def lookup(
         return rows.join(table.hint("merge"), list(keys), how)
     # The salt is not random, so a task that is run again sends each row to the same place. The partition
     # number spreads exact copies of one row.
-    salt = f"pmod(hash(spark_partition_id(), {', '.join(map(sql.quoted, rows.columns))}), coalesce({PIECES}, 1))"
-    salted = hot.mark(rows).withColumn("_salt", F.expr(salt)).drop(PIECES)
-    copies = hot.mark(table).selectExpr("*", f"explode(sequence(0, coalesce({PIECES}, 1) - 1)) AS _salt").drop(PIECES)
+    salt = f"pmod(hash(spark_partition_id(), {', '.join(map(sql.quoted, rows.columns))}), coalesce(_salts, 1))"
+    every_salt = "explode(sequence(0, coalesce(_salts, 1) - 1))"
+    salted = hot.mark(rows, "_salts").withColumn("_salt", F.expr(salt)).drop("_salts")
+    copies = hot.mark(table, "_salts").withColumn("_salt", F.expr(every_salt)).drop("_salts")
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 

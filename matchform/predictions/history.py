@@ -8,13 +8,14 @@ league, name or date matches nothing.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchform.concurrency import together
 from matchform.features.sides import team_rows
 from matchform.functions import sql
 from matchform.operators.asof import LATEST, asof_join
 from matchform.operators.lookup import lookup
 from matchform.operators.ordered import Trailing
 from matchform.predictions.odds import AWAY_FACTOR, away_rate
-from matchform.schema import LEAGUE, TEAM_AT_VENUE, feature_columns
+from matchform.schema import LEAGUE, SIDE_KEY, TEAM_AT_VENUE, feature_columns
 from matchform.sources.scratch import materialize
 
 FIXTURE_COLUMNS = ("fixture_id", "league", "home_team", "away_team", "match_date")
@@ -82,11 +83,12 @@ def model_inputs(fixtures: DataFrame, modeling: DataFrame) -> DataFrame:
     null if both exist and the fixture can be scored.
     """
     features = [name for name in feature_columns(modeling) if name != "gameweek"]
-    history = modeling.select(*TEAM_AT_VENUE, *MATCH_ORDER, *features)
-    states = _side_by_side(_latest_at_venue(fixtures, history, columns=["game_id", *features]))
-    # A gameweek counts from its first match on, so one row per league and week is enough to look it up.
-    weeks = modeling.groupBy("league", "gameweek").agg(*(F.min(name).alias(name) for name in MATCH_ORDER))
-    return states.join(gameweek_before(fixtures, materialize(weeks)), "fixture_id").selectExpr(
+    states, gameweeks = together(
+        modeling.sparkSession,
+        lambda: _latest_features(fixtures, modeling, features),
+        lambda: gameweek_before(fixtures, _opening_matches(modeling)),
+    )
+    return states.join(gameweeks, "fixture_id").selectExpr(
         *FIXTURE_COLUMNS,
         f"CASE WHEN home IS NULL THEN '{NO_HOME_HISTORY}' WHEN away IS NULL THEN '{NO_AWAY_HISTORY}' END AS reason",
         "home.game_id AS home_game_id",
@@ -123,6 +125,21 @@ def _latest_at_venue(fixtures: DataFrame, sides: DataFrame, **wanted) -> DataFra
     return asof_join(_fixture_sides(fixtures), sides, TEAM_AT_VENUE, FIXTURE_ORDER, MATCH_ORDER, **wanted)
 
 
+def _latest_features(fixtures: DataFrame, modeling: DataFrame, features: list[str]) -> DataFrame:
+    """Both sides' latest features. The as-of join runs on the keys alone, and only the rows it finds are fetched."""
+    found = _latest_at_venue(fixtures, modeling.select(*TEAM_AT_VENUE, *MATCH_ORDER), columns=["game_id"])
+    found = materialize(found.select(*FIXTURE_COLUMNS, "is_home", f"{LATEST}.game_id"))
+    rows = modeling.selectExpr(*SIDE_KEY, *features)
+    needed = lookup(rows, found.select(*SIDE_KEY).distinct(), SIDE_KEY, "left_semi")
+    states = needed.selectExpr(*SIDE_KEY, f"{sql.struct(['game_id', *features])} AS {LATEST}")
+    return _side_by_side(lookup(found, states, SIDE_KEY))
+
+
+def _opening_matches(modeling: DataFrame) -> DataFrame:
+    """When each gameweek began. It counts from its first match on, so that is enough to look it up."""
+    return materialize(modeling.groupBy("league", "gameweek").agg(*(F.min(name).alias(name) for name in MATCH_ORDER)))
+
+
 def _side_by_side(found: DataFrame) -> DataFrame:
     """One row per fixture, with what was found for its sides in the structs ``home`` and ``away``."""
     return found.groupBy("fixture_id").agg(
