@@ -66,3 +66,10 @@ def no_broadcast(spark):
     """Limits under which no lookup table is small enough to broadcast."""
     with session_settings(spark, {BROADCAST_BYTES.key: 0, "spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
+
+
+@pytest.fixture(params=["broadcast", "shuffled"])
+def either_join(request):
+    """Runs a test once with broadcast lookups and once without."""
+    if request.param == "shuffled":
+        request.getfixturevalue("no_broadcast")

@@ -127,7 +127,7 @@ def test_saved_statistics_prepare_new_rows(spark, workspace):
     assert prepared.prepared_flat.tolist() == [0, 0, 0, 0, 8]
 
 
-def test_each_league_gets_its_own_preparation_and_model(spark, crowded_dir, small_tasks):
+def test_each_league_gets_its_own_preparation_and_model(spark, crowded_dir, small_tasks, either_join):
     result = models.league_models(spark, crowded_dir).toPandas().set_index("league")
     leagues = brute_force.split_table(crowded_dir).groupby("league")
     assert sorted(result.index) == sorted(leagues.groups) and result.n_features.nunique() > 1

@@ -78,7 +78,7 @@ def test_feed_overview_of_a_large_league_and_of_nothing(spark):
     assert (row.approx_matches, row.approx_teams) == (pytest.approx(250_000, rel=0.05), 0)
 
 
-def test_ratings_of_small_and_large_seasons_match_a_plain_loop(spark, crowded_dir, small_tasks):
+def test_ratings_of_small_and_large_seasons_match_a_plain_loop(spark, crowded_dir, small_tasks, either_join):
     expected = pa.Table.from_pandas(brute_force.ratings(crowded_dir))
     assert_same_rows(reports.opponent_adjusted_ratings(spark, crowded_dir), expected)
     assert np.min(expected["attack"]) > 0
