@@ -34,6 +34,9 @@ STRIDE = 32 * 1024
 # Each time that crowded fragments are dealt again, a window has so many times fewer substrings to choose from.
 NARROWING = 6
 
+# A fragment is searched against itself if this many bytes that all its windows have occur twice in it.
+CORE_BYTES = 32
+
 FRAGMENT = ("anchor", "digest")
 
 
@@ -67,8 +70,9 @@ def _remainder(runs: Column) -> Column:
 def _repeated_runs(texts: DataFrame, min_bytes: int, n_choices: int, shard_bytes: int) -> DataFrame:
     """The repeated ``spans`` of each ``key`` that has any. A window picks its anchor from ``n_choices`` substrings."""
     fragments = stage(_fragments(texts, min_bytes, n_choices))
-    recurring = stage(fragments.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1").select("anchor"))
-    occurrences = stage(fragments.join(recurring, "anchor", "left_semi"))
+    uses = fragments.groupBy("anchor").agg(F.expr("sum(copies + int(is_periodic)) AS n_uses"))
+    recurring = stage(uses.where("n_uses > 1").select("anchor"))
+    occurrences = stage(fragments.drop("is_periodic").join(recurring, "anchor", "left_semi"))
     distinct = stage(_spelled_out(occurrences, texts))
     sizes = distinct.groupBy("anchor").agg(F.sum("length").alias("n_bytes"))
     crowded = stage(sizes.where(f"n_bytes > {shard_bytes} AND {n_choices} > 1").select("anchor"))
@@ -91,10 +95,11 @@ def _fragments(texts: DataFrame, min_bytes: int, n_choices: int) -> DataFrame:
             for rows in block_slices(batch["text"]):
                 owners, *columns = fragments_of(batch["text"][rows].to_pylist(), min_bytes, n_choices)
                 carried = batch[rows].select(["key", "copies"]).take(owners).columns
-                yield pa.record_batch([*carried, *columns], ["key", "copies", "start", "length", *FRAGMENT])
+                yield pa.record_batch(carried + columns, ["key", "copies", "start", "length", *FRAGMENT, "is_periodic"])
 
     key = texts.schema["key"].dataType.simpleString()
-    return texts.mapInArrow(cut, f"key {key}, copies long, start int, length int, anchor long, digest long")
+    found = "start int, length int, anchor long, digest long, is_periodic boolean"
+    return texts.mapInArrow(cut, f"key {key}, copies long, {found}")
 
 
 def window_anchors(data: bytes, min_bytes: int, n_choices: int) -> np.ndarray:
@@ -113,7 +118,7 @@ def window_anchors(data: bytes, min_bytes: int, n_choices: int) -> np.ndarray:
 
 
 def fragments_of(texts: list[bytes], min_bytes: int, n_choices: int) -> tuple[np.ndarray, ...]:
-    """The owner, start, length, anchor and digest of each fragment of a block of texts."""
+    """The owner, start, length, anchor and digest of each fragment, and whether two of its windows may be equal."""
     data, bounds = b"".join(texts), offsets([len(text) for text in texts])
     places, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
     for first in range(0, len(data) - min_bytes + 1, STRIDE):
@@ -133,12 +138,17 @@ def fragments_of(texts: list[bytes], min_bytes: int, n_choices: int) -> tuple[np
     starts = places[runs] + (np.arange(len(runs)) - offsets(n_pieces)[runs]) * n_choices
     ends = np.minimum(starts + n_choices, stops[runs]) + min_bytes - 1
     digests = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
+    # All windows of a fragment hold the start of its last one, so if two are equal, that start also occurs earlier.
+    core = min(min_bytes - n_choices + 1, CORE_BYTES)
+    lasts = zip(starts.tolist(), (ends - min_bytes).tolist())
+    earlier = [data.find(data[last : last + core], start, last + core - 1) for start, last in lasts]
     return (
         owners[runs],
         (starts - bounds[owners[runs]]).astype(np.int32),
         (ends - starts).astype(np.int32),
         anchors[runs],
         np.array(digests, np.uint64).view(np.int64),
+        np.array(earlier) >= 0,
     )
 
 
