@@ -26,9 +26,9 @@ def keyed_bytes(docs: DataFrame) -> DataFrame:
 
 
 def spare_name(rows: DataFrame) -> str:
-    """A column name that the rows do not use."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for number in count() if (name := f"_spare_{number}") not in taken)
+    """A name that no column of the rows has or begins with."""
+    names = (f"_spare_{number}" for number in count())
+    return next(name for name in names if not any(column.lower().startswith(name) for column in rows.columns))
 
 
 def annotate(docs: DataFrame, result: Column) -> DataFrame:

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.documents import document_key
+from matchform.llm.documents import document_key, spare_name
 from matchform.operators.lookup import lookup
 from matchform.sources.scratch import materialize_measuring, small_table
 
@@ -88,10 +88,13 @@ def mix_sources(
         F.xxhash64(F.lit(seed), document_key()).alias("draw"),
     )
     uniform = F.shiftrightunsigned("draw", 11) / 2.0**53
-    counted = lookup(rows, rates, ["source_key"]).withColumn("count", poisson_quantile(F.col("rate"), uniform))
-    lots = counted.selectExpr("*", f"explode(if(count > 0, sequence(0, count - 1, {COPIES_PER_ROW}), NULL)) AS first")
+    draw, count, first = (f"{spare_name(docs)}_{name}" for name in ("draw", "count", "first"))
+    drawn = lookup(rows, rates, ["source_key"]).withColumn(count, poisson_quantile(F.col("rate"), uniform))
+    counted = drawn.withColumnRenamed("draw", draw).select("row.*", draw, count)
+    firsts = f"if({count} > 0, sequence(0, {count} - 1, {COPIES_PER_ROW}), NULL)"
+    lots = counted.withColumn(first, F.expr(f"explode({firsts})"))
     if not rates.where(f"rate > {COPIES_PER_ROW}").isEmpty():
-        lots = lots.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), "draw", "first")
-    copies = lots.selectExpr("*", f"explode(sequence(first, least(first + {COPIES_PER_ROW}, count) - 1)) AS copy")
-    numbered = F.col("row").withField("copy", F.col("copy")).withField("shuffle_key", F.xxhash64("draw", "copy"))
-    return copies.select(numbered.alias("row")).select("row.*").orderBy("shuffle_key")
+        lots = lots.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), draw, first)
+    numbers = f"sequence({first}, least({first} + {COPIES_PER_ROW}, {count}) - 1)"
+    copies = lots.withColumn("copy", F.expr(f"explode({numbers})")).withColumn("shuffle_key", F.xxhash64(draw, "copy"))
+    return copies.drop(draw, count, first).orderBy("shuffle_key")
