@@ -32,10 +32,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def shared_data(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
     """The smallest of the shared data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return shared_data("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_dir():
+    """Ten times as much, which is enough to judge a model's accuracy."""
+    return shared_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
