@@ -45,6 +45,11 @@ def mirrored_team_rows(matches: DataFrame) -> DataFrame:
     return paired.selectExpr(*(f"{borrowed.get(name, name)} AS {name}" for name in sides.columns))
 
 
+def mispaired_sides(matches: DataFrame) -> DataFrame:
+    """The team rows that positional pairing sets against a side of another match."""
+    return _with_mirror_image(team_rows(matches), ["game_id"]).where("paired.game_id != game_id").drop("paired")
+
+
 def mirror_pairing_errors(matches: DataFrame) -> DataFrame:
     """Per league and season: how often positional pairing picks the wrong opponent, and the xG it misplaces."""
     return (

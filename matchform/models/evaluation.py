@@ -8,19 +8,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.concurrency import together
-from matchform.features.modeling import lag_features
+from matchform.features.modeling import lag_features, modeling_table
+from matchform.features.sides import mispaired_sides
 from matchform.features.timeline import SAME_VENUE, Timeline
 from matchform.functions import sql
 from matchform.models.linear import LinearModels
 from matchform.models.preprocessing import Design
+from matchform.models.split import IS_TEST, with_split
 from matchform.operators.ordered import Trailing
-from matchform.schema import LABEL, SIDE_KEY, WINDOW_SIZES
+from matchform.schema import SIDE_KEY, WINDOW_SIZES
 from matchform.sources.scratch import materialize
 
 
 def held_out_predictions(design: Design, *stages: Transformer) -> DataFrame:
     """The ``actual`` label of each test row beside what the stages put in ``predicted``."""
-    return PipelineModel(list(stages)).transform(design.test).selectExpr(*SIDE_KEY, f"{LABEL} AS actual", "predicted")
+    actual = f"{design.label} AS actual"
+    return PipelineModel(list(stages)).transform(design.test).selectExpr(*SIDE_KEY, actual, "predicted")
 
 
 def form_forecast_errors(sides: DataFrame, windows: Sequence[int] = WINDOW_SIZES) -> DataFrame:
@@ -41,18 +44,43 @@ def leakage_errors(modeling: DataFrame) -> DataFrame:
 
     The gap between the two is the accuracy that comes from features containing the label.
     """
+    same_match, lagged = together(
+        modeling.sparkSession,
+        lambda: _least_squares_errors(modeling, "'same_match' AS feature_set"),
+        lambda: _least_squares_errors(materialize(lag_features(modeling)), "'lagged' AS feature_set"),
+    )
+    return same_match.unionByName(lagged).drop("train_mse")
+
+
+def pairing_errors(matches: DataFrame) -> DataFrame:
+    """The errors of least squares with the real opponents and with the legacy positional ones.
+
+    Rows, labels and split are the same under both. ``n_mispaired`` counts the test rows given another match's side.
+    """
+
+    def evaluate(pairing: str) -> DataFrame:
+        return _least_squares_errors(materialize(modeling_table(matches, pairing=pairing)), f"'{pairing}' AS pairing")
 
-    def evaluate(feature_set: str) -> DataFrame:
-        design = Design.fit(materialize(lag_features(modeling)) if feature_set == "lagged" else modeling)
-        linear = LinearModels.of(design)
-        return held_out_predictions(design, linear.least_squares("predicted")).selectExpr(
-            f"{sql.text(feature_set)} AS feature_set",
-            f"{linear.train.n_rows}L AS n_train",
-            "count(*) AS n_test",
-            "avg(pow(actual - predicted, 2)) AS mse",
-            "avg(abs(actual - predicted)) AS mae",
-            f"avg(pow(actual - {sql.double(linear.train.mean_label)}, 2)) AS baseline_mse",
-        )
-
-    same_match, lagged = together(modeling.sparkSession, partial(evaluate, "same_match"), partial(evaluate, "lagged"))
-    return same_match.unionByName(lagged)
+    def count_mispaired() -> int:
+        return with_split(mispaired_sides(matches), label="xg").where(IS_TEST).count()
+
+    real, mirrored, n_mispaired = together(
+        matches.sparkSession, partial(evaluate, "match"), partial(evaluate, "mirror"), count_mispaired
+    )
+    mispaired = f"if(pairing = 'mirror', {n_mispaired}L, 0) AS n_mispaired"
+    errors = ("train_mse", "mse", "mae", "baseline_mse")
+    return real.unionByName(mirrored).selectExpr("pairing", "n_train", "n_test", mispaired, *errors)
+
+
+def _least_squares_errors(modeling: DataFrame, heading: str) -> DataFrame:
+    design = Design.fit(modeling)
+    linear = LinearModels.of(design)
+    return held_out_predictions(design, linear.least_squares("predicted")).selectExpr(
+        heading,
+        f"{linear.train.n_rows}L AS n_train",
+        "count(*) AS n_test",
+        f"{sql.double(linear.train.mse(linear.train.least_squares()))} AS train_mse",
+        "avg(pow(actual - predicted, 2)) AS mse",
+        "avg(abs(actual - predicted)) AS mae",
+        f"avg(pow(actual - {sql.double(linear.train.mean_label)}, 2)) AS baseline_mse",
+    )

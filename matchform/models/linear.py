@@ -30,9 +30,11 @@ def linear_stage(inputs: Sequence[str], fit: LinearFit, output: str) -> SQLTrans
     return SQLTransformer(statement=f"SELECT *, {prediction} AS {output} FROM __THIS__")
 
 
-def regressions_by(rows: DataFrame, inputs: Sequence[str], key: str, with_gaps: bool = False) -> dict[Any, Regression]:
+def regressions_by(
+    rows: DataFrame, inputs: Sequence[str], key: str, with_gaps: bool = False, label: str = LABEL
+) -> dict[Any, Regression]:
     """The reduced rows for each of the few values of ``key``, such as a fold or a season."""
-    factors = regression_factors(rows, inputs, LABEL, [key], with_gaps).toArrow().to_batches()
+    factors = regression_factors(rows, inputs, label, [key], with_gaps).toArrow().to_batches()
     n_features = len(inputs) * (2 if with_gaps else 1)
     return {value: Regression.of(n_rows, summary, n_features) for value, n_rows, summary in records_of(factors)}
 
@@ -65,7 +67,7 @@ class LinearModels:
     @classmethod
     def of(cls, design: Design) -> "LinearModels":
         """Make the one pass. Test rows have no fold, so they form a group of their own that no fit uses."""
-        groups = regressions_by(design.rows, design.preprocessing.outputs, "fold")
+        groups = regressions_by(design.rows, design.preprocessing.outputs, "fold", label=design.label)
         test = groups.pop(None, None)
         return cls(design, dict(sorted(groups.items())), test)
 

@@ -16,7 +16,7 @@ from matchform.functions import sql
 from matchform.models.split import IS_TEST, IS_TRAIN, with_split
 from matchform.operators.quantiles import approximate_quantiles, exact_quantiles
 from matchform.reports.completeness import MIN_PRESENT_SHARE, present_counts
-from matchform.schema import LABEL, SIDE_KEY, feature_columns
+from matchform.schema import LABEL, SIDE_KEY, feature_columns, require_target
 
 
 def feature_statistics(
@@ -91,17 +91,22 @@ class Design:
     rows: DataFrame
     preprocessing: Preprocessing
     candidates: list[str]
+    label: str
 
     @classmethod
-    def fit(cls, modeling: DataFrame, train_where: str | None = None, exact: bool = True) -> "Design":
+    def fit(
+        cls, modeling: DataFrame, train_where: str | None = None, exact: bool = True, label: str = LABEL
+    ) -> "Design":
         """Split a written modeling table, at random or by a condition, and prepare it from the training rows."""
+        require_target(modeling, label)
         if train_where:
-            rows = modeling.selectExpr("*", f"if({LABEL} IS NULL, NULL, if({train_where}, 'train', 'test')) AS split")
+            rows = modeling.selectExpr("*", f"if({label} IS NULL, NULL, if({train_where}, 'train', 'test')) AS split")
         else:
-            rows = with_split(modeling)
+            rows = with_split(modeling, label=label)
         candidates = feature_columns(modeling)
         preprocessing = Preprocessing.from_statistics(feature_statistics(rows, candidates, exact=exact), candidates)
-        return cls(preprocessing.stage().transform(rows.where(f"{LABEL} IS NOT NULL")), preprocessing, candidates)
+        labelled = preprocessing.stage().transform(rows.where(f"{label} IS NOT NULL"))
+        return cls(labelled, preprocessing, candidates, label)
 
     @property
     def train(self) -> DataFrame:

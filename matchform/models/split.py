@@ -12,13 +12,15 @@ IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"
 
 
-def with_split(rows: DataFrame, seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT) -> DataFrame:
+def with_split(
+    rows: DataFrame, seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT, label: str = LABEL
+) -> DataFrame:
     """Add ``split``, which is null without a label, and on training rows a ``fold`` from 1.
 
     The draw is a hash of the match and team. Unlike ``randomSplit`` it gives the same answer under any
     partitioning, after a lost executor, and when other rows are added.
     """
-    split = f"if({LABEL} IS NULL, NULL, if({_draw(seed)} % 100 < {test_percent}, 'test', 'train'))"
+    split = f"if({label} IS NULL, NULL, if({_draw(seed)} % 100 < {test_percent}, 'test', 'train'))"
     fold = f"if({IS_TRAIN}, CAST(1 + {_draw(seed + 1)} % {N_FOLDS} AS INT), NULL)"
     return rows.selectExpr("*", f"{split} AS split").selectExpr("*", f"{fold} AS fold")
 

@@ -6,28 +6,31 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.schema import LABEL
 from matchform.sources.files import OwnFolder
 from matchform.sources.table import Versions
 
 
 @dataclass(frozen=True)
 class XgModel:
-    """An MLlib pipeline of built-in stages that leads from raw features to the column ``output``."""
+    """An MLlib pipeline of built-in stages that leads from raw features to ``output``, an estimate of ``label``."""
 
     pipeline: PipelineModel
     output: str
+    label: str
 
     @classmethod
-    def of(cls, stages: Sequence[Transformer], output: str) -> "XgModel":
+    def of(cls, stages: Sequence[Transformer], output: str, label: str) -> "XgModel":
         """From fitted stages."""
-        return cls(PipelineModel(list(stages)), output)
+        return cls(PipelineModel(list(stages)), output, label)
 
     @classmethod
     def load(cls, spark: SparkSession, *locations: str) -> "XgModel":
         """The model saved at the first of the locations that has one."""
         for location in locations:
             if state := Versions(spark, location).current():
-                return cls(PipelineModel.load(f"{location}/{state['folder']}"), state["output"])
+                pipeline = PipelineModel.load(f"{location}/{state['folder']}")
+                return cls(pipeline, state["output"], state.get("label", LABEL))
         raise FileNotFoundError(f"No saved model at {' or '.join(locations)}; run the training job first")
 
     def save(self, spark: SparkSession, location: str) -> None:
@@ -36,7 +39,7 @@ class XgModel:
         previous = versions.current()
         folder = OwnFolder(spark, location, "model")
         self.pipeline.save(f"{folder.path}/pipeline")
-        versions.publish(previous, folder=f"{folder.name}/pipeline", output=self.output)
+        versions.publish(previous, folder=f"{folder.name}/pipeline", output=self.output, label=self.label)
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted xG, unclipped, as the column ``name``."""

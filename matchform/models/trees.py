@@ -5,18 +5,12 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import (
-    DecisionTreeRegressor,
-    GBTRegressionModel,
-    GBTRegressor,
-    RandomForestRegressionModel,
-    RandomForestRegressor,
-)
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from matchform.models.preprocessing import Design
 from matchform.models.store import XgModel
-from matchform.schema import LABEL, SIDE_KEY
+from matchform.schema import SIDE_KEY
 from matchform.sources.scratch import checkpoint, small_table
 
 TreeModel = RandomForestRegressionModel | GBTRegressionModel
@@ -24,20 +18,26 @@ TreeModel = RandomForestRegressionModel | GBTRegressionModel
 # Every task ships a histogram of every open tree node, so it needs enough rows to be worth that.
 MIN_TASK_ROWS = 4_000
 MAX_TASK_ROWS = 250_000
+USUAL_TASKS = 8
+
+
+def training_tasks(n_rows: int) -> int:
+    """The number of partitions to train on. MLlib draws its samples per partition, so only the rows may decide it."""
+    return math.ceil(max(n_rows / MAX_TASK_ROWS, min(USUAL_TASKS, n_rows / MIN_TASK_ROWS)))
 
 
 @dataclass(frozen=True)
 class TreeSettings:
     """The hyperparameters of both tree models.
 
-    MLlib splits a feature only between quantile bins. The forest's cost grows with its bins times its
-    many nodes, so it uses fewer bins than the shallow boosted trees.
+    MLlib splits a feature only between quantile bins. Its first boosted tree has full weight, and each later one
+    removes twice ``learning_rate`` of the residual, because it is fitted to the gradient of the squared error.
     """
 
     n_trees: int = 100
     forest_depth: int = 10
-    forest_bins: int = 16
-    min_leaf_rows: int = 5
+    forest_bins: int = 32
+    min_leaf_rows: int = 1
     n_stages: int = 100
     boosting_depth: int = 3
     boosting_bins: int = 32
@@ -52,26 +52,22 @@ class TreeModels:
         self.design = design
         self.settings = settings
         self.assembler = VectorAssembler(inputCols=design.preprocessing.outputs, outputCol="features")
-        n_train, n_cores = design.preprocessing.n_train, design.rows.sparkSession.sparkContext.defaultParallelism
-        n_tasks = math.ceil(max(n_train / MAX_TASK_ROWS, min(n_cores, n_train / MIN_TASK_ROWS)))
+        n_tasks = training_tasks(design.preprocessing.n_train)
         # Arranged by key, the rows get the same bootstrap draws however the input was laid out.
         arranged = design.train.repartition(n_tasks, *SIDE_KEY).sortWithinPartitions(*SIDE_KEY)
         # The learners run hundreds of short stages. From a checkpoint, none of them ships the SQL plan, and
         # a lost executor's rows are read again instead of recomputed.
-        self._rows = checkpoint(self.assembler.transform(arranged).select(LABEL, "features"))
+        self._rows = checkpoint(self.assembler.transform(arranged).select(design.label, "features"))
 
     def forest(self, output: str) -> RandomForestRegressionModel:
         """Trees on bootstrap samples, with every feature open to every split."""
-        shape = {
-            "maxDepth": self.settings.forest_depth,
-            "maxBins": self.settings.forest_bins,
-            "minInstancesPerNode": self.settings.min_leaf_rows,
-        }
-        # Rows that share a leaf of one tree reach much the same nodes in the others. Sorted together, they
-        # find those nodes' histograms in the processor's cache, which saves about a quarter of the time.
-        pilot = DecisionTreeRegressor(labelCol=LABEL, leafCol="leaf", seed=self.settings.seed, **shape).fit(self._rows)
-        by_leaf = checkpoint(pilot.transform(self._rows).sortWithinPartitions("leaf").select(self._rows.columns))
-        return RandomForestRegressor(numTrees=self.settings.n_trees, **shape, **self._common(output)).fit(by_leaf)
+        return RandomForestRegressor(
+            numTrees=self.settings.n_trees,
+            maxDepth=self.settings.forest_depth,
+            maxBins=self.settings.forest_bins,
+            minInstancesPerNode=self.settings.min_leaf_rows,
+            **self._common(output),
+        ).fit(self._rows)
 
     def boosting(self, output: str) -> GBTRegressionModel:
         """Shallow trees, each fitted to the squared-error residuals of those before it."""
@@ -85,7 +81,8 @@ class TreeModels:
 
     def with_preprocessing(self, model: TreeModel) -> XgModel:
         """A fitted learner as a model that scores raw feature rows."""
-        return XgModel.of([self.design.preprocessing.stage(), self.assembler, model], model.getPredictionCol())
+        stages = [self.design.preprocessing.stage(), self.assembler, model]
+        return XgModel.of(stages, model.getPredictionCol(), self.design.label)
 
     def importances(self, models: Mapping[str, TreeModel]) -> DataFrame:
         """Each feature's share of the error that a model's splits remove, ranked within each named model."""
@@ -99,7 +96,7 @@ class TreeModels:
 
     def _common(self, output: str) -> dict[str, object]:
         return {
-            "labelCol": LABEL,
+            "labelCol": self.design.label,
             "predictionCol": output,
             "featureSubsetStrategy": "all",
             "seed": self.settings.seed,

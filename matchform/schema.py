@@ -98,6 +98,13 @@ def feature_columns(modeling: DataFrame) -> list[str]:
     return [name for name in measure_columns(modeling) if not name.startswith("target_")]
 
 
+def require_target(modeling: DataFrame, label: str) -> None:
+    """Fail, naming the choices, unless the label is one of the table's targets."""
+    targets = [name for name in measure_columns(modeling) if name.startswith("target_")]
+    if label not in targets:
+        raise ValueError(f"The modeling table has no target {label!r}; its targets are {targets}")
+
+
 def xg_columns(modeling: DataFrame) -> list[str]:
     """The measures built on expected goals, targets included."""
     return [name for name in measure_columns(modeling) if "xg" in name.lower()]

@@ -1,14 +1,19 @@
 """The tree models and the blend beat the mean on held-out rows, and survive saving."""
 
+from unittest import mock
+
 import numpy as np
 import pytest
+from pyspark import SparkContext
+from pyspark.ml import PipelineModel
 
 from matchform.models.preprocessing import Design
 from matchform.models.store import XgModel
 from matchform.models.suite import BASE_MODELS, MODEL_NAMES, ModelSuite
-from matchform.models.trees import TreeSettings
+from matchform.models.trees import TreeModels, TreeSettings
 from matchform.plans.inputs import written_modeling
 from tests.brute_force import KEY, least_squares, mae, mse
+from tests.helpers import assert_same_rows, session_settings
 
 # Fewer trees than the jobs use, which only makes the accuracy bounds harder to meet.
 SETTINGS = TreeSettings(n_trees=10, n_stages=20)
@@ -79,3 +84,15 @@ def test_a_missing_model_is_a_clear_error(spark, tmp_path):
     (tmp_path / "half" / "model-1" / "pipeline").mkdir(parents=True)
     with pytest.raises(FileNotFoundError, match="No saved model"):
         XgModel.load(spark, str(tmp_path / "absent"), str(tmp_path / "half"))
+
+
+def test_trees_do_not_depend_on_the_parallelism(spark, medium_dir):
+    modeling, results = written_modeling(spark, medium_dir), []
+    for n_cores in (2, 5):
+        cores = mock.patch.object(SparkContext, "defaultParallelism", n_cores)
+        with cores, session_settings(spark, {"spark.sql.leafNodeDefaultParallelism": n_cores}):
+            trees = TreeModels(Design.fit(modeling.repartition(n_cores)), TreeSettings(n_trees=3, n_stages=3))
+            assert trees.design.preprocessing.n_train > 10_000
+            stages = [trees.assembler, trees.forest("forest"), trees.boosting("boosting")]
+            results.append(PipelineModel(stages).transform(trees.design.test).select(*KEY, "forest", "boosting"))
+    assert_same_rows(*results)
