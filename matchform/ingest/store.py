@@ -19,6 +19,7 @@ from matchform.ingest.feed import (
 )
 from matchform.schema import MATCH_COLUMNS
 from matchform.sources.scratch import materialize
+from matchform.sources.splits import by_season
 from matchform.sources.table import Table
 
 
@@ -38,8 +39,8 @@ class MatchStore:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.table = Table(spark, f"{folder}/matches", dated_by="date")
-        self.rejected = Table(spark, f"{folder}/rejected_deliveries")
+        self.table = Table(spark, f"{folder}/matches", by_season("date"))
+        self.rejected = Table(spark, f"{folder}/rejected_deliveries", by_season("fetched_at"))
 
     def matches(self) -> DataFrame:
         """The stored matches without the record of where they came from."""
@@ -76,5 +77,14 @@ class MatchStore:
         changes = stamped(differing, "if(stored IS NULL, 'inserted', 'updated')", run_at)
         self._load(feed, lambda: self.table.merge(materialize(changes), ["game_id"]))
 
+    def set_aside(self, feed: DataFrame) -> None:
+        """Add the feed's incomplete deliveries to the rejected ones, each once however often it is seen."""
+        incomplete = rejected(feed).distinct()
+        if self.rejected.exists():
+            incomplete = materialize(incomplete)
+            recorded = self.rejected.near(incomplete).select("delivery_id")
+            incomplete = incomplete.join(recorded, "delivery_id", "left_anti")
+        self.rejected.append(incomplete)
+
     def _load(self, feed: DataFrame, write_matches: Callable[[], object]) -> None:
-        together(self.spark, write_matches, lambda: self.rejected.replace(rejected(feed)))
+        together(self.spark, write_matches, lambda: self.set_aside(feed))

@@ -11,10 +11,13 @@ RECOMMENDED_SETTINGS = {
     ),
 }
 
+# Has Spark remove the checkpoints of tree training once nothing refers to them.
+CLEAN_CHECKPOINTS = "spark.cleaner.referenceTracking.cleanCheckpoints"
+
 
 def create_session(app_name: str = "matchform") -> SparkSession:
     """The session that ``spark-submit`` configured, with the recommended settings where it chose none."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark = SparkSession.builder.appName(app_name).config(CLEAN_CHECKPOINTS, "true").getOrCreate()
     chosen = spark.sparkContext.getConf()
     for key, value in RECOMMENDED_SETTINGS.items():
         if not chosen.contains(key):

@@ -49,9 +49,14 @@ def publish_text(spark: SparkSession, path: str, content: str) -> None:
     """Create a file that appears whole or not at all. Fails if the name is taken."""
     draft = f"{path}.{uuid4().hex}.draft"
     write_text(spark, draft, content)
-    system, location = _resolve(spark, path)
-    if system.exists(location) or not system.rename(_resolve(spark, draft)[1], location):
-        raise FileExistsError(f"{path} was written by another job")
+    move(spark, draft, path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not taken."""
+    system, location = _resolve(spark, target)
+    if system.exists(location) or not system.rename(_resolve(spark, source)[1], location):
+        raise FileExistsError(f"{target} was written by another job")
 
 
 class OwnFolder:
@@ -63,9 +68,9 @@ class OwnFolder:
         self._system, self._location = _resolve(spark, self.path)
         self._system.mkdirs(self._location)
 
-    def remove(self) -> None:
-        """Remove the folder with all it holds."""
-        self._system.delete(self._location, True)
+    def remove(self, subfolder: str | None = None) -> None:
+        """Remove the folder, or one that was written into it, with all it holds."""
+        self._system.delete(self._location.suffix(f"/{subfolder}") if subfolder else self._location, True)
 
     def remove_at_exit(self) -> None:
         """Remove the folder when the Spark application ends."""

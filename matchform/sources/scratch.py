@@ -28,20 +28,25 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="matchform-")
+        folder = _lasting_to_exit(spark, tempfile.gettempdir())
     if not in_use:
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(_lasting_to_exit(spark, folder))
     return folder
 
 
+def _lasting_to_exit(spark: SparkSession, parent: str) -> str:
+    folder = OwnFolder(spark, parent, "matchform")
+    folder.remove_at_exit()
+    return folder.path
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder that lasts to the end of the enclosing ``scratch_scope`` or else of the application."""
-    folder = OwnFolder(spark, shared_folder(spark), "matchform")
     cleanup = _cleanup.get()
     if cleanup is None:
-        folder.remove_at_exit()
-    else:
-        cleanup.callback(folder.remove)
+        return _lasting_to_exit(spark, shared_folder(spark))
+    folder = OwnFolder(spark, shared_folder(spark), "matchform")
+    cleanup.callback(folder.remove)
     return folder.path
 
 

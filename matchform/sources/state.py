@@ -1,0 +1,36 @@
+"""The tables that a stream reads and updates in every micro-batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from matchform.settings import STATE_BUCKETS
+from matchform.sources.files import OwnFolder, names_in
+from matchform.sources.splits import by_hash
+from matchform.sources.table import Table
+
+
+class StateTable(Table):
+    """A table in hash buckets of a key, so that a micro-batch reads and rewrites only the buckets of its keys.
+
+    A folder that this object wrote and later replaced is removed one write after that, which gives a running
+    reader the time of a micro-batch. What earlier runs wrote is never removed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+        super().__init__(spark, path, by_hash(keys, STATE_BUCKETS.of(spark)))
+        self._own: dict[str, OwnFolder] = {}
+        self._replaced: set[str] = set()
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """One task per bucket, and several for a hot one."""
+        return rows.hint("rebalance", self.split.name)
+
+    def _after_publishing(self, written: OwnFolder, replaced: set[str]) -> None:
+        self._own[written.name] = written
+        for write, _, bucket in (folder.partition("/") for folder in self._replaced):
+            if write in self._own:
+                self._own[write].remove(bucket)
+                if not names_in(self.spark, self._own[write].path, "*=*"):
+                    self._own.pop(write).remove()
+        self._replaced = replaced

@@ -12,18 +12,17 @@ Replaced folders stay where they are for readers that are still running. One job
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchform.functions.dates import season_start
 from matchform.sources import files
-from matchform.sources.formats import PARQUET, FileFormat
+from matchform.sources.formats import PARQUET
 from matchform.sources.scratch import observed
-
-SEASON_FOLDER = "season_start"
+from matchform.sources.splits import Split
 
 
 class Versions:
@@ -32,36 +31,54 @@ class Versions:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.folder = f"{path}/_versions"
+        self._seen: dict[str, Any] = {}
 
     def current(self) -> dict[str, Any]:
         """The latest published state, empty if nothing was ever published."""
-        names = files.names_in(self.spark, self.folder, "*.json")
-        return json.loads(files.read_text(self.spark, f"{self.folder}/{names[-1]}")) if names else {}
+        if not self._seen or files.exists(self.spark, self._file(self._seen["version"] + 1)):
+            names = files.names_in(self.spark, self.folder, "*.json")
+            self._seen = json.loads(files.read_text(self.spark, f"{self.folder}/{names[-1]}")) if names else {}
+        return self._seen
 
     def publish(self, previous: dict[str, Any], **state: Any) -> None:
         """Make ``state`` current. Fails if another job has published since ``previous`` was read."""
-        version = previous.get("version", 0) + 1
-        files.publish_text(self.spark, f"{self.folder}/{version:08d}.json", json.dumps({"version": version, **state}))
+        state = {"version": previous.get("version", 0) + 1, **state}
+        files.publish_text(self.spark, self._file(state["version"]), json.dumps(state))
+        self._seen = state
+
+    def _file(self, version: int) -> str:
+        return f"{self.folder}/{version:08d}.json"
 
 
 class Table:
-    """A table of Parquet or CSV files, split by the season of the column ``dated_by`` if one is given.
+    """A table of Parquet files, divided among folders by ``split`` if one is given.
 
     Every write takes an optional ``batch`` name. Repeating the latest named write does nothing, which makes
     a replayed micro-batch harmless.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None, file_format: FileFormat = PARQUET):
+    def __init__(self, spark: SparkSession, path: str, split: Split | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._season = dated_by and season_start(dated_by)
-        self._format = file_format
+        self.split = split
         self._versions = Versions(spark, self.path)
 
+    def version(self) -> int:
+        """How many writes have changed the table."""
+        return self._versions.current().get("version", 0)
+
+    def last_batch(self) -> str | None:
+        """The name of the latest named write."""
+        return self._versions.current().get("batch")
+
     def exists(self) -> bool:
         """Whether a write was ever completed, even one without rows."""
         return bool(self._versions.current())
 
+    def columns(self) -> list[str]:
+        """The names of the columns."""
+        return StructType.fromJson(self._published()["schema"]).names
+
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for tools that read the files themselves."""
         return [f"{self.path}/{folder}" for folder in self._published()["folders"]]
@@ -83,9 +100,14 @@ class Table:
         state = self._published()
         folders = state["folders"]
         if from_season is not None:
-            folders = [name for name in folders if _season_of(name) is None or _season_of(name) >= from_season]
+            folders = [name for name in folders if self._part_of(name) is None or self._part_of(name) >= from_season]
         return self._load(state, folders)
 
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The current rows of those folders that the given rows, which have the columns of the split, belong in."""
+        state = self._published()
+        return self._load(state, self._folders_for(state, rows))
+
     def replace(self, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Make these rows the whole table, and return them as read back."""
         self._commit(self._versions.current(), rows, [], batch)
@@ -101,17 +123,17 @@ class Table:
     ) -> None:
         """Put ``rows`` in place of the stored rows with the same keys, or with the keys in ``replacing``.
 
-        Only the seasons that hold such a row are rewritten. The input that supplies the keys is read more
-        than once, so it should be materialized.
+        Only the folders that may hold such a row are rewritten, and if the keys include the columns of the split,
+        no others are read. The input that supplies the keys is read more than once, so it should be materialized.
         """
         state = self._versions.current()
         if not state:
             self.append(rows, batch)
             return
-        outgoing = (rows if replacing is None else replacing).select(*keys)
-        hits = self._load(state, state["folders"]).join(outgoing, list(keys), "left_semi")
-        seasons = {row[0] for row in hits.selectExpr(self._season or "NULL").distinct().collect()}
-        stale = [name for name in state["folders"] if _may_hold(name, seasons)]
+        hits = outgoing = (rows if replacing is None else replacing).select(*keys)
+        if not self.split or not set(self.split.columns) <= set(keys):
+            hits = self.read().join(outgoing, list(keys), "left_semi")
+        stale = self._folders_for(state, hits)
         survivors = self._load(state, stale).join(outgoing, list(keys), "left_anti")
         kept = [name for name in state["folders"] if name not in stale]
         self._commit(state, self._aligned(state, survivors.unionByName(rows)), kept, batch)
@@ -123,13 +145,24 @@ class Table:
         return state
 
     def _folders_of(self, write: str) -> list[str]:
-        """The season folders that one write made, or its own folder if it made none."""
-        seasons = files.names_in(self.spark, f"{self.path}/{write}", f"{SEASON_FOLDER}=*")
-        return [f"{write}/{season}" for season in seasons] or [write]
+        """The folders of the split that one write made, or its own folder if it made none."""
+        return [f"{write}/{part}" for part in files.names_in(self.spark, f"{self.path}/{write}", "*=*")] or [write]
+
+    def _folders_for(self, state: dict[str, Any], rows: DataFrame) -> set[str]:
+        """The folders in which these rows could lie. Either side may not know its part of the split."""
+        part = self.split.expression if self.split else "NULL"
+        parts = {row[0] for row in rows.selectExpr(part).distinct().collect()}
+        wanted = parts and parts | {None}
+        return {name for name in state["folders"] if None in parts or self._part_of(name) in wanted}
+
+    def _part_of(self, folder: str) -> int | None:
+        """The part that a folder holds; none if it was not written under this split, and for rows without one."""
+        value = folder.partition(f"/{self.split.name}=")[2] if self.split else ""
+        return int(value) if value.lstrip("-").isdigit() else None
 
-    def _load(self, state: dict[str, Any], folders: Sequence[str]) -> DataFrame:
-        reader = self._format.reader(self.spark).schema(StructType.fromJson(state["schema"]))
-        return reader.load([f"{self.path}/{folder}" for folder in folders])
+    def _load(self, state: dict[str, Any], folders: Collection[str]) -> DataFrame:
+        reader = PARQUET.reader(self.spark).schema(StructType.fromJson(state["schema"]))
+        return reader.load([f"{self.path}/{folder}" for folder in sorted(folders)])
 
     def _aligned(self, state: dict[str, Any], rows: DataFrame) -> DataFrame:
         """The rows in the table's column order, after checking that they have its columns and types."""
@@ -145,13 +178,9 @@ class Table:
         if batch and state.get("batch") == batch:
             return 0
         target = files.OwnFolder(self.spark, self.path, "data")
-        counted, observation = observed(rows, n_rows="count(*)")
-        if self._season:
-            dated = counted.selectExpr("*", f"{self._season} AS {SEASON_FOLDER}")
-            writer = self._format.writer(dated).partitionBy(SEASON_FOLDER)
-        else:
-            writer = self._format.writer(counted)
-        writer.mode("append").save(target.path)
+        parts = {self.split.name: F.expr(self.split.expression)} if self.split else {}
+        counted, observation = observed(self._arranged(rows.withColumns(parts)), n_rows="count(*)")
+        PARQUET.writer(counted).partitionBy(*parts).mode("append").save(target.path)
         n_rows = observation.get["n_rows"]
         if not n_rows:
             target.remove()
@@ -159,15 +188,12 @@ class Table:
         if folders != state.get("folders"):
             batch = batch or state.get("batch")
             self._versions.publish(state, folders=folders, batch=batch, schema=rows.schema.jsonValue())
+            self._after_publishing(target, set(state.get("folders", [])) - set(kept))
         return n_rows
 
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        """The rows as they go to the writer of a split table."""
+        return rows
 
-def _may_hold(folder: str, seasons: set[int | None]) -> bool:
-    """Whether a folder can have rows of these seasons. Either side may not know its season."""
-    return any(season is None or _season_of(folder) in (season, None) for season in seasons)
-
-
-def _season_of(folder: str) -> int | None:
-    """The season a folder holds; none for a table that is not split and for rows without a date."""
-    value = folder.partition(f"/{SEASON_FOLDER}=")[2]
-    return int(value) if value.lstrip("-").isdigit() else None
+    def _after_publishing(self, written: files.OwnFolder, replaced: set[str]) -> None:
+        """Replaced folders stay, for readers that are still running."""

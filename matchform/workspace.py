@@ -1,19 +1,23 @@
 """Where the jobs keep their outputs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from matchform.ingest.store import MatchStore
 from matchform.models.run_report import checked_run_id
-from matchform.sources.formats import CSV
+from matchform.sources.export import CsvExport
 from matchform.sources.scratch import scratch_folder
+from matchform.sources.splits import by_season
+from matchform.sources.state import StateTable
 from matchform.sources.table import Table
 
 
 class Workspace:
     """The tables, models and reports under one output folder. Each job reads what earlier ones wrote here.
 
-    In an ``incremental`` workspace the modeling table and the streams' tables are split by season, so that
-    an update rewrites only the seasons it touches. Tables that are written just once are better off whole.
+    In an ``incremental`` workspace the modeling table is split by season, so that an update rewrites only the
+    seasons it touches. Tables that are written just once are better off whole.
     """
 
     def __init__(self, spark: SparkSession, folder: str, incremental: bool = True):
@@ -33,7 +37,12 @@ class Workspace:
 
     def table(self, name: str, dated_by: str | None = None) -> Table:
         """A Parquet table."""
-        return Table(self.spark, f"{self.folder}/{name}", dated_by if self._incremental else None)
+        split = by_season(dated_by) if dated_by and self._incremental else None
+        return Table(self.spark, f"{self.folder}/{name}", split)
+
+    def state(self, name: str, keys: Sequence[str]) -> StateTable:
+        """A table that a stream looks up and updates by these keys."""
+        return StateTable(self.spark, f"{self.folder}/{name}", keys)
 
     def report(self, name: str) -> Table:
         """The latest report of some kind."""
@@ -43,9 +52,9 @@ class Workspace:
         """A table that belongs to one training run."""
         return Table(self.spark, f"{self.training_reports}/{checked_run_id(run_id)}/{name}")
 
-    def export(self, name: str) -> Table:
-        """A CSV table for other tools."""
-        return Table(self.spark, f"{self.folder}/exports/{name}", file_format=CSV)
+    def export(self, name: str) -> CsvExport:
+        """A CSV folder for other tools."""
+        return CsvExport(self.spark, f"{self.folder}/exports", name)
 
     def model_locations(self, name: str) -> tuple[str, str]:
         """Where a model is looked for: first one that was pinned by hand, then the one last trained."""
