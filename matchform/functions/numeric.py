@@ -8,6 +8,9 @@ from matchform.functions import sql
 RATIO_EPSILON = 1e-10
 RATIO_CEILING = 5.0
 
+# A number that moved by no more than this has not changed.
+TOLERANCE = 1e-9
+
 
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite. Spark sorts NaN above infinity."""
@@ -29,3 +32,9 @@ def null_non_finite(rows: DataFrame) -> DataFrame:
     """Turn NaN and infinities into nulls in every floating-point column."""
     columns = [(sql.quoted(name), kind in ("double", "float")) for name, kind in rows.dtypes]
     return rows.selectExpr(*(f"{finite(name)} AS {name}" if floating else name for name, floating in columns))
+
+
+def any_moved(now: str, was: str) -> str:
+    """Whether two arrays of numbers differ anywhere by more than ``TOLERANCE``, or between a null and a number."""
+    moved = f"(now, was) -> coalesce(abs(now - was) > {TOLERANCE}, NOT (now <=> was))"
+    return f"array_contains(zip_with({now}, {was}, {moved}), true)"

@@ -23,12 +23,12 @@ def lookup(
     enough. Otherwise both sides are shuffled, with the rows of each hot key salted over several tasks.
     Without keys the table has at most one row, whose columns are added to every row.
     """
-    if table_bytes is None:
-        table, measured = materialize_measuring(table, n_bytes=total_bytes(table))
-        table_bytes = measured["n_bytes"]
     if not keys:
         only_row = table.selectExpr(sql.struct(table.columns)).scalar()
         return rows.withColumn("_only", only_row).select("*", "_only.*").drop("_only")
+    if table_bytes is None:
+        table, measured = materialize_measuring(table, n_bytes=total_bytes(table))
+        table_bytes = measured["n_bytes"]
     if table_bytes <= BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = KeySample(rows, keys).hot_keys()
@@ -44,15 +44,16 @@ def lookup(
 
 
 def split_by_group_size(
-    rows: DataFrame, keys: Sequence[str], cells_per_row: int
+    rows: DataFrame, keys: Sequence[str], cells_per_row: int, n_rows: int | None = None
 ) -> tuple[DataFrame | None, DataFrame | None]:
     """Count the groups, and separate the rows of those that fit in one task's memory from the rest.
 
     The second part is none if every group fits. Without keys the table is one group and the other part is none.
+    ``n_rows``, if the caller knows it, spares counting the table.
     """
     most_rows = GROUP_CELLS.of(rows.sparkSession) // cells_per_row
     if not keys:
-        return (rows, None) if rows.count() <= most_rows else (None, rows)
+        return (rows, None) if (n_rows or rows.count()) <= most_rows else (None, rows)
     large = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where(f"_rows > {most_rows}").select(*keys)
     large, measured = materialize_measuring(large, n_bytes=total_bytes(large))
     if not measured["n_bytes"]:

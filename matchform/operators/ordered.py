@@ -46,6 +46,18 @@ class Trailing:
         return f"{self.aggregate} OVER ({window} ROWS BETWEEN {self.reach} PRECEDING AND {self.skip} PRECEDING)"
 
 
+@dataclass(frozen=True)
+class Previous(Trailing):
+    """The value of an expression, given in place of the aggregate, on the row before the current one."""
+
+    rows: int = 1
+    skip: int = 1
+
+    def over(self, window: str) -> str:
+        """An offset window, which needs no sliding frame."""
+        return f"lag({self.aggregate}, {self.skip}) OVER ({window})"
+
+
 def context_of(columns: Mapping[str, Trailing]) -> tuple[int, list[str]]:
     """The reach and the lanes that ``OrderedGroups.split`` must provide for these aggregates."""
     frames = columns.values()

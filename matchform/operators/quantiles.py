@@ -32,6 +32,7 @@ def exact_quantiles(
     quantiles: Mapping[str, float] = QUARTILES,
     fill_with_median: bool = False,
     pools: DataFrame | None = None,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """One row per group and column: ``column_name``, ``n_values``, ``n_missing`` and the named quantiles.
 
@@ -40,10 +41,10 @@ def exact_quantiles(
     read several times, so they should be a written table.
 
     ``pools`` is a small table that maps values of ``by`` to its other columns. The quantiles are then those
-    of each pool, and pools may overlap.
+    of each pool, and pools may overlap. ``n_rows``, if the caller knows it, spares counting the table.
     """
     rows = keys_and_doubles(rows, by, map(sql.quoted, columns))
-    sized = split_by_group_size(rows, by if pools is None else [], cells_per_row=1)
+    sized = split_by_group_size(rows, by if pools is None else [], cells_per_row=1, n_rows=n_rows)
     results = [
         method(part, by, quantiles, fill_with_median, pools)
         for method, part in zip((_quantiles_by_sorting, quantiles_by_narrowing), sized)

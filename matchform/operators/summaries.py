@@ -11,6 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from matchform.operators.arrow_tasks import (
@@ -24,8 +25,8 @@ from matchform.operators.arrow_tasks import (
 
 ship_with_tasks(__name__)
 
-# The most tasks that make partial summaries, which bounds the work of the task that merges a group's.
-MAX_PARTIALS = 16_384
+# Partial summaries are first merged in one lot per this many shuffle partitions, and then once more.
+PARTITIONS_PER_LOT = 256
 
 # The most summaries a task keeps open before it passes the stalest one on.
 MAX_OPEN_GROUPS = 512
@@ -63,9 +64,14 @@ def summarize(rows: DataFrame, by: Sequence[str], values: Sequence[str], summary
                 n_rows, merged = n_rows + count, merge(merged, partial) if n_rows else partial
             yield *key, n_rows, merged
 
-    partials = map_to_records(rows.coalesce(MAX_PARTIALS), fold_rows, schema)
-    gathered = partials.repartition(*by).sortWithinPartitions(*by) if by else partials.repartition(1)
-    return map_to_records(gathered, fold_partials, schema)
+    def merged(gathered: DataFrame) -> DataFrame:
+        return map_to_records(gathered.sortWithinPartitions(*by) if by else gathered, fold_partials, schema)
+
+    partials = map_to_records(rows, fold_rows, schema)
+    n_lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_LOT
+    if n_lots > 1:
+        partials = merged(partials.repartition(*by, F.pmod(F.xxhash64("summary"), n_lots)))
+    return merged(partials.repartition(*by) if by else partials.repartition(1))
 
 
 def summary_rows(summaries: DataFrame, by: Sequence[str], n_entries: int, fields: Sequence[str]) -> DataFrame:

@@ -19,19 +19,19 @@ SKETCH_BITS = 14
 
 def present_counts(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per group and column: ``column_name``, its ``n_present`` cells and the group's ``n_rows``."""
-    counts = sql.array(f"count({sql.quoted(name)})" for name in rows.columns)
-    return (
-        rows.groupBy(*by)
-        .agg(F.count("*").alias("n_rows"), F.expr(f"{counts} AS _counts"))
-        .selectExpr(*by, "n_rows", "posexplode(_counts) AS (_place, n_present)")
-        .selectExpr(*by, f"{sql.array(map(sql.text, rows.columns))}[_place] AS column_name", "n_present", "n_rows")
-    )
+    counted = rows.groupBy(*by).agg(*map(F.expr, cell_counts(rows.columns)))
+    return _by_column(counted, rows.columns).select(*by, "column_name", "n_present", "n_rows")
 
 
-def missing_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The columns with missing cells in each group, with their count and percentage."""
+def cell_counts(columns: Sequence[str]) -> list[str]:
+    """The aggregates that ``missing_cells`` reads, which can share a pass with others."""
+    return ["count(*) AS n_rows", f"{sql.array(f'count({sql.quoted(name)})' for name in columns)} AS _counts"]
+
+
+def missing_cells(counted: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The result of ``missing_values``, from rows that hold the ``cell_counts`` of these columns."""
     return (
-        present_counts(rows, by)
+        _by_column(counted, columns)
         .where("n_present < n_rows")
         .selectExpr(
             *by,
@@ -39,10 +39,21 @@ def missing_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             "n_rows - n_present AS n_missing",
             "n_rows",
             "100D * (n_rows - n_present) / n_rows AS percent_missing",
+            "aggregate(_counts, 0L, (total, present) -> total + n_rows - present) AS total_missing",
         )
     )
 
 
+def missing_values(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The columns with missing cells in each group: their count and percentage, and the group's grand total."""
+    return missing_cells(rows.groupBy(*by).agg(*map(F.expr, cell_counts(rows.columns))), rows.columns, by)
+
+
+def _by_column(counted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    cells = counted.selectExpr("*", "posexplode(_counts) AS (_place, n_present)")
+    return cells.selectExpr("*", f"{sql.array(map(sql.text, columns))}[_place] AS column_name")
+
+
 def without_sparse_columns(rows: DataFrame, min_share: float = MIN_PRESENT_SHARE) -> tuple[DataFrame, DataFrame]:
     """The table without its mostly missing numeric columns, and a report of what became of each column.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from matchform.functions import sql
 from matchform.functions.dates import season_label
 from matchform.operators.arrow_tasks import ship_with_tasks
-from matchform.operators.lookup import lookup, split_by_group_size
+from matchform.operators.lookup import lookup, split_by_group_size, total_bytes
 from matchform.reports.standings import HAS_USABLE_XG
 from matchform.sources.scratch import materialize
 
@@ -77,12 +77,16 @@ def _rate_with_joins(games: DataFrame, iterations: int) -> DataFrame:
         )
     )
 
+    # Every half-round rates the same teams, so the size of their table is measured once.
+    teams = meetings.selectExpr(*_COMPETITION, "team", "1D AS rating").distinct()
+    n_bytes = teams.selectExpr(total_bytes(teams)).first()[0]
+
     def rate(xg: str, opposing: DataFrame | None) -> DataFrame:
         if opposing is None:
             faced = meetings.withColumn("rating", F.lit(1.0))
         else:
             opponents = opposing.selectExpr(*_COMPETITION, "team AS opponent", "rating")
-            faced = lookup(meetings, opponents, [*_COMPETITION, "opponent"], "inner")
+            faced = lookup(meetings, opponents, [*_COMPETITION, "opponent"], "inner", n_bytes)
         return faced.groupBy(*_COMPETITION, "team").agg(
             F.sum("played").alias("played"), F.expr(f"(sum({xg}) + 1) / (sum(played * rating) + 1) AS rating")
         )
@@ -90,7 +94,7 @@ def _rate_with_joins(games: DataFrame, iterations: int) -> DataFrame:
     defence = None
     for _ in range(iterations):
         attack = rate("scored", defence)
-        defence = rate("conceded", attack)
+        defence = materialize(rate("conceded", attack))
     return attack.withColumnRenamed("rating", "attack").join(
         defence.selectExpr(*_COMPETITION, "team", "rating AS defence"), [*_COMPETITION, "team"]
     )

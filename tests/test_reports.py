@@ -1,10 +1,16 @@
 """The reports that SQL cannot state: approximate ones keep their error bounds, and ratings match a plain loop."""
 
+from unittest import mock
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 
+from matchform.jobs.checks import check_quality, diagnose
+from matchform.operators.quantiles import approximate_quantiles
 from matchform.plans import models, reports
+from matchform.plans.inputs import written_modeling
 from matchform.reports.completeness import feed_overview
 from matchform.reports.ratings import team_ratings
 from matchform.reports.teams import with_unusual_flag
@@ -97,3 +103,32 @@ def test_exactly_one_deviation_is_not_unusual(spark):
     games = [("edge", 1), ("edge", 12), ("edge", 23), ("alone", 99), ("wide", 1), ("wide", 2), ("wide", 30)]
     flagged = with_unusual_flag(spark.createDataFrame(games, "league STRING, games BIGINT"), ["league"])
     assert tuples(flagged.where("is_unusual IS NOT FALSE").select("league", "games")) == [("wide", 30)]
+
+
+def test_sketches_keep_their_bound_on_many_values(spark):
+    values = np.random.default_rng(0).lognormal(size=300_000)
+    table = pd.DataFrame({"skewed": values, "rising": np.sort(values), "gappy": np.where(values > 0.5, values, np.nan)})
+    rows = spark.createDataFrame(pa.Table.from_pandas(table))
+    for row in approximate_quantiles(rows, rows.columns).collect():
+        for name, probability in QUARTILES.items():
+            assert_rank_is_close(table[row.column_name], row[name], probability)
+
+
+@pytest.mark.parametrize("job, most_passes", [(check_quality, 4), (diagnose, 3)])
+def test_a_report_reads_the_modeling_table_a_few_times(spark, workspace, crowded_dir, job, most_passes):
+    modeling, n_read = written_modeling(spark, crowded_dir), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            n_read.add(len(batch))
+            yield batch
+
+    with mock.patch.object(workspace.modeling, "read", return_value=modeling.mapInArrow(count, modeling.schema)):
+        job(workspace)
+    assert 0 < n_read.value <= most_passes * modeling.count()
+
+
+def test_summaries_merged_in_two_levels_are_the_same(spark, crowded_dir):
+    with mock.patch("matchform.operators.summaries.PARTITIONS_PER_LOT", 2):
+        for name in ("xg_correlation_matrix", "top_correlations_by_league"):
+            assert_same_rows(getattr(reports, name)(spark, crowded_dir), defined(name, crowded_dir))
