@@ -9,8 +9,9 @@ from matchform.features.sides import mirrored_team_rows, team_rows
 from matchform.features.timeline import SAME_VENUE, Timeline
 from matchform.functions import sql
 from matchform.functions.numeric import finite, strength_ratio
-from matchform.operators.ordered import Trailing
+from matchform.operators.ordered import Previous, Trailing
 from matchform.schema import METRICS, SIDE_COLUMNS, WINDOW_SIZES, feature_columns, window_sizes
+from matchform.sources.scratch import materialize
 
 PAIRINGS = {"match": team_rows, "mirror": mirrored_team_rows}
 
@@ -62,18 +63,7 @@ def modeling_table(
 
 def modeling_rows(sides: DataFrame, windows: Sequence[int] = WINDOW_SIZES, lagged: bool = False) -> DataFrame:
     """The modeling table of some team rows, which keep their ``gameweek`` if they have one."""
-    means = {f"mean_{name}": Trailing(f"avg({name})", EFFICIENCY_WINDOW) for name in EFFICIENCY_INPUTS}
-    form = venue_form(windows)
-    timeline = Timeline.of(sides, means | form, gameweek="gameweek" not in sides.columns).project(
-        *SIDE_COLUMNS,
-        "opponent",
-        "gameweek",
-        *form,
-        *RELATIVE_STRENGTH,
-        *EFFICIENCY,
-        "xg AS target_xg",
-        "np_xg AS target_np_xg",
-    )
+    timeline = _featured(sides, windows)
     modeling = timeline.rows.drop(*timeline.within)
     if not lagged:
         return modeling
@@ -81,6 +71,17 @@ def modeling_rows(sides: DataFrame, windows: Sequence[int] = WINDOW_SIZES, lagge
     return timeline.extend(previous).select(*columns)
 
 
+def current_and_lagged(matches: DataFrame, windows: Sequence[int] = WINDOW_SIZES) -> tuple[DataFrame, DataFrame]:
+    """The modeling table and its ``lag_features``, as two sets of columns of one table written in one pass."""
+    timeline = _featured(team_rows(matches), windows)
+    modeling = timeline.rows.drop(*timeline.within)
+    previous, columns = _one_match_earlier(modeling)
+    flat = {column.replace(".", "_"): column for column in [*modeling.columns, *columns]}
+    both = materialize(timeline.extend(previous).select(*sql.named(flat)))
+    lagged = both.selectExpr(*(column.replace(".", "_") for column in columns)).toDF(*modeling.columns)
+    return both.selectExpr(*modeling.columns), lagged
+
+
 def lag_features(modeling: DataFrame) -> DataFrame:
     """Give each row the features of the team's previous match at that venue, which is all a forecast knows.
 
@@ -101,8 +102,23 @@ def by_window_size(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.selectExpr("*", stacked).selectExpr(*keys, "window_size", *others)
 
 
+def _featured(sides: DataFrame, windows: Sequence[int]) -> Timeline:
+    means = {f"mean_{name}": Trailing(f"avg({name})", EFFICIENCY_WINDOW) for name in EFFICIENCY_INPUTS}
+    form = venue_form(windows)
+    return Timeline.of(sides, means | form, gameweek="gameweek" not in sides.columns).project(
+        *SIDE_COLUMNS,
+        "opponent",
+        "gameweek",
+        *form,
+        *RELATIVE_STRENGTH,
+        *EFFICIENCY,
+        "xg AS target_xg",
+        "np_xg AS target_np_xg",
+    )
+
+
 def _one_match_earlier(modeling: DataFrame) -> tuple[dict[str, Trailing], list[str]]:
     """The window that fetches the previous row's features, and the projection that swaps them in."""
     derived = [name for name in feature_columns(modeling) if name != "gameweek"]
-    previous = Trailing(f"last({sql.struct(derived)})", 1, skip=1, lane=SAME_VENUE)
+    previous = Previous(sql.struct(derived), lane=SAME_VENUE)
     return {"previous": previous}, [f"previous.{name}" if name in derived else name for name in modeling.columns]

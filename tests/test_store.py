@@ -1,13 +1,15 @@
 """Tables change whole or not at all, and the match store can be loaded again without harm."""
 
+import csv
 from datetime import date
 from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from matchform.features.modeling import modeling_table
-from matchform.features.refresh import refresh_modeling_table
+from matchform.features.refresh import refresh_modeling_table, write_modeling_table
 from matchform.sources import scratch
 from matchform.sources.landed import MATCH_FEED, STORED_MATCHES
 from matchform.sources.table import Table, Versions
@@ -61,9 +63,29 @@ def test_an_update_creates_the_table_and_a_second_one_writes_nothing(workspace,
     store = workspace.store
     store.update(feed, TODAY)
     assert tuples(store.table.read().select("game_id", "delivery_id", "home_xg")) == [(4, 6, None)]
-    before = files_of(store.table)
+    before = sorted(Path(workspace.folder).rglob("*"))
     store.update(feed, TODAY)
-    assert files_of(store.table) == before
+    assert sorted(Path(workspace.folder).rglob("*")) == before
+
+
+def test_rejected_deliveries_are_kept_once_and_for_good(workspace, feed):
+    later = feed.where("delivery_id = 7").withColumn("delivery_id", F.col("delivery_id") + 1)
+    for polls in (feed.union(feed), later, feed.where("delivery_id = 6")):
+        workspace.store.update(polls, TODAY)
+    assert sorted(tuples(workspace.store.rejected.read().select("delivery_id"))) == [(7,), (8,)]
+
+
+def test_any_csv_reader_finds_only_the_latest_export(spark, workspace):
+    export = workspace.export("numbers")
+    export.replace(spark.range(10))
+    unrelated = Path(export.path).with_name("notes.txt")
+    unrelated.write_text("kept")
+    with pytest.raises(Exception, match="stopped"):
+        export.replace(spark.range(3).selectExpr("if(id = 2, raise_error('stopped'), id) AS id"))
+    assert spark.read.csv(export.path, header=True).count() == 10
+    export.replace(spark.range(5))
+    rows = [row for file in Path(export.path).rglob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
+    assert sorted(row["id"] for row in rows) == list("01234") and unrelated.read_text() == "kept"
 
 
 def test_an_empty_backfill_still_counts_as_a_table(workspace, feed):
@@ -99,6 +121,30 @@ def test_a_refreshed_modeling_table_equals_a_full_rebuild(spark, workspace, crow
     assert files_of(workspace.modeling) == before
 
 
+def test_corrections_reach_the_modeling_table_also_after_a_stop(spark, workspace, crowded_dir):
+    store, table, stored = workspace.store, workspace.modeling, STORED_MATCHES.read(spark, crowded_dir)
+    store.import_matches(stored)
+    write_modeling_table(table, stored, windows=(3,))
+    store.upsert(MATCH_FEED.read(spark, crowded_dir), TODAY)
+    with mock.patch("matchform.features.refresh._record_sources", side_effect=OSError), pytest.raises(OSError):
+        refresh_modeling_table(table, store.matches())
+    assert_same_rows(table.read(), modeling_table(store.matches(), (3,)))
+
+    # Going back to the matches that the outdated digests describe also removes the rows of the inserted ones.
+    refresh_modeling_table(table, stored)
+    assert_same_rows(table.read(), modeling_table(stored, (3,)))
+    assert refresh_modeling_table(table, stored).isEmpty()
+
+
+def test_a_table_with_positional_pairing_is_not_refreshed(spark, workspace, crowded_dir):
+    matches, copy = STORED_MATCHES.read(spark, crowded_dir), workspace.table("copy")
+    write_modeling_table(workspace.modeling, matches, (3,), "mirror")
+    copy.replace(workspace.modeling.read())
+    for table in (workspace.modeling, copy):
+        with pytest.raises(ValueError, match="positional pairing"):
+            refresh_modeling_table(table, matches)
+
+
 def test_a_replayed_batch_is_appended_once(spark, tmp_path):
     table = Table(spark, str(tmp_path))
     assert [table.append(spark.range(3), batch) for batch in ("first", "first", "second")] == [3, 0, 3]
