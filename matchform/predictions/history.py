@@ -12,11 +12,11 @@ from matchform.concurrency import together
 from matchform.features.sides import team_rows
 from matchform.functions import sql
 from matchform.operators.asof import LATEST, asof_join
-from matchform.operators.lookup import lookup
+from matchform.operators.lookup import WORD_BYTES, lookup
 from matchform.operators.ordered import Trailing
 from matchform.predictions.odds import AWAY_FACTOR, away_rate
-from matchform.schema import LEAGUE, SIDE_KEY, TEAM_AT_VENUE, feature_columns
-from matchform.sources.scratch import materialize
+from matchform.schema import LEAGUE, TEAM_AT_VENUE, feature_columns
+from matchform.sources.scratch import materialize, materialize_measuring
 
 FIXTURE_COLUMNS = ("fixture_id", "league", "home_team", "away_team", "match_date")
 FIXTURE_ORDER = ("match_date", "fixture_id")
@@ -68,37 +68,48 @@ def without_history(fixtures: DataFrame, matches: DataFrame) -> DataFrame:
     """The fixtures that cannot be scored, with the ``reason``. The home side is checked first."""
     debuts = team_rows(matches).groupBy(*TEAM_AT_VENUE).agg(F.min("date").alias("debut"))
     return (
-        lookup(_fixture_sides(fixtures), debuts, TEAM_AT_VENUE)
+        lookup(fixture_sides(fixtures), debuts, TEAM_AT_VENUE)
         .where("(debut < match_date) IS NOT TRUE")
         .groupBy(*FIXTURE_COLUMNS)
         .agg(F.expr(f"if(bool_or(is_home), '{NO_HOME_HISTORY}', '{NO_AWAY_HISTORY}') AS reason"))
     )
 
 
-def model_inputs(fixtures: DataFrame, modeling: DataFrame) -> DataFrame:
+def model_inputs(fixtures: DataFrame, modeling: DataFrame, openings: DataFrame | None = None) -> DataFrame:
     """Every fixture with the features a model would be given for it, from a written modeling table.
 
     The unprefixed features are those of the home side's last home row, the ``away_rolling_`` ones those of
     the away side's last away row, and ``home_game_id`` and ``away_game_id`` name these rows. ``reason`` is
-    null if both exist and the fixture can be scored.
+    null if both exist and the fixture can be scored. ``openings`` are the leagues' ``opening_matches``, needed
+    if ``modeling`` holds only some of their teams.
+
+    The as-of joins run on ids alone. Only the rows they find are fetched, and features are attached last.
     """
-    features = [name for name in feature_columns(modeling) if name != "gameweek"]
-    states, gameweeks = together(
+    ids, gameweeks = together(
         modeling.sparkSession,
-        lambda: _latest_features(fixtures, modeling, features),
-        lambda: gameweek_before(fixtures, _opening_matches(modeling)),
+        lambda: _latest_ids(fixtures, modeling),
+        lambda: gameweek_before(fixtures, materialize(opening_matches(modeling)) if openings is None else openings),
     )
-    return states.join(gameweeks, "fixture_id").selectExpr(
-        *FIXTURE_COLUMNS,
-        f"CASE WHEN home IS NULL THEN '{NO_HOME_HISTORY}' WHEN away IS NULL THEN '{NO_AWAY_HISTORY}' END AS reason",
-        "home.game_id AS home_game_id",
-        "away.game_id AS away_game_id",
-        "gameweek",
-        *(f"home.{name}" for name in features),
-        *(f"away.{name} AS away_{name}" for name in features if name.startswith("rolling_")),
+    ids, measured = materialize_measuring(ids.join(gameweeks, "fixture_id"), n_rows="count(*)")
+    home = {name: name for name in feature_columns(modeling) if name != "gameweek"}
+    away = {f"away_{name}": name for name in home if name.startswith("rolling_")}
+    # No more rows are fetched for a side than there are fixtures, which bounds the lookups without measuring them.
+    inputs, column_bytes = ids, WORD_BYTES * measured["n_rows"]
+    for key, venue, features in (("home_game_id", "is_home", home), ("away_game_id", "NOT is_home", away)):
+        rows = modeling.where(venue).selectExpr(f"game_id AS {key}", *sql.named(features))
+        needed = lookup(rows, ids.select(key).distinct(), [key], "left_semi", column_bytes)
+        inputs = lookup(inputs, needed, [key], "left", column_bytes * len(rows.columns))
+    reason = f"if(home_game_id IS NULL, '{NO_HOME_HISTORY}', if(away_game_id IS NULL, '{NO_AWAY_HISTORY}', NULL))"
+    return inputs.selectExpr(
+        *FIXTURE_COLUMNS, f"{reason} AS reason", "home_game_id", "away_game_id", "gameweek", *home, *away
     )
 
 
+def opening_matches(modeling: DataFrame) -> DataFrame:
+    """When each gameweek began. It counts from its first match on, so that is enough to look it up."""
+    return modeling.groupBy("league", "gameweek").agg(*(F.min(name).alias(name) for name in MATCH_ORDER))
+
+
 def with_form_rates(
     probes: DataFrame,
     matches: DataFrame,
@@ -115,29 +126,24 @@ def with_form_rates(
     return found.selectExpr(*probes.columns, f"{rate} AS home_rate", f"{away_rate(rate, away_factor)} AS away_rate")
 
 
-def _fixture_sides(fixtures: DataFrame) -> DataFrame:
+def fixture_sides(fixtures: DataFrame) -> DataFrame:
+    """Two rows per fixture, with ``is_home`` and the ``team`` on that side."""
     sides = fixtures.selectExpr(*FIXTURE_COLUMNS, "explode(array(true, false)) AS is_home")
     return sides.selectExpr("*", "if(is_home, home_team, away_team) AS team")
 
 
 def _latest_at_venue(fixtures: DataFrame, sides: DataFrame, **wanted) -> DataFrame:
     """Both sides of every fixture, looked up in a single as-of join."""
-    return asof_join(_fixture_sides(fixtures), sides, TEAM_AT_VENUE, FIXTURE_ORDER, MATCH_ORDER, **wanted)
+    return asof_join(fixture_sides(fixtures), sides, TEAM_AT_VENUE, FIXTURE_ORDER, MATCH_ORDER, **wanted)
 
 
-def _latest_features(fixtures: DataFrame, modeling: DataFrame, features: list[str]) -> DataFrame:
-    """Both sides' latest features. The as-of join runs on the keys alone, and only the rows it finds are fetched."""
+def _latest_ids(fixtures: DataFrame, modeling: DataFrame) -> DataFrame:
+    """One row per fixture with the ``home_game_id`` and ``away_game_id`` of its sides' latest rows."""
     found = _latest_at_venue(fixtures, modeling.select(*TEAM_AT_VENUE, *MATCH_ORDER), columns=["game_id"])
-    found = materialize(found.select(*FIXTURE_COLUMNS, "is_home", f"{LATEST}.game_id"))
-    rows = modeling.selectExpr(*SIDE_KEY, *features)
-    needed = lookup(rows, found.select(*SIDE_KEY).distinct(), SIDE_KEY, "left_semi")
-    states = needed.selectExpr(*SIDE_KEY, f"{sql.struct(['game_id', *features])} AS {LATEST}")
-    return _side_by_side(lookup(found, states, SIDE_KEY))
-
-
-def _opening_matches(modeling: DataFrame) -> DataFrame:
-    """When each gameweek began. It counts from its first match on, so that is enough to look it up."""
-    return materialize(modeling.groupBy("league", "gameweek").agg(*(F.min(name).alias(name) for name in MATCH_ORDER)))
+    return found.groupBy(*FIXTURE_COLUMNS).agg(
+        F.expr(f"max(if(is_home, {LATEST}.game_id, NULL)) AS home_game_id"),
+        F.expr(f"max(if(is_home, NULL, {LATEST}.game_id)) AS away_game_id"),
+    )
 
 
 def _side_by_side(found: DataFrame) -> DataFrame:
