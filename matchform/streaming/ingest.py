@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchform.concurrency import together
 from matchform.functions.dates import season_start
-from matchform.ingest.feed import DELIVERY_COLUMNS, accepted, rejected
+from matchform.ingest.feed import DELIVERY_COLUMNS, DELIVERY_ORDER, accepted
 from matchform.ingest.store import stamped
 from matchform.streaming.ledger import Changes
 from matchform.streaming.runner import start
@@ -18,12 +18,14 @@ class ContinuousIngest:
     """Adds each match to the store as the feed first delivers it during its own season.
 
     Later corrections are ignored. The one case in which a row gives way is a poll that landed out of order
-    with an even earlier delivery of a match that this stream added.
+    with an even earlier delivery of a match that this stream added. A micro-batch looks its matches up in
+    a narrow, bucketed ledger of the store, which is made anew whenever another job has written to the store.
     """
 
     def __init__(self, workspace: Workspace):
         self._checkpoint = workspace.checkpoint("ingest")
         self._store = workspace.store
+        self._ledger = workspace.state("ingest/matches", ["game_id"])
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following the feed."""
@@ -37,8 +39,18 @@ class ContinuousIngest:
         """Store a micro-batch's unseen matches and set its incomplete rows aside."""
         in_season = accepted(batch).where(f"{season_start('date')} = {season_start('fetched_at')}")
         deliveries = stamped(in_season, "'streamed'")
-        together(
-            self._store.spark,
-            lambda: Changes.of(self._store.table, deliveries, latest_wins=False, replaceable=_IS_STREAMED).record(),
-            lambda: self._store.rejected.append(rejected(batch), name),
-        )
+        together(self._store.spark, lambda: self._add(deliveries), lambda: self._store.set_aside(batch))
+
+    def _add(self, deliveries: DataFrame) -> None:
+        table = self._store.table
+        if not table.exists():
+            table.append(deliveries.limit(0))
+        if self._ledger.last_batch() != self._store_state():
+            self._ledger.replace(table.read().select("game_id", "date", "origin", *DELIVERY_ORDER), self._store_state())
+        changes = Changes.of(self._ledger, deliveries, latest_wins=False, replaceable=_IS_STREAMED)
+        if not changes.is_empty:
+            changes.apply_to(table)
+            changes.record(self._store_state())
+
+    def _store_state(self) -> str:
+        return f"store version {self._store.table.version()}"

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from matchform.functions import sql
 from matchform.ingest.feed import DELIVERY_ORDER, first_versions, latest_versions
-from matchform.operators.lookup import lookup
-from matchform.sources.scratch import materialize, materialize_measuring
+from matchform.operators.lookup import WORD_BYTES, lookup
+from matchform.sources.scratch import materialize_measuring
 from matchform.sources.table import Table
 
 
@@ -29,13 +29,13 @@ class Changes:
     def of(cls, ledger: Table, deliveries: DataFrame, latest_wins: bool, replaceable: str = "true") -> "Changes":
         """Compare deliveries with the ledger, in which only the rows that satisfy ``replaceable`` can lose."""
         offered = (latest_versions if latest_wins else first_versions)(deliveries)
+        offered, measured = materialize_measuring(offered, n_rows="count(*)")
         if not ledger.exists():
-            offered, measured = materialize_measuring(offered, n_rows="count(*)")
             return cls(ledger, offered, None, not measured["n_rows"])
-        offered = materialize(offered)
-        held = lookup(ledger.read(), offered.select("game_id"), ["game_id"], "left_semi").selectExpr(
+        nearby, n_bytes = ledger.near(offered), WORD_BYTES * measured["n_rows"]
+        held = lookup(nearby, offered.select("game_id"), ["game_id"], "left_semi", n_bytes).selectExpr(
             "game_id",
-            f"{sql.struct(offered.columns)} AS _held",
+            f"{sql.struct(nearby.columns)} AS _held",
             f"if({replaceable}, {sql.struct(DELIVERY_ORDER)}, NULL) AS _to_beat",
         )
         wins = f"_held IS NULL OR {sql.struct(DELIVERY_ORDER)} {'>' if latest_wins else '<'} _to_beat"
@@ -50,16 +50,14 @@ class Changes:
         """The incoming and the outgoing versions together."""
         return self.incoming if self.outgoing is None else self.incoming.unionByName(self.outgoing)
 
-    def surviving(self, from_season: int | None = None) -> DataFrame:
-        """The versions in the ledger that stay."""
-        if not self.ledger.exists():
-            return self.incoming.limit(0)
-        held = self.ledger.read(from_season)
-        return held if self.outgoing is None else held.join(self.outgoing.select("game_id"), "game_id", "left_anti")
-
-    def record(self) -> None:
-        """Write the changes to the ledger: an append, unless versions have to make way."""
+    def apply_to(self, table: Table, batch: str | None = None) -> None:
+        """Make the changes in a split table of the same matches: an append, unless versions have to make way."""
+        incoming = self.incoming.select(table.columns()) if table.exists() else self.incoming
         if self.outgoing is None:
-            self.ledger.append(self.incoming)
+            table.append(incoming, batch)
         else:
-            self.ledger.merge(self.incoming, ["game_id"], replacing=self.outgoing)
+            table.merge(incoming, list({"game_id", *table.split.columns}), replacing=self.outgoing, batch=batch)
+
+    def record(self, batch: str | None = None) -> None:
+        """Write the changes to the ledger."""
+        self.apply_to(self.ledger, batch)

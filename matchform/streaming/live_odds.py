@@ -37,8 +37,9 @@ class LiveOdds:
 
     def __init__(self, workspace: Workspace):
         self._checkpoint = workspace.checkpoint("live_odds")
-        self._ledger = workspace.table("live_odds/matches", dated_by="date")
-        self._answers = workspace.table("live_odds/answers", dated_by="requested_at")
+        self._ledger = workspace.state("live_odds/matches", ["game_id"])
+        self._by_team = workspace.state("live_odds/matches_by_team", _HOME_TEAM)
+        self._answers = workspace.state("live_odds/answers", _HOME_TEAM)
 
     def start(self, feed: DataFrame, fixtures: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following both streams, as one query with one checkpoint."""
@@ -54,13 +55,14 @@ class LiveOdds:
         """Answer a micro-batch's requests, and the earlier ones that its matches bear on."""
         changes = Changes.of(self._ledger, events.where("game_id IS NOT NULL").select(*_DELIVERY), latest_wins=False)
         requests = events.where("game_id IS NULL").select(*_HOME_TEAM, *_REQUEST)
+        changes.apply_to(self._by_team, name)
         matches = changes.incoming
         if self._answers.exists():
             requests = materialize(requests.unionByName(self._reopened(changes)).dropDuplicates(["fixture_id"]))
             asked_about = requests.select(*_HOME_TEAM).distinct()
-            matches = matches.unionByName(changes.surviving())
-            matches = materialize(lookup(matches, asked_about, _HOME_TEAM, "left_semi"))
-        self._answers.merge(odds_as_known(requests, matches), ["fixture_id"], replacing=requests, batch=name)
+            matches = materialize(lookup(self._by_team.near(requests), asked_about, _HOME_TEAM, "left_semi"))
+        answers = odds_as_known(requests, matches)
+        self._answers.merge(answers, [*_HOME_TEAM, "fixture_id"], replacing=requests, batch=name)
         changes.record()
 
     def _reopened(self, changes: Changes) -> DataFrame:
@@ -69,7 +71,7 @@ class LiveOdds:
             F.min("fetched_at").alias("known"), F.min("date").alias("played")
         )
         return (
-            lookup(self._answers.read().select(*_HOME_TEAM, *_REQUEST), earliest, _HOME_TEAM, "inner")
+            lookup(self._answers.near(changes.touched).select(*_HOME_TEAM, *_REQUEST), earliest, _HOME_TEAM, "inner")
             .where("known <= requested_at AND played < match_date")
             .drop("known", "played")
         )

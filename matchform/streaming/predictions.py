@@ -6,21 +6,32 @@ from pyspark.sql.streaming import StreamingQuery
 from matchform.concurrency import together
 from matchform.jobs.prediction import load_forecaster
 from matchform.operators.lookup import lookup
-from matchform.predictions.history import model_inputs
+from matchform.predictions.history import fixture_sides, model_inputs, opening_matches
 from matchform.predictions.scoring import predictions, unscorable
-from matchform.schema import LEAGUE
+from matchform.schema import LEAGUE, TEAM_AT_VENUE
 from matchform.sources.scratch import materialize
 from matchform.streaming.runner import start
 from matchform.workspace import Workspace
 
 
 class RequestScorer:
-    """Answers each request once, with the model and the history that were published when it was created."""
+    """Answers each request once, with the model and the history that were published when it was created.
+
+    That history is put into buckets by team, and its gameweeks by league, once for each version of the modeling
+    table. A micro-batch reads the buckets that it asks about.
+    """
 
     def __init__(self, workspace: Workspace):
         self._checkpoint = workspace.checkpoint("predictions")
-        self._modeling = workspace.modeling.read()
+        modeling, version = workspace.modeling.read(), f"modeling version {workspace.modeling.version()}"
         self._model = load_forecaster(workspace)
+        self._history = workspace.state("requests/history", TEAM_AT_VENUE)
+        self._openings = workspace.state("requests/gameweeks", LEAGUE)
+        together(
+            workspace.spark,
+            lambda: self._history.replace(modeling, version),
+            lambda: self._openings.replace(opening_matches(modeling), version),
+        )
         self.predictions = workspace.table("requests/predictions")
         self.unscorable = workspace.table("requests/unscorable")
 
@@ -30,8 +41,9 @@ class RequestScorer:
 
     def write_batch(self, batch: DataFrame, name: str) -> None:
         """Append a micro-batch's predictions and its unscorable fixtures."""
-        history = lookup(self._modeling, batch.select("league").distinct(), LEAGUE, "left_semi")
-        inputs = materialize(model_inputs(batch, history))
+        teams = fixture_sides(batch).select(*TEAM_AT_VENUE)
+        history = lookup(self._history.near(teams), teams.distinct(), TEAM_AT_VENUE, "left_semi")
+        inputs = materialize(model_inputs(batch, history, self._openings.near(batch)))
         together(
             inputs.sparkSession,
             lambda: self.predictions.append(predictions(inputs, self._model), name),

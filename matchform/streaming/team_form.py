@@ -31,8 +31,8 @@ class TeamForm:
 
     def __init__(self, workspace: Workspace, windows: Sequence[int] = WINDOW_SIZES):
         self._checkpoint = workspace.checkpoint("team_form")
-        self._ledger = workspace.table("team_form/matches", dated_by="date")
-        self._form = workspace.table("team_form/current")
+        self._ledger = workspace.state("team_form/matches", ["game_id"])
+        self._form = workspace.state("team_form/current", _KEYS)
         self._windows = windows
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -56,14 +56,15 @@ class TeamForm:
 
     def _earlier(self, changes: Changes, teams: DataFrame) -> DataFrame:
         """What still counts for these teams. A team's latest kept match carries the count of all its matches."""
-        kept = self._form.read().join(teams, _KEYS, "left_semi")
+        kept = self._form.near(teams).join(teams, _KEYS, "left_semi")
         kept = kept.selectExpr(*_KEYS, "n_matches", "posexplode(recent) AS (age, played)").selectExpr(
             *_KEYS, "played.*", "if(age = 0, n_matches, 0) AS counts_for"
         )
         if changes.outgoing is None:
             return kept
         rebuilt = team_rows(changes.outgoing).select(*_KEYS).distinct()
-        history = lookup(_counted_once(changes.surviving()), rebuilt, _KEYS, "left_semi")
+        surviving = self._ledger.read().join(changes.outgoing.select("game_id"), "game_id", "left_anti")
+        history = lookup(_counted_once(surviving), rebuilt, _KEYS, "left_semi")
         return kept.join(rebuilt, _KEYS, "left_anti").unionByName(history)
 
     def _summarize(self, sides: DataFrame) -> DataFrame:

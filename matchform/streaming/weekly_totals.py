@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchform.features.timeline import ranked_weeks
-from matchform.functions.dates import season_start, week_start
+from matchform.functions.dates import week_start
 from matchform.ingest.feed import DELIVERY_ORDER, accepted
 from matchform.operators.lookup import lookup, total_bytes
 from matchform.sources.scratch import materialize_measuring
@@ -19,14 +19,15 @@ _WEEK = ("league", "week_start")
 class WeeklyTotals:
     """One row per league and Monday-to-Sunday week, over the latest version of each match.
 
-    A batch adds up afresh the weeks that gain or lose a match, skipping older seasons. Subtracting old
-    versions instead would let floating-point error build up.
+    A batch adds up afresh the weeks that gain or lose a match, from a copy of the ledger in buckets by week.
+    Subtracting old versions instead would let floating-point error build up.
     """
 
     def __init__(self, workspace: Workspace):
         self._checkpoint = workspace.checkpoint("weekly_totals")
-        self._ledger = workspace.table("weekly_totals/matches", dated_by="week_start")
-        self._totals = workspace.table("weekly_totals/current", dated_by="week_start")
+        self._ledger = workspace.state("weekly_totals/matches", ["game_id"])
+        self._by_week = workspace.state("weekly_totals/matches_by_week", _WEEK)
+        self._totals = workspace.state("weekly_totals/current", _WEEK)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following the feed."""
@@ -48,16 +49,14 @@ class WeeklyTotals:
             "away_xg",
         )
         changes = Changes.of(self._ledger, deliveries, latest_wins=True)
+        changes.apply_to(self._by_week, name)
         if not self._totals.exists():
             self._totals.append(_add_up(changes.incoming), name)
         elif not changes.is_empty:
             weeks = changes.touched.select(*_WEEK).distinct()
-            weeks, measured = materialize_measuring(
-                weeks, n_bytes=total_bytes(weeks), first_season=f"min({season_start('week_start')})"
-            )
-            surviving = changes.surviving(from_season=measured["first_season"])
-            counted = lookup(surviving, weeks, _WEEK, "left_semi", measured["n_bytes"])
-            self._totals.merge(_add_up(counted.unionByName(changes.incoming)), _WEEK, replacing=weeks, batch=name)
+            weeks, measured = materialize_measuring(weeks, n_bytes=total_bytes(weeks))
+            counted = lookup(self._by_week.near(weeks), weeks, _WEEK, "left_semi", measured["n_bytes"])
+            self._totals.merge(_add_up(counted), _WEEK, replacing=weeks, batch=name)
         changes.record()
 
 

@@ -1,5 +1,6 @@
 """Batch boundaries, arrival order and restarts do not change what the streams keep."""
 
+from datetime import date
 from pathlib import Path
 from unittest import mock
 
@@ -8,8 +9,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchform.ingest.feed import rejected
+from matchform.settings import STATE_BUCKETS
 from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES
 from matchform.sources.scratch import shared_folder
+from matchform.sources.table import Table
 from matchform.streaming.feed_quality import FeedQuality
 from matchform.streaming.ingest import ContinuousIngest
 from matchform.streaming.ledger import Changes
@@ -18,7 +21,7 @@ from matchform.streaming.runner import start
 from matchform.streaming.team_form import TeamForm
 from matchform.streaming.weekly_totals import WeeklyTotals
 from tests import made_up
-from tests.helpers import assert_same_rows, defined, tuples
+from tests.helpers import assert_same_rows, defined, session_settings, tuples
 from tests.made_up import delivery, match
 
 # Each job with the tables it follows.
@@ -71,7 +74,7 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, crowded_dir,
     assert_same_rows(job(workspace).read(), defined(name, crowded_dir))
     assert set(Path(shared_folder(spark)).iterdir()) == scratch_before
     if job is ContinuousIngest:
-        assert_same_rows(workspace.store.rejected.read(), rejected(MATCH_FEED.read(spark, crowded_dir)))
+        assert_same_rows(workspace.store.rejected.read(), rejected(MATCH_FEED.read(spark, crowded_dir)).distinct())
 
 
 def test_a_stream_that_starts_afresh_does_not_reuse_batch_names(spark, crowded_dir, tmp_path):
@@ -103,3 +106,50 @@ def test_an_earlier_delivery_withdraws_a_misnamed_team(spark, workspace, tmp_pat
     for name in ("2", "a replay under another name"):
         job.write_batch(earlier, name)
         assert sorted(tuples(job.read().select("team", "n_matches"))) == [("A", 1), ("B", 1)]
+
+
+def rows_in(files):
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+@pytest.mark.parametrize("job", [ContinuousIngest, TeamForm, WeeklyTotals, LiveOdds])
+def test_one_match_after_a_long_history_touches_little_of_it(spark, workspace, tmp_path, job):
+    def land(part, numbers):
+        matches = [match(n, f"2024-09-{10 + n % 21}", f"H{n % 7}", f"A{n % 5}", league=f"L{n % 150}") for n in numbers]
+        asked = [m | {"fixture_id": m["game_id"], "match_date": m["date"], "requested_at": m["date"]} for m in matches]
+        deliveries = [delivery(m["game_id"], "2024-10-01", m) for m in matches]
+        made_up.write_rows(Path(MATCH_FEED.path(tmp_path), f"{part}.parquet"), MATCH_FEED, deliveries)
+        made_up.write_rows(Path(FIXTURES.path(tmp_path), f"{part}.parquet"), FIXTURES, asked)
+        tables = [MATCH_FEED, FIXTURES] if job is LiveOdds else [MATCH_FEED]
+        with session_settings(spark, {STATE_BUCKETS.key: 40}):
+            job(workspace).start(*(table.stream(spark, str(tmp_path)) for table in tables)).awaitTermination()
+        return set(Path(workspace.folder).rglob("*.parquet"))
+
+    history = land(0, range(6000))
+    with mock.patch.object(Table, "_load", autospec=True, side_effect=Table._load) as load:
+        written = land(1, [6000]) - history
+    folders = {Path(table.path, folder) for (table, _, loaded), _ in load.call_args_list for folder in loaded}
+    assert 0 < rows_in(file for file in history if file.parent in folders) < rows_in(history) / 15
+    assert 0 < len(written) <= 4 and rows_in(written) < rows_in(history) / 40
+
+
+def test_replaced_state_does_not_pile_up(spark, workspace):
+    def stored_versions():
+        return len(list(Path(workspace.folder).rglob("*.parquet")))
+
+    workspace.state("counts", ["id"]).append(spark.range(1).selectExpr("id", "0 AS n"))
+    table = workspace.state("counts", ["id"])
+    for n in range(1, 6):
+        table.merge(spark.range(1).selectExpr("id", f"{n} AS n"), ["id"])
+    # That of the earlier run, the current one, and the one before it for running readers.
+    assert stored_versions() == 3 and tuples(table.read()) == [(0, 5)]
+
+
+def test_the_stream_and_the_batch_update_share_a_store(spark, workspace, tmp_path):
+    job, incomplete = ContinuousIngest(workspace), delivery(9, "2024-09-09", match(9, "2024-09-01", league=None))
+    first, second = (delivery(n, "2024-09-09", match(n, "2024-09-01")) for n in (1, 2))
+    job.write_batch(batch_of(spark, tmp_path / "1", first, incomplete), "1")
+    workspace.store.update(batch_of(spark, tmp_path / "2", second, incomplete), date(2025, 3, 15))
+    job.write_batch(batch_of(spark, tmp_path / "3", first, second, incomplete), "2")
+    assert dict(tuples(workspace.store.table.read().select("game_id", "origin"))) == {1: "streamed", 2: "inserted"}
+    assert tuples(workspace.store.rejected.read().select("delivery_id")) == [(9,)]
