@@ -1,8 +1,9 @@
-"""Loading CSV match exports."""
+"""Loading CSV match exports, and making a clean copy of matches."""
 
 from pyspark.sql import DataFrame
 
 from matchform.concurrency import together
+from matchform.ingest.cleaning import clean_matches
 from matchform.schema import MATCH_COLUMNS
 from matchform.sources.match_csv import parse_lines
 from matchform.sources.scratch import materialize
@@ -18,3 +19,15 @@ def load_csv_lines(workspace: Workspace, lines: DataFrame) -> tuple[DataFrame, D
         lambda: workspace.table("csv_bad_lines").replace(parsed.where("status != 'ok'").drop(*MATCH_COLUMNS)),
     )
     return good, bad
+
+
+def write_clean_matches(workspace: Workspace, matches: DataFrame) -> DataFrame:
+    """Write the clean matches, the respellings and the dropped rows. Returns what became of every match."""
+    cleaning = clean_matches(matches)
+    together(
+        workspace.spark,
+        lambda: workspace.table("clean/matches", dated_by="date").replace(cleaning.kept),
+        lambda: workspace.table("clean/respellings").replace(cleaning.respellings),
+        lambda: workspace.table("clean/dropped_matches").replace(cleaning.dropped),
+    )
+    return cleaning.matches
