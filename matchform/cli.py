@@ -7,12 +7,12 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.features.modeling import PAIRINGS, modeling_table
-from matchform.features.refresh import refresh_modeling_table
+from matchform.features.modeling import PAIRINGS
+from matchform.features.refresh import refresh_modeling_table, write_modeling_table
 from matchform.jobs import checks, loading, prediction, refresh, training
 from matchform.models.trees import TreeSettings
 from matchform.plans.catalog import QUERIES
-from matchform.schema import WINDOW_SIZES
+from matchform.schema import LABEL, WINDOW_SIZES
 from matchform.session import create_session
 from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES, LandedTable
 from matchform.sources.match_csv import latest_exports, read_lines
@@ -56,25 +56,38 @@ def _repair(workspace: Workspace, options: Namespace) -> None:
     workspace.store.upsert(_landed(MATCH_FEED, workspace, options), options.run_at)
 
 
+def _clean(workspace: Workspace, options: Namespace) -> None:
+    """write a copy of the match table with one spelling per team and one row per match"""
+    loading.write_clean_matches(workspace, workspace.store.matches())
+
+
 def _features(workspace: Workspace, options: Namespace) -> None:
     """build the modeling table and check its quality"""
-    workspace.modeling.replace(modeling_table(workspace.store.matches(), options.windows, options.pairing))
+    write_modeling_table(workspace.modeling, workspace.store.matches(), options.windows, options.pairing)
     checks.check_quality(workspace)
 
 
 def _update_features(workspace: Workspace, options: Namespace) -> None:
-    """add newly ingested matches to the modeling table"""
+    """carry new and corrected matches into the modeling table"""
     refresh_modeling_table(workspace.modeling, workspace.store.matches())
 
 
 def _diagnose(workspace: Workspace, options: Namespace) -> None:
-    """write the correlations and summaries of the modeling table"""
-    checks.diagnose(workspace)
+    """write the correlations and summaries of the modeling table, or of --modeling-csv"""
+    if options.modeling_csv:
+        checks.diagnose_csv(workspace, options.modeling_csv)
+    else:
+        checks.diagnose(workspace)
 
 
 def _train(workspace: Workspace, options: Namespace) -> None:
-    """fit and compare the six models, and fit the model that scores fixtures"""
-    training.train(workspace, refresh.run_id_of(options.run_at), _trees(options)).show(truncate=False)
+    """fit and compare the six models, and without --modeling-csv the one that scores fixtures"""
+    run_id = refresh.run_id_of(options.run_at)
+    if options.modeling_csv:
+        errors = training.train_from_csv(workspace, options.modeling_csv, run_id, options.label, _trees(options))
+    else:
+        errors = training.train(workspace, run_id, _trees(options), options.label)
+    errors.show(truncate=False)
 
 
 def _train_leagues(workspace: Workspace, options: Namespace) -> None:
@@ -83,8 +96,13 @@ def _train_leagues(workspace: Workspace, options: Namespace) -> None:
 
 
 def _predict(workspace: Workspace, options: Namespace) -> None:
-    """score the landed fixtures"""
-    prediction.predict(workspace, _landed(FIXTURES, workspace, options))
+    """score the landed fixtures from the modeling table, or from --modeling-csv"""
+    fixtures = _landed(FIXTURES, workspace, options)
+    if options.modeling_csv:
+        models = [options.model] if options.model else workspace.model_locations(training.FORECAST_MODEL)
+        workspace.report("rescored").replace(prediction.rescore(workspace, fixtures, options.modeling_csv, *models))
+    else:
+        prediction.predict(workspace, fixtures)
 
 
 def _refresh(workspace: Workspace, options: Namespace) -> None:
@@ -96,7 +114,7 @@ def _export(workspace: Workspace, options: Namespace) -> None:
     """write the table NAME as CSV and print the folder"""
     export = workspace.export(_name(options))
     export.replace(workspace.store.matches() if options.name == "matches" else workspace.table(options.name).read())
-    print(*export.folders(), sep="\n")
+    print(export.path)
 
 
 def _stream(workspace: Workspace, options: Namespace) -> None:
@@ -121,6 +139,7 @@ JOBS: dict[str, Callable[[Workspace, Namespace], None]] = {
     "import-csv": _import_csv,
     "ingest": _ingest,
     "repair": _repair,
+    "clean": _clean,
     "features": _features,
     "update-features": _update_features,
     "diagnose": _diagnose,
@@ -158,6 +177,9 @@ def _parser() -> ArgumentParser:
     add("--run-at", type=datetime.fromisoformat, default=datetime.combine(date.today(), time()), help="default: today")
     add("--windows", type=int, nargs="+", default=WINDOW_SIZES, help="the window sizes of form")
     add("--pairing", choices=PAIRINGS, default="match", help="mirror reproduces the legacy positional pairing")
+    add("--modeling-csv", help="a CSV file or folder to use in place of the modeling table")
+    add("--label", default=LABEL, help="the target that the compared models learn")
+    add("--model", help="the saved model that scores with --modeling-csv; default: the workspace's")
     add("--trees", type=int, default=TreeSettings.n_trees, help="trees in the forest")
     add("--stages", type=int, default=TreeSettings.n_stages, help="stages of boosting")
     add("--every", help="a stream's trigger interval, such as '1 minute'; without it the stream stops when done")

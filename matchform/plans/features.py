@@ -8,16 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from matchform.concurrency import together
 from matchform.features import extras, modeling
 from matchform.features.modeling import by_window_size
-from matchform.features.refresh import refresh_modeling_table
+from matchform.features.refresh import refresh_modeling_table, write_modeling_table
 from matchform.features.sides import mirror_pairing_errors, team_rows
 from matchform.features.timeline import match_weeks, with_gameweek
 from matchform.jobs.checks import check_quality
-from matchform.jobs.loading import load_csv_lines
-from matchform.plans.inputs import RUN_DATE, stored_sides, workspace_with_features
+from matchform.plans.inputs import RUN_DATE, modeling_of_csv_lines, stored_sides, workspace_with_features
 from matchform.schema import METRICS, SIDE_COLUMNS, SIDE_KEY
-from matchform.sources.landed import MATCH_CSV_LINES, MATCH_FEED, STORED_MATCHES
-from matchform.sources.match_csv import latest_exports
-from matchform.sources.scratch import materialize
+from matchform.sources.landed import MATCH_FEED, STORED_MATCHES
 from matchform.workspace import Workspace
 
 # A short spell, a season's matches at one venue, and two seasons' matches there.
@@ -36,7 +33,7 @@ def league_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def modeling_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The modeling table in its wide form of 67 columns, as one lazy plan."""
+    """The modeling table in its wide form of 67 columns, without the write and the checks."""
     return modeling.modeling_table(STORED_MATCHES.read(spark, data_dir))
 
 
@@ -65,9 +62,7 @@ def lagged_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def process_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature job from CSV exports to a CSV modeling table, as read back."""
     workspace = Workspace.temporary(spark)
-    good, _ = load_csv_lines(workspace, MATCH_CSV_LINES.read(spark, data_dir))
-    features = modeling.modeling_table(materialize(latest_exports(good)))
-    return by_window_size(workspace.export("modeling").replace(features), SIDE_KEY)
+    return by_window_size(workspace.export("modeling").replace(modeling_of_csv_lines(workspace, data_dir)), SIDE_KEY)
 
 
 def refresh_features_incremental(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
@@ -78,10 +73,24 @@ def refresh_features_incremental(spark: SparkSession, data_dir: str, run_date: d
         workspace.store.import_matches(stored)
         workspace.store.update(MATCH_FEED.read(spark, data_dir), run_date)
 
-    together(spark, ingest, lambda: workspace.modeling.replace(modeling.modeling_table(stored)))
+    together(spark, ingest, lambda: write_modeling_table(workspace.modeling, stored))
     return by_window_size(refresh_modeling_table(workspace.modeling, workspace.store.matches()), SIDE_KEY)
 
 
+def propagate_corrections(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The whole modeling table after the provider's corrections have reached it, with each row's ``merge_action``."""
+    workspace, stored = Workspace.temporary(spark, incremental=True), STORED_MATCHES.read(spark, data_dir)
+
+    def repair() -> None:
+        workspace.store.import_matches(stored)
+        workspace.store.upsert(MATCH_FEED.read(spark, data_dir), run_date)
+
+    together(spark, repair, lambda: write_modeling_table(workspace.modeling, stored))
+    actions = refresh_modeling_table(workspace.modeling, workspace.store.matches()).select(*SIDE_KEY, "merge_action")
+    marked = workspace.modeling.read().join(actions, list(SIDE_KEY), "left").fillna({"merge_action": "unchanged"})
+    return by_window_size(marked, SIDE_KEY)
+
+
 def venue_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Venue form in separate home and away columns."""
     return extras.split_by_venue(by_window_size(extras.form_by_venue(stored_sides(spark, data_dir)), SIDE_KEY))

@@ -9,7 +9,7 @@ from matchform.functions import sql
 from matchform.functions.dates import season_label, season_of
 from matchform.ingest import audit
 from matchform.ingest.feed import rejected, unseen_matches, with_unseen_deliveries
-from matchform.jobs.loading import load_csv_lines
+from matchform.jobs.loading import load_csv_lines, write_clean_matches
 from matchform.plans.inputs import RUN_DATE, workspace_with_matches
 from matchform.schema import MATCH_COLUMNS, REQUIRED_COLUMNS
 from matchform.sources.landed import MATCH_CSV_LINES, MATCH_FEED, STORED_MATCHES
@@ -78,6 +78,12 @@ def export_matches_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace.temporary(spark).export("matches").replace(STORED_MATCHES.read(spark, data_dir))
 
 
+def clean_match_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored match under its teams' usual spellings, with the id under which the clean copy keeps it."""
+    cleaned = write_clean_matches(Workspace.temporary(spark), STORED_MATCHES.read(spark, data_dir))
+    return cleaned.select(*REQUIRED_COLUMNS, "is_respelt", "kept_game_id")
+
+
 def season_coverage(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """What the store holds per league and season."""
     return audit.coverage_by_season(STORED_MATCHES.read(spark, data_dir), run_date)

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.features.modeling import modeling_table
 from matchform.features.sides import team_rows
-from matchform.sources.landed import STORED_MATCHES
+from matchform.jobs.loading import load_csv_lines
+from matchform.sources.landed import MATCH_CSV_LINES, STORED_MATCHES
+from matchform.sources.match_csv import latest_exports
 from matchform.sources.scratch import materialize
 from matchform.workspace import Workspace
 
@@ -24,6 +26,12 @@ def written_modeling(spark: SparkSession, data_dir: str, lagged: bool = False) -
     return materialize(modeling_table(STORED_MATCHES.read(spark, data_dir), lagged=lagged))
 
 
+def modeling_of_csv_lines(workspace: Workspace, data_dir: str) -> DataFrame:
+    """The modeling table of the landed CSV exports, whose bad lines are set aside in the workspace."""
+    good, _ = load_csv_lines(workspace, MATCH_CSV_LINES.read(workspace.spark, data_dir))
+    return modeling_table(materialize(latest_exports(good)))
+
+
 def workspace_with_matches(spark: SparkSession, data_dir: str) -> Workspace:
     """A temporary workspace whose match table starts from the stored matches."""
     workspace = Workspace.temporary(spark)

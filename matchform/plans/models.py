@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from matchform.concurrency import together
 from matchform.features.modeling import by_window_size
 from matchform.jobs.refresh import run_id_of
-from matchform.jobs.training import MATCH_MODEL, train_and_compare, train_by_league
-from matchform.models.evaluation import form_forecast_errors, held_out_predictions, leakage_errors
+from matchform.jobs.training import MATCH_MODEL, train_and_compare, train_by_league, train_from_csv
+from matchform.models.evaluation import form_forecast_errors, held_out_predictions, leakage_errors, pairing_errors
 from matchform.models.grouped import walk_forward_errors
 from matchform.models.linear import LinearModels
 from matchform.models.preprocessing import Design, feature_statistics
@@ -15,8 +15,15 @@ from matchform.models.split import with_split
 from matchform.models.store import XgModel
 from matchform.models.suite import BASE_MODELS, MODEL_NAMES, ModelSuite
 from matchform.models.trees import TreeModels, TreeSettings
-from matchform.plans.inputs import RUN_DATE, stored_sides, workspace_with_features, written_modeling
+from matchform.plans.inputs import (
+    RUN_DATE,
+    modeling_of_csv_lines,
+    stored_sides,
+    workspace_with_features,
+    written_modeling,
+)
 from matchform.schema import LABEL, SIDE_KEY, feature_columns
+from matchform.sources.landed import STORED_MATCHES
 from matchform.workspace import Workspace
 
 RUN_ID = run_id_of(RUN_DATE)
@@ -116,6 +123,16 @@ def train_models(spark: SparkSession, data_dir: str, settings: TreeSettings = Tr
     return train_and_compare(workspace_with_features(spark, data_dir), RUN_ID, settings)
 
 
+def train_from_modeling_csv(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings(), label: str = "target_np_xg"
+) -> DataFrame:
+    """The training job for a chosen label, from nothing but the modeling CSV of the landed exports."""
+    workspace = Workspace.temporary(spark)
+    export = workspace.export("modeling")
+    export.replace(modeling_of_csv_lines(workspace, data_dir))
+    return train_from_csv(workspace, export.path, RUN_ID, label, settings)
+
+
 def run_report(
     spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings(), run_id: str = RUN_ID
 ) -> DataFrame:
@@ -156,5 +173,10 @@ def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return leakage_errors(written_modeling(spark, data_dir))
 
 
+def pairing_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The errors of least squares under the real and the legacy positional pairing of opponents."""
+    return pairing_errors(STORED_MATCHES.read(spark, data_dir))
+
+
 def _design(spark: SparkSession, data_dir: str) -> Design:
     return Design.fit(written_modeling(spark, data_dir))

@@ -4,15 +4,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.features.modeling import by_window_size
+from matchform.concurrency import together
+from matchform.features.modeling import by_window_size, current_and_lagged, modeling_table
 from matchform.features.timeline import with_gameweek
-from matchform.jobs.prediction import fixture_status, predict
+from matchform.functions.dates import season_of
+from matchform.jobs.prediction import fixture_status, load_forecaster, rescore, write_answers, write_inputs
 from matchform.jobs.refresh import refresh
-from matchform.jobs.training import train_forecaster
+from matchform.jobs.training import FORECAST_MODEL, train_forecaster
 from matchform.models.trees import TreeSettings
-from matchform.plans.inputs import RUN_DATE, workspace_with_features, written_modeling
+from matchform.plans.inputs import RUN_DATE, written_modeling
 from matchform.predictions import backtest, history, odds
-from matchform.sources.landed import FIXTURES, STORED_MATCHES
+from matchform.predictions.season import season_outlook
+from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES
 from matchform.workspace import Workspace
 
 # The model backtest trains on the matches before this day and scores the rest.
@@ -82,9 +85,30 @@ def backtest_model_odds(
 
 def predict_fixtures(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """The prediction job: expected goals and odds for every scorable fixture, from a freshly saved model."""
-    workspace = workspace_with_features(spark, data_dir)
-    train_forecaster(workspace, settings)
-    return predict(workspace, FIXTURES.read(spark, data_dir))
+    return _train_and_predict(Workspace.temporary(spark), data_dir, settings)
+
+
+def rescore_from_modeling_csv(
+    spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings(), run_date: date = RUN_DATE
+) -> DataFrame:
+    """Every fixture answered again, by the same saved model, from a modeling CSV with the provider's corrections."""
+    workspace = Workspace.temporary(spark)
+    export = workspace.export("modeling")
+
+    def export_corrected() -> None:
+        workspace.store.import_matches(STORED_MATCHES.read(spark, data_dir))
+        workspace.store.upsert(MATCH_FEED.read(spark, data_dir), run_date)
+        export.replace(modeling_table(workspace.store.matches()))
+
+    together(spark, lambda: _train_and_predict(workspace, data_dir, settings), export_corrected)
+    return rescore(workspace, FIXTURES.read(spark, data_dir), export.path, *workspace.model_locations(FORECAST_MODEL))
+
+
+def simulate_season(
+    spark: SparkSession, data_dir: str, season: int = season_of(RUN_DATE), n_runs: int = 10_000, seed: int = 42
+) -> DataFrame:
+    """Each team's expected final points and its chances of finishing first and last, from the open fixtures."""
+    return season_outlook(*_fixtures_and_matches(spark, data_dir), season, n_runs, seed)
 
 
 def refresh_end_to_end(
@@ -96,6 +120,18 @@ def refresh_end_to_end(
     return fixture_status(workspace)
 
 
+def _train_and_predict(workspace: Workspace, data_dir: str, settings: TreeSettings) -> DataFrame:
+    """Boosting's many short jobs leave cores idle, so the fixtures' inputs are looked up meanwhile."""
+    fixtures, matches = _fixtures_and_matches(workspace.spark, data_dir)
+    modeling, lagged = current_and_lagged(matches)
+    _, inputs = together(
+        workspace.spark,
+        lambda: train_forecaster(workspace, settings, lagged),
+        lambda: write_inputs(workspace, fixtures, modeling),
+    )
+    return write_answers(workspace, inputs, load_forecaster(workspace))
+
+
 def _fixtures_and_matches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return FIXTURES.read(spark, data_dir), STORED_MATCHES.read(spark, data_dir)
 

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.features.extras import form_by_venue
-from matchform.jobs.checks import check_quality, diagnose
+from matchform.jobs.checks import check_quality, diagnose, diagnose_csv
 from matchform.plans.features import modeling_table
-from matchform.plans.inputs import stored_sides, workspace_with_features
+from matchform.plans.inputs import modeling_of_csv_lines, stored_sides, workspace_with_features
 from matchform.reports import completeness, diagnostics, outliers, quality, ratings, standings, teams
 from matchform.schema import LEAGUE, SIDE_COLUMNS, TEAM, WINDOW_SIZES, xg_columns
 from matchform.sources.landed import MATCH_FEED, STORED_MATCHES
@@ -34,6 +34,14 @@ def diagnostics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnose(workspace_with_features(spark, data_dir))
 
 
+def diagnose_modeling_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each column of a modeling CSV without match ids: its role, missing cells, target correlation and summary."""
+    workspace = Workspace.temporary(spark)
+    export = workspace.export("modeling")
+    export.replace(modeling_of_csv_lines(workspace, data_dir).drop("game_id", "league", "opponent"))
+    return diagnose_csv(workspace, export.path)
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modeling table's size, time range and number of teams."""
     modeling = modeling_table(spark, data_dir)
@@ -41,13 +49,13 @@ def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns of the modeling table that have missing values."""
+    """The columns of the modeling table that have missing values, with the grand total of missing cells."""
     return completeness.missing_values(modeling_table(spark, data_dir))
 
 
 def feed_missing_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of the feed that have missing values, league by league."""
-    return completeness.missing_values(MATCH_FEED.read(spark, data_dir), LEAGUE)
+    return completeness.missing_values(MATCH_FEED.read(spark, data_dir), LEAGUE).drop("total_missing")
 
 
 def feed_overview_approx(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,38 +1,75 @@
-"""The queries that train trees, with the settings that the jobs use, judged on held-out rows."""
+"""Every query that trains a model, with the settings that the jobs use, judged on held-out rows."""
 
-import os
-from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pytest
 
+from matchform.models.suite import BASE_MODELS, MODEL_NAMES
+from matchform.models.trees import TreeModels
 from matchform.plans import models, predictions, streams
-from tests import brute_force
+from matchform.predictions.odds import PROBABILITY_COLUMNS
+from tests import brute_force, made_up
 from tests.brute_force import KEY, LABEL, mae, mse
-from tests.helpers import assert_same_rows, defined
+from tests.helpers import assert_same_rows, defined, run_sql
 
-pytestmark = pytest.mark.slow
+
+@pytest.fixture(scope="module", autouse=True)
+def shared_fits():
+    """Equal rows and settings give equal trees, so the queries of this file share each fit."""
+
+    def remembered(fit):
+        fitted = {}
+
+        def fit_once(trees, output):
+            key = trees.settings, trees.design.label, repr(trees.design.preprocessing)
+            if key not in fitted:
+                fitted[key] = fit(trees, output)
+            return fitted[key].copy().setPredictionCol(output)
+
+        return fit_once
+
+    fits = {"forest": remembered(TreeModels.forest), "boosting": remembered(TreeModels.boosting)}
+    with mock.patch.multiple(TreeModels, **fits):
+        yield
+
+
+@pytest.fixture(scope="module")
+def rows(small_dir):
+    return brute_force.split_table(small_dir)
 
 
 @pytest.fixture(scope="module")
-def larger_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def stacked(spark, small_dir):
+    return keyed(models.stacked_ensemble(spark, small_dir), "split", "actual", *BASE_MODELS, "ensemble")
 
 
 @pytest.fixture(scope="module")
-def labels(small_dir):
-    rows = brute_force.split_table(small_dir)
-    return {split: rows[LABEL][rows.split == split] for split in ("train", "test")}
+def errors(spark, small_dir):
+    return keyed(models.train_models(spark, small_dir), "n_train", "n_test", "mse", "mae", key="model")
+
+
+@pytest.fixture(scope="module")
+def answers(spark, medium_dir):
+    return predictions.predict_fixtures(spark, medium_dir)
+
+
+def keyed(result, *columns, key=KEY):
+    """The result by its key, after checking that the key is unique and that any given columns are all the others."""
+    table = result.toPandas().set_index(key).sort_index()
+    assert table.index.is_unique and (not columns or tuple(table.columns) == columns)
+    return table
 
 
 @pytest.mark.parametrize("query", [models.random_forest, models.gradient_boosting, models.score_saved_model])
-def test_trees_beat_the_training_mean(spark, small_dir, labels, query):
-    result = query(spark, small_dir).toPandas().set_index(KEY).sort_index()
-    actual, baseline = labels["test"], labels["train"].mean()
+def test_trees_beat_the_training_mean(spark, small_dir, rows, query):
+    result = keyed(query(spark, small_dir))
+    actual, baseline = rows[LABEL][rows.split == "test"], rows[LABEL][rows.split == "train"].mean()
     assert mse(result.predicted[actual.index], actual) < mse(baseline, actual)
     assert mae(result.predicted[actual.index], actual) <= 0.7 * mae(baseline, actual)
     if query is models.score_saved_model:
         np.testing.assert_allclose(result.predicted, result.predicted_before_save, atol=1e-12)
+    assert result.index.equals(rows.index if query is models.score_saved_model else actual.index)
 
 
 def test_both_tree_models_rely_on_xg(spark, small_dir):
@@ -41,14 +78,104 @@ def test_both_tree_models_rely_on_xg(spark, small_dir):
         assert "xg" in leading[0] and "relative_xg" in leading
 
 
-def test_predictions_follow_form_and_are_the_same_when_streamed(spark, larger_dir):
-    result = predictions.predict_fixtures(spark, larger_dir)
-    form = defined("fixture_features", larger_dir).to_pandas().query("window_size == 8").set_index("fixture_id")
-    assert result.toPandas().set_index("fixture_id").predicted_home_xg.corr(form.rolling_xg) >= 0.5
-    assert_same_rows(streams.stream_predict_fixtures(spark, larger_dir), result)
+def test_the_blend_is_least_squares_on_the_training_predictions(stacked, rows):
+    assert stacked.split.equals(rows.split.dropna())
+    expected = brute_force.least_squares(stacked[list(BASE_MODELS)], stacked.actual, stacked.split == "train")
+    np.testing.assert_allclose(stacked.ensemble, expected, atol=1e-8)
+
+
+def test_errors_residuals_and_report_tell_of_the_same_predictions(spark, small_dir, stacked, errors):
+    residuals = keyed(models.actual_vs_predicted(spark, small_dir), key=["model", *KEY])
+    report = keyed(models.run_report(spark, small_dir), "run_id", "value", key=["section", "name", "statistic"]).value
+    test = stacked.query("split == 'test'")
+    assert set(errors.index) == set(MODEL_NAMES.values())
+    for column, name in MODEL_NAMES.items():
+        predicted = residuals.predicted[name]
+        if column in test:
+            np.testing.assert_allclose(predicted, test[column], atol=1e-8)
+        expected = {"mse": mse(predicted, test.actual), "mae": mae(predicted, test.actual)}
+        assert errors.loc[name].tolist() == pytest.approx([len(stacked) - len(test), len(test), *expected.values()])
+        assert report["model", name].to_dict() == pytest.approx(expected)
+
+
+def test_the_lasso_queries_are_optimal_and_agree(spark, small_dir, rows):
+    train, test = rows.split == "train", rows.split == "test"
+    features = brute_force.prepared(rows, train).assign(**{"(intercept)": 1.0})
+    lasso = keyed(models.lasso_select(spark, small_dir), "coefficient", "selected", key="feature")
+    predicted = features @ lasso.coefficient
+    pull = features[train].mul((rows[LABEL] - predicted)[train], axis=0).mean()
+    assert pull.abs().max() <= 0.1 + 1e-6 and pull[lasso.selected].abs().min() >= 0.1 - 1e-6
+
+    result = keyed(models.lasso_regression(spark, small_dir), "actual", "predicted")
+    np.testing.assert_allclose(result.predicted, predicted[test], atol=1e-8)
+    path = keyed(models.lasso_path(spark, small_dir), key="alpha")
+    assert path.train_mse.is_monotonic_increasing and path.n_selected[0.1] == lasso.selected.sum()
+    assert path.test_mse[0.1] == pytest.approx(mse(predicted[test], rows[LABEL][test]))
+
+    folds = keyed(models.cross_validate(spark, small_dir), "n_rows", "mse", "average_mse", "mse_two_std", key="fold")
+    for fold in range(1, 6):
+        refit = brute_force.least_squares(features.loc[:, lasso.selected], rows[LABEL], train & (rows.fold != fold))
+        assert folds.mse[fold] == pytest.approx(mse(refit, rows[LABEL][rows.fold == fold]))
+
+
+def test_both_pairings_are_fitted_by_least_squares(spark, small_dir, rows):
+    result = keyed(models.pairing_model_comparison(spark, small_dir), key="pairing")
+    long = defined("build_features_mirror", small_dir).to_pandas().set_index([*KEY, "window_size"])
+    form = long.filter(like="rolling_").unstack()
+    mirrored = rows.assign(**{f"{name}_{size}": form[name, size] for name, size in form})
+    mirrored = mirrored.assign(**long.xs(4, level="window_size").loc[:, "relative_xg":"xg_overperformance"])
+    label, train, test = rows[LABEL], rows.split == "train", rows.split == "test"
+    for pairing, table in (("match", rows), ("mirror", mirrored)):
+        fitted = brute_force.least_squares(brute_force.prepared(table, train), label, train)
+        errors = [mse(fitted, label[train]), mse(fitted, label[test]), mae(fitted, label[test])]
+        expected = [train.sum(), test.sum(), *errors, mse(label[train].mean(), label[test])]
+        assert result.drop(columns="n_mispaired").loc[pairing].tolist() == pytest.approx(expected, abs=1e-9)
+    ordered = rows.reset_index().sort_values(["team", "game_id", "is_home"], ascending=[True, True, False])
+    paired = ordered.groupby(["league", "date"]).game_id.transform(lambda ids: ids.to_numpy()[::-1])
+    assert result.n_mispaired.tolist() == [0, ((paired != ordered.game_id) & (ordered.split == "test")).sum()]
+
+
+def test_predictions_follow_form_and_are_the_same_when_streamed(spark, medium_dir, answers):
+    form = defined("fixture_features", medium_dir).to_pandas().query("window_size == 8").set_index("fixture_id")
+    assert keyed(answers, key="fixture_id").predicted_home_xg.corr(form.rolling_xg) >= 0.5
+    assert_same_rows(streams.stream_predict_fixtures(spark, medium_dir), answers)
+
+
+def test_rescoring_tells_which_answers_the_corrections_touch(spark, medium_dir, answers, tmp_path):
+    fixtures = run_sql("FROM fixtures", medium_dir).to_pylist()
+    repaired = defined("upsert_corrections", medium_dir).to_pylist()
+    repaired_dir = made_up.write_tables(tmp_path, stored_matches=repaired, fixtures=fixtures)
+    old, new = (
+        defined("fixture_features", folder).to_pandas().set_index(["fixture_id", "window_size"])
+        for folder in (medium_dir, repaired_dir)
+    )
+    old, new = (table.filter(regex="^(?!away_)").unstack() for table in (old, new))
+    both = old.index.intersection(new.index)
+    is_same = np.isclose(old.loc[both], new.loc[both], rtol=0, atol=1e-9, equal_nan=True).all(axis=1)
+    expected = {row["fixture_id"]: "unscorable" for row in fixtures}
+    expected |= dict.fromkeys(old.index, "withdrawn") | dict.fromkeys(new.index, "added")
+    expected |= dict(zip(both, np.where(is_same, "unchanged", "changed")))
+
+    rescored = predictions.rescore_from_modeling_csv(spark, medium_dir)
+
+    result = keyed(rescored, key="fixture_id")
+    assert result.change.to_dict() == expected
+    assert result.old_home_xg.dropna().equals(keyed(answers, key="fixture_id").predicted_home_xg)
+    assert result.predicted_home_xg.dropna().index.equals(new.index)
+    assert result.query("change == 'unchanged' and predicted_home_xg != old_home_xg").empty
+    for name, columns in (("asof_gameweek", ["gameweek"]), ("asof_team_state", ["home_game_id", "away_game_id"])):
+        compared = ["fixture_id", *columns]
+        assert_same_rows(rescored.select(compared), defined(name, repaired_dir).select(compared))
+
+
+def test_the_forecaster_beats_the_training_mean_on_later_seasons(spark, medium_dir):
+    result = predictions.backtest_model_odds(spark, medium_dir).toPandas()
+    baseline = brute_force.split_table(medium_dir).query("date < '2023-08-01'")[LABEL].mean()
+    assert mse(result.predicted_home_xg, result.actual_home_xg) < mse(baseline, result.actual_home_xg)
 
 
-def test_the_forecaster_beats_the_training_mean_on_later_seasons(spark, larger_dir):
-    result = predictions.backtest_model_odds(spark, larger_dir).toPandas()
-    baseline = brute_force.split_table(larger_dir).query("date < '2023-08-01'")[LABEL].mean()
-    assert mse(result.predicted_home_xg, result.actual_home_xg) < mse(baseline, result.actual_home_xg)
+def test_a_whole_run_gives_every_fixture_a_status(spark, small_dir):
+    columns = ("status", "gameweek", "home_game_id", "away_game_id", "predicted_home_xg", *PROBABILITY_COLUMNS)
+    result = keyed(predictions.refresh_end_to_end(spark, small_dir), *columns, key="fixture_id")
+    assert len(result) == run_sql("FROM fixtures", small_dir).num_rows
+    assert (result.status == "scored").equals(result.predicted_home_xg.notna())

@@ -39,3 +39,13 @@ def test_the_season_filter_reaches_the_feed_scan(spark, small_dir, capsys):
 def test_first_rows_are_chosen_before_the_shuffle(spark, small_dir):
     result = reports.team_history_sample(spark, small_dir)
     assert shuffles(result) == 1 and re.search(r"WindowGroupLimit .*Partial", physical_plan(result))
+
+
+@pytest.mark.parametrize("name, most", [("modeling_table", 3), ("outcome_probabilities", 3), ("asof_team_state", 4)])
+def test_slicing_hot_keys_adds_few_shuffles(spark, crowded_dir, small_tasks, name, most):
+    assert shuffles(QUERIES[name](spark, crowded_dir)) <= most
+
+
+def test_features_are_attached_to_fixtures_without_a_wide_pivot(spark, crowded_dir, small_tasks, either_join):
+    plan = physical_plan(QUERIES["fixture_features"](spark, crowded_dir))
+    assert not re.search("SortAggregate|Window|Cartesian", plan)

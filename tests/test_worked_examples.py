@@ -3,16 +3,18 @@
 They include a shared kick-off, a goalless draw, zero xG, a Sunday next to a Monday, and a change of season.
 """
 
+import math
 from datetime import date, datetime
 
 import pytest
 
 from matchform.features.modeling import modeling_table
+from matchform.plans.catalog import QUERIES
 from matchform.predictions.history import model_inputs
 from matchform.predictions.odds import PROBABILITY_COLUMNS, with_outcome_probabilities
 from matchform.reports.teams import team_history
 from matchform.sources.landed import FIXTURES, STORED_MATCHES
-from tests import made_up
+from tests import brute_force, made_up
 from tests.helpers import assert_same_rows, tuples
 
 # Id, kick-off, teams, goals and xG.
@@ -117,3 +119,55 @@ def test_outcome_probabilities(spark):
     rates = spark.createDataFrame([(rate,) for rate in expected], "rate DOUBLE")
     odds = tuples(with_outcome_probabilities(rates, "rate", "0.8D * rate").select("rate", *PROBABILITY_COLUMNS))
     assert {row[0]: row[1:] for row in odds} == {rate: pytest.approx(row, abs=1e-9) for rate, row in expected.items()}
+
+
+def test_expected_points(spark, data_dir):
+    table = {(row.season, row.team): row for row in QUERIES["expected_points_table"](spark, data_dir).collect()}
+    totals = {team: tuple(table["2024/2025", team])[3:7] for team in "ABCD"}
+    assert totals == {"A": (3, 4, 4.25, 2.75), "B": (2, 0, 0.5, 4), "C": (3, 5, 4.5, 4.5), "D": (2, 4, 3.25, 1.25)}
+    # Without any xG at home against C, B could only draw, and only if C did not score.
+    win, draw, _ = brute_force.outcome_probabilities(0.5, 1.5)
+    assert table["2024/2025", "B"].expected_points == pytest.approx(3 * win + draw + math.exp(-2.5))
+
+
+def test_current_form_is_that_of_each_teams_last_row(spark, data_dir):
+    form = QUERIES["current_form_table"](spark, data_dir).orderBy("form_rank")
+    assert tuples(form.select("team", "n_matches")) == [("B", 2), ("C", 3), ("A", 4), ("D", 3)]
+    assert [row.xg_overperformance for row in form.collect()] == pytest.approx([0.75, -1 / 6, -0.1875, -7 / 12])
+
+
+def test_opponent_strength(spark, data_dir):
+    rows = QUERIES["opponent_strength"](spark, data_dir).where("team = 'A'").orderBy("date").collect()
+    ratios = [0.5 / 1.5, 5, 1 / 2.5, 0.5 / 3.5]
+    assert [row.opponent_relative_xg for row in rows] == pytest.approx(ratios)
+    assert rows[-1].opponent_relative_xg_rolling_5 == pytest.approx(sum(ratios) / 4)
+
+
+def test_backtest_and_calibration_replay_the_two_matches_with_home_form(spark, data_dir):
+    drawn, won = (brute_force.outcome_probabilities(rate, 0.8 * rate) for rate in (1.5, 2.0))
+    scores = QUERIES["backtest_form_odds"](spark, data_dir).orderBy("season").drop("league", "season")
+    assert tuples(scores) == [
+        pytest.approx((1, drawn[0], 0, math.dist(drawn, (0, 1, 0)) ** 2)),
+        pytest.approx((1, won[0], 1, math.dist(won, (1, 0, 0)) ** 2)),
+    ]
+    bands = {row[:3]: row[3:] for row in tuples(QUERIES["odds_calibration"](spark, data_dir))}
+    assert bands == {
+        ("win", 4, 2): pytest.approx(((drawn[0] + won[0]) / 2, 0.5)),
+        ("draw", 2, 2): pytest.approx(((drawn[1] + won[1]) / 2, 0.5)),
+        ("lose", 3, 2): pytest.approx(((drawn[2] + won[2]) / 2, 0)),
+    }
+
+
+def test_audits_of_the_store_against_the_feed(spark, tmp_path):
+    stored = made_up.match(1, "2023-09-01")
+    feed = [
+        made_up.delivery(1, "2023-09-02", stored | {"home_goals": 9}),
+        made_up.delivery(2, "2023-09-09", stored | {"away_xg": None}),
+        made_up.delivery(3, "2023-09-09", made_up.match(2, "2023-09-08", home="Typo")),
+        made_up.delivery(4, "2023-09-16", made_up.match(2, "2023-09-08", league="Other")),
+        made_up.delivery(5, "2024-09-09", made_up.match(3, "2024-09-08")),
+    ]
+    folder = made_up.write_tables(tmp_path, stored_matches=[stored], match_feed=[*feed, feed[2]])
+    missed = QUERIES["missed_matches"](spark, folder).select("game_id", "home_team", "n_deliveries", "league_is_stored")
+    stale = QUERIES["stale_stored_values"](spark, folder).select("game_id", "column_name", "stored_value", "feed_value")
+    assert (tuples(missed), tuples(stale)) == ([(2, "A", 2, False)], [(1, "away_xg", 1, None)])
