@@ -34,7 +34,7 @@ def items_table(spark, items):
 @pytest.mark.parametrize("tuning", [{}, {"shingle_words": 2, "filter_slots": 1024}])
 def test_equals_brute_force(spark, staged_plans, tuning):
     chance, long = random.Random(0), made_up_words("item", 30)
-    items = [(10, " ".join(long)), (9, " ".join(long[5:20])), (9, " ".join(long[5:20])), (3, "Short, item"), (4, "Élan")]
+    items = [(10, " ".join(long)), *[(9, " ".join(long[5:20]))] * 2, (3, "Short, item"), (4, "Élan")]
     items += [(5, ""), (6, None), (7, "?!"), (None, "nameless thing"), (8, "x y " * 9), (2, prose("long", 4000)[-150:])]
     texts = [
         "-".join(long[:13]).replace("k", "K"),

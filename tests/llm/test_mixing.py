@@ -15,7 +15,8 @@ from tests.llm.corpora import CLASHING, documents, odd_rows
 
 def sourced(spark, sizes):
     names = [name for name, size in sizes.items() for _ in range(size)]
-    return small_table(spark, [(n, "ten chars.", s) for n, s in enumerate(names)], "doc_id long, text string, source string")
+    rows = [(doc_id, "ten chars.", name) for doc_id, name in enumerate(names)]
+    return small_table(spark, rows, "doc_id long, text string, source string")
 
 
 def test_quantiles_equal_a_plain_inversion(spark):
@@ -49,7 +50,8 @@ def test_sources_meet_their_weights_in_a_repeatable_order(spark, either_join):
 
 def test_odd_rows_are_copied_whole(spark):
     rows = odd_rows()
-    docs = documents(spark, [*rows, (1, None)]).selectExpr("*", "if(doc_id = 1, 'no text', NULL) AS source", "0 AS copy")
+    source = "if(doc_id = 1, 'no text', NULL) AS source"
+    docs = documents(spark, [*rows, (1, None)]).selectExpr("*", source, "0 AS copy")
     mixed = mix_sources(docs, epochs=30)
     assert mixed.columns == [*docs.columns, "shuffle_key"]
     assert {row[:-3] for row in tuples(mixed)} == {(*row, *CLASHING) for row in rows}
