@@ -1,40 +1,43 @@
 """Intermediate tables of the corpus jobs, written to the shared checkpoint folder."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
+from functools import wraps
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from matchform.sources.scratch import materialize, scratch_folder, scratch_scope
+from matchform.sources.formats import PARQUET
+from matchform.sources.scratch import scratch_folder, scratch_scope
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
-
-
 def stage(rows: DataFrame) -> DataFrame:
     """Write the rows and go on from the copy, which outlives any executor. Spark then frees the shuffles behind it.
 
     Stage an aggregate before joining it back to its source: both sides are then plain shuffles, which is the only
     shape in which adaptive execution splits a hot key over several tasks.
     """
-    with _releasing_shuffles(rows.sparkSession):
-        return materialize(rows)
-
-
-def stage_job(spark: SparkSession, job: Callable[[], DataFrame]) -> DataFrame:
-    """Stage the result of a job, and remove the intermediate tables that the job made on its way."""
-    folder = scratch_folder(spark)
-    with scratch_scope():
-        rows = job()
-        with _releasing_shuffles(spark):
-            rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+def staged(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame stage its result, and then remove the tables that it staged on the way."""
+
+    @wraps(step)
+    def run(rows: DataFrame, *arguments: object) -> DataFrame:
+        folder = scratch_folder(rows.sparkSession)
+        with scratch_scope():
+            return _written(step(rows, *arguments), folder)
+
+    return run
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        PARQUET.writer(rows).mode("append").save(folder)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return PARQUET.reader(spark).schema(rows.schema).load(folder)

@@ -12,13 +12,13 @@ from tests.helpers import physical_plan
 @pytest.fixture
 def staged_plans():
     """The physical plans of all tables that are staged during a test, none of which may pair all rows."""
-    plans, write = [], staging.materialize
+    plans, write = [], staging._written
 
-    def record(rows):
+    def record(rows, folder):
         plans.append(physical_plan(rows))
-        return write(rows)
+        return write(rows, folder)
 
-    with mock.patch.object(staging, "materialize", record):
+    with mock.patch.object(staging, "_written", record):
         yield plans
     assert not re.search("Cartesian|NestedLoop", "".join(plans))
 
