@@ -6,7 +6,8 @@ long texts, ties and repeated rows are treated as each operator in ``matchform.l
 stays empty.
 """
 
-from functools import partial
+from argparse import ArgumentParser
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ from matchform.llm.mixing import mix_sources
 from matchform.llm.near_duplicates import drop_near_duplicates
 from matchform.llm.quality_rules import judge_quality
 from matchform.llm.queries import read_table
-from matchform.llm.staging import stage_job
+from matchform.llm.staging import staged
+from matchform.session import create_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -62,5 +64,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents in ``sf_dir``."""
     docs = read_table(spark, sf_dir, "documents")
     for _, function in STAGES:
-        docs = stage_job(spark, partial(function, spark, docs, sf_dir))
+        docs = _applied(docs, function, sf_dir)
     return docs
+
+
+@staged
+def _applied(docs: DataFrame, function: Callable[[SparkSession, DataFrame, str], DataFrame], sf_dir: str) -> DataFrame:
+    return function(docs.sparkSession, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the training mix")
+    options = parser.parse_args()
+    run(create_session("corpus pipeline"), options.data).write.parquet(options.output)
