@@ -20,6 +20,7 @@ from matchform.llm.labelled import labelled_sample
 from matchform.llm.staging import stage
 from matchform.llm.text_arrays import AT_WHITE_SPACE, BLOCK_BYTES, GOLDEN, Words, text_function
 from matchform.operators.arrow_tasks import ship_with_tasks
+from matchform.sources.scratch import scratch_scope
 
 ship_with_tasks(__name__)
 
@@ -146,8 +147,9 @@ def _after_pass(model: QualityModel, sharded: DataFrame, done: int) -> QualityMo
         return pa.table({"page": versions["page"][:1], "values": [values]})
 
     trained = sharded.groupBy("shard").applyInArrow(train, "shard long, page long, values array<float>")
-    pages = trained.groupBy("page").applyInArrow(average, "page long, values array<float>").toArrow()
-    start.unpersist()
+    with scratch_scope():
+        pages = stage(trained.groupBy("page").applyInArrow(average, "page long, values array<float>")).toArrow()
+    start.destroy()
     return QualityModel(settings, np.concatenate(pages.sort_by("page")["values"].to_numpy()))
 
 
