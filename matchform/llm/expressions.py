@@ -11,6 +11,12 @@ def words(text: str) -> str:
     return rf"array_remove(split(regexp_replace({text}, r'[\t-\r]', ' '), ' '), '')"
 
 
+def line_words(line: str) -> str:
+    """The same for a line that has a word. Most have single blanks between them and need no regular expression."""
+    is_irregular = " OR ".join(f"contains({line}, '{space}')" for space in ("  ", *"\t\v\f\r"))
+    return rf"split(trim(if({is_irregular}, regexp_replace({line}, r'\s+', ' '), {line})), ' ')"
+
+
 def lines(text: str) -> str:
     """The parts between line feeds, empty ones included."""
     return rf"split({text}, '\n')"
@@ -18,7 +24,7 @@ def lines(text: str) -> str:
 
 def has_word(text: str) -> str:
     """Whether there is anything but white space."""
-    return rf"{text} RLIKE r'\S'"
+    return f"trim(LEADING ' \t\n\v\f\r' FROM {text}) != ''"
 
 
 def let(body: str, **values: str) -> str:

@@ -9,10 +9,12 @@ match. Only built-in functions are used.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchform.functions import sql
 from matchform.llm.documents import attach, document_key
-from matchform.llm.expressions import bound, has_word, let, lines, words
-from matchform.llm.staging import stage
-from matchform.operators.lookup import lookup
+from matchform.llm.expressions import bound, has_word, let, line_words, lines
+from matchform.llm.staging import stage, staged
+from matchform.operators.lookup import WORD_BYTES, lookup
+from matchform.operators.top import top_per_key
 
 # A word's rank is its frequency class above this many bits of its hash.
 HASH_BITS = 56
@@ -20,17 +22,21 @@ HASH_BITS = 56
 BITMAPS = ("low_bits", "high_bits")
 SUMMARY = ("set_id", "size", *BITMAPS)
 
-# So many lines that end their prefixes alike are first compared with the earliest of them alone.
-CROWD_LINES = 32
+# Two sets' bitmaps can differ only for a word that one of them lacks.
+DIFFERING_BITS = " + ".join(f"bit_count(a.{bits} ^ b.{bits})" for bits in BITMAPS)
 
+# From this many lines on that end their prefixes alike, each is first compared with a few leaders alone.
+CROWD_LINES = 3
+CROWD_LEADERS = 8
 
-def deduplicate_lines(docs: DataFrame, min_percent: int = 80, n_counters: int = 2**21) -> DataFrame:
+
+def deduplicate_lines(docs: DataFrame, min_percent: int = 80, counter_bits: int = 18) -> DataFrame:
     """Remove from ``text`` each line whose Jaccard similarity to an earlier line is at least ``min_percent``.
 
     Lines are ordered by ``doc_id`` and then by place, and compared with all earlier lines of the input, removed or
     not. Words compare exactly. Adds ``n_lines`` and ``n_removed_lines``, which count lines that have a word; lines
-    without one always stay. Word frequencies are kept in ``n_counters`` hashed counters, a byte each in every
-    task; their number changes the speed and never the result.
+    without one always stay. Word frequencies are kept in ``2 ** counter_bits`` hashed counters, eight bytes each in
+    every task; their number changes the speed and never the result.
 
     A null or empty text is returned as it is, and lines of any length are compared whole. A similarity of exactly
     ``min_percent`` is a match. Rows equal in id and text are one document and get the same result. Different texts
@@ -38,78 +44,111 @@ def deduplicate_lines(docs: DataFrame, min_percent: int = 80, n_counters: int =
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
-    texts = docs.select(document_key().alias("key"), "text")
-    sets = stage(_distinct_sets(texts, min_percent, n_counters))
-    settled = stage(_confirmed(_crowd_pairs(sets, min_percent), sets, texts, min_percent))
-    matched = stage(_confirmed(_prefix_pairs(sets, settled, min_percent), sets, texts, min_percent))
-    survivors = sets.select("set_id", "place").join(settled.union(matched), ["set_id", "place"], "left_anti")
-    staying = survivors.groupBy("place.key").agg(F.collect_list("place.line_no").alias("line_nos"))
+    staying = _staying_lines(docs.select(document_key().alias("key"), "text"), min_percent, 2**counter_bits)
     return attach(docs, staying, lambda found: _rewritten(F.coalesce(found.line_nos, F.array())))
 
 
-def _frequency_classes(texts: DataFrame, n_counters: int) -> Column:
-    """One array that holds, at a word's hash modulo ``n_counters``, the logarithm of how often such words occur."""
-    occurrences = texts.selectExpr(f"explode({words('text')}) AS word")
-    counts = occurrences.groupBy(F.expr(f"int(pmod(xxhash64(word), {n_counters})) AS counter")).count()
+@staged
+def _staying_lines(texts: DataFrame, min_percent: int, n_counters: int) -> DataFrame:
+    """Each ``key`` with the ``line_nos`` that are the first of their set and match no earlier set."""
+    sets = _distinct_sets(texts, min_percent, n_counters)
+    led = _crowd_pairs(sets, min_percent)
+    followers = led.selectExpr("one AS set_id").distinct()
+    pairs = led.union(_prefix_pairs(sets, followers, min_percent))
+    spelled = _spelled_out(sets, pairs, texts)
+    matched = _confirmed(pairs, spelled, min_percent)
+    # Followers were not compared with each other, which those that still lack a match have to make up for.
+    following = stage(spelled.join(followers, "set_id", "left_semi"))
+    remaining_pairs = _prefix_pairs(following, matched.select("set_id").distinct(), min_percent)
+    matched = matched.union(_confirmed(remaining_pairs, following, min_percent))
+    places = sets.selectExpr("place.key", "place.line_no AS first", "NULL AS removed")
+    places = places.union(matched.selectExpr("place.key", "NULL", "place.line_no"))
+    line_nos = F.array_except(F.collect_list("first"), F.collect_list("removed"))
+    return places.repartition("key").groupBy("key").agg(line_nos.alias("line_nos"))
+
+
+def _frequency_classes(occurrences: DataFrame, n_counters: int) -> Column:
+    """One array that holds, at the low bits of a word's hash, the high bits of its rank: its count's logarithm."""
+    used = occurrences.selectExpr(f"explode({line_words('line')}) AS word")
+    counts = used.groupBy(F.expr(f"int(xxhash64(word) & {n_counters - 1}) AS counter")).count()
     entry = "counter * 128L + least(int(3 * log2(count)), 127)"
     entries = counts.selectExpr(f"sort_array(collect_list({entry})) AS entries")
     # No word looks up an unused counter, so those take the class of the next one.
     n_slots = "int(entry DIV 128 - coalesce(get(entries, i - 1) DIV 128, -1))"
-    classes = f"flatten(transform(entries, (entry, i) -> array_repeat(tinyint(entry % 128), {n_slots})))"
+    slots = f"array_repeat(shiftleft(entry % 128, {HASH_BITS}), {n_slots})"
+    classes = f"flatten(transform(entries, (entry, i) -> {slots}))"
     return stage(entries.selectExpr(f"{classes} AS classes")).scalar()
 
 
+@staged
 def _distinct_sets(texts: DataFrame, min_percent: int, n_counters: int) -> DataFrame:
     """One row per distinct set of words: its ``SUMMARY``, its ``prefix`` and the earliest ``place`` that has it."""
     occurrences = texts.selectExpr("key", f"posexplode({lines('text')}) AS (line_no, line)").where(has_word("line"))
-    hashed = occurrences.selectExpr(
-        "struct(key, line_no) AS place",
-        f"array_distinct(transform({words('line')}, word -> xxhash64(word))) AS hashes",
-    )
-    word_class = f"bigint(classes[int(pmod(hash, {n_counters}))])"
-    rank = f"shiftleft({word_class}, {HASH_BITS}) | shiftrightunsigned(hash, {64 - HASH_BITS})"
+    hashes = f"transform({line_words('line')}, word -> xxhash64(word))"
+    rank = f"classes[hash & {n_counters - 1}] | shiftrightunsigned(hash, {64 - HASH_BITS})"
     # ``classes`` is mentioned once, so the optimizer inlines the subquery and no row carries the array.
-    ranked = hashed.withColumn("classes", _frequency_classes(texts, n_counters)).selectExpr(
-        "place", f"sort_array(transform(hashes, hash -> coalesce({rank}, 0L))) AS ranks"
+    ranked = occurrences.withColumn("classes", _frequency_classes(occurrences, n_counters)).selectExpr(
+        "struct(key, line_no) AS place",
+        f"sort_array(array_distinct(transform({hashes}, hash -> coalesce({rank}, 0L)))) AS ranks",
     )
     prefix = f"slice(ranks, 1, size(ranks) - int(({min_percent}L * size(ranks) - 1) DIV 100))"
     summaries = ranked.selectExpr(
         "place",
         "xxhash64(ranks) AS set_id",
         "size(ranks) AS size",
-        "aggregate(ranks, 0L, (bits, rank) -> bits ^ shiftleft(1L, int(rank & 63))) AS low_bits",
-        "aggregate(ranks, 0L, (bits, rank) -> bits ^ shiftleft(shiftright(rank, 6) & 1, int(rank & 63))) AS high_bits",
+        *(f"{_bitmap(half)} AS {name}" for half, name in enumerate(BITMAPS)),
         f"transform({prefix}, rank -> int(rank & {2**31 - 1})) AS prefix",
-    ).withColumn("low_bits", F.expr("low_bits ^ high_bits"))
+    )
     return summaries.groupBy(*SUMMARY).agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
 
 
+def _bitmap(half: int) -> str:
+    """One half of 128 bits, of which each of the ``ranks`` flips one."""
+    flips = sql.array(f"shiftleft({int(bit // 64 == half)}L, {bit % 64})" for bit in range(128))
+    return f"aggregate(ranks, 0L, (bits, rank) -> bits ^ {flips}[rank & 127])"
+
+
 def _may_match(min_percent: int) -> Column:
-    """The length and bitmap bounds on sets ``a`` and ``b``. A bit can differ only for a word that one of them lacks."""
-    differing = " + ".join(f"bit_count(a.{bits} ^ b.{bits})" for bits in BITMAPS)
+    """The length and bitmap bounds on sets ``a`` and ``b``."""
     return F.expr(
         f"100L * least(a.size, b.size) >= {min_percent}L * greatest(a.size, b.size)"
-        f" AND {100 + min_percent}L * ({differing}) <= {100 - min_percent}L * (a.size + b.size)"
+        f" AND {100 + min_percent}L * ({DIFFERING_BITS}) <= {100 - min_percent}L * (a.size + b.size)"
     )
 
 
+@staged
 def _crowd_pairs(sets: DataFrame, min_percent: int) -> DataFrame:
-    """Pair each line of a crowd with the crowd's earliest, which settles a family of near copies in linear time."""
-    lines_by_crowd = sets.selectExpr("place", *SUMMARY, "xxhash64(size, element_at(prefix, -1)) AS crowd")
-    crowds = stage(lines_by_crowd.groupBy("crowd").count().where(f"count >= {CROWD_LINES}").select("crowd"))
-    members = stage(lines_by_crowd.join(crowds, "crowd", "left_semi"))
-    leaders = stage(members.groupBy("crowd").agg(F.min(F.struct("place", *SUMMARY)).alias("b")))
-    pairs = members.alias("a").join(leaders, "crowd").where(_may_match(min_percent) & F.expr("b.place < a.place"))
-    return pairs.selectExpr("a.set_id AS one", "b.set_id AS other")
+    """Pair each set of a crowd with its closest earlier leader, which settles a family of near copies in linear time.
+
+    What sets a near copy apart is rare and comes first, so the last two tokens of its prefix are its family's. Sets
+    that end in the same two are a crowd, led by the earliest sets that have those two anywhere in their prefix.
+    """
 
+    def ending_at(position: str) -> str:
+        return f"xxhash64(prefix[{position}], get(prefix, {position} - 1)) AS crowd"
 
+    endings = sets.selectExpr("place", *SUMMARY, ending_at("size(prefix) - 1"))
+    crowds = stage(endings.groupBy("crowd").count().where(f"count >= {CROWD_LINES}").select("crowd"))
+    n_bytes = WORD_BYTES * crowds.count()
+    anywhere = sets.selectExpr("*", "explode(sequence(0, size(prefix) - 1)) AS position").selectExpr(
+        "place", *SUMMARY, ending_at("position"), "position = size(prefix) - 1 AS is_member"
+    )
+    related = stage(lookup(anywhere, crowds, ["crowd"], "left_semi", n_bytes))
+    leaders = stage(top_per_key(related, ["crowd"], ["place"], CROWD_LEADERS, "seniority"))
+    pairs = related.where("is_member").alias("a").join(leaders.alias("b"), "crowd")
+    closest = F.expr(f"min(struct({DIFFERING_BITS}, b.set_id)).set_id AS other")
+    possible = pairs.where(_may_match(min_percent) & F.expr("b.place < a.place"))
+    return possible.groupBy(F.col("a.set_id").alias("one")).agg(closest)
+
+
+@staged
 def _prefix_pairs(sets: DataFrame, settled: DataFrame, min_percent: int) -> DataFrame:
-    """The ids of all pairs of sets that pass the filters, except pairs of two sets that are removed already.
+    """The ids of all pairs of sets that pass the filters, except pairs of two ``settled`` ids.
 
     The larger set of a pair probes with its whole prefix, and a shorter one is enough for the smaller set. Settled
     sets probe under complemented tokens, which only sets that are still open are indexed under.
     """
-    marked = lookup(sets, settled.withColumn("is_settled", F.lit(True)), ["set_id", "place"])
+    marked = lookup(sets, settled.withColumn("is_settled", F.lit(True)), ["set_id"])
     is_open = F.col("is_settled").isNull()
     entries = marked.select(*SUMMARY, "is_settled", F.posexplode("prefix").alias("position", "token"))
     probes = entries.withColumn("token", F.when(is_open, F.col("token")).otherwise(F.bitwise_not("token")))
@@ -126,37 +165,37 @@ def _prefix_pairs(sets: DataFrame, settled: DataFrame, min_percent: int) -> Data
     return pairs.selectExpr("a.set_id AS one", "b.set_id AS other").distinct()
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, min_percent: int) -> DataFrame:
-    """The ``set_id`` and ``place`` of the later line of each pair whose words are similar enough."""
-    pairs = stage(pairs)
+@staged
+def _spelled_out(sets: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The sets that are in a pair, each with its ``line``."""
     involved = pairs.selectExpr("explode(array(one, other)) AS set_id").distinct()
-    wanted = sets.join(involved, "set_id", "left_semi").groupBy("place.key").agg(
-        F.collect_list(F.struct("place", "set_id")).alias("wanted")
-    )
-    picked = "transform(wanted, it -> struct(it.place, it.set_id, parts[it.place.line_no] AS line))"
-    fetched = texts.join(wanted, "key").selectExpr(f"inline({let(picked, parts=lines('text'))})")
-    spelled = stage(fetched.distinct())
+    by_text = sets.join(involved, "set_id", "left_semi").groupBy("place.key")
+    wanted = by_text.agg(F.collect_list(F.struct(*sets.columns)).alias("wanted"))
+    picked = let("transform(wanted, it -> struct(it AS it, parts[it.place.line_no] AS line))", parts=lines("text"))
+    return texts.join(wanted, "key").selectExpr(f"inline({picked})").select("it.*", "line").distinct()
+
+
+@staged
+def _confirmed(pairs: DataFrame, spelled: DataFrame, min_percent: int) -> DataFrame:
+    """The ``set_id`` and ``place`` of the later line of each pair whose words are similar enough."""
     both = pairs.join(spelled.alias("a"), F.expr("one = a.set_id")).join(spelled.alias("b"), F.expr("other = b.set_id"))
-    is_similar = let(
-        f"100L * size(array_intersect(these, those)) >= {min_percent}L * size(array_union(these, those))",
-        these=words("a.line"),
-        those=words("b.line"),
-    )
+    n_shared = f"size(array_intersect({line_words('a.line')}, {line_words('b.line')}))"
+    similar = both.where(f"{100 + min_percent}L * {n_shared} >= {min_percent}L * (a.size + b.size)")
     later = "greatest(struct(a.place, a.set_id), struct(b.place, b.set_id)) AS later"
-    return both.where(is_similar).selectExpr(later).select("later.set_id", "later.place").distinct()
+    return similar.selectExpr(later).select("later.set_id", "later.place").distinct()
 
 
 def _rewritten(line_nos: Column) -> Column:
     """A struct of the result columns, given the numbers of the lines with a word that stay."""
 
-    def rewrite(parts: Column) -> Column:
-        blanks = F.array_compact(F.transform(parts, lambda line, number: F.when(~line.rlike(r"\S"), number)))
-        n_lines = F.size(F.filter(parts, lambda line: line.rlike(r"\S")))
-        remaining = F.transform(F.sort_array(F.concat(line_nos, blanks)), lambda number: parts[number])
+    def rewrite(text: Column) -> Column:
+        n_lines = F.size(text.parts) - F.size(text.blanks)
+        remaining = F.transform(F.sort_array(F.concat(line_nos, text.blanks)), lambda number: text.parts[number])
         return F.struct(
-            F.when(F.col("text").isNotNull(), F.array_join(remaining, "\n")).alias("text"),
+            F.when(F.col("text").isNotNull(), F.concat_ws("\n", remaining)).alias("text"),
             n_lines.cast("long").alias("n_lines"),
             (n_lines - F.size(line_nos)).cast("long").alias("n_removed_lines"),
         )
 
-    return bound(F.expr(lines("coalesce(text, '')")), rewrite)
+    blanks = f"array_compact(transform(parts, (line, number) -> if({has_word('line')}, NULL, number)))"
+    return bound(F.expr(let(f"struct(parts AS parts, {blanks} AS blanks)", parts=lines("coalesce(text, '')"))), rewrite)

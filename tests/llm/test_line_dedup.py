@@ -45,12 +45,12 @@ def corpus():
     return rows
 
 
-@pytest.mark.parametrize("min_percent, n_counters, joins", [(80, 2**21, None), (55, 8, "no_broadcast")])
-def test_equals_brute_force(spark, request, staged_plans, only_built_ins, min_percent, n_counters, joins):
+@pytest.mark.parametrize("min_percent, counter_bits, joins", [(80, 21, None), (55, 3, "no_broadcast")])
+def test_equals_brute_force(spark, request, staged_plans, only_built_ins, min_percent, counter_bits, joins):
     if joins:
         request.getfixturevalue(joins)
     rows = corpus()
-    cut = deduplicate_lines(documents(spark, rows), min_percent, n_counters)
+    cut = deduplicate_lines(documents(spark, rows), min_percent, counter_bits)
     found = tuples(cut)
     assert cut.columns == ["doc_id", "text", *CLASHING, "n_lines", "n_removed_lines"]
     assert {row[2:-2] for row in found} == {CLASHING}
