@@ -19,16 +19,21 @@ from matchform.operators.top import top_per_key
 # A word's rank is its frequency class above this many bits of its hash.
 HASH_BITS = 56
 
-BITMAPS = ("low_bits", "high_bits")
-SUMMARY = ("set_id", "size", *BITMAPS)
+SUMMARY = ("set_id", "size", "bits", "half_bits")
 
-# Two sets' bitmaps can differ only for a word that one of them lacks.
-DIFFERING_BITS = " + ".join(f"bit_count(a.{bits} ^ b.{bits})" for bits in BITMAPS)
+# Each word flips one of 64 ``bits``, so two sets differ in at least as many words as bits. Larger sets than this
+# also record the flips of one half of all words, which tells the two halves apart and so doubles the bits.
+SMALL_SET = 64
+COARSE_DIFFERENCE = "bit_count(a.bits ^ b.bits)"
+FINE_DIFFERENCE = "bit_count(a.half_bits ^ b.half_bits) + bit_count(a.bits ^ b.bits ^ a.half_bits ^ b.half_bits)"
 
 # From this many lines on that end their prefixes alike, each is first compared with a few leaders alone.
 CROWD_LINES = 3
 CROWD_LEADERS = 8
 
+# From this many settled sets with one token on, they are kept from meeting in the join at all.
+BUSY_TOKEN = 64
+
 
 def deduplicate_lines(docs: DataFrame, min_percent: int = 80, counter_bits: int = 18) -> DataFrame:
     """Remove from ``text`` each line whose Jaccard similarity to an earlier line is at least ``min_percent``.
@@ -96,23 +101,26 @@ def _distinct_sets(texts: DataFrame, min_percent: int, n_counters: int) -> DataF
         "place",
         "xxhash64(ranks) AS set_id",
         "size(ranks) AS size",
-        *(f"{_bitmap(half)} AS {name}" for half, name in enumerate(BITMAPS)),
+        f"{_bitmap(128)} AS bits",
+        f"if(size(ranks) > {SMALL_SET}, {_bitmap(64)}, NULL) AS half_bits",
         f"transform({prefix}, rank -> int(rank & {2**31 - 1})) AS prefix",
     )
     return summaries.groupBy(*SUMMARY).agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
 
 
-def _bitmap(half: int) -> str:
-    """One half of 128 bits, of which each of the ``ranks`` flips one."""
-    flips = sql.array(f"shiftleft({int(bit // 64 == half)}L, {bit % 64})" for bit in range(128))
-    return f"aggregate(ranks, 0L, (bits, rank) -> bits ^ {flips}[rank & 127])"
+def _bitmap(n_flipping: int) -> str:
+    """The 64 bits after each of the ``ranks`` that is below ``n_flipping`` modulo 128 has flipped one."""
+    flips = sql.array(f"shiftleft({int(bit < n_flipping)}L, {bit % 64})" for bit in range(128))
+    return f"aggregate(ranks, 0L, (flipped, rank) -> flipped ^ {flips}[rank & 127])"
 
 
 def _may_match(min_percent: int) -> Column:
-    """The length and bitmap bounds on sets ``a`` and ``b``."""
+    """The bitmap and length bounds on sets ``a`` and ``b``, the one that rejects most first."""
+    allowed = f"{100 - min_percent}L * (a.size + b.size)"
     return F.expr(
-        f"100L * least(a.size, b.size) >= {min_percent}L * greatest(a.size, b.size)"
-        f" AND {100 + min_percent}L * ({DIFFERING_BITS}) <= {100 - min_percent}L * (a.size + b.size)"
+        f"{100 + min_percent}L * {COARSE_DIFFERENCE} <= {allowed}"
+        f" AND {100 + min_percent}L * coalesce({FINE_DIFFERENCE}, 0) <= {allowed}"
+        f" AND 100L * least(a.size, b.size) >= {min_percent}L * greatest(a.size, b.size)"
     )
 
 
@@ -136,7 +144,7 @@ def _crowd_pairs(sets: DataFrame, min_percent: int) -> DataFrame:
     related = stage(lookup(anywhere, crowds, ["crowd"], "left_semi", n_bytes))
     leaders = stage(top_per_key(related, ["crowd"], ["place"], CROWD_LEADERS, "seniority"))
     pairs = related.where("is_member").alias("a").join(leaders.alias("b"), "crowd")
-    closest = F.expr(f"min(struct({DIFFERING_BITS}, b.set_id)).set_id AS other")
+    closest = F.expr(f"min(struct({COARSE_DIFFERENCE}, b.set_id)).set_id AS other")
     possible = pairs.where(_may_match(min_percent) & F.expr("b.place < a.place"))
     return possible.groupBy(F.col("a.set_id").alias("one")).agg(closest)
 
@@ -145,23 +153,24 @@ def _crowd_pairs(sets: DataFrame, min_percent: int) -> DataFrame:
 def _prefix_pairs(sets: DataFrame, settled: DataFrame, min_percent: int) -> DataFrame:
     """The ids of all pairs of sets that pass the filters, except pairs of two ``settled`` ids.
 
-    The larger set of a pair probes with its whole prefix, and a shorter one is enough for the smaller set. Settled
-    sets probe under complemented tokens, which only sets that are still open are indexed under.
+    The larger set of a pair probes with its whole prefix, and a shorter one is enough for the smaller set. Where
+    many settled sets have a token, they probe under its complement, which only open sets are indexed under.
     """
     marked = lookup(sets, settled.withColumn("is_settled", F.lit(True)), ["set_id"])
-    is_open = F.col("is_settled").isNull()
     entries = marked.select(*SUMMARY, "is_settled", F.posexplode("prefix").alias("position", "token"))
-    probes = entries.withColumn("token", F.when(is_open, F.col("token")).otherwise(F.bitwise_not("token")))
-    index = entries.where(f"{100 + min_percent}L * (size - position) >= {2 * min_percent}L * size")
-    settled_tokens = entries.where(~is_open).select("token").distinct()
-    probed_by_settled = lookup(index.where(is_open), settled_tokens, ["token"], "left_semi")
-    index = index.unionByName(probed_by_settled.withColumn("token", F.bitwise_not("token")))
+    busy = entries.where("is_settled").groupBy("token").count().where(f"count >= {BUSY_TOKEN}")
+    entries = lookup(entries, busy.selectExpr("token", "true AS is_busy"), ["token"])
+    probes = entries.withColumn("token", F.expr("if(is_busy AND is_settled, ~token, token)"))
+    index = entries.where(f"{100 + min_percent}L * (size - position) >= {2 * min_percent}L * size").withColumn(
+        "token", F.expr("explode(if(is_busy AND is_settled IS NULL, array(token, ~token), array(token)))")
+    )
     most_shared = "least(a.size - a.position, b.size - b.position)"
     is_candidate = F.expr(
         "a.token = b.token AND (a.size > b.size OR a.size = b.size AND a.set_id > b.set_id)"
+        " AND (a.is_settled IS NULL OR b.is_settled IS NULL)"
         f" AND {100 + min_percent}L * {most_shared} >= {min_percent}L * (a.size + b.size)"
     )
-    pairs = probes.alias("a").join(index.alias("b"), is_candidate & _may_match(min_percent))
+    pairs = probes.alias("a").join(index.alias("b"), _may_match(min_percent) & is_candidate)
     return pairs.selectExpr("a.set_id AS one", "b.set_id AS other").distinct()
 
 
@@ -169,7 +178,7 @@ def _prefix_pairs(sets: DataFrame, settled: DataFrame, min_percent: int) -> Data
 def _spelled_out(sets: DataFrame, pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The sets that are in a pair, each with its ``line``."""
     involved = pairs.selectExpr("explode(array(one, other)) AS set_id").distinct()
-    by_text = sets.join(involved, "set_id", "left_semi").groupBy("place.key")
+    by_text = lookup(sets, involved, ["set_id"], "left_semi").groupBy("place.key")
     wanted = by_text.agg(F.collect_list(F.struct(*sets.columns)).alias("wanted"))
     picked = let("transform(wanted, it -> struct(it AS it, parts[it.place.line_no] AS line))", parts=lines("text"))
     return texts.join(wanted, "key").selectExpr(f"inline({picked})").select("it.*", "line").distinct()
