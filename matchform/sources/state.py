@@ -1,5 +1,6 @@
 """The tables that a stream reads and updates in every micro-batch."""
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,9 @@ from matchform.sources.files import OwnFolder, names_in
 from matchform.sources.splits import by_hash
 from matchform.sources.table import Table
 
+# Every append adds a folder to the buckets it touches. A bucket with more than this many is rewritten as one.
+MAX_FOLDERS = 16
+
 
 class StateTable(Table):
     """A table in hash buckets of a key, so that a micro-batch reads and rewrites only the buckets of its keys.
@@ -22,6 +26,15 @@ class StateTable(Table):
         self._own: dict[str, OwnFolder] = {}
         self._replaced: set[str] = set()
 
+    def append(self, rows: DataFrame, batch: str | None = None) -> int:
+        """Add rows and return how many, then compact the buckets that have become scattered."""
+        n_rows, state = super().append(rows, batch), self._published()
+        n_folders = Counter(map(self._part_of, state["folders"]))
+        compact = [name for name in state["folders"] if n_folders[self._part_of(name)] <= MAX_FOLDERS]
+        if scattered := set(state["folders"]).difference(compact):
+            self._commit(state, self._load(state, scattered), compact, None)
+        return n_rows
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """One task per bucket, and several for a hot one."""
         return rows.hint("rebalance", self.split.name)

@@ -145,6 +145,14 @@ def test_replaced_state_does_not_pile_up(spark, workspace):
     assert stored_versions() == 3 and tuples(table.read()) == [(0, 5)]
 
 
+def test_appends_to_a_bucket_are_compacted(spark, workspace):
+    table = workspace.state("counts", ["id"])
+    with mock.patch("matchform.sources.state.MAX_FOLDERS", 2):
+        for batch in ("1", "2", "3", "3"):
+            table.append(spark.range(1), batch)
+    assert len(table.folders()) == 1 and table.read().count() == 3
+
+
 def test_the_stream_and_the_batch_update_share_a_store(spark, workspace, tmp_path):
     job, incomplete = ContinuousIngest(workspace), delivery(9, "2024-09-09", match(9, "2024-09-01", league=None))
     first, second = (delivery(n, "2024-09-09", match(n, "2024-09-01")) for n in (1, 2))
