@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from matchform.models.suite import BASE_MODELS, MODEL_NAMES
-from matchform.models.trees import TreeModels
+from matchform.models.trees import TreeModels, TreeSettings
 from matchform.plans import models, predictions, streams
 from matchform.predictions.odds import PROBABILITY_COLUMNS
 from tests import brute_force, made_up
@@ -176,6 +176,7 @@ def test_the_forecaster_beats_the_training_mean_on_later_seasons(spark, medium_d
 
 def test_a_whole_run_gives_every_fixture_a_status(spark, small_dir):
     columns = ("status", "gameweek", "home_game_id", "away_game_id", "predicted_home_xg", *PROBABILITY_COLUMNS)
-    result = keyed(predictions.refresh_end_to_end(spark, small_dir), *columns, key="fixture_id")
+    statuses = predictions.refresh_end_to_end(spark, small_dir, TreeSettings(n_trees=2, n_stages=2))
+    result = keyed(statuses, *columns, key="fixture_id")
     assert len(result) == run_sql("FROM fixtures", small_dir).num_rows
     assert (result.status == "scored").equals(result.predicted_home_xg.notna())
