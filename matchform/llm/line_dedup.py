@@ -3,27 +3,24 @@
 A line is the set of its words. With all words in one order, rarest first, two similar sets must share one of
 their first few words (Xiao et al. 2008), so only those are joined. Length, position and bitmap bounds (Sandes et
 al. 2020) discard pairs inside the join, and the rest are verified on their words. None of the filters can lose a
-match. Only built-in functions are used.
+match. By default only built-in functions are used.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchform.functions import sql
 from matchform.llm.documents import attach, document_key
 from matchform.llm.expressions import bound, has_word, let, line_words, lines
+from matchform.llm.line_summaries import SUMMARY, built_in_summaries
 from matchform.llm.staging import stage, staged
 from matchform.operators.lookup import WORD_BYTES, lookup
 from matchform.operators.top import top_per_key
 
-# A word's rank is its frequency class above this many bits of its hash.
-HASH_BITS = 56
-
-SUMMARY = ("set_id", "size", "bits", "half_bits")
+Summarize = Callable[[DataFrame, int, int], DataFrame]
 
-# Each word flips one of 64 ``bits``, so two sets differ in at least as many words as bits. Larger sets than this
-# also record the flips of one half of all words, which tells the two halves apart and so doubles the bits.
-SMALL_SET = 64
+# Lower bounds on the number of words that only one of two sets has. The second is null for small sets.
 COARSE_DIFFERENCE = "bit_count(a.bits ^ b.bits)"
 FINE_DIFFERENCE = "bit_count(a.half_bits ^ b.half_bits) + bit_count(a.bits ^ b.bits ^ a.half_bits ^ b.half_bits)"
 
@@ -35,13 +32,15 @@ CROWD_LEADERS = 8
 BUSY_TOKEN = 64
 
 
-def deduplicate_lines(docs: DataFrame, min_percent: int = 80, counter_bits: int = 18) -> DataFrame:
+def deduplicate_lines(
+    docs: DataFrame, min_percent: int = 80, counter_bits: int = 18, summarize: Summarize = built_in_summaries
+) -> DataFrame:
     """Remove from ``text`` each line whose Jaccard similarity to an earlier line is at least ``min_percent``.
 
     Lines are ordered by ``doc_id`` and then by place, and compared with all earlier lines of the input, removed or
     not. Words compare exactly. Adds ``n_lines`` and ``n_removed_lines``, which count lines that have a word; lines
     without one always stay. Word frequencies are kept in ``2 ** counter_bits`` hashed counters, eight bytes each in
-    every task; their number changes the speed and never the result.
+    every task; their number, like ``summarize``, changes the speed and never the result.
 
     A null or empty text is returned as it is, and lines of any length are compared whole. A similarity of exactly
     ``min_percent`` is a match. Rows equal in id and text are one document and get the same result. Different texts
@@ -49,14 +48,15 @@ def deduplicate_lines(docs: DataFrame, min_percent: int = 80, counter_bits: int
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
-    staying = _staying_lines(docs.select(document_key().alias("key"), "text"), min_percent, 2**counter_bits)
+    texts = docs.select(document_key().alias("key"), "text")
+    staying = _staying_lines(texts, min_percent, 2**counter_bits, summarize)
     return attach(docs, staying, lambda found: _rewritten(F.coalesce(found.line_nos, F.array())))
 
 
 @staged
-def _staying_lines(texts: DataFrame, min_percent: int, n_counters: int) -> DataFrame:
+def _staying_lines(texts: DataFrame, min_percent: int, n_counters: int, summarize: Summarize) -> DataFrame:
     """Each ``key`` with the ``line_nos`` that are the first of their set and match no earlier set."""
-    sets = _distinct_sets(texts, min_percent, n_counters)
+    sets = _distinct_sets(summarize(texts, min_percent, n_counters))
     led = _crowd_pairs(sets, min_percent)
     followers = led.selectExpr("one AS set_id").distinct()
     pairs = led.union(_prefix_pairs(sets, followers, min_percent))
@@ -72,48 +72,12 @@ def _staying_lines(texts: DataFrame, min_percent: int, n_counters: int) -> DataF
     return places.repartition("key").groupBy("key").agg(line_nos.alias("line_nos"))
 
 
-def _frequency_classes(occurrences: DataFrame, n_counters: int) -> Column:
-    """One array that holds, at the low bits of a word's hash, the high bits of its rank: its count's logarithm."""
-    used = occurrences.selectExpr(f"explode({line_words('line')}) AS word")
-    counts = used.groupBy(F.expr(f"int(xxhash64(word) & {n_counters - 1}) AS counter")).count()
-    entry = "counter * 128L + least(int(3 * log2(count)), 127)"
-    entries = counts.selectExpr(f"sort_array(collect_list({entry})) AS entries")
-    # No word looks up an unused counter, so those take the class of the next one.
-    n_slots = "int(entry DIV 128 - coalesce(get(entries, i - 1) DIV 128, -1))"
-    slots = f"array_repeat(shiftleft(entry % 128, {HASH_BITS}), {n_slots})"
-    classes = f"flatten(transform(entries, (entry, i) -> {slots}))"
-    return stage(entries.selectExpr(f"{classes} AS classes")).scalar()
-
-
 @staged
-def _distinct_sets(texts: DataFrame, min_percent: int, n_counters: int) -> DataFrame:
+def _distinct_sets(summaries: DataFrame) -> DataFrame:
     """One row per distinct set of words: its ``SUMMARY``, its ``prefix`` and the earliest ``place`` that has it."""
-    occurrences = texts.selectExpr("key", f"posexplode({lines('text')}) AS (line_no, line)").where(has_word("line"))
-    hashes = f"transform({line_words('line')}, word -> xxhash64(word))"
-    rank = f"classes[hash & {n_counters - 1}] | shiftrightunsigned(hash, {64 - HASH_BITS})"
-    # ``classes`` is mentioned once, so the optimizer inlines the subquery and no row carries the array.
-    ranked = occurrences.withColumn("classes", _frequency_classes(occurrences, n_counters)).selectExpr(
-        "struct(key, line_no) AS place",
-        f"sort_array(array_distinct(transform({hashes}, hash -> coalesce({rank}, 0L)))) AS ranks",
-    )
-    prefix = f"slice(ranks, 1, size(ranks) - int(({min_percent}L * size(ranks) - 1) DIV 100))"
-    summaries = ranked.selectExpr(
-        "place",
-        "xxhash64(ranks) AS set_id",
-        "size(ranks) AS size",
-        f"{_bitmap(128)} AS bits",
-        f"if(size(ranks) > {SMALL_SET}, {_bitmap(64)}, NULL) AS half_bits",
-        f"transform({prefix}, rank -> int(rank & {2**31 - 1})) AS prefix",
-    )
     return summaries.groupBy(*SUMMARY).agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
 
 
-def _bitmap(n_flipping: int) -> str:
-    """The 64 bits after each of the ``ranks`` that is below ``n_flipping`` modulo 128 has flipped one."""
-    flips = sql.array(f"shiftleft({int(bit < n_flipping)}L, {bit % 64})" for bit in range(128))
-    return f"aggregate(ranks, 0L, (flipped, rank) -> flipped ^ {flips}[rank & 127])"
-
-
 def _may_match(min_percent: int) -> Column:
     """The bitmap and length bounds on sets ``a`` and ``b``, the one that rejects most first."""
     allowed = f"{100 - min_percent}L * (a.size + b.size)"

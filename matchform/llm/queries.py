@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from matchform.llm.chat_format import parse_chat, text_under_mask
 from matchform.llm.decontamination import find_contamination
 from matchform.llm.labelled import is_held_out
+from matchform.llm.line_arrays import array_summaries
 from matchform.llm.line_dedup import deduplicate_lines
 from matchform.llm.mixing import mix_sources
 from matchform.llm.near_duplicates import group_near_duplicates
@@ -64,7 +65,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the lines that nearly repeat an earlier line of the corpus."""
-    cut = deduplicate_lines(read_table(spark, data_dir, "documents"))
+    cut = deduplicate_lines(read_table(spark, data_dir, "documents"), summarize=array_summaries)
     return cut.select("doc_id", "text", "n_lines", "n_removed_lines")
 
 

@@ -6,7 +6,9 @@ from collections import Counter
 
 import pytest
 
+from matchform.llm.line_arrays import array_summaries
 from matchform.llm.line_dedup import deduplicate_lines
+from matchform.llm.line_summaries import built_in_summaries
 from tests.helpers import tuples
 from tests.llm.corpora import CLASHING, documents, made_up_words, odd_rows, phrase
 
@@ -58,5 +60,17 @@ def test_equals_brute_force(spark, request, staged_plans, only_built_ins, min_pe
     assert not any(re.search(r"Subquery \S+ \S+ AS classes", plan) for plan in staged_plans)
 
 
+def test_array_summaries_remove_the_same_lines(spark):
+    rows = corpus()
+    cut = deduplicate_lines(documents(spark, rows).repartition(8, "text"), summarize=array_summaries)
+    assert Counter(row[:2] + row[-2:] for row in tuples(cut)) == plain_dedup(rows, 80)
+
+
+@pytest.mark.parametrize("summarize", [built_in_summaries, array_summaries])
+def test_texts_without_words_have_no_summaries(spark, summarize):
+    texts = documents(spark, [(1, None), (2, " \n")]).selectExpr("doc_id AS key", "text")
+    assert summarize(texts, 80, 8).isEmpty()
+
+
 def test_an_empty_table(spark):
     assert deduplicate_lines(documents(spark, [])).select("n_removed_lines").collect() == []
