@@ -3,8 +3,8 @@
 One index of a whole corpus fits no task, so windows are dealt to shards by an anchor: the smallest hash among the
 window's shorter substrings (Roberts et al. 2004). Equal windows have equal anchors and always meet. Consecutive
 windows with one anchor travel together as a fragment, and a fragment whose anchor occurs nowhere else need not
-travel at all. Each distinct fragment is indexed once, with its number of copies. Where an anchor has more
-fragments than a shard takes, they are dealt again by longer anchors, down to the window itself.
+travel at all. Each distinct fragment is indexed once, with its number of copies. Where an anchor is crowded with
+distinct fragments, they are dealt again by longer anchors, down to the window itself.
 """
 
 from collections.abc import Iterator
@@ -22,7 +22,7 @@ from matchform.llm.documents import attach, keyed_bytes, text_bytes
 from matchform.llm.expressions import let
 from matchform.llm.run_length_index import RunLengthIndex
 from matchform.llm.spans import merged_spans, total_length, without_spans
-from matchform.llm.staging import stage
+from matchform.llm.staging import stage, staged
 from matchform.llm.text_arrays import GOLDEN, block_slices, eight_bytes, is_run_start, offsets
 from matchform.operators.arrow_tasks import Batches, map_to_records, records_of, ship_with_tasks
 
@@ -31,6 +31,9 @@ ship_with_tasks(__name__)
 # Anchors are found for so many windows at a time, whatever the length of the texts.
 STRIDE = 32 * 1024
 
+# An anchor is crowded if fewer than this many of its size would fill a shard.
+MIN_ANCHORS = 4
+
 # Each time that crowded fragments are dealt again, a window has so many times fewer substrings to choose from.
 NARROWING = 6
 
@@ -67,15 +70,13 @@ def _remainder(runs: Column) -> Column:
     )
 
 
+@staged
 def _repeated_runs(texts: DataFrame, min_bytes: int, n_choices: int, shard_bytes: int) -> DataFrame:
     """The repeated ``spans`` of each ``key`` that has any. A window picks its anchor from ``n_choices`` substrings."""
-    fragments = stage(_fragments(texts, min_bytes, n_choices))
-    uses = fragments.groupBy("anchor").agg(F.expr("sum(copies + int(is_periodic)) AS n_uses"))
-    recurring = stage(uses.where("n_uses > 1").select("anchor"))
-    occurrences = stage(fragments.drop("is_periodic").join(recurring, "anchor", "left_semi"))
+    occurrences = _recurring_fragments(texts, min_bytes, n_choices)
     distinct = stage(_spelled_out(occurrences, texts))
     sizes = distinct.groupBy("anchor").agg(F.sum("length").alias("n_bytes"))
-    crowded = stage(sizes.where(f"n_bytes > {shard_bytes} AND {n_choices} > 1").select("anchor"))
+    crowded = stage(sizes.where(f"n_bytes > {shard_bytes // MIN_ANCHORS} AND {n_choices} > 1").select("anchor"))
     found = _search(distinct.join(crowded, "anchor", "left_anti"), min_bytes, shard_bytes)
     if not crowded.isEmpty():
         again = distinct.join(crowded, "anchor", "left_semi")
@@ -84,7 +85,16 @@ def _repeated_runs(texts: DataFrame, min_bytes: int, n_choices: int, shard_bytes
         found = found.union(deeper.select("key.*", "spans"))
     placed = occurrences.join(stage(found), list(FRAGMENT)).select("key", "start", F.explode("spans").alias("span"))
     spans = F.expr("collect_set(struct(start + span.start AS start, start + span.end AS end))")
-    return stage(placed.groupBy("key").agg(merged_spans(spans).alias("spans")))
+    return placed.groupBy("key").agg(merged_spans(spans).alias("spans"))
+
+
+@staged
+def _recurring_fragments(texts: DataFrame, min_bytes: int, n_choices: int) -> DataFrame:
+    """The fragments whose anchor occurs more than once. No other has a repeated window."""
+    fragments = stage(_fragments(texts, min_bytes, n_choices))
+    uses = fragments.groupBy("anchor").agg(F.expr("sum(copies + int(is_periodic)) AS n_uses"))
+    recurring = stage(uses.where("n_uses > 1").select("anchor"))
+    return fragments.drop("is_periodic").join(recurring, "anchor", "left_semi")
 
 
 def _fragments(texts: DataFrame, min_bytes: int, n_choices: int) -> DataFrame:
