@@ -44,6 +44,8 @@ def attach(docs: DataFrame, findings: DataFrame, result: Callable[[Column], Colu
     With ``result``, add instead the struct that it derives from that row, which is null where there is none.
     """
     spare = spare_name(docs)
-    found = F.col(spare)
-    joined = docs.join(findings.select(F.struct("*").alias(spare)), document_key() == found.key, "left")
-    return annotate(joined, result(found) if result else found.dropFields("key")).drop(spare)
+    found, key = F.col(spare), f"{spare}_key"
+    # With the key as a column of its own, the text is shuffled only if something later needs it.
+    keyed = docs.withColumn(key, document_key())
+    joined = keyed.join(findings.select(F.struct("*").alias(spare)), F.col(key) == found.key, "left")
+    return annotate(joined, result(found) if result else found.dropFields("key")).drop(spare, key)
