@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from matchform.llm.components import connected_components
 from matchform.llm.documents import NO_ID, attach, document_key, keyed_bytes
 from matchform.llm.sketches import band_hashes, shingle_sets, sketch
-from matchform.llm.staging import stage
+from matchform.llm.staging import stage, staged
 from matchform.llm.text_arrays import text_function
 from matchform.operators.arrow_tasks import ship_with_tasks
 
@@ -68,6 +68,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return rows.join(kept, "key", "left_semi").select("row.*")
 
 
+@staged
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """One row per ``key``, with its ``n_shingles`` and the smallest key of its group as ``root``."""
     texts = keyed_bytes(docs)
@@ -86,7 +87,7 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
     set_roots = stage(_with_root(sets, roots).select("fingerprint", "root"))
     rooted = sketched.join(set_roots, "fingerprint", "left")
-    return stage(rooted.selectExpr("key", "n_shingles", "coalesce(root, key) AS root").distinct())
+    return rooted.selectExpr("key", "n_shingles", "coalesce(root, key) AS root").distinct()
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
