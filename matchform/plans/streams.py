@@ -2,10 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.concurrency import together
+from matchform.features.modeling import current_and_lagged
 from matchform.jobs.training import train_forecaster
 from matchform.models.trees import TreeSettings
-from matchform.plans.inputs import workspace_with_features, workspace_with_matches
-from matchform.sources.landed import FIXTURES, MATCH_FEED
+from matchform.plans.inputs import workspace_with_matches
+from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES
 from matchform.streaming.feed_quality import FeedQuality
 from matchform.streaming.ingest import ContinuousIngest
 from matchform.streaming.live_odds import LiveOdds
@@ -45,8 +47,9 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_predict_fixtures(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """The predictions for the stream of fixtures, from a model that is saved before the stream starts."""
-    workspace = workspace_with_features(spark, data_dir)
-    train_forecaster(workspace, settings)
+    workspace = Workspace.temporary(spark)
+    modeling, lagged = current_and_lagged(STORED_MATCHES.read(spark, data_dir))
+    together(spark, lambda: train_forecaster(workspace, settings, lagged), lambda: workspace.modeling.replace(modeling))
     job = RequestScorer(workspace)
     job.start(FIXTURES.stream(spark, data_dir)).awaitTermination()
     return job.predictions.read()
