@@ -13,11 +13,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.documents import text_bytes
-from matchform.llm.text_arrays import BLOCK_BYTES, text_blocks, text_function
+from matchform.llm.text_arrays import BLOCK_BYTES, text_blocks
 from matchform.operators.arrow_tasks import Batches, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -142,13 +142,16 @@ def _ending(state: int, log_probabilities: memoryview) -> float:
     return 0.0 if state % N_SYMBOLS == BOUNDARY else log_probabilities[state << SYMBOL_BITS | BOUNDARY]
 
 
-def restored(docs: DataFrame, character_model: np.ndarray) -> Column:
-    """The ``text`` of these rows in lower case, with each disguised word decoded. Null counts as empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(character_model)
-    readings = {}
+class Restorer:
+    """Decodes the disguised words of texts under a character model, and remembers the latest ones."""
 
-    def restore(texts: list[str]) -> Iterator[str]:
-        log_probabilities = memoryview(shared.value)
+    def __init__(self, character_model: np.ndarray):
+        self._character_model = character_model
+        self._readings: dict[str, str] = {}
+
+    def restore(self, texts: list[str]) -> list[bytes]:
+        """The texts in lower case and UTF-8, with each disguised word decoded."""
+        log_probabilities, readings, restored = memoryview(self._character_model), self._readings, []
         lowered = pc.utf8_lower(pa.array([text.replace("\0", " ") for text in texts]))
         if len(readings) > REMEMBERED:
             readings.clear()
@@ -157,6 +160,5 @@ def restored(docs: DataFrame, character_model: np.ndarray) -> Column:
             for written in set(parts[1::2]).difference(readings):
                 readings[written] = decode(written, log_probabilities)
             parts[1::2] = map(readings.get, parts[1::2])
-            yield "".join(parts)
-
-    return text_function(restore, "string")(F.expr("make_valid_utf8(coalesce(text, ''))"))
+            restored.append("".join(parts).encode())
+        return restored

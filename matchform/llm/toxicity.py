@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.deobfuscation import fit_character_model, restored
+from matchform.llm.deobfuscation import Restorer, fit_character_model
 from matchform.llm.documents import annotate
 from matchform.llm.labelled import labelled_sample
 from matchform.llm.staging import stage
@@ -128,8 +129,9 @@ def fit_toxicity_model(
     keeps the ``max_terms`` strongest terms. Without any usable label every text scores 0.5.
     """
     character_model = fit_character_model(docs)
-    sample = labelled_sample(docs, labels, max_docs)
-    sample = stage(sample.select(restored(sample, character_model).cast("binary").alias("text"), "label"))
+    restorer = broadcast(docs.sparkSession, Restorer(character_model))
+    restore = text_function(lambda texts: restorer.value.restore(texts), "binary")
+    sample = stage(labelled_sample(docs, labels, max_docs).withColumn("text", restore("text")))
     lexicon = _fit_lexicon(sample, max_terms)
     shared = broadcast(docs.sparkSession, lexicon)
     describe = text_function(lambda texts, own: shared.value.signals(texts, own), "array<double>")
@@ -154,8 +156,8 @@ def _fit_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
 
     # Weighed with one clean text fewer, which is the most that leaving a text out can add.
     weight = F.arrow_udf(weigh, "double")("n_toxic", F.expr("greatest(n_clean - 1, 0)"))
-    telling = counts.where("n_toxic > 1").withColumn("weight", weight).where("weight > 0")
-    return Lexicon(telling.orderBy(F.desc("weight"), "term").limit(max_terms).toArrow(), toxic_share)
+    strongest = counts.where("n_toxic > 1").withColumn("weight", weight).orderBy(F.desc("weight"), "term")
+    return Lexicon(strongest.limit(max_terms).toArrow().filter(pc.field("weight") > 0), toxic_share)
 
 
 def _fit_logistic(signals: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -175,10 +177,12 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     null text scores like an empty one.
     """
     lexicon, coefficients = broadcast(docs.sparkSession, model.lexicon), model.coefficients
+    restorer = broadcast(docs.sparkSession, Restorer(model.character_model))
 
-    def score(texts: list[bytes]) -> Iterator[tuple[float, int]]:
-        for probability in _logistic((lexicon.value.signals(texts) * coefficients).sum(axis=1)).tolist():
-            yield probability, int(probability >= threshold)
+    def score(texts: list[str]) -> Iterator[tuple[bytes, float, int]]:
+        restored = restorer.value.restore(texts)
+        probabilities = _logistic((lexicon.value.signals(restored) * coefficients).sum(axis=1))
+        return zip(restored, probabilities.tolist(), (probabilities >= threshold).astype(int).tolist())
 
-    docs = docs.withColumn("restored_text", restored(docs, model.character_model))
-    return annotate(docs, text_function(score, "score double, predicted int")(F.col("restored_text").cast("binary")))
+    scored = text_function(score, "restored_text string, score double, predicted int")
+    return annotate(docs, scored(F.expr("make_valid_utf8(coalesce(text, ''))")))
