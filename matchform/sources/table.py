@@ -75,6 +75,10 @@ class Table:
         """Whether a write was ever completed, even one without rows."""
         return bool(self._versions.current())
 
+    def n_rows(self) -> int | None:
+        """The number of rows, if the latest write wrote and so counted them all."""
+        return self._published().get("n_rows")
+
     def columns(self) -> list[str]:
         """The names of the columns."""
         return StructType.fromJson(self._published()["schema"]).names
@@ -186,8 +190,8 @@ class Table:
             target.remove()
         folders = kept + (self._folders_of(target.name) if n_rows else [])
         if folders != state.get("folders"):
-            batch = batch or state.get("batch")
-            self._versions.publish(state, folders=folders, batch=batch, schema=rows.schema.jsonValue())
+            about = {"batch": batch or state.get("batch"), "n_rows": None if kept else n_rows}
+            self._versions.publish(state, folders=folders, schema=rows.schema.jsonValue(), **about)
             self._after_publishing(target, set(state.get("folders", [])) - set(kept))
         return n_rows
 

@@ -116,7 +116,8 @@ def test_sketches_keep_their_bound_on_many_values(spark):
 
 @pytest.mark.parametrize("job, most_passes", [(check_quality, 4), (diagnose, 3)])
 def test_a_report_reads_the_modeling_table_a_few_times(spark, workspace, crowded_dir, job, most_passes):
-    modeling, n_read = written_modeling(spark, crowded_dir), spark.sparkContext.accumulator(0)
+    modeling = workspace.modeling.replace(written_modeling(spark, crowded_dir))
+    n_read = spark.sparkContext.accumulator(0)
 
     def count(batches):
         for batch in batches:
