@@ -5,6 +5,7 @@ number of times with that mean, drawn by inverting the distribution at a hash of
 again therefore makes the same copies, and no source is ever gathered or sorted on its own.
 """
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -29,20 +30,22 @@ def source_rates(
     Shares follow ``weights``, where a source that is not named has none. Without weights they follow a source's
     size to the power ``1 / temperature``. The output is to have ``epochs`` times the characters of the input.
     """
-    if temperature <= 0 or epochs < 0 or any(not weight >= 0 for weight in (weights or {}).values()):
-        raise ValueError("The temperature must be positive, and epochs and weights not negative")
+    if temperature <= 0 or not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())):
+        raise ValueError("The temperature must be positive, and epochs and weights finite and not negative")
     sizes = docs.groupBy("source").agg(F.expr("coalesce(sum(length(text)), 0) AS n_chars"))
     if weights is None:
-        weighted = sizes.withColumn("weight", F.pow("n_chars", 1 / temperature))
+        weighted, power = sizes.selectExpr("*", "double(n_chars) AS weight"), 1 / temperature
     else:
         given = small_table(docs.sparkSession, weights.items(), "name string, weight double")
-        named = sizes.join(given, F.expr("source <=> name"), "left")
+        named, power = sizes.join(given, F.expr("source <=> name"), "left"), 1.0
         weighted = named.selectExpr("source", "n_chars", "if(n_chars > 0, coalesce(weight, 0), 0) AS weight")
-    # Summed as decimals, so that the rates do not depend on the order in which tasks finish.
-    total_weight = "double(sum(CAST(weight AS decimal(38, 18))))"
-    weighted, total = materialize_measuring(weighted, n_chars="sum(n_chars)", weight=total_weight)
-    share = F.col("weight") / (total["weight"] or 1.0)
-    rate = F.coalesce(F.try_divide(share * epochs * (total["n_chars"] or 0), "n_chars"), F.lit(0.0))
+    weighted, measured = materialize_measuring(weighted, n_chars="sum(n_chars)", heaviest="max(weight)")
+    # Weights are summed as decimals, so that the rates do not depend on the order in which tasks finish. Taken
+    # relative to the heaviest, they fit that type whatever their unit and the size of the corpus.
+    relative = F.when(F.col("weight") > 0, F.pow(F.col("weight") / (measured["heaviest"] or 1.0), power)).otherwise(0.0)
+    total = weighted.select(F.sum(relative.cast("decimal(38, 18)")).cast("double")).first()[0]
+    share = relative / (total or 1.0)
+    rate = F.coalesce(F.try_divide(share * epochs * (measured["n_chars"] or 0), "n_chars"), F.lit(0.0))
     return weighted.select("source", "n_chars", share.alias("share"), rate.alias("rate"))
 
 

@@ -32,6 +32,17 @@ def test_rates_follow_the_temperature(spark):
     assert dict(tuples(rates.select("source", "rate"))) == pytest.approx({"large": 75 / 90, "small": 2.5})
 
 
+@pytest.mark.parametrize("unit", [1e-30, 1e30])
+def test_only_the_ratios_of_weights_count(spark, unit):
+    rates = source_rates(sourced(spark, {"large": 90, "small": 10}), {"large": unit, "small": 3 * unit, "absent": 1})
+    assert dict(tuples(rates.select("source", "share"))) == pytest.approx({"large": 0.25, "small": 0.75})
+
+
+def test_a_low_temperature_does_not_overflow(spark):
+    rates = source_rates(sourced(spark, {"large": 100, "small": 50}), temperature=0.1)
+    assert dict(tuples(rates.select("source", "share"))) == pytest.approx({"large": 1024 / 1025, "small": 1 / 1025})
+
+
 def test_sources_meet_their_weights_in_a_repeatable_order(spark, either_join):
     docs = sourced(spark, {"hot": 9000, None: 1000, "tiny": 1, "unwanted": 500})
     weights = {"hot": 1, None: 2, "tiny": 1, "absent": 5}
@@ -61,6 +72,7 @@ def test_an_empty_table(spark):
     assert mix_sources(sourced(spark, {})).collect() == []
 
 
-def test_negative_weights_are_refused(spark):
+@pytest.mark.parametrize("weight", [-1, math.inf, math.nan])
+def test_unusable_weights_are_refused(spark, weight):
     with pytest.raises(ValueError):
-        mix_sources(sourced(spark, {}), {"a": -1})
+        mix_sources(sourced(spark, {}), {"a": weight})
