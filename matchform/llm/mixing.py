@@ -91,7 +91,7 @@ def mix_sources(
         F.xxhash64(F.lit(seed), document_key()).alias("draw"),
     )
     uniform = F.shiftrightunsigned("draw", 11) / 2.0**53
-    draw, count, first = (f"{spare_name(docs)}_{name}" for name in ("draw", "count", "first"))
+    draw, count, first, salt = (f"{spare_name(docs)}_{name}" for name in ("draw", "count", "first", "salt"))
     drawn = lookup(rows, rates, ["source_key"]).withColumn(count, poisson_quantile(F.col("rate"), uniform))
     counted = drawn.withColumnRenamed("draw", draw).select("row.*", draw, count)
     firsts = f"if({count} > 0, sequence(0, {count} - 1, {COPIES_PER_ROW}), NULL)"
@@ -100,4 +100,6 @@ def mix_sources(
         lots = lots.repartition(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), draw, first)
     numbers = f"sequence({first}, least({first} + {COPIES_PER_ROW}, {count}) - 1)"
     copies = lots.withColumn("copy", F.expr(f"explode({numbers})")).withColumn("shuffle_key", F.xxhash64(draw, "copy"))
-    return copies.drop(draw, count, first).orderBy("shuffle_key")
+    # Repeats of one row share their key. The number of the partition they come from spreads them over several tasks.
+    salted = copies.drop(draw, count, first).withColumn(salt, F.spark_partition_id())
+    return salted.orderBy("shuffle_key", salt).drop(salt)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from matchform.llm.mixing import mix_sources, poisson_quantile, source_rates
 from matchform.sources.scratch import small_table
-from tests.helpers import tuples
+from tests.helpers import session_settings, tuples
 from tests.llm.corpora import CLASHING, documents, odd_rows
 
 
@@ -68,6 +68,15 @@ def test_odd_rows_are_copied_whole(spark):
     assert {row[:-3] for row in tuples(mixed)} == {(*row, *CLASHING) for row in rows}
 
 
+def test_a_much_repeated_row_is_sorted_by_several_tasks(spark):
+    docs = spark.range(8000, numPartitions=8).selectExpr("1L AS doc_id", "'ten chars.' AS text", "'web' AS source")
+    many_tasks = {"spark.sql.shuffle.partitions": 64, "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, many_tasks):
+        placed = tuples(mix_sources(docs, epochs=4).select("copy", F.spark_partition_id()))
+    assert set(Counter(copy for copy, _ in placed).values()) == {8000}
+    assert max(Counter(task for _, task in placed).values()) <= 2000
+
+
 def test_an_empty_table(spark):
     assert mix_sources(sourced(spark, {})).collect() == []
 
