@@ -1,4 +1,4 @@
-"""What three of the corpus queries return, stated in DuckDB SQL by comparing everything with everything."""
+"""What four of the corpus queries return, stated in DuckDB SQL by comparing everything with everything."""
 
 BENCHMARK_OVERLAP_SQL = r"""
 WITH texts AS (
@@ -79,3 +79,25 @@ WITH RECURSIVE words AS (
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
 FROM sets JOIN (SELECT doc_id, min(reached) AS component_id FROM reachable GROUP BY doc_id) USING (doc_id)
 """
+
+DEDUPLICATED_SUBSTRINGS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents
+), words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM texts
+), windows AS (
+    SELECT doc_id, place, string_agg(word, ' ') OVER ahead AS phrase FROM words
+    WINDOW ahead AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+    QUALIFY count(*) OVER ahead = 13
+), repeated AS (
+    SELECT doc_id, place FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY phrase)
+), removed AS (
+    SELECT DISTINCT doc_id, unnest(range(place, place + 13)) AS place FROM repeated
+), kept AS (
+    SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS kept_text
+    FROM words ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_removed,
+    sha256(coalesce(kept_text, '')) AS kept_sha256
+FROM texts LEFT JOIN kept USING (doc_id)
+"""

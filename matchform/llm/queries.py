@@ -1,12 +1,14 @@
 """Ready-made corpus queries, each a function of ``(spark, data_dir)`` that returns a compact audit table.
 
-The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic) and
-``benchmark`` (item_id, text) as Parquet. Long results appear as SHA-256 digests; the operators return them whole.
+The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding) as Parquet. Long results appear as SHA-256
+digests; the operators return them whole.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchform.functions import sql
 from matchform.llm.chat_format import parse_chat, text_under_mask
 from matchform.llm.decontamination import find_contamination
 from matchform.llm.labelled import is_held_out
@@ -18,7 +20,13 @@ from matchform.llm.quality_classifier import fit_quality_model, score_quality
 from matchform.llm.quality_rules import COUNTS, judge_quality
 from matchform.llm.repeated_passages import remove_repeated_passages
 from matchform.llm.secret_scan import PATTERNS, scan_secrets
+from matchform.llm.staging import stage
+from matchform.llm.substring_dedup import remove_repeated_windows
 from matchform.llm.toxicity import fit_toxicity_model, score_toxicity
+from matchform.llm.whitening import Spread, fit_whitening, identity_error, is_usable, whiten
+
+# Embeddings are audited on a grid of this many steps per unit, where sums are exact and near copies coincide.
+GRID_STEPS = 256
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -92,6 +100,40 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scores(score_quality(docs, fit_quality_model(docs, _training_labels(spark, data_dir, "quality"))))
 
 
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 13 words that an earlier document has."""
+    cut = remove_repeated_windows(read_table(spark, data_dir, "documents"))
+    return cut.selectExpr("doc_id", "n_words", "n_removed", "sha2(kept_text, 256) AS kept_sha256")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each usable embedding's four leading whitened coordinates, fitted on the ``n`` distinct vectors of the grid.
+
+    ``deviation`` is its squared distance from their mean times ``n`` squared, exact, or null beyond 64 bits.
+    """
+    usable = read_table(spark, data_dir, "embeddings").where(is_usable(F.col("embedding")))
+    gridded = usable.selectExpr("vec_id", f"transform(embedding, c -> floor({GRID_STEPS} * double(c))) AS embedding")
+    distinct = stage(gridded.select("embedding").distinct())
+    model = fit_whitening(distinct)
+    projected = whiten(gridded.withColumn("deviation", _scaled_deviation(model.spread)), model)
+    by_component = projected.selectExpr("vec_id", "deviation", "posexplode_outer(whitened) AS (place, whitened)")
+    return by_component.where("place IS NOT NULL").selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        f"{model.spread.n_vectors}L AS n",
+        "deviation",
+        "whitened",
+        f"CAST({sql.array(map(sql.double, model.explained))} AS array<double>)[place] AS explained",
+        f"{sql.double(identity_error(distinct, model))} AS identity_error",
+    )
+
+
+def proof_digests(verified: DataFrame) -> DataFrame:
+    """The output of ``verify_documents``, with a digest of each proof's siblings in place of the proof."""
+    digest = "sha2(concat_ws('', transform(proof, step -> step.left || step.right)), 256) AS proof_sha256"
+    return verified.selectExpr("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
 def chat_digests(parts: DataFrame) -> DataFrame:
     """Read the output of ``format_chats`` back: per conversation, digests of its turns and of its trained text.
 
@@ -114,6 +156,13 @@ def chat_digests(parts: DataFrame) -> DataFrame:
     )
 
 
+def _scaled_deviation(spread: Spread) -> Column:
+    totals = sql.array(f"try_cast('{total}' AS bigint)" for total in spread.totals)
+    gap = f"(x, total) -> try_subtract(try_multiply({spread.n_vectors}L, x), total)"
+    gaps = f"zip_with(embedding, CAST({totals} AS array<bigint>), {gap})"
+    return F.expr(f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap)))")
+
+
 def _training_labels(spark: SparkSession, data_dir: str, column: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where(~is_held_out()).select("doc_id", F.col(column).alias("label"))
 
