@@ -1,9 +1,12 @@
 """Choosing matches from the feed. Every poll repeats its season so far, so most matches come many times."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from matchform.functions import sql
-from matchform.functions.dates import season_opening
+from matchform.functions.dates import season_opening, season_start
+from matchform.operators.bloom import absent_from
 from matchform.operators.lookup import lookup
 from matchform.operators.top import one_per_key
 from matchform.schema import MATCH_COLUMNS, REQUIRED_COLUMNS
@@ -16,10 +19,25 @@ DELIVERY_COLUMNS = (*MATCH_COLUMNS, "delivery_id", "fetched_at")
 
 IS_INCOMPLETE = " OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS)
 
+# Updates cover only the current season, so this is what a run at the time of the poll would have taken.
+IN_OWN_SEASON = f"{season_start('date')} = {season_start('fetched_at')}"
+
+
+def extra_columns(feed: DataFrame) -> list[str]:
+    """Whatever the provider delivers besides the match."""
+    return [name for name in feed.columns if name not in DELIVERY_COLUMNS]
+
 
-def accepted(feed: DataFrame) -> DataFrame:
+def without_empty_extras(feed: DataFrame) -> DataFrame:
+    """The feed without the extra columns that are null throughout, as they are in polls from before their time."""
+    extras = extra_columns(feed)
+    _, *counts = feed.selectExpr("count(*)", *(f"count({sql.quoted(name)})" for name in extras)).first()
+    return feed.drop(*(name for name, count in zip(extras, counts) if not count))
+
+
+def accepted(feed: DataFrame, extras: Sequence[str] = ()) -> DataFrame:
     """The deliveries that say which match they are: its id, league, date and both teams."""
-    return feed.where(f"NOT ({IS_INCOMPLETE})").select(*DELIVERY_COLUMNS)
+    return feed.where(f"NOT ({IS_INCOMPLETE})").select(*DELIVERY_COLUMNS, *map(sql.quoted, extras))
 
 
 def rejected(feed: DataFrame) -> DataFrame:
@@ -39,15 +57,16 @@ def latest_versions(deliveries: DataFrame) -> DataFrame:
     return one_per_key(deliveries, ["game_id"], DELIVERY_ORDER)
 
 
-def first_versions(deliveries: DataFrame) -> DataFrame:
-    """Each match as the provider first delivered it."""
-    return one_per_key(deliveries, ["game_id"], DELIVERY_ORDER, last=False)
-
+def unseen_matches(deliveries: DataFrame, stored: DataFrame, first_season: int) -> DataFrame:
+    """The latest version of each delivered match that is not stored, under whatever date.
 
-def unseen_matches(feed: DataFrame, stored: DataFrame | None, season: int) -> DataFrame:
-    """The latest version of each match of a season that is not stored yet."""
-    offered = latest_versions(in_seasons(accepted(feed), season, season))
-    return offered if stored is None else offered.join(stored.select("game_id"), "game_id", "left_anti")
+    Polls mostly repeat the stored matches from ``first_season`` on, so only those are joined. The few ids that remain
+    are looked for among all the others through a Bloom filter.
+    """
+    recent = in_seasons(stored, first_season).select("game_id")
+    open_ids = deliveries.select("game_id").distinct().join(recent, "game_id", "left_anti")
+    new_ids = absent_from(open_ids, stored.where(f"date < {season_opening(first_season)}"), "game_id")
+    return latest_versions(deliveries).join(new_ids, "game_id")
 
 
 def with_unseen_deliveries(stored: DataFrame, feed: DataFrame, season: int) -> DataFrame:

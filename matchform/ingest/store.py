@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.concurrency import together
 from matchform.functions import sql
-from matchform.functions.dates import season_of
+from matchform.functions.dates import season_of, season_start
 from matchform.ingest.feed import (
     DELIVERY_COLUMNS,
     FIRST_SEASON,
+    IN_OWN_SEASON,
     accepted,
+    extra_columns,
     in_seasons,
     latest_versions,
     rejected,
@@ -22,11 +24,13 @@ from matchform.sources.scratch import materialize
 from matchform.sources.splits import by_season
 from matchform.sources.table import Table
 
+RECORD_COLUMNS = ("origin", "run_at")
+
 
 def stamped(deliveries: DataFrame, origin: str, run_at: date | None = None) -> DataFrame:
     """Deliveries as rows of the match table. ``origin`` is a SQL expression."""
     moment = sql.timestamp(run_at) if run_at else "CAST(NULL AS TIMESTAMP_NTZ)"
-    return deliveries.selectExpr(*DELIVERY_COLUMNS, f"{origin} AS origin", f"{moment} AS run_at")
+    return deliveries.selectExpr("*", f"{origin} AS origin", f"{moment} AS run_at")
 
 
 class MatchStore:
@@ -35,46 +39,69 @@ class MatchStore:
     Besides the match columns a row records where it came from: the ``delivery_id`` and ``fetched_at`` of its
     delivery, the ``run_at`` of the run that wrote it, and its ``origin``, which is ``imported``,
     ``inserted``, ``updated`` or ``streamed``. A write that stops midway leaves the table as it was.
+
+    A load that is told to ``widen`` the table adds the provider's extra columns to it. Older rows read them as
+    null, and from then on every load fills them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.table = Table(spark, f"{folder}/matches", by_season("date"))
-        self.rejected = Table(spark, f"{folder}/rejected_deliveries", by_season("fetched_at"))
+        self.table = Table(spark, f"{folder}/matches", by_season("date"), evolving=True)
+        self.rejected = Table(spark, f"{folder}/rejected_deliveries", by_season("fetched_at"), evolving=True)
 
     def matches(self) -> DataFrame:
         """The stored matches without the record of where they came from."""
         return self.table.read().select(*MATCH_COLUMNS)
 
+    def extra_columns(self) -> list[str]:
+        """The provider's extra columns that the table has taken on."""
+        columns = self.table.columns() if self.table.exists() else []
+        return [name for name in columns if name not in (*DELIVERY_COLUMNS, *RECORD_COLUMNS)]
+
+    def accepted(self, feed: DataFrame, widen: bool = False) -> DataFrame:
+        """The complete deliveries with the extra columns that the table has or, to ``widen`` it, with all."""
+        stored = {name.lower() for name in self.extra_columns()}
+        extras = [name for name in extra_columns(feed) if widen or name.lower() in stored]
+        if clashing := [name for name in extras if name.lower() in RECORD_COLUMNS]:
+            raise ValueError(f"The feed's columns {clashing} have names that the match table uses itself")
+        return accepted(feed, extras)
+
     def import_matches(self, matches: DataFrame) -> None:
         """Start the table from matches that were collected elsewhere."""
         undelivered = ["CAST(NULL AS BIGINT) AS delivery_id", "CAST(NULL AS TIMESTAMP_NTZ) AS fetched_at"]
         self.table.replace(stamped(matches.selectExpr(*MATCH_COLUMNS, *undelivered), "'imported'"))
 
-    def ingest(self, feed: DataFrame, run_at: date) -> None:
+    def ingest(self, feed: DataFrame, run_at: date, widen: bool = False) -> None:
         """One scheduled run on what had been fetched by then: a backfill if there is no table, else an update."""
         landed = feed.where(f"fetched_at < {sql.timestamp(run_at)}")
         if self.table.exists():
-            self.update(landed, run_at)
+            self.update(landed, run_at, widen)
         else:
-            self.backfill(landed, run_at)
+            self.backfill(landed, run_at, widen=widen)
 
-    def backfill(self, feed: DataFrame, run_at: date, first_season: int = FIRST_SEASON) -> None:
+    def backfill(self, feed: DataFrame, run_at: date, first_season: int = FIRST_SEASON, widen: bool = False) -> None:
         """Replace the table by the latest version of every match of the seasons finished before ``run_at``."""
-        finished = latest_versions(in_seasons(accepted(feed), first_season, season_of(run_at) - 1))
+        finished = latest_versions(in_seasons(self.accepted(feed, widen), first_season, season_of(run_at) - 1))
         self._load(feed, lambda: self.table.replace(stamped(finished, "'inserted'", run_at)))
 
-    def update(self, feed: DataFrame, run_at: date) -> None:
+    def update(self, feed: DataFrame, run_at: date, widen: bool = False) -> None:
         """Append the current season's unseen matches. Stored rows never change, whatever the feed now says."""
-        new = unseen_matches(feed, self.table.read() if self.table.exists() else None, season_of(run_at))
-        self._load(feed, lambda: self.table.append(stamped(new, "'inserted'", run_at)))
+        season = season_of(run_at)
+        current = in_seasons(self.accepted(feed, widen), season, season)
+        self._load(feed, lambda: self._append_unseen(current, season, run_at))
+
+    def catch_up(self, polls: DataFrame, widen: bool = False) -> None:
+        """Like ``update``, for a batch of polls of any age: each counts for the season in which it was fetched."""
+        timely = self.accepted(polls, widen).where(IN_OWN_SEASON)
+        first_season = timely.selectExpr(f"min({season_start('date')})").first()[0] or FIRST_SEASON
+        self._load(polls, lambda: self._append_unseen(timely, first_season))
 
     def upsert(self, feed: DataFrame, run_at: date, first_season: int = FIRST_SEASON) -> None:
         """Repair the table: take the provider's latest version of every match that differs or is missing."""
-        offered = latest_versions(in_seasons(accepted(feed), first_season))
-        stored = self.table.read().selectExpr("game_id", f"{sql.struct(MATCH_COLUMNS)} AS stored")
-        differing = offered.join(stored, "game_id", "left").where(f"NOT (stored <=> {sql.struct(MATCH_COLUMNS)})")
-        changes = stamped(differing, "if(stored IS NULL, 'inserted', 'updated')", run_at)
+        offered = latest_versions(in_seasons(self.accepted(feed), first_season))
+        stored = self.table.read().selectExpr("game_id", f"{sql.struct(MATCH_COLUMNS)} AS _stored")
+        differing = offered.join(stored, "game_id", "left").where(f"NOT (_stored <=> {sql.struct(MATCH_COLUMNS)})")
+        changes = stamped(differing, "if(_stored IS NULL, 'inserted', 'updated')", run_at).drop("_stored")
         self._load(feed, lambda: self.table.merge(materialize(changes), ["game_id"]))
 
     def set_aside(self, feed: DataFrame) -> None:
@@ -86,5 +113,9 @@ class MatchStore:
             incomplete = incomplete.join(recorded, "delivery_id", "left_anti")
         self.rejected.append(incomplete)
 
+    def _append_unseen(self, deliveries: DataFrame, first_season: int, run_at: date | None = None) -> None:
+        stored = self.table.read() if self.table.exists() else deliveries.limit(0)
+        self.table.append(stamped(unseen_matches(deliveries, stored, first_season), "'inserted'", run_at))
+
     def _load(self, feed: DataFrame, write_matches: Callable[[], object]) -> None:
         together(self.spark, write_matches, lambda: self.set_aside(feed))

@@ -32,6 +32,13 @@ class LandedTable(NamedTuple):
         self._require(spark, data_dir)
         return null_non_finite(spark.read.schema(self.schema).parquet(self.path(data_dir)))
 
+    def read_as_landed(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        """All rows as they are, with the declared columns followed by all others that any of the files has."""
+        self._require(spark, data_dir)
+        found = spark.read.option("mergeSchema", True).parquet(self.path(data_dir)).schema
+        undeclared = [field for field in found if field.name.lower() not in self.schema.names]
+        return spark.read.schema(StructType([*self.schema, *undeclared])).parquet(self.path(data_dir))
+
     def stream(self, spark: SparkSession, data_dir: str, files_per_batch: int | None = None) -> DataFrame:
         """The same rows as a stream that takes files in the order they landed."""
         self._require(spark, data_dir)

@@ -24,6 +24,9 @@ from matchform.sources.formats import PARQUET
 from matchform.sources.scratch import observed
 from matchform.sources.splits import Split
 
+# Files written with the first type can be read as the second, so a column can widen without being rewritten.
+WIDENINGS = {("int", "bigint"), ("int", "double"), ("float", "double")}
+
 
 class Versions:
     """The numbered version files of one output. The highest number describes its current state."""
@@ -40,6 +43,10 @@ class Versions:
             self._seen = json.loads(files.read_text(self.spark, f"{self.folder}/{names[-1]}")) if names else {}
         return self._seen
 
+    def at(self, version: int) -> dict[str, Any]:
+        """An earlier state."""
+        return json.loads(files.read_text(self.spark, self._file(version)))
+
     def publish(self, previous: dict[str, Any], **state: Any) -> None:
         """Make ``state`` current. Fails if another job has published since ``previous`` was read."""
         state = {"version": previous.get("version", 0) + 1, **state}
@@ -55,9 +62,13 @@ class Table:
 
     Every write takes an optional ``batch`` name. Repeating the latest named write does nothing, which makes
     a replayed micro-batch harmless.
+
+    Rows must have the table's columns unless it is ``evolving``. Their new columns are then added by name and those
+    they lack are null. The schema lies in the version file, so older files stay as they are and read as null there.
     """
 
-    def __init__(self, spark: SparkSession, path: str, split: Split | None = None):
+    def __init__(self, spark: SparkSession, path: str, split: Split | None = None, evolving: bool = False):
+        self._evolving = evolving
         self.spark = spark
         self.path = path.rstrip("/")
         self.split = split
@@ -107,6 +118,11 @@ class Table:
             folders = [name for name in folders if self._part_of(name) is None or self._part_of(name) >= from_season]
         return self._load(state, folders)
 
+    def written_since(self, version: int) -> DataFrame:
+        """The current rows of the folders that an earlier version did not have."""
+        state = self._published()
+        return self._load(state, set(state["folders"]).difference(self._versions.at(version)["folders"]))
+
     def near(self, rows: DataFrame) -> DataFrame:
         """The current rows of those folders that the given rows, which have the columns of the split, belong in."""
         state = self._published()
@@ -140,7 +156,7 @@ class Table:
         stale = self._folders_for(state, hits)
         survivors = self._load(state, stale).join(outgoing, list(keys), "left_anti")
         kept = [name for name in state["folders"] if name not in stale]
-        self._commit(state, self._aligned(state, survivors.unionByName(rows)), kept, batch)
+        self._commit(state, survivors.unionByName(self._aligned(state, rows), allowMissingColumns=True), kept, batch)
 
     def _published(self) -> dict[str, Any]:
         state = self._versions.current()
@@ -169,13 +185,15 @@ class Table:
         return reader.load([f"{self.path}/{folder}" for folder in sorted(folders)])
 
     def _aligned(self, state: dict[str, Any], rows: DataFrame) -> DataFrame:
-        """The rows in the table's column order, after checking that they have its columns and types."""
+        """The rows in the table's column order, after checking that it can take their columns and types."""
         if not state:
             return rows
         expected = {field.name: field.dataType.simpleString() for field in StructType.fromJson(state["schema"])}
-        if dict(rows.dtypes) != expected:
+        if rows.dtypes == list(expected.items()):
+            return rows
+        if not (_can_evolve(expected, rows) if self._evolving else dict(rows.dtypes) == expected):
             raise ValueError(f"{self.path} holds {expected}, which does not match {dict(rows.dtypes)}")
-        return rows if rows.columns == list(expected) else rows.select(*expected)
+        return self._load(state, []).limit(0).unionByName(rows, allowMissingColumns=True)
 
     def _commit(self, state: dict[str, Any], rows: DataFrame, kept: list[str], batch: str | None) -> int:
         """Publish the ``kept`` folders plus a new one with the rows, and return the number of rows."""
@@ -183,7 +201,7 @@ class Table:
             return 0
         target = files.OwnFolder(self.spark, self.path, "data")
         parts = {self.split.name: F.expr(self.split.expression)} if self.split else {}
-        counted, observation = observed(self._arranged(rows.withColumns(parts)), n_rows="count(*)")
+        counted, observation = observed(rows.withColumns(parts), n_rows="count(*)")
         PARQUET.writer(counted).partitionBy(*parts).mode("append").save(target.path)
         n_rows = observation.get["n_rows"]
         if not n_rows:
@@ -192,12 +210,11 @@ class Table:
         if folders != state.get("folders"):
             about = {"batch": batch or state.get("batch"), "n_rows": None if kept else n_rows}
             self._versions.publish(state, folders=folders, schema=rows.schema.jsonValue(), **about)
-            self._after_publishing(target, set(state.get("folders", [])) - set(kept))
         return n_rows
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """The rows as they go to the writer of a split table."""
-        return rows
 
-    def _after_publishing(self, written: files.OwnFolder, replaced: set[str]) -> None:
-        """Replaced folders stay, for readers that are still running."""
+def _can_evolve(stored: dict[str, str], rows: DataFrame) -> bool:
+    """Whether each column that is stored already, in any case of letters, has a type that fits or widens it."""
+    types = {name.lower(): kind for name, kind in stored.items()}
+    pairs = ((types.get(name.lower(), kind), kind) for name, kind in rows.dtypes)
+    return all(old == new or {(old, new), (new, old)} & WIDENINGS for old, new in pairs)

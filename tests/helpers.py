@@ -50,6 +50,19 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(rows: DataFrame) -> int:
+    """How many rows the shuffles of a collected DataFrame wrote."""
+
+    def below(node) -> int:
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(place)) for place in range(children.size()))
+
+    return below(rows._jdf.queryExecution().executedPlan().executedPlan())
+
+
 @contextmanager
 def session_settings(spark, settings: dict):
     """Change session settings for the length of a block."""
