@@ -22,8 +22,8 @@ SLICE_ROWS = Limit("spark.matchform.sliceRows", 50_000)
 # A group with more values (rows times columns) than this is never held in one task's memory.
 GROUP_CELLS = Limit("spark.matchform.groupCells", 4_000_000)
 
-# A stream's tables have this many buckets, and a micro-batch touches only those that its keys fall into.
-STATE_BUCKETS = Limit("spark.matchform.stateBuckets", 16)
+# A key of a stream with more rows than this is not kept as one value of the state store.
+STATE_ROWS = Limit("spark.matchform.stateRows", 2_000)
 
 # A lookup table larger than this, uncompressed, is shuffled instead of broadcast.
 BROADCAST_BYTES = Limit("spark.matchform.broadcastBytes", 64 * 1024 * 1024)

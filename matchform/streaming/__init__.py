@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep written tables current.
 
-Matches arrive months late and corrections later still, so no job uses a watermark and none drops a row for
-being late. Their tables end up the same however the input is cut into batches, in whatever order the
-batches come, and wherever a job is stopped and started again.
+What a job remembers lies in Spark's state store under the key of a match, a team or a week, so a micro-batch
+touches only the state of its own keys. Matches arrive months late and corrections later still, so no job uses a
+watermark and none drops a row for being late. Their tables end up the same however the input is cut into batches,
+in whatever order the batches come, and wherever a job is stopped and started again.
 """

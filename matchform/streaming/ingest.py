@@ -1,13 +1,17 @@
 """The insert-only update of the match table, run continuously."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchform.concurrency import together
-from matchform.functions.dates import season_start
-from matchform.ingest.feed import DELIVERY_COLUMNS, DELIVERY_ORDER, accepted
+from matchform.functions import sql
+from matchform.ingest.feed import DELIVERY_ORDER, IN_OWN_SEASON, IS_INCOMPLETE
 from matchform.ingest.store import stamped
-from matchform.streaming.ledger import Changes
+from matchform.operators.bloom import absent_from
+from matchform.schema import MATCH_SCHEMA
+from matchform.sources.scratch import materialize_measuring
+from matchform.sources.table import Table
 from matchform.streaming.runner import start
 from matchform.workspace import Workspace
 
@@ -17,40 +21,70 @@ _IS_STREAMED = "origin = 'streamed'"
 class ContinuousIngest:
     """Adds each match to the store as the feed first delivers it during its own season.
 
-    Later corrections are ignored. The one case in which a row gives way is a poll that landed out of order
-    with an even earlier delivery of a match that this stream added. A micro-batch looks its matches up in
-    a narrow, bucketed ledger of the store, which is made anew whenever another job has written to the store.
+    The state store holds the first delivery of each match, and a mark for each match that was stored before the
+    stream began. So a micro-batch reads none of those rows, only the ids that other jobs have added since. Later
+    corrections are ignored. The one case in which a row gives way is a poll that landed out of order with an even
+    earlier delivery of a match that this stream added.
     """
 
     def __init__(self, workspace: Workspace):
         self._checkpoint = workspace.checkpoint("ingest")
         self._store = workspace.store
-        self._ledger = workspace.state("ingest/matches", ["game_id"])
+        self._initial_ids = Table(workspace.spark, f"{self._checkpoint}/initial_ids")
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following the feed."""
-        return start(feed, self._checkpoint, self.write_batch, every)
+        offers = feed.where(f"{IS_INCOMPLETE} OR {IN_OWN_SEASON}").selectExpr(
+            f"{IS_INCOMPLETE} AS is_rejected",
+            f"if({IS_INCOMPLETE}, delivery_id, game_id) AS id",
+            *DELIVERY_ORDER,
+            f"{sql.struct(feed.columns)} AS delivery",
+        )
+        if (marks := self._marks()) is not None:
+            offers = offers.unionByName(marks, allowMissingColumns=True)
+        return start(_new_winners(offers), f"{self._checkpoint}/stream", self.write_batch, every, output_mode="update")
 
     def read(self) -> DataFrame:
         """The matches that the stream has added, with their deliveries."""
-        return self._store.table.read().where(_IS_STREAMED).select(*DELIVERY_COLUMNS)
+        return self._store.table.read().where(_IS_STREAMED).drop("origin", "run_at")
 
-    def write_batch(self, batch: DataFrame, name: str) -> None:
-        """Store a micro-batch's unseen matches and set its incomplete rows aside."""
-        in_season = accepted(batch).where(f"{season_start('date')} = {season_start('fetched_at')}")
-        deliveries = stamped(in_season, "'streamed'")
-        together(self._store.spark, lambda: self._add(deliveries), lambda: self._store.set_aside(batch))
+    def write_batch(self, winners: DataFrame, name: str) -> None:
+        """Store a micro-batch's new first deliveries and set its new incomplete rows aside."""
+        winners, measured = materialize_measuring(winners, n_displacing="count_if(displaces)")
+        deliveries = winners.select("delivery.*")
+        together(
+            self._store.spark,
+            lambda: self._add(deliveries, measured["n_displacing"], name),
+            lambda: self._store.set_aside(deliveries),
+        )
 
-    def _add(self, deliveries: DataFrame) -> None:
+    def _add(self, deliveries: DataFrame, n_displacing: int, name: str) -> None:
         table = self._store.table
+        by_others = table.written_since(int(self._initial_ids.last_batch())).where(f"NOT ({_IS_STREAMED})")
+        rows = absent_from(stamped(self._store.accepted(deliveries), "'streamed'"), by_others, "game_id")
+        if n_displacing:
+            table.merge(rows, ["game_id"], batch=name)
+        else:
+            table.append(rows, name)
+
+    def _marks(self) -> DataFrame | None:
+        """A stream of the ids that were stored when the job first started; none if there were none."""
+        spark, table, ids = self._store.spark, self._store.table, self._initial_ids
         if not table.exists():
-            table.append(deliveries.limit(0))
-        if self._ledger.last_batch() != self._store_state():
-            self._ledger.replace(table.read().select("game_id", "date", "origin", *DELIVERY_ORDER), self._store_state())
-        changes = Changes.of(self._ledger, deliveries, latest_wins=False, replaceable=_IS_STREAMED)
-        if not changes.is_empty:
-            changes.apply_to(table)
-            changes.record(self._store_state())
-
-    def _store_state(self) -> str:
-        return f"store version {self._store.table.version()}"
+            self._store.import_matches(spark.createDataFrame([], MATCH_SCHEMA))
+        if not ids.exists():
+            ids.replace(table.read().selectExpr("false AS is_rejected", "game_id AS id"), str(table.version()))
+        return spark.readStream.schema(ids.read().schema).parquet(*ids.folders()) if ids.folders() else None
+
+
+def _new_winners(offers: DataFrame) -> DataFrame:
+    """Each ``delivery`` that a micro-batch makes the first of its id, and whether it ``displaces`` an earlier one.
+
+    An aggregation keeps this state, as it reduces a much polled match inside every task. A mark has no time, so it
+    comes before all deliveries. The current timestamp identifies the micro-batch, also when it is replayed.
+    """
+    first = F.min(F.struct(*DELIVERY_ORDER, "batch", "delivery")).alias("first")
+    by_id = offers.withColumn("batch", F.current_timestamp()).groupBy("is_rejected", "id")
+    held = by_id.agg(first, F.min("batch").alias("first_batch"), F.max("batch").alias("this_batch"))
+    won_now = held.where("first.batch = this_batch AND first.delivery IS NOT NULL")
+    return won_now.selectExpr("first.delivery", "first_batch != this_batch AS displaces")

@@ -1,63 +1,57 @@
-"""The one version of each match that a stream currently counts.
+"""The one version of each match that a stream currently counts, kept in Spark's state store."""
 
-A micro-batch can bring new matches, and versions that take the place of ones counted before. A job first
-brings its own table in line with these changes and only then records them here. If it stops in between,
-the replayed batch yields the same changes; if it stops afterwards, none.
-"""
-
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
-
-from matchform.functions import sql
-from matchform.ingest.feed import DELIVERY_ORDER, first_versions, latest_versions
-from matchform.operators.lookup import WORD_BYTES, lookup
-from matchform.sources.scratch import materialize_measuring
-from matchform.sources.table import Table
-
-
-@dataclass(frozen=True)
-class Changes:
-    """What one micro-batch does to a ledger: versions that come ``incoming`` and those they push ``outgoing``."""
-
-    ledger: Table
-    incoming: DataFrame
-    outgoing: DataFrame | None
-    is_empty: bool
-
-    @classmethod
-    def of(cls, ledger: Table, deliveries: DataFrame, latest_wins: bool, replaceable: str = "true") -> "Changes":
-        """Compare deliveries with the ledger, in which only the rows that satisfy ``replaceable`` can lose."""
-        offered = (latest_versions if latest_wins else first_versions)(deliveries)
-        offered, measured = materialize_measuring(offered, n_rows="count(*)")
-        if not ledger.exists():
-            return cls(ledger, offered, None, not measured["n_rows"])
-        nearby, n_bytes = ledger.near(offered), WORD_BYTES * measured["n_rows"]
-        held = lookup(nearby, offered.select("game_id"), ["game_id"], "left_semi", n_bytes).selectExpr(
-            "game_id",
-            f"{sql.struct(nearby.columns)} AS _held",
-            f"if({replaceable}, {sql.struct(DELIVERY_ORDER)}, NULL) AS _to_beat",
-        )
-        wins = f"_held IS NULL OR {sql.struct(DELIVERY_ORDER)} {'>' if latest_wins else '<'} _to_beat"
-        winners, measured = materialize_measuring(
-            offered.join(held, "game_id", "left").where(wins), n_rows="count(*)", n_replaced="count(_held)"
-        )
-        outgoing = winners.where("_held IS NOT NULL").select("_held.*") if measured["n_replaced"] else None
-        return cls(ledger, winners.select(*offered.columns), outgoing, not measured["n_rows"])
-
-    @property
-    def touched(self) -> DataFrame:
-        """The incoming and the outgoing versions together."""
-        return self.incoming if self.outgoing is None else self.incoming.unionByName(self.outgoing)
-
-    def apply_to(self, table: Table, batch: str | None = None) -> None:
-        """Make the changes in a split table of the same matches: an append, unless versions have to make way."""
-        incoming = self.incoming.select(table.columns()) if table.exists() else self.incoming
-        if self.outgoing is None:
-            table.append(incoming, batch)
-        else:
-            table.merge(incoming, list({"game_id", *table.split.columns}), replacing=self.outgoing, batch=batch)
-
-    def record(self, batch: str | None = None) -> None:
-        """Write the changes to the ledger."""
-        self.apply_to(self.ledger, batch)
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from matchform.ingest.feed import DELIVERY_ORDER
+from matchform.operators.arrow_tasks import Batches
+from matchform.streaming.entries import ORDER_CHARS, content_of, entry
+
+# This many consecutive ids share one key of the store, which bounds its value. Providers count their ids up, so the
+# price of a call into Python is shared by many matches.
+PAGE_IDS = 128
+
+
+def version_changes(deliveries: DataFrame, columns: Sequence[str], latest_wins: bool) -> DataFrame:
+    """Turn a stream of deliveries into one of changes to the ``columns`` of each match's first or latest version.
+
+    A version that starts to count comes with the ``sign`` 1, and the one it displaces with -1. A delivery that loses,
+    or wins with the same values, yields nothing, so a poll that repeats its season goes no further than this.
+    """
+    pick, content = (max if latest_wins else min), deliveries.select(*columns).schema
+
+    def best_of_each_batch(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            best = pa.table(batch).group_by("game_id", use_threads=False).aggregate([("version", pick.__name__)])
+            yield from best.rename_columns(["game_id", "version"]).to_batches()
+
+    def update(page: tuple, offers: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held = dict(zip(*state.get)) if state.exists else {}
+        best = dict(held)
+        for offered in offers:
+            for game_id, version in zip(offered["game_id"].tolist(), offered["version"].tolist()):
+                best[game_id] = pick(version, best.get(game_id, version))
+        if best != held:
+            state.update((list(best), list(best.values())))
+        pairs = ((version, held.get(game_id)) for game_id, version in best.items())
+        changed = [(new, old) for new, old in pairs if old is None or new[ORDER_CHARS:] != old[ORDER_CHARS:]]
+        # A worker holds states back until it has enough rows to send, so every page returns at least a blank one.
+        yield pd.DataFrame(changed or [(None, None)], columns=["incoming", "outgoing"])
+
+    offers = deliveries.select("game_id", entry(*DELIVERY_ORDER, content).alias("version"))
+    pages = offers.mapInArrow(best_of_each_batch, "game_id long, version string")
+    pairs = pages.withColumn("page", F.expr(f"game_id - pmod(game_id, {PAGE_IDS})")).groupBy("page")
+    pairs = pairs.applyInPandasWithState(
+        update,
+        "incoming string, outgoing string",
+        "game_ids array<long>, versions array<string>",
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    signed = pairs.selectExpr("stack(2, 1, incoming, -1, outgoing) AS (sign, version)").where("version IS NOT NULL")
+    return signed.select("sign", F.inline(F.array(content_of("version", content))))

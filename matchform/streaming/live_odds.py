@@ -1,77 +1,136 @@
 """Form-based odds for each request, from only the matches that the feed had delivered when it was made."""
 
+import json
+from bisect import bisect_left
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
+from itertools import islice
+from statistics import fmean
+
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructType
 
-from matchform.ingest.feed import DELIVERY_ORDER, accepted
+from matchform.ingest.feed import accepted
+from matchform.operators.arrow_tasks import Batches, map_to_records, records_of, ship_with_tasks
 from matchform.operators.known_by import latest_known
 from matchform.operators.lookup import lookup
 from matchform.predictions.history import FORM_WINDOW
-from matchform.predictions.odds import PROBABILITY_COLUMNS, away_rate, with_outcome_probabilities
-from matchform.sources.scratch import materialize
-from matchform.streaming.ledger import Changes
-from matchform.streaming.runner import start
+from matchform.predictions.odds import away_rate, with_outcome_probabilities
+from matchform.settings import STATE_ROWS
+from matchform.sources.scratch import materialize, materialize_measuring
+from matchform.streaming.ledger import version_changes
+from matchform.streaming.runner import Relay
+from matchform.streaming.upserts import UpsertTable
 from matchform.workspace import Workspace
 
-_HOME_TEAM = ("league", "home_team")
-_REQUEST = ("fixture_id", "match_date", "requested_at")
-_MATCH = ("game_id", "date", "fetched_at")
-_DELIVERY = ("game_id", *_HOME_TEAM, "date", "home_xg", *DELIVERY_ORDER)
+ship_with_tasks(__name__)
 
+# An event is a request, or a match that starts (1) or ceases (-1) to count. It has the time of its kick-off, and
+# the time from which it is ``known``: when it was asked or fetched.
+REQUEST = 0
 
-def odds_as_known(requests: DataFrame, matches: DataFrame, window: int = FORM_WINDOW) -> DataFrame:
-    """Add to each request the odds from its home team's latest home matches that had been fetched by then."""
-    known = latest_known(requests, matches, _HOME_TEAM, _REQUEST, _MATCH, ["home_xg"], window)
-    form = known.groupBy("fixture_id").agg(F.count("*").alias("n_matches"), F.avg("home_xg").alias("home_rate"))
-    rated = requests.join(form, "fixture_id", "left").fillna({"n_matches": 0})
-    return with_outcome_probabilities(rated, "home_rate", away_rate("home_rate"))
+_TEAM = "to_json(struct(league, home_team)) AS team"
 
 
 class LiveOdds:
     """One answer per request, over each match as it was first delivered.
 
-    The two streams are not read in step, so a match fetched before a request may be read after it. The
-    answers that such a match could change are then worked out again.
+    A home team's state is its matches and its requests. The two streams are not read in step, so a match fetched
+    before a request may be read after it, and the answers that it changes are then revised. A team with more events
+    than ``STATE_ROWS`` is too busy for one task. It keeps no state, and is answered from the log by the whole cluster.
     """
 
     def __init__(self, workspace: Workspace):
         self._checkpoint = workspace.checkpoint("live_odds")
-        self._ledger = workspace.state("live_odds/matches", ["game_id"])
-        self._by_team = workspace.state("live_odds/matches_by_team", _HOME_TEAM)
-        self._answers = workspace.state("live_odds/answers", _HOME_TEAM)
+        self.output = UpsertTable(workspace.table("live_odds"), ["fixture_id"])
 
-    def start(self, feed: DataFrame, fixtures: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start following both streams, as one query with one checkpoint."""
-        requests = fixtures.select(*_HOME_TEAM, *_REQUEST)
-        events = accepted(feed).select(*_DELIVERY).unionByName(requests, allowMissingColumns=True)
-        return start(events, self._checkpoint, self.write_batch, every)
+    def start(self, feed: DataFrame, fixtures: DataFrame, every: str | None = None) -> Relay:
+        """Start following both streams."""
+        counted = ("game_id", "league", "home_team", "date", "fetched_at", "home_xg")
+        matches = version_changes(accepted(feed), counted, latest_wins=False).selectExpr(
+            _TEAM, "sign", "date AS time", "game_id AS id", "fetched_at AS known", "home_xg"
+        )
+        requests = fixtures.selectExpr(_TEAM, str(REQUEST), "match_date", "fixture_id", "requested_at", "double(NULL)")
+        return Relay.start(matches.union(requests), self._checkpoint, _form_by_team, self.write_batch, every)
 
     def read(self) -> DataFrame:
         """The current answers."""
-        return self._answers.read().select("fixture_id", "n_matches", "home_rate", *PROBABILITY_COLUMNS)
-
-    def write_batch(self, events: DataFrame, name: str) -> None:
-        """Answer a micro-batch's requests, and the earlier ones that its matches bear on."""
-        changes = Changes.of(self._ledger, events.where("game_id IS NOT NULL").select(*_DELIVERY), latest_wins=False)
-        requests = events.where("game_id IS NULL").select(*_HOME_TEAM, *_REQUEST)
-        changes.apply_to(self._by_team, name)
-        matches = changes.incoming
-        if self._answers.exists():
-            requests = materialize(requests.unionByName(self._reopened(changes)).dropDuplicates(["fixture_id"]))
-            asked_about = requests.select(*_HOME_TEAM).distinct()
-            matches = materialize(lookup(self._by_team.near(requests), asked_about, _HOME_TEAM, "left_semi"))
-        answers = odds_as_known(requests, matches)
-        self._answers.merge(answers, [*_HOME_TEAM, "fixture_id"], replacing=requests, batch=name)
-        changes.record()
-
-    def _reopened(self, changes: Changes) -> DataFrame:
-        """The answered requests that could have seen one of the changed matches."""
-        earliest = changes.touched.groupBy(*_HOME_TEAM).agg(
-            F.min("fetched_at").alias("known"), F.min("date").alias("played")
-        )
-        return (
-            lookup(self._answers.near(changes.touched).select(*_HOME_TEAM, *_REQUEST), earliest, _HOME_TEAM, "inner")
-            .where("known <= requested_at AND played < match_date")
-            .drop("known", "played")
-        )
+        return self.output.read()
+
+    def write_batch(self, form: DataFrame, name: str, read_log: Callable[[], DataFrame]) -> None:
+        """Write the answers to a micro-batch's requests, and to the earlier ones that its matches bear on."""
+        form, measured = materialize_measuring(form, n_busy="count(busy_since)")
+        rates = form.selectExpr("inline(answers)")
+        if measured["n_busy"]:
+            rates = rates.union(_form_from_log(form.where("busy_since IS NOT NULL").drop("answers"), read_log()))
+        self.output.write(with_outcome_probabilities(rates, "home_rate", away_rate("home_rate")), name)
+
+
+def _form_by_team(events: DataFrame) -> DataFrame:
+    """For each ``team`` of a micro-batch its new ``answers``, or else since when the requests of a busy one are due."""
+    most_events = STATE_ROWS.of(events.sparkSession)
+
+    def bundle(batches: Batches) -> Iterator[tuple]:
+        n_seen = Counter()
+        for batch in batches:
+            by_team = defaultdict(list)
+            for team, known, event in records_of([batch]):
+                by_team[team].append((known, event))
+            for team, own in by_team.items():
+                n_seen[team] += len(own)
+                yield team, min(own)[0], [event for _, event in own] if n_seen[team] <= most_events else None
+
+    def update(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        held, new, since = state.get[0] if state.exists else [], [], []
+        for frame in frames:
+            since.append(min(frame["since"].tolist()))
+            for bundled in frame["events"].tolist():
+                if held is None or bundled is None or len(held) + len(new) + len(bundled) > most_events:
+                    held = None
+                else:
+                    new.extend(bundled)
+        state.update((None if held is None else [*held, *new],))
+        answers, busy_since = ([], min(since)) if held is None else (list(_revised(held, new)), None)
+        yield pd.DataFrame({"team": key, "busy_since": [busy_since], "answers": [answers]})
+
+    event = "to_json(struct(sign, string(time) AS time, id, string(known) AS known, home_xg)) AS event"
+    schema = StructType.fromDDL("team string, since string, events array<string>")
+    by_team = map_to_records(events.selectExpr("team", "string(known)", event), bundle, schema).groupBy("team")
+    result = "team string, busy_since string, answers array<struct<fixture_id: long, n_matches: long, home_rate: double>>"
+    return by_team.applyInPandasWithState(update, result, "events array<string>", "append", GroupStateTimeout.NoTimeout)
+
+
+def _revised(held: list[str], new: list[str]) -> Iterator[dict]:
+    """The answers of one team that its new events add or change."""
+    events = json.loads(f"[{','.join([*held, *new])}]")
+    earlier = _form_of_requests(events[: len(held)])
+    for fixture_id, (n_matches, rate) in _form_of_requests(events).items():
+        if earlier.get(fixture_id) != (n_matches, rate):
+            yield {"fixture_id": fixture_id, "n_matches": n_matches, "home_rate": rate}
+
+
+def _form_of_requests(events: list[dict]) -> dict[int, tuple[int, float | None]]:
+    net, form = Counter(), {}
+    for event in events:
+        net[event.get("time"), event["id"], event["known"], event.get("home_xg")] += event["sign"]
+    matches = sorted(+net, key=lambda match: match[:2])
+    for request in (event for event in events if event["sign"] == REQUEST):
+        played = reversed(matches[: bisect_left(matches, (request.get("time", ""),))])
+        latest = list(islice((xg for _, _, known, xg in played if known <= request["known"]), FORM_WINDOW))
+        values = [xg for xg in latest if xg is not None]
+        form[request["id"]] = len(latest), fmean(values) if values else None
+    return form
+
+
+def _form_from_log(busy: DataFrame, log: DataFrame) -> DataFrame:
+    events = materialize(lookup(log, busy, ["team"], "inner"))
+    due = events.where(f"sign = {REQUEST} AND known >= CAST(busy_since AS TIMESTAMP_NTZ)")
+    requests = due.selectExpr("team", "id AS fixture_id", "time", "known").distinct()
+    matches = events.groupBy("team", "id", "time", "known", "home_xg").agg(F.sum("sign").alias("net")).where("net > 0")
+    clocks = ("fixture_id", "time", "known"), ("id", "time", "known")
+    known = latest_known(requests, materialize(matches), ["team"], *clocks, ["home_xg"], FORM_WINDOW)
+    form = known.groupBy("fixture_id").agg(F.count("*").alias("n_matches"), F.avg("home_xg").alias("home_rate"))
+    return requests.select("fixture_id").join(form, "fixture_id", "left").fillna({"n_matches": 0})

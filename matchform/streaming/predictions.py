@@ -1,6 +1,9 @@
 """Scoring fixture requests as they arrive."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchform.concurrency import together
@@ -9,28 +12,32 @@ from matchform.operators.lookup import lookup
 from matchform.predictions.history import fixture_sides, model_inputs, opening_matches
 from matchform.predictions.scoring import predictions, unscorable
 from matchform.schema import LEAGUE, TEAM_AT_VENUE
+from matchform.settings import SLICE_ROWS
 from matchform.sources.scratch import materialize
+from matchform.sources.splits import by_hash
+from matchform.sources.table import Table
 from matchform.streaming.runner import start
 from matchform.workspace import Workspace
 
+MAX_PARTITIONS = 2**16
+
 
 class RequestScorer:
     """Answers each request once, with the model and the history that were published when it was created.
 
-    That history is put into buckets by team, and its gameweeks by league, once for each version of the modeling
-    table. A micro-batch reads the buckets that it asks about.
+    The history does not change, so the stream has no state. It is partitioned by team, and its gameweeks by league,
+    once for each version of the modeling table. The number of partitions grows with the history, and a micro-batch
+    reads those that it asks about.
     """
 
     def __init__(self, workspace: Workspace):
         self._checkpoint = workspace.checkpoint("predictions")
-        modeling, version = workspace.modeling.read(), f"modeling version {workspace.modeling.version()}"
+        modeling = workspace.modeling.read()
         self._model = load_forecaster(workspace)
-        self._history = workspace.state("requests/history", TEAM_AT_VENUE)
-        self._openings = workspace.state("requests/gameweeks", LEAGUE)
-        together(
+        self._history, self._openings = together(
             workspace.spark,
-            lambda: self._history.replace(modeling, version),
-            lambda: self._openings.replace(opening_matches(modeling), version),
+            lambda: _partitioned(workspace, "history", modeling, TEAM_AT_VENUE),
+            lambda: _partitioned(workspace, "gameweeks", opening_matches(modeling), LEAGUE),
         )
         self.predictions = workspace.table("requests/predictions")
         self.unscorable = workspace.table("requests/unscorable")
@@ -49,3 +56,12 @@ class RequestScorer:
             lambda: self.predictions.append(predictions(inputs, self._model), name),
             lambda: self.unscorable.append(unscorable(inputs), name),
         )
+
+
+def _partitioned(workspace: Workspace, name: str, rows: DataFrame, keys: Sequence[str]) -> Table:
+    spark, modeling = workspace.spark, workspace.modeling
+    split = by_hash(keys, min(modeling.read().count() // SLICE_ROWS.of(spark) + 1, MAX_PARTITIONS))
+    table = Table(spark, f"{workspace.folder}/requests/{name}", split)
+    arranged = rows.withColumn(split.name, F.expr(split.expression)).hint("rebalance", split.name).drop(split.name)
+    table.replace(arranged, f"modeling version {modeling.version()}")
+    return table

@@ -1,12 +1,15 @@
-"""Starting a stream whose micro-batches are written to tables."""
+"""Starting streams whose micro-batches are written to tables."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from matchform.sources.scratch import scratch_scope
 
+WATCH_SECONDS = 1
+
 
 def start(
     stream: DataFrame,
@@ -18,7 +21,7 @@ def start(
     """Call ``write_batch`` with each micro-batch and a name for it that stays the same when it is replayed.
 
     ``every`` is a trigger interval such as ``"1 minute"``. Without it the stream works off what has landed
-    and then stops.
+    and then stops. If the stream keeps state, ``write_batch`` has to compute the whole batch, and only once.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -27,5 +30,57 @@ def start(
         with scratch_scope():
             write_batch(batch, f"{query_id}/{batch_id}")
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
+    return _started(stream.writeStream.outputMode(output_mode).foreachBatch(handle), checkpoint, every)
+
+
+class Relay(NamedTuple):
+    """A query that writes a log and one that follows it.
+
+    A query may hold only one arbitrary stateful operator, so a job with state by match and by team needs two.
+    """
+
+    writing: StreamingQuery
+    following: StreamingQuery
+
+    @classmethod
+    def start(
+        cls,
+        events: DataFrame,
+        folder: str,
+        follow: Callable[[DataFrame], DataFrame],
+        write_batch: Callable[[DataFrame, str, Callable[[], DataFrame]], object],
+        every: str | None = None,
+    ) -> "Relay":
+        """Log the events under a folder, and ``start`` what ``follow`` makes of the log.
+
+        ``write_batch`` is also given a function that reads the whole log so far.
+        """
+        spark, log = events.sparkSession, f"{folder}/log"
+        writing = _started(events.writeStream.format("parquet").option("path", log), f"{folder}/writing", every)
+        if not every:
+            writing.awaitTermination()
+
+        def write(batch: DataFrame, name: str) -> None:
+            write_batch(batch, name, lambda: batch.sparkSession.read.schema(events.schema).parquet(log))
+
+        followed = follow(spark.readStream.schema(events.schema).parquet(log))
+        return cls(writing, start(followed, f"{folder}/following", write, every))
+
+    def awaitTermination(self) -> None:
+        """Wait as for a single query. If either one fails, the other is stopped."""
+        try:
+            while not self.following.awaitTermination(WATCH_SECONDS):
+                if failure := self.writing.exception():
+                    raise failure
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        """Stop both queries."""
+        for query in self:
+            query.stop()
+
+
+def _started(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", checkpoint).start()

@@ -1,10 +1,10 @@
 """Every team's current home and away form, kept up to date as matches arrive."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from matchform.features.modeling import form_inputs
 from matchform.features.sides import team_rows
@@ -12,77 +12,71 @@ from matchform.functions import sql
 from matchform.ingest.feed import accepted
 from matchform.operators.lookup import lookup
 from matchform.operators.top import top_per_key
-from matchform.schema import METRICS, TEAM_AT_VENUE, WINDOW_SIZES
-from matchform.sources.scratch import materialize
-from matchform.streaming.ledger import Changes
-from matchform.streaming.runner import start
+from matchform.schema import MATCH_COLUMNS, METRICS, TEAM_AT_VENUE, WINDOW_SIZES
+from matchform.sources.scratch import materialize_measuring
+from matchform.streaming.entries import content_of, entry
+from matchform.streaming.latest_few import latest_few
+from matchform.streaming.ledger import version_changes
+from matchform.streaming.runner import Relay
+from matchform.streaming.upserts import UpsertTable
 from matchform.workspace import Workspace
 
-_KEYS = list(TEAM_AT_VENUE)
-_MATCH_FIELDS = ("date", "game_id", *METRICS, *(f"opponent_{metric}" for metric in METRICS))
+_TEAM = "league string, team string, is_home boolean"
+_SIDE = ", ".join(["game_id long", "date timestamp_ntz", *(f"{m} double, opponent_{m} double" for m in METRICS)])
 
 
 class TeamForm:
     """One row per team and venue, over each match as it was first delivered.
 
-    A row keeps the few latest matches that its windows cover. A new match, however late, is merged into
-    those, so a batch reads a team's whole history only if one of its matches is withdrawn.
+    A team's state is its number of matches and its latest few. A new match, however late, takes its place among
+    those, and one that an earlier delivery displaces leaves them.
     """
 
     def __init__(self, workspace: Workspace, windows: Sequence[int] = WINDOW_SIZES):
         self._checkpoint = workspace.checkpoint("team_form")
-        self._ledger = workspace.state("team_form/matches", ["game_id"])
-        self._form = workspace.state("team_form/current", _KEYS)
         self._windows = windows
+        self.output = UpsertTable(workspace.table("team_form"), TEAM_AT_VENUE)
 
-    def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, feed: DataFrame, every: str | None = None) -> Relay:
         """Start following the feed."""
-        return start(feed, self._checkpoint, self.write_batch, every)
+
+        def follow(changes: DataFrame) -> DataFrame:
+            return latest_few(_by_team(changes), max(self._windows))
+
+        changes = version_changes(accepted(feed), MATCH_COLUMNS, latest_wins=False)
+        return Relay.start(changes, self._checkpoint, follow, self.write_batch, every)
 
     def read(self) -> DataFrame:
         """The current form."""
-        return self._form.read().drop("recent")
-
-    def write_batch(self, batch: DataFrame, name: str) -> None:
-        """Update the teams that a micro-batch concerns."""
-        changes = Changes.of(self._ledger, accepted(batch), latest_wins=False)
-        if not self._form.exists():
-            self._form.append(self._summarize(_counted_once(changes.incoming)), name)
-        elif not changes.is_empty:
-            teams = materialize(team_rows(changes.touched).select(*_KEYS).distinct())
-            updated = self._summarize(self._earlier(changes, teams).unionByName(_counted_once(changes.incoming)))
-            self._form.merge(updated, _KEYS, replacing=teams, batch=name)
-        changes.record()
-
-    def _earlier(self, changes: Changes, teams: DataFrame) -> DataFrame:
-        """What still counts for these teams. A team's latest kept match carries the count of all its matches."""
-        kept = self._form.near(teams).join(teams, _KEYS, "left_semi")
-        kept = kept.selectExpr(*_KEYS, "n_matches", "posexplode(recent) AS (age, played)").selectExpr(
-            *_KEYS, "played.*", "if(age = 0, n_matches, 0) AS counts_for"
-        )
-        if changes.outgoing is None:
-            return kept
-        rebuilt = team_rows(changes.outgoing).select(*_KEYS).distinct()
-        surviving = self._ledger.read().join(changes.outgoing.select("game_id"), "game_id", "left_anti")
-        history = lookup(_counted_once(surviving), rebuilt, _KEYS, "left_semi")
-        return kept.join(rebuilt, _KEYS, "left_anti").unionByName(history)
-
-    def _summarize(self, sides: DataFrame) -> DataFrame:
-        counts = sides.groupBy(*_KEYS).agg(F.sum("counts_for").alias("n_matches"))
+        return self.output.read().where("n_matches > 0")
+
+    def write_batch(self, teams: DataFrame, name: str, read_log: Callable[[], DataFrame]) -> None:
+        """Write the form of the teams that a micro-batch changed."""
+        teams, measured = materialize_measuring(teams, n_short="count_if(is_short)")
+        if measured["n_short"]:
+            looked_up = self._looked_up(teams.where("is_short").select("key", "n_entries"), read_log())
+            teams = teams.where("NOT is_short").drop("is_short").unionByName(looked_up)
+        self.output.write(self._form(teams), name)
+
+    def _looked_up(self, teams: DataFrame, log: DataFrame) -> DataFrame:
+        theirs = lookup(_by_team(log), teams.select("key"), ["key"], "left_semi")
+        counting = theirs.groupBy("key", "entry").agg(F.sum("sign").alias("net")).where("net > 0")
+        latest = top_per_key(counting, ["key"], ["entry"], max(self._windows), "age", last=True).groupBy("key")
+        return teams.join(latest.agg(F.expr("sort_array(collect_list(entry), false) AS entries")), "key", "left")
+
+    def _form(self, teams: DataFrame) -> DataFrame:
         inputs = form_inputs(self._windows)
-        means = {name: f"avg(if(age <= {size}, {source}, NULL))" for name, (source, size) in inputs.items()}
-        latest = {"last_game_id": "recent[0].game_id", "last_date": "recent[0].date"}
+        figures = {f"last_{name}": f"max(if(age = 0, {name}, NULL))" for name in ("game_id", "date")}
+        figures |= {name: f"avg(if(age < {size}, {source}, NULL))" for name, (source, size) in inputs.items()}
         return (
-            top_per_key(sides, _KEYS, ["date", "game_id"], max(self._windows), "age", last=True)
-            .groupBy(*_KEYS)
-            .agg(
-                F.expr(f"sort_array(collect_list({sql.struct(_MATCH_FIELDS)}), false) AS recent"),
-                F.expr(f"{sql.struct(means)} AS means"),
-            )
-            .join(counts, _KEYS)
-            .selectExpr(*_KEYS, "n_matches", *sql.named(latest), "means.*", "recent")
+            teams.selectExpr("key", "n_entries AS n_matches", "posexplode_outer(entries) AS (age, entry)")
+            .select("*", F.inline(F.array(content_of("entry", StructType.fromDDL(_SIDE)))))
+            .groupBy("key", "n_matches")
+            .agg(F.expr(f"{sql.struct(figures)} AS figures"))
+            .selectExpr(f"inline(array(from_json(key, '{_TEAM}')))", "n_matches", "figures.*")
         )
 
 
-def _counted_once(matches: DataFrame) -> DataFrame:
-    return team_rows(matches).selectExpr(*_KEYS, *_MATCH_FIELDS, "1L AS counts_for")
+def _by_team(changes: DataFrame) -> DataFrame:
+    key, side = F.to_json(F.struct(*TEAM_AT_VENUE)), entry("date", "game_id", StructType.fromDDL(_SIDE))
+    return team_rows(changes).select(key.alias("key"), side.alias("entry"), "sign")

@@ -5,65 +5,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchform.features.timeline import ranked_weeks
+from matchform.functions import sql
 from matchform.functions.dates import week_start
 from matchform.ingest.feed import DELIVERY_ORDER, accepted
-from matchform.operators.lookup import lookup, total_bytes
-from matchform.sources.scratch import materialize_measuring
-from matchform.streaming.ledger import Changes
+from matchform.sources.scratch import materialize
+from matchform.streaming.ledger import version_changes
 from matchform.streaming.runner import start
+from matchform.streaming.upserts import UpsertTable
 from matchform.workspace import Workspace
 
 _WEEK = ("league", "week_start")
 
+_COUNTED = {
+    "league": "league",
+    "week_start": week_start("date"),
+    "goals": "coalesce(home_goals, 0) + coalesce(away_goals, 0)",
+    "xg": "coalesce(home_xg, 0) + coalesce(away_xg, 0)",
+    "n_xg": "int(home_xg IS NOT NULL) + int(away_xg IS NOT NULL)",
+}
+
 
 class WeeklyTotals:
     """One row per league and Monday-to-Sunday week, over the latest version of each match.
 
-    A batch adds up afresh the weeks that gain or lose a match, from a copy of the ledger in buckets by week.
-    Subtracting old versions instead would let floating-point error build up.
+    A week's state is its running sums, from which a corrected version is subtracted again. xG is summed in decimals,
+    so that this leaves no trace; only a value too large for them is summed in floating point.
     """
 
     def __init__(self, workspace: Workspace):
         self._checkpoint = workspace.checkpoint("weekly_totals")
-        self._ledger = workspace.state("weekly_totals/matches", ["game_id"])
-        self._by_week = workspace.state("weekly_totals/matches_by_week", _WEEK)
-        self._totals = workspace.state("weekly_totals/current", _WEEK)
+        self.output = UpsertTable(workspace.table("weekly_totals"), _WEEK)
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start following the feed."""
-        return start(feed, self._checkpoint, self.write_batch, every)
+        deliveries = accepted(feed).selectExpr("game_id", *DELIVERY_ORDER, *sql.named(_COUNTED))
+        changes = version_changes(deliveries, list(_COUNTED), latest_wins=True)
+        xg = "double(coalesce(sum(exact), 0)) + sum(if(exact IS NULL, sign * xg, 0))"
+        totals = changes.selectExpr("*", "try_cast(sign * xg AS DECIMAL(28, 18)) AS exact").groupBy(*_WEEK).agg(
+            F.expr("sum(sign) AS n_matches"),
+            F.expr("sum(sign * goals) AS total_goals"),
+            F.expr(f"try_divide({xg}, sum(sign * n_xg)) AS mean_xg"),
+        )
+        return start(totals, self._checkpoint, self.write_batch, every, output_mode="update")
 
     def read(self) -> DataFrame:
         """The current totals. Gameweeks are numbered here, so that a late week rewrites no other row."""
-        return ranked_weeks(self._totals.read()).select(*_WEEK, "gameweek", "n_matches", "total_goals", "mean_xg")
-
-    def write_batch(self, batch: DataFrame, name: str) -> None:
-        """Update the weeks that a micro-batch concerns."""
-        deliveries = accepted(batch).selectExpr(
-            "game_id",
-            *DELIVERY_ORDER,
-            "league",
-            f"{week_start('date')} AS week_start",
-            "coalesce(home_goals, 0) + coalesce(away_goals, 0) AS goals",
-            "home_xg",
-            "away_xg",
-        )
-        changes = Changes.of(self._ledger, deliveries, latest_wins=True)
-        changes.apply_to(self._by_week, name)
-        if not self._totals.exists():
-            self._totals.append(_add_up(changes.incoming), name)
-        elif not changes.is_empty:
-            weeks = changes.touched.select(*_WEEK).distinct()
-            weeks, measured = materialize_measuring(weeks, n_bytes=total_bytes(weeks))
-            counted = lookup(self._by_week.near(weeks), weeks, _WEEK, "left_semi", measured["n_bytes"])
-            self._totals.merge(_add_up(counted), _WEEK, replacing=weeks, batch=name)
-        changes.record()
-
+        weeks = ranked_weeks(self.output.read().where("n_matches > 0"))
+        return weeks.select(*_WEEK, "gameweek", "n_matches", "total_goals", "mean_xg")
 
-def _add_up(matches: DataFrame) -> DataFrame:
-    xg = "sum(coalesce(home_xg, 0) + coalesce(away_xg, 0))"
-    return matches.groupBy(*_WEEK).agg(
-        F.count("*").alias("n_matches"),
-        F.sum("goals").alias("total_goals"),
-        F.expr(f"try_divide({xg}, count(home_xg) + count(away_xg)) AS mean_xg"),
-    )
+    def write_batch(self, totals: DataFrame, name: str) -> None:
+        """Write the weeks that a micro-batch changed."""
+        self.output.write(materialize(totals), name)

@@ -1,7 +1,5 @@
 """Where the jobs keep their outputs."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import SparkSession
 
 from matchform.ingest.store import MatchStore
@@ -9,7 +7,6 @@ from matchform.models.run_report import checked_run_id
 from matchform.sources.export import CsvExport
 from matchform.sources.scratch import scratch_folder
 from matchform.sources.splits import by_season
-from matchform.sources.state import StateTable
 from matchform.sources.table import Table
 
 
@@ -40,10 +37,6 @@ class Workspace:
         split = by_season(dated_by) if dated_by and self._incremental else None
         return Table(self.spark, f"{self.folder}/{name}", split)
 
-    def state(self, name: str, keys: Sequence[str]) -> StateTable:
-        """A table that a stream looks up and updates by these keys."""
-        return StateTable(self.spark, f"{self.folder}/{name}", keys)
-
     def report(self, name: str) -> Table:
         """The latest report of some kind."""
         return self.table(f"reports/{name}")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from matchform.settings import BROADCAST_BYTES, GROUP_CELLS, SLICE_ROWS
+from matchform.settings import BROADCAST_BYTES, GROUP_CELLS, SLICE_ROWS, STATE_ROWS
 from matchform.workspace import Workspace
 from tests import made_up
 from tests.helpers import session_settings
@@ -69,7 +69,7 @@ def workspace(spark, tmp_path):
 @pytest.fixture
 def small_tasks(spark):
     """Limits so low that a few dozen rows make a hot key and a large group."""
-    with session_settings(spark, {SLICE_ROWS.key: 24, GROUP_CELLS.key: 400}):
+    with session_settings(spark, {SLICE_ROWS.key: 24, STATE_ROWS.key: 24, GROUP_CELLS.key: 400}):
         yield
 
 

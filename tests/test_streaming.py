@@ -1,6 +1,9 @@
-"""Batch boundaries, arrival order and restarts do not change what the streams keep."""
+"""Batch boundaries, arrival order and restarts do not change what the streams keep, and a batch touches little."""
 
-from datetime import date
+import random
+from collections import Counter
+from datetime import date, datetime, timedelta
+from itertools import count
 from pathlib import Path
 from unittest import mock
 
@@ -9,15 +12,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchform.ingest.feed import rejected
-from matchform.settings import STATE_BUCKETS
+from matchform.session import RECOMMENDED_SETTINGS
+from matchform.settings import STATE_ROWS
 from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES
 from matchform.sources.scratch import shared_folder
 from matchform.sources.table import Table
 from matchform.streaming.feed_quality import FeedQuality
 from matchform.streaming.ingest import ContinuousIngest
-from matchform.streaming.ledger import Changes
+from matchform.streaming.latest_few import Tally
 from matchform.streaming.live_odds import LiveOdds
-from matchform.streaming.runner import start
+from matchform.streaming.runner import Relay, start
 from matchform.streaming.team_form import TeamForm
 from matchform.streaming.weekly_totals import WeeklyTotals
 from tests import made_up
@@ -35,9 +39,7 @@ JOBS = {
 
 
 def crash_after_writing(job):
-    """Fail a micro-batch when its table is already written but it has not been recorded as done."""
-    if job is not FeedQuality:
-        return mock.patch.object(Changes, "record", side_effect=OSError)
+    """Fail a micro-batch when its state and its table are already written but it has not been recorded as done."""
     write_batch = job.write_batch
 
     def write_and_fail(*arguments):
@@ -60,7 +62,9 @@ def test_shuffled_batches_and_a_crash_give_the_batch_result(spark, crowded_dir,
 
     def run():
         streams = [table.stream(spark, str(tmp_path), files_per_batch=1) for table in tables]
-        job(workspace).start(*streams).awaitTermination()
+        # The busy team outgrows this limit in the second batch.
+        with session_settings(spark, {STATE_ROWS.key: 200}):
+            job(workspace).start(*streams).awaitTermination()
 
     scratch_before = set(Path(shared_folder(spark)).iterdir())
     land(0)
@@ -85,79 +89,124 @@ def test_a_stream_that_starts_afresh_does_not_reuse_batch_names(spark, crowded_d
     assert len(set(names)) == 2
 
 
-def batch_of(spark, folder, *deliveries):
-    return MATCH_FEED.read(spark, made_up.write_tables(folder, match_feed=list(deliveries)))
+@pytest.fixture
+def poll(spark, tmp_path):
+    """Lands deliveries and requests as one more file each, and has a job work them off."""
+    numbers = count()
 
+    def land_and_run(job, deliveries, requests=()):
+        tables = {MATCH_FEED.name: (MATCH_FEED, deliveries)}
+        if isinstance(job, LiveOdds):
+            tables[FIXTURES.name] = FIXTURES, list(requests)
+        for table, rows in tables.values():
+            made_up.write_rows(Path(table.path(tmp_path), f"{next(numbers)}.parquet"), table, rows)
+        running = job.start(*(table.stream(spark, str(tmp_path)) for table, _ in tables.values()))
+        running.awaitTermination()
+        return running
 
-def test_a_correction_empties_the_week_it_leaves(spark, workspace, tmp_path):
+    return land_and_run
+
+
+def test_a_correction_empties_the_week_it_leaves(workspace, poll):
     job = WeeklyTotals(workspace)
-    first = [delivery(1, "2024-09-09", match(1, "2024-09-01")), delivery(2, "2024-09-09", match(2, "2024-09-08"))]
-    job.write_batch(batch_of(spark, tmp_path / "1", *first), "1")
-    corrected = delivery(3, "2024-09-16", match(1, "2024-09-02", home_goals=5))
-    job.write_batch(batch_of(spark, tmp_path / "2", corrected), "2")
-    assert tuples(job.read().select("gameweek", "n_matches", "total_goals")) == [(1, 2, 8)]
+    wrong, other = match(1, "2024-09-01"), match(2, "2024-09-08", home_xg=1e9 + 0.1)
+    poll(job, [delivery(1, "2024-09-09", wrong), delivery(2, "2024-09-09", other)])
+    corrected = match(1, "2024-09-02", home_goals=5), match(2, "2024-09-08")
+    poll(job, [delivery(3 + place, "2024-09-16", row) for place, row in enumerate(corrected)])
+    assert tuples(job.read().select("gameweek", "n_matches", "total_goals", "mean_xg")) == [(1, 2, 8, 1.0)]
+    job.output.compact()
+    assert len(job.output.table.folders()) == 1 and tuples(job.read().select("n_matches")) == [(2,)]
 
 
-def test_an_earlier_delivery_withdraws_a_misnamed_team(spark, workspace, tmp_path):
+def test_an_earlier_delivery_withdraws_a_misnamed_team(workspace, poll):
     job = TeamForm(workspace)
-    misnamed = batch_of(spark, tmp_path / "1", delivery(2, "2024-09-09", match(1, "2024-09-01", home="Typo")))
-    job.write_batch(misnamed, "1")
-    earlier = batch_of(spark, tmp_path / "2", delivery(1, "2024-09-02", match(1, "2024-09-01")))
-    for name in ("2", "a replay under another name"):
-        job.write_batch(earlier, name)
+    poll(job, [delivery(1, "2024-09-09 00:00:00.000001", match(-1, "2024-09-01", home="Typo"))])
+    for _ in range(2):
+        poll(job, [delivery(2, "2024-09-09", match(-1, "2024-09-01"))])
         assert sorted(tuples(job.read().select("team", "n_matches"))) == [("A", 1), ("B", 1)]
 
 
-def rows_in(files):
-    return sum(pq.read_metadata(file).num_rows for file in files)
+def test_form_is_right_when_more_matches_are_withdrawn_than_the_state_holds(workspace, poll, tmp_path):
+    job = TeamForm(workspace)
+    matches = [match(n, datetime(2024, 1, 1) + timedelta(days=n), home_xg=n) for n in range(60)]
+    poll(job, [delivery(100 + row["game_id"], "2024-09-09", row) for row in matches])
+    poll(job, [delivery(row["game_id"], "2024-09-02", row | {"home_team": "C"}) for row in matches[20:]])
+    assert_same_rows(job.read(), defined("stream_team_form", str(tmp_path)))
 
 
-@pytest.mark.parametrize("job", [ContinuousIngest, TeamForm, WeeklyTotals, LiveOdds])
-def test_one_match_after_a_long_history_touches_little_of_it(spark, workspace, tmp_path, job):
-    def land(part, numbers):
-        matches = [match(n, f"2024-09-{10 + n % 21}", f"H{n % 7}", f"A{n % 5}", league=f"L{n % 150}") for n in numbers]
-        asked = [m | {"fixture_id": m["game_id"], "match_date": m["date"], "requested_at": m["date"]} for m in matches]
-        deliveries = [delivery(m["game_id"], "2024-10-01", m) for m in matches]
-        made_up.write_rows(Path(MATCH_FEED.path(tmp_path), f"{part}.parquet"), MATCH_FEED, deliveries)
-        made_up.write_rows(Path(FIXTURES.path(tmp_path), f"{part}.parquet"), FIXTURES, asked)
-        tables = [MATCH_FEED, FIXTURES] if job is LiveOdds else [MATCH_FEED]
-        with session_settings(spark, {STATE_BUCKETS.key: 40}):
-            job(workspace).start(*(table.stream(spark, str(tmp_path)) for table in tables)).awaitTermination()
-        return set(Path(workspace.folder).rglob("*.parquet"))
+def test_tallies_add_up_alike_in_any_grouping():
+    chance = random.Random(0)
+    added = [f"{number:03d}" for number in range(200)]
+    changes = [(entry, 1) for entry in added] + [(entry, -1) for entry in chance.sample(added, 60)]
+    live = sorted((entry for entry, times in Counter(entry for entry, _ in changes).items() if times == 1), reverse=True)
+    for size in (1, 7, 100):
+        chance.shuffle(changes)
+        singles = [(sign, "", [entry], [sign]) for entry, sign in changes]
+        total = Tally.total((Tally.total(singles[at : at + size], 20) for at in range(0, len(singles), size)), 20)
+        assert total.n_entries == 140 and total.entries == [entry for entry in live if entry > total.floor] != []
 
-    history = land(0, range(6000))
-    with mock.patch.object(Table, "_load", autospec=True, side_effect=Table._load) as load:
-        written = land(1, [6000]) - history
-    folders = {Path(table.path, folder) for (table, _, loaded), _ in load.call_args_list for folder in loaded}
-    assert 0 < rows_in(file for file in history if file.parent in folders) < rows_in(history) / 15
-    assert 0 < len(written) <= 4 and rows_in(written) < rows_in(history) / 40
+
+def rows_in(files):
+    return sum(pq.read_metadata(file).num_rows for file in files)
 
 
-def test_replaced_state_does_not_pile_up(spark, workspace):
-    def stored_versions():
-        return len(list(Path(workspace.folder).rglob("*.parquet")))
+@pytest.mark.parametrize("job", [ContinuousIngest, TeamForm, WeeklyTotals, LiveOdds])
+def test_a_poll_of_a_thousand_matches_reads_only_their_state(spark, workspace, poll, job):
+    def played(n):
+        return match(1000 * n, f"2024-09-{10 + n % 21}", f"H{n % 7}", f"A{n % 5}", league=f"L{n % 150}")
 
-    workspace.state("counts", ["id"]).append(spark.range(1).selectExpr("id", "0 AS n"))
-    table = workspace.state("counts", ["id"])
-    for n in range(1, 6):
-        table.merge(spark.range(1).selectExpr("id", f"{n} AS n"), ["id"])
-    # That of the earlier run, the current one, and the one before it for running readers.
-    assert stored_versions() == 3 and tuples(table.read()) == [(0, 5)]
+    def asked(n):
+        return played(n) | {"fixture_id": n, "match_date": datetime(2024, 11, 1), "requested_at": datetime(2024, 10, 9)}
 
+    def files():
+        return set(Path(workspace.folder).rglob("*.parquet"))
 
-def test_appends_to_a_bucket_are_compacted(spark, workspace):
-    table = workspace.state("counts", ["id"])
-    with mock.patch("matchform.sources.state.MAX_FOLDERS", 2):
-        for batch in ("1", "2", "3", "3"):
-            table.append(spark.range(1), batch)
-    assert len(table.folders()) == 1 and table.read().count() == 3
+    with session_settings(spark, RECOMMENDED_SETTINGS):
+        poll(job(workspace), [delivery(n, "2024-10-01", played(n)) for n in range(6000)], map(asked, range(6000)))
+        history = files()
+        # The poll repeats 999 matches and brings one new one.
+        with mock.patch.object(Table, "_load", autospec=True, side_effect=Table._load) as load:
+            running = poll(job(workspace), [delivery(-n, "2024-10-08", played(n)) for n in range(5001, 6001)])
+
+    queries = running if isinstance(running, Relay) else [running]
+    stores = [store for query in queries for store in query.lastProgress.stateOperators]
+    by_match, *by_team_or_week = sorted(stores, key=lambda store: -store.numRowsTotal)
+    # The store looks a key up once more when it is written, to keep count of its keys.
+    assert by_match.numRowsTotal == 6001 and 1000 <= by_match.customMetrics["rocksdbGetCount"] <= 2000
+    assert all(store.customMetrics["rocksdbGetCount"] <= 4 < store.numRowsTotal for store in by_team_or_week)
+    assert 0 < rows_in(files() - history) < 10
+    assert job is ContinuousIngest or not any(folders for (_, _, folders), _ in load.call_args_list)
+
+
+def test_the_ingest_stream_does_not_read_the_matches_stored_before_it(spark, workspace, poll, crowded_dir):
+    workspace.store.import_matches(STORED_MATCHES.read(spark, crowded_dir))
+    imported = {folder.removeprefix(f"{workspace.store.table.path}/") for folder in workspace.store.table.folders()}
+    stored_id, job = workspace.store.matches().first().game_id, ContinuousIngest(workspace)
+    poll(job, [])
+    with mock.patch.object(Table, "_load", autospec=True, side_effect=Table._load) as load:
+        poll(job, [delivery(n, "2024-09-09", match(n, "2024-09-01")) for n in (1, stored_id)])
+    assert not any(imported.intersection(folders) for (_, _, folders), _ in load.call_args_list)
+    assert tuples(job.read().select("game_id")) == [(1,)]
 
 
-def test_the_stream_and_the_batch_update_share_a_store(spark, workspace, tmp_path):
+def test_the_stream_and_the_batch_update_share_a_store(spark, workspace, poll, tmp_path):
     job, incomplete = ContinuousIngest(workspace), delivery(9, "2024-09-09", match(9, "2024-09-01", league=None))
-    first, second = (delivery(n, "2024-09-09", match(n, "2024-09-01")) for n in (1, 2))
-    job.write_batch(batch_of(spark, tmp_path / "1", first, incomplete), "1")
-    workspace.store.update(batch_of(spark, tmp_path / "2", second, incomplete), date(2025, 3, 15))
-    job.write_batch(batch_of(spark, tmp_path / "3", first, second, incomplete), "2")
-    assert dict(tuples(workspace.store.table.read().select("game_id", "origin"))) == {1: "streamed", 2: "inserted"}
+    first, second, third = (delivery(n, "2024-09-09", match(n, "2024-09-01", attendance=n)) for n in (1, 2, 3))
+    poll(job, [first, incomplete])
+    batch = MATCH_FEED.read(spark, made_up.write_tables(tmp_path / "batch", match_feed=[second, incomplete]))
+    workspace.store.update(batch, date(2025, 3, 15), widen=True)
+    poll(job, [first, second, third, incomplete])
+    stored = sorted(tuples(workspace.store.table.read().select("game_id", "origin", "attendance")))
+    assert stored == [(1, "streamed", None), (2, "inserted", 2), (3, "streamed", 3)]
     assert tuples(workspace.store.rejected.read().select("delivery_id")) == [(9,)]
+
+
+def test_both_queries_of_a_relay_run_side_by_side_until_stopped(spark, workspace, crowded_dir):
+    job = TeamForm(workspace)
+    relay = job.start(MATCH_FEED.stream(spark, crowded_dir), every="100 milliseconds")
+    for query in relay:
+        query.processAllAvailable()
+    relay.following.stop()
+    relay.awaitTermination()
+    assert not relay.writing.isActive
+    assert_same_rows(job.read(), defined("stream_team_form", crowded_dir))
