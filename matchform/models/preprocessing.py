@@ -29,7 +29,7 @@ def feature_statistics(
     """
     quantiles = exact_quantiles if exact else approximate_quantiles
     training = quantiles(rows.where(IS_TRAIN), features, by, fill_with_median=True)
-    present = present_counts(rows.select(*by, *features), by)
+    present = present_counts(rows.select(*by, *map(sql.quoted, features)), by)
     fitted = {"median": "median", "q1": "q1", "q3": "q3", "scale": "if(q3 = q1, 1D, q3 - q1)"}
     return (
         present.where(present.column_name.isin(*features))
@@ -72,13 +72,14 @@ class Preprocessing:
 
     @property
     def outputs(self) -> list[str]:
-        """The names of the prepared columns."""
-        return [f"prepared_{name}" for name in self.features]
+        """The names of the prepared columns, which need no quoting."""
+        plain = (name if name.isascii() and name.isidentifier() else place for place, name in enumerate(self.features))
+        return [f"prepared_{name}" for name in plain]
 
     def stage(self) -> SQLTransformer:
         """The pipeline stage that adds the prepared columns. A filled cell is the median, so it scales to 0."""
         prepared = [
-            f"coalesce(({name} - {sql.double(median)}) / {sql.double(scale)}, 0D) AS {output}"
+            f"coalesce(({sql.quoted(name)} - {sql.double(median)}) / {sql.double(scale)}, 0D) AS {output}"
             for (name, (median, scale)), output in zip(self.features.items(), self.outputs)
         ]
         return SQLTransformer(statement=f"SELECT *, {', '.join(prepared)} FROM __THIS__")
@@ -103,7 +104,7 @@ class Design:
             rows = modeling.selectExpr("*", f"if({label} IS NULL, NULL, if({train_where}, 'train', 'test')) AS split")
         else:
             rows = with_split(modeling, label=label)
-        candidates = feature_columns(modeling)
+        candidates = feature_columns(rows.drop("fold"))
         preprocessing = Preprocessing.from_statistics(feature_statistics(rows, candidates, exact=exact), candidates)
         labelled = preprocessing.stage().transform(rows.where(f"{label} IS NOT NULL"))
         return cls(labelled, preprocessing, candidates, label)

@@ -20,9 +20,14 @@ def with_split(
     The draw is a hash of the match and team. Unlike ``randomSplit`` it gives the same answer under any
     partitioning, after a lost executor, and when other rows are added.
     """
-    split = f"if({label} IS NULL, NULL, if({_draw(seed)} % 100 < {test_percent}, 'test', 'train'))"
+    split = split_of(label, seed, test_percent)
     fold = f"if({IS_TRAIN}, CAST(1 + {_draw(seed + 1)} % {N_FOLDS} AS INT), NULL)"
-    return rows.selectExpr("*", f"{split} AS split").selectExpr("*", f"{fold} AS fold")
+    return rows.drop("split", "fold").selectExpr("*", f"{split} AS split").selectExpr("*", f"{fold} AS fold")
+
+
+def split_of(label: str, seed: int = SPLIT_SEED, test_percent: int = TEST_PERCENT) -> str:
+    """The expression for a row's split, given that for its label."""
+    return f"if({label} IS NULL, NULL, if({_draw(seed)} % 100 < {test_percent}, 'test', 'train'))"
 
 
 def _draw(seed: int) -> str:

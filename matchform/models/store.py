@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
+from matchform.functions import sql
 from matchform.schema import LABEL
 from matchform.sources.files import OwnFolder
 from matchform.sources.table import Versions
@@ -13,7 +14,7 @@ from matchform.sources.table import Versions
 
 @dataclass(frozen=True)
 class XgModel:
-    """An MLlib pipeline of built-in stages that leads from raw features to ``output``, an estimate of ``label``."""
+    """An MLlib pipeline that leads from raw features to ``output``, an estimate of ``label``."""
 
     pipeline: PipelineModel
     output: str
@@ -43,4 +44,6 @@ class XgModel:
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the predicted xG, unclipped, as the column ``name``."""
-        return self.pipeline.transform(rows).selectExpr(*rows.columns, f"{self.output} AS {name}")
+        # The stages add working columns, which may have the names of some that the rows already had.
+        scored = self.pipeline.transform(rows.selectExpr("*", "struct(*) AS _given"))
+        return scored.selectExpr("_given.*", f"{self.output} AS {name}")

@@ -45,6 +45,44 @@ class TreeSettings:
     seed: int = 42
 
 
+def forest_learner(settings: TreeSettings, label: str, output: str) -> RandomForestRegressor:
+    """Trees on bootstrap samples, with every feature open to every split."""
+    return RandomForestRegressor(
+        numTrees=settings.n_trees,
+        maxDepth=settings.forest_depth,
+        maxBins=settings.forest_bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        **_common(settings, label, output),
+    )
+
+
+def boosting_learner(settings: TreeSettings, label: str, output: str) -> GBTRegressor:
+    """Shallow trees, each fitted to the squared-error residuals of those before it."""
+    return GBTRegressor(
+        maxIter=settings.n_stages,
+        maxDepth=settings.boosting_depth,
+        maxBins=settings.boosting_bins,
+        stepSize=settings.learning_rate,
+        **_common(settings, label, output),
+    )
+
+
+def _common(settings: TreeSettings, label: str, output: str) -> dict[str, object]:
+    return {"labelCol": label, "predictionCol": output, "featureSubsetStrategy": "all", "seed": settings.seed}
+
+
+LEARNERS = {"forest": forest_learner, "boosting": boosting_learner}
+
+
+def arranged_vectors(train: DataFrame, n_rows: int, label: str) -> DataFrame:
+    """The label and ``features`` of some training rows, ready for the learners."""
+    # Arranged by key, the rows get the same bootstrap draws however the input was laid out.
+    arranged = train.repartition(training_tasks(n_rows), *SIDE_KEY).sortWithinPartitions(*SIDE_KEY)
+    # The learners run hundreds of short stages. From a checkpoint, none of them ships the SQL plan, and
+    # a lost executor's rows are read again instead of recomputed.
+    return checkpoint(arranged.select(label, "features"))
+
+
 class TreeModels:
     """A design's training rows as vectors, ready for both tree learners."""
 
@@ -52,32 +90,16 @@ class TreeModels:
         self.design = design
         self.settings = settings
         self.assembler = VectorAssembler(inputCols=design.preprocessing.outputs, outputCol="features")
-        n_tasks = training_tasks(design.preprocessing.n_train)
-        # Arranged by key, the rows get the same bootstrap draws however the input was laid out.
-        arranged = design.train.repartition(n_tasks, *SIDE_KEY).sortWithinPartitions(*SIDE_KEY)
-        # The learners run hundreds of short stages. From a checkpoint, none of them ships the SQL plan, and
-        # a lost executor's rows are read again instead of recomputed.
-        self._rows = checkpoint(self.assembler.transform(arranged).select(design.label, "features"))
+        vectors = self.assembler.transform(design.train)
+        self._rows = arranged_vectors(vectors, design.preprocessing.n_train, design.label)
 
     def forest(self, output: str) -> RandomForestRegressionModel:
-        """Trees on bootstrap samples, with every feature open to every split."""
-        return RandomForestRegressor(
-            numTrees=self.settings.n_trees,
-            maxDepth=self.settings.forest_depth,
-            maxBins=self.settings.forest_bins,
-            minInstancesPerNode=self.settings.min_leaf_rows,
-            **self._common(output),
-        ).fit(self._rows)
+        """The fitted ``forest_learner``."""
+        return forest_learner(self.settings, self.design.label, output).fit(self._rows)
 
     def boosting(self, output: str) -> GBTRegressionModel:
-        """Shallow trees, each fitted to the squared-error residuals of those before it."""
-        return GBTRegressor(
-            maxIter=self.settings.n_stages,
-            maxDepth=self.settings.boosting_depth,
-            maxBins=self.settings.boosting_bins,
-            stepSize=self.settings.learning_rate,
-            **self._common(output),
-        ).fit(self._rows)
+        """The fitted ``boosting_learner``."""
+        return boosting_learner(self.settings, self.design.label, output).fit(self._rows)
 
     def with_preprocessing(self, model: TreeModel) -> XgModel:
         """A fitted learner as a model that scores raw feature rows."""
@@ -93,11 +115,3 @@ class TreeModels:
             records += [(name, *share, rank) for rank, share in enumerate(ranked, start=1)]
         columns = "model STRING, feature STRING, importance DOUBLE, importance_rank INT"
         return small_table(self._rows.sparkSession, records, columns)
-
-    def _common(self, output: str) -> dict[str, object]:
-        return {
-            "labelCol": self.design.label,
-            "predictionCol": output,
-            "featureSubsetStrategy": "all",
-            "seed": self.settings.seed,
-        }
