@@ -1,12 +1,17 @@
-"""Loading CSV match exports, and making a clean copy of matches."""
+"""Loading CSV exports and old polls, and the tables derived from matches alone."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from matchform.concurrency import together
+from matchform.functions.numeric import null_non_finite
 from matchform.ingest.cleaning import clean_matches
+from matchform.ingest.feed import without_empty_extras
+from matchform.ingest.versions import version_history
 from matchform.schema import MATCH_COLUMNS
 from matchform.sources.match_csv import parse_lines
 from matchform.sources.scratch import materialize
+from matchform.sources.undeclared_csv import infer_and_load
 from matchform.workspace import Workspace
 
 
@@ -21,6 +26,41 @@ def load_csv_lines(workspace: Workspace, lines: DataFrame) -> tuple[DataFrame, D
     return good, bad
 
 
+def load_undeclared_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
+    """Write CSV lines as one table of inferred types and set the skipped ones aside. Returns the report on the types."""
+    found = infer_and_load(lines)
+    report, *_ = together(
+        workspace.spark,
+        lambda: workspace.report("csv_schema").replace(found.columns),
+        lambda: workspace.table("csv_rows").replace(found.rows),
+        lambda: workspace.table("csv_skipped_lines").replace(found.skipped),
+    )
+    return report
+
+
+def catch_up_by_year(workspace: Workspace, feed: DataFrame) -> dict[int, list[str]]:
+    """Add the feed's unseen matches to the store a calendar year of polls at a time, with all that each year delivers.
+
+    Returns the store's extra columns after each year.
+    """
+    years, extras = feed.select(F.year("fetched_at")).distinct(), {}
+    for (year,) in sorted(years.collect()):
+        polls = feed.where(f"fetched_at >= TIMESTAMP_NTZ '{year:04d}' AND fetched_at < TIMESTAMP_NTZ '{year + 1:04d}'")
+        workspace.store.catch_up(null_non_finite(without_empty_extras(polls)), widen=True)
+        extras[year] = workspace.store.extra_columns()
+    return extras
+
+
+def write_version_history(workspace: Workspace, feed: DataFrame) -> DataFrame:
+    """Write every version that the feed has shown of each match, and return them as read back."""
+    history, _ = together(
+        workspace.spark,
+        lambda: workspace.table("match_versions", dated_by="valid_from").replace(version_history(feed)),
+        lambda: workspace.store.set_aside(feed),
+    )
+    return history
+
+
 def write_clean_matches(workspace: Workspace, matches: DataFrame) -> DataFrame:
     """Write the clean matches, the respellings and the dropped rows. Returns what became of every match."""
     cleaning = clean_matches(matches)

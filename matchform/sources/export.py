@@ -1,29 +1,16 @@
-"""CSV folders for other tools, and reading a modeling table from one."""
+"""CSV folders for other tools."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.functions import sql
-from matchform.functions.numeric import finite
 from matchform.sources import files
 from matchform.sources.formats import CSV
 
-# The columns of a modeling table that are not doubles.
-MODELING_TYPES = {
-    "game_id": "BIGINT",
-    "is_home": "BOOLEAN",
-    "league": "STRING",
-    "team": "STRING",
-    "date": "TIMESTAMP_NTZ",
-    "opponent": "STRING",
-    "gameweek": "BIGINT",
-}
-
 
 class CsvExport:
     """A plain folder of CSV files that holds the latest export and nothing else, for any CSV reader.
 
-    A new export is written next to the folder and swapped in once it is complete. The one before it is kept under
-    ``_earlier`` beside the folder, where it can be fetched back from.
+    A new export is written next to the folder and swapped in once it is complete. Every replaced one is kept under
+    ``_earlier`` beside the folder, until a retention job removes it.
     """
 
     def __init__(self, spark: SparkSession, parent: str, name: str):
@@ -44,21 +31,7 @@ class CsvExport:
             beside.remove()
         return CSV.reader(self.spark).schema(rows.schema).load(self.path)
 
-
-def read_modeling_csv(spark: SparkSession, path: str, needed: tuple[str, ...] = ()) -> DataFrame:
-    """The columns that the header names, typed by name, with empty fields and non-finite numbers as nulls.
-
-    ``path`` is a file, or a folder of files with one header. It is an error if a ``needed`` column is absent.
-    """
-    if not files.exists(spark, path):
-        raise FileNotFoundError(f"There is no modeling CSV at {path}")
-    fields = CSV.reader(spark).option("enforceSchema", False).load(path)
-    if absent := [name for name in needed if name not in fields.columns]:
-        raise ValueError(f"The modeling CSV at {path} lacks the columns {absent}")
-    return fields.selectExpr(*(f"{_typed(name)} AS {sql.quoted(name)}" for name in fields.columns))
-
-
-def _typed(name: str) -> str:
-    if name in MODELING_TYPES:
-        return f"CAST({name} AS {MODELING_TYPES[name]})"
-    return finite(f"CAST(nullif({sql.quoted(name)}, '') AS DOUBLE)")
+    def earlier_folders(self) -> list[str]:
+        """The folders of replaced or unfinished exports, which a retention job may remove while none is running."""
+        names = files.names_in(self.spark, self._earlier, "*")
+        return [f"{self._earlier}/{name}" for name in names if name.rpartition("-")[0] == self._name]

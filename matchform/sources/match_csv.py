@@ -15,6 +15,7 @@ from matchform.operators.lookup import lookup
 from matchform.operators.ordered import OrderedGroups
 from matchform.operators.top import one_per_key
 from matchform.schema import MATCH_COLUMNS, MATCH_SCHEMA, METRIC_COLUMNS, REQUIRED_COLUMNS
+from matchform.sources.inference import DATE, DECIMAL
 from matchform.sources.scratch import materialize
 
 DEFAULT_LEAGUE = "default"
@@ -26,8 +27,6 @@ NON_FINITE_WORDS = ("NaN", "inf", "-inf")
 _FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
 _WELL_FORMED = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
 _INTEGER = r"\A[+-]?\d++(?:\.0)?\z"
-_DECIMAL = r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
-_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d(?: \d\d:\d\d:\d\d)?\z"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -54,13 +53,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     * ``incomplete``: no match id, league, date or team.
     """
     positions = sql.array(f"CAST(array_position(_names, {sql.text(name)}) AS INT)" for name in MATCH_COLUMNS)
-    headers = (
-        lines.where("line_no = 1")
-        .groupBy("file_name")
-        .agg(F.min("line").alias("line"))
-        .selectExpr("file_name", f"{_fields('line')} AS _names")
-        .selectExpr("file_name", "array_size(_names) AS _width", f"{positions} AS _positions")
-    )
+    headers = headers_of(lines).selectExpr("file_name", "array_size(_names) AS _width", f"{positions} AS _positions")
     kept = [sql.quoted(name) for name in lines.columns]
     unreadable = " OR ".join(f"(_text_{name} IS NOT NULL AND {name} IS NULL)" for name in MATCH_COLUMNS)
     incomplete = " OR ".join(f"{name} IS NULL" for name in REQUIRED_COLUMNS)
@@ -70,8 +63,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
     values = {f.name: finite(f.name) if isinstance(f.dataType, DoubleType) else f.name for f in MATCH_SCHEMA}
     return (
-        lookup(_on_all_cores(lines.where("line_no != 1")), headers, ["file_name"])
-        .selectExpr("*", f"{_fields('line')} AS _fields")
+        lookup(on_all_cores(lines.where("line_no != 1")), headers, ["file_name"])
+        .selectExpr("*", f"{fields_of('line')} AS _fields")
         .selectExpr(*kept, "array_size(_fields) = _width AS _fits", f"{_texts()} AS _texts")
         .selectExpr(*kept, "_fits", *(f"get(_texts, {i}) AS _text_{name}" for i, name in enumerate(MATCH_COLUMNS)))
         .selectExpr("*", *(f"{_typed(field)} AS {field.name}" for field in MATCH_SCHEMA))
@@ -85,13 +78,19 @@ def latest_exports(good_lines: DataFrame) -> DataFrame:
     return one_per_key(good_lines, ["game_id"], ["file_name", "line_no"]).select(*MATCH_COLUMNS)
 
 
-def _on_all_cores(lines: DataFrame) -> DataFrame:
+def headers_of(lines: DataFrame) -> DataFrame:
+    """Each file's first line as ``_header``, and its fields as ``_names``, which are null if its quoting is broken."""
+    first_lines = lines.where("line_no = 1").groupBy("file_name").agg(F.min("line").alias("_header"))
+    return first_lines.selectExpr("*", f"{fields_of('_header')} AS _names")
+
+
+def on_all_cores(lines: DataFrame) -> DataFrame:
     """Text compresses so well that a table can have fewer partitions than its parsing is worth."""
     n_cores = lines.sparkSession.sparkContext.defaultParallelism
     return lines.repartition(n_cores, "file_name", "line_no") if lines.rdd.getNumPartitions() < n_cores else lines
 
 
-def _fields(line: str) -> str:
+def fields_of(line: str) -> str:
     """The unquoted fields of a line, or null if its quoting is broken."""
     raw = f"regexp_extract_all(concat(',', {line}), {sql.text(f',({_FIELD})')}, 1)"
     unquoted = """if(startswith(field, '"'), replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
@@ -118,9 +117,9 @@ def _typed(field: StructField) -> str:
         case LongType():
             pattern, value = _INTEGER, f"substring_index({text}, '.', 1)"
         case DoubleType():
-            pattern, value = _DECIMAL, text
+            pattern, value = DECIMAL, text
         case TimestampNTZType():
-            pattern, value = _DATE, text
+            pattern, value = DATE, text
         case _:
             return text
     return f"if({text} RLIKE {sql.text(pattern)}, try_cast({value} AS {field.dataType.simpleString()}), NULL)"
