@@ -4,15 +4,23 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchform.functions import sql
 from matchform.functions.dates import season_label, season_of
 from matchform.ingest import audit
-from matchform.ingest.feed import rejected, unseen_matches, with_unseen_deliveries
-from matchform.jobs.loading import load_csv_lines, write_clean_matches
+from matchform.ingest.feed import accepted, extra_columns, in_seasons, rejected, unseen_matches, with_unseen_deliveries
+from matchform.jobs.loading import (
+    catch_up_by_year,
+    load_csv_lines,
+    load_undeclared_lines,
+    write_clean_matches,
+    write_version_history,
+)
 from matchform.plans.inputs import RUN_DATE, workspace_with_matches
 from matchform.schema import MATCH_COLUMNS, REQUIRED_COLUMNS
 from matchform.sources.landed import MATCH_CSV_LINES, MATCH_FEED, STORED_MATCHES
+from matchform.sources.scratch import small_table
 from matchform.workspace import Workspace
 
 SCHEDULE = (date(2023, 9, 1), date(2024, 4, 1), date(2024, 11, 2), RUN_DATE)
@@ -55,9 +63,27 @@ def append_matches(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE
     return Workspace.temporary(spark).table("matches_and_deliveries").replace(widened)
 
 
+def evolve_match_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after it has taken on the feed year by year, with each row's batch and the extra columns by then."""
+    workspace, feed = workspace_with_matches(spark, data_dir), MATCH_FEED.read_as_landed(spark, data_dir)
+    widths = [(year, len(extras)) for year, extras in catch_up_by_year(workspace, feed).items()]
+    widths = small_table(spark, widths, "batch_year INT, n_extra_columns INT")
+    stored = workspace.store.table.read().unionByName(feed.limit(0), allowMissingColumns=True)
+    dated = stored.withColumn("batch_year", F.year("fetched_at")).join(F.broadcast(widths), "batch_year", "left")
+    extras = map(sql.quoted, extra_columns(feed))
+    return dated.selectExpr(*MATCH_COLUMNS, *extras, "batch_year", "coalesce(n_extra_columns, 0) AS n_extra_columns")
+
+
+def match_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each match in the feed, with the times between which the provider showed it."""
+    return write_version_history(Workspace.temporary(spark), MATCH_FEED.read(spark, data_dir))
+
+
 def new_matches(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """A dry run of the update: the matches it would append, and the delivery each would come from."""
-    return unseen_matches(MATCH_FEED.read(spark, data_dir), STORED_MATCHES.read(spark, data_dir), season_of(run_date))
+    season = season_of(run_date)
+    deliveries = in_seasons(accepted(MATCH_FEED.read(spark, data_dir)), season, season)
+    return unseen_matches(deliveries, STORED_MATCHES.read(spark, data_dir), season)
 
 
 def rejected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +99,11 @@ def load_match_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.select("line_id", "file_name", "line_no", "status", *MATCH_COLUMNS)
 
 
+def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type of each column of each CSV export, in its file and over all files, from the values alone."""
+    return load_undeclared_lines(Workspace.temporary(spark), MATCH_CSV_LINES.read(spark, data_dir))
+
+
 def export_matches_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored matches as read back from a CSV export."""
     return Workspace.temporary(spark).export("matches").replace(STORED_MATCHES.read(spark, data_dir))

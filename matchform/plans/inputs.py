@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.features.modeling import modeling_table
 from matchform.features.sides import team_rows
+from matchform.functions.dates import season_label
+from matchform.ingest.feed import accepted, extra_columns, latest_versions
 from matchform.jobs.loading import load_csv_lines
-from matchform.sources.landed import MATCH_CSV_LINES, STORED_MATCHES
+from matchform.schema import MATCH_COLUMNS
+from matchform.sources.landed import MATCH_CSV_LINES, MATCH_FEED, STORED_MATCHES
 from matchform.sources.match_csv import latest_exports
 from matchform.sources.scratch import materialize
 from matchform.workspace import Workspace
@@ -32,6 +35,15 @@ def modeling_of_csv_lines(workspace: Workspace, data_dir: str) -> DataFrame:
     return modeling_table(materialize(latest_exports(good)))
 
 
+def modeling_of_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modeling table of the feed's latest versions, with all else that their deliveries say, and their season."""
+    feed = MATCH_FEED.read(spark, data_dir)
+    extras = extra_columns(feed)
+    latest = materialize(latest_versions(accepted(feed, extras)))
+    delivered = latest.selectExpr("game_id", "fetched_at", *extras, f"{season_label('date')} AS season")
+    return modeling_table(latest.select(*MATCH_COLUMNS)).join(delivered, "game_id")
+
+
 def workspace_with_matches(spark: SparkSession, data_dir: str) -> Workspace:
     """A temporary workspace whose match table starts from the stored matches."""
     workspace = Workspace.temporary(spark)

@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.concurrency import together
 from matchform.features.modeling import by_window_size
+from matchform.jobs.exact_trees import train_deep_forest, train_exact_boosting
 from matchform.jobs.refresh import run_id_of
+from matchform.jobs.selection import select_and_save
 from matchform.jobs.training import MATCH_MODEL, train_and_compare, train_by_league, train_from_csv
+from matchform.jobs.undeclared import model_undeclared_csv
 from matchform.models.evaluation import form_forecast_errors, held_out_predictions, leakage_errors, pairing_errors
 from matchform.models.grouped import walk_forward_errors
 from matchform.models.linear import LinearModels
 from matchform.models.preprocessing import Design, feature_statistics
 from matchform.models.run_report import read_report, report_figures
+from matchform.models.selection import usual_candidates
 from matchform.models.split import with_split
 from matchform.models.store import XgModel
 from matchform.models.suite import BASE_MODELS, MODEL_NAMES, ModelSuite
@@ -18,6 +22,7 @@ from matchform.models.trees import TreeModels, TreeSettings
 from matchform.plans.inputs import (
     RUN_DATE,
     modeling_of_csv_lines,
+    modeling_of_feed,
     stored_sides,
     workspace_with_features,
     written_modeling,
@@ -100,6 +105,16 @@ def gradient_boosting(spark: SparkSession, data_dir: str, settings: TreeSettings
     return held_out_predictions(trees.design, trees.assembler, trees.boosting("predicted"))
 
 
+def boosting_trees(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Every node of boosting from the mean with exact splits, and the errors after each stage."""
+    return train_exact_boosting(workspace_with_features(spark, data_dir), settings)
+
+
+def forest_out_of_bag(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """Every labelled row under a fully grown forest: by the trees that sampled it, by the others, and by all."""
+    return train_deep_forest(workspace_with_features(spark, data_dir), settings)
+
+
 def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """The features ranked by how much the forest and the boosting model rely on them."""
     trees = TreeModels(_design(spark, data_dir), settings)
@@ -133,6 +148,19 @@ def train_from_modeling_csv(
     return train_from_csv(workspace, export.path, RUN_ID, label, settings)
 
 
+def model_undeclared_columns(spark: SparkSession, data_dir: str, label: str = LABEL) -> DataFrame:
+    """The kind and role of each column of a modeling CSV with the feed's extras, and the errors of a fit on it."""
+    workspace = Workspace.temporary(spark)
+    export = workspace.export("modeling")
+    export.replace(modeling_of_feed(spark, data_dir))
+    return model_undeclared_csv(workspace, export.path, label)
+
+
+def select_best_model(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """The cross-validation errors of the four base models, and the test error of the winner as saved and loaded."""
+    return select_and_save(workspace_with_features(spark, data_dir), usual_candidates(settings))
+
+
 def run_report(
     spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings(), run_id: str = RUN_ID
 ) -> DataFrame:

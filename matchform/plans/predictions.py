@@ -8,11 +8,12 @@ from matchform.concurrency import together
 from matchform.features.modeling import by_window_size, current_and_lagged, modeling_table
 from matchform.features.timeline import with_gameweek
 from matchform.functions.dates import season_of
+from matchform.jobs.exact_trees import explain, train_exact_forecaster
 from matchform.jobs.prediction import fixture_status, load_forecaster, rescore, write_answers, write_inputs
 from matchform.jobs.refresh import refresh
 from matchform.jobs.training import FORECAST_MODEL, train_forecaster
 from matchform.models.trees import TreeSettings
-from matchform.plans.inputs import RUN_DATE, written_modeling
+from matchform.plans.inputs import RUN_DATE, workspace_with_features, written_modeling
 from matchform.predictions import backtest, history, odds
 from matchform.predictions.season import season_outlook
 from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES
@@ -88,6 +89,13 @@ def predict_fixtures(spark: SparkSession, data_dir: str, settings: TreeSettings
     return _train_and_predict(Workspace.temporary(spark), data_dir, settings)
 
 
+def explain_predictions(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """The five features that move each scorable fixture's predicted xG most, under a freshly saved model."""
+    workspace = workspace_with_features(spark, data_dir)
+    train_exact_forecaster(workspace, settings)
+    return explain(workspace, FIXTURES.read(spark, data_dir))
+
+
 def rescore_from_modeling_csv(
     spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings(), run_date: date = RUN_DATE
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from matchform.features.extras import form_by_venue
-from matchform.jobs.checks import check_quality, diagnose, diagnose_csv
+from matchform.jobs.checks import check_drift, check_quality, diagnose, diagnose_csv
 from matchform.plans.features import modeling_table
 from matchform.plans.inputs import modeling_of_csv_lines, stored_sides, workspace_with_features
 from matchform.reports import completeness, diagnostics, outliers, quality, ratings, standings, teams
@@ -17,6 +17,9 @@ from matchform.workspace import Workspace
 # The spot check looks at the opening months of the first season.
 SPOT_CHECK_DATE = date(2014, 12, 1)
 
+# Drift is measured from the opening of the current season.
+DRIFT_CUT_OFF = date(2024, 8, 1)
+
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data checks on the modeling table, one row per statistic."""
@@ -42,6 +45,11 @@ def diagnose_modeling_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnose_csv(workspace, export.path)
 
 
+def feature_drift(spark: SparkSession, data_dir: str, cut_off: date = DRIFT_CUT_OFF) -> DataFrame:
+    """How far each feature and target has moved since the cut-off, per league and over all of them."""
+    return check_drift(workspace_with_features(spark, data_dir), cut_off)
+
+
 def dataset_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modeling table's size, time range and number of teams."""
     modeling = modeling_table(spark, data_dir)
