@@ -8,7 +8,7 @@ that the windows of a crowded one can be dealt over all the others by their own
 
 import math
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import batched, groupby
 from operator import itemgetter
 
 import numpy as np
@@ -36,6 +36,7 @@ BUCKETS_PER_PARTITION = 4
 
 # A bucket is crowded if it would receive this many times the mean number of words.
 CROWDING = 3
+BLOCKS_WEIGHED_TOGETHER = 256
 
 # A bucket settles copies whenever this many compressed bytes have arrived.
 FOLD_BYTES = 8 * 1024 * 1024
@@ -100,8 +101,9 @@ def _crowded_buckets(texts: DataFrame, routing: Routing) -> np.ndarray | None:
     """A bit for each bucket, set if it is crowded; none if no bucket is."""
 
     def weigh(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            _, n_words, buckets = routing.runs(Words(block, WHITE_SPACE_AS_BLANKS))
+        runs = (routing.runs(Words(block, WHITE_SPACE_AS_BLANKS))[1:] for block in text_blocks(batches))
+        for lot in batched(runs, BLOCKS_WEIGHED_TOGETHER):
+            n_words, buckets = map(np.concatenate, zip(*lot))
             used, members = np.unique(buckets, return_inverse=True)
             yield pa.record_batch({"bucket": used, "load": np.bincount(members, n_words).astype(np.int64)})
 
