@@ -2,13 +2,15 @@
 
 Each written character has a few readings, each with the probability that a writer would produce it that way. The
 Viterbi algorithm finds the readings that, together with a character language model of the corpus, are likeliest.
-Only words that show a disguise have more than one path, so only they are decoded.
+Whole texts are decoded. All paths meet again wherever three characters in a row have one reading each, so the
+stretches between such places are independent, and thousands of them advance together in arrays.
 """
 
 import math
-import re
 import string
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.documents import text_bytes
-from matchform.llm.text_arrays import BLOCK_BYTES, text_blocks
+from matchform.llm.text_arrays import BLOCK_BYTES, is_run_start, offsets, text_blocks
 from matchform.operators.arrow_tasks import Batches, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -29,10 +31,12 @@ LEETSPEAK = {
 }
 SPACERS = " .-_*"
 
-# Log probabilities of the channel: a sign for a letter, a needless spacer, a letter written once or yet again more.
+# Log probabilities of the channel: a sign for a letter, spacers between single characters and between longer parts
+# of a word, and a character written once more or yet again.
 SUBSTITUTED = math.log(0.1)
 SPACED = math.log(0.3)
-DOUBLED = math.log(0.1)
+SPLIT = math.log(0.003)
+DOUBLED = math.log(0.01)
 STRETCHED = math.log(0.7)
 
 # The model sees a to z, and these four classes for everything else.
@@ -41,9 +45,6 @@ SYMBOL_BITS = 5
 ORDER = 4
 N_SYMBOLS, N_CONTEXTS = 2**SYMBOL_BITS, 2 ** (SYMBOL_BITS * (ORDER - 1))
 
-# A task remembers the readings of at most this many disguised words.
-REMEMBERED = 100_000
-
 
 def _symbol(char: str) -> int:
     if not char.isascii():
@@ -56,18 +57,15 @@ def _symbol(char: str) -> int:
 SYMBOLS = bytes(_symbol(chr(code)) for code in range(256))
 CONTINUATION_BYTES = bytes(range(0x80, 0xC0))
 
+# A reading is the symbol of a letter, or one of these.
+AS_WRITTEN, NOTHING = -1, -2
 
-def _disguise_pattern() -> str:
-    letters = [*string.ascii_lowercase, *(chr(code) for code in range(0xDF, 0x100) if chr(code).isalpha())]
-    letter = r"a-z\x{C0}-\x{1FFF}"
-    unit = f"{letter}0-9@$!|+"
-    leetspeak = f"[{letter}][0-9@$]|[0-9@$!|+][{letter}]"
-    stretched = "|".join(3 * char for char in letters)
-    spaced = f"(?:^|[^{unit}])[{unit}](?:[{re.escape(SPACERS)}][{unit}]){{2,}}(?:$|[^{unit}])"
-    return f"{spaced}|[{unit}]*(?:{leetspeak}|{stretched})[{unit}]*"
-
+# By code point below 256: the model's symbol, whether it is a spacer, and the two letters it can stand for, if any.
+SYMBOL_OF = np.frombuffer(SYMBOLS, np.uint8)
+IS_SPACER = np.array([chr(code) in SPACERS for code in range(256)])
+LETTERS_OF = np.array([list(map(_symbol, LEETSPEAK.get(chr(code), "").ljust(2))) for code in range(256)], np.uint8).T
 
-DISGUISED = _disguise_pattern()
+TEXT_BREAK = "\n" * (ORDER - 1)
 
 
 def fit_character_model(docs: DataFrame) -> np.ndarray:
@@ -103,62 +101,131 @@ def _smoothed(counts: np.ndarray) -> np.ndarray:
     return (counts + variety * shorter) / (counts.sum(axis=-1, keepdims=True) + variety)
 
 
-def lattice(written: str) -> Iterator[list[tuple[str, float]]]:
-    """For each character, what it may stand for and the channel's log probability of that. Empty means nothing."""
-    for place, char in enumerate(written):
-        readings = [(char, 0.0), *((letter, SUBSTITUTED) for letter in LEETSPEAK.get(char, ""))]
-        if char in SPACERS:
-            if 0 < place < len(written) - 1:
-                readings.append(("", SPACED))
-        elif written.endswith(char, 0, place):
-            readings.append(("", STRETCHED if written.endswith(2 * char, 0, place) else DOUBLED))
-        yield readings
-
-
-def decode(written: str, log_probabilities: memoryview) -> str:
-    """The likeliest reading of one disguised word. A state is the last few symbols of a path."""
-    paths = {0: (0.0, None)}
-    for readings in lattice(written):
-        extended = {}
-        for reading, channel in readings:
-            symbol = SYMBOLS[min(ord(reading), 255)] if reading else None
-            for state, (score, trail) in paths.items():
-                score += channel
-                if reading:
-                    ngram = state << SYMBOL_BITS | symbol
-                    state, score, trail = ngram % N_CONTEXTS, score + log_probabilities[ngram], (reading, trail)
-                if state not in extended or score > extended[state][0]:
-                    extended[state] = score, trail
-        paths = extended
-    best = max(paths, key=lambda state: paths[state][0] + _ending(state, log_probabilities))
-    chars, trail = [], paths[best][1]
-    while trail:
-        char, trail = trail
-        chars.append(char)
-    return "".join(reversed(chars))
-
-
-def _ending(state: int, log_probabilities: memoryview) -> float:
-    return 0.0 if state % N_SYMBOLS == BOUNDARY else log_probabilities[state << SYMBOL_BITS | BOUNDARY]
-
-
-class Restorer:
-    """Decodes the disguised words of texts under a character model, and remembers the latest ones."""
-
-    def __init__(self, character_model: np.ndarray):
-        self._character_model = character_model
-        self._readings: dict[str, str] = {}
-
-    def restore(self, texts: list[str]) -> list[bytes]:
-        """The texts in lower case and UTF-8, with each disguised word decoded."""
-        log_probabilities, readings, restored = memoryview(self._character_model), self._readings, []
-        lowered = pc.utf8_lower(pa.array([text.replace("\0", " ") for text in texts]))
-        if len(readings) > REMEMBERED:
-            readings.clear()
-        for marked in pc.replace_substring_regex(lowered, DISGUISED, "\0\\0\0").to_pylist():
-            parts = marked.split("\0")
-            for written in set(parts[1::2]).difference(readings):
-                readings[written] = decode(written, log_probabilities)
-            parts[1::2] = map(readings.get, parts[1::2])
-            restored.append("".join(parts).encode())
-        return restored
+class Lattice(NamedTuple):
+    """The characters of a text that have more than one reading. A run of spacers is read as one character.
+
+    Besides itself, each may be one of two ``letters`` where these are not 0, or nothing at the log probability
+    ``skip``. ``before`` and ``after`` hold the three symbols on either side, of which the first ``n_plain`` after it
+    have only one reading.
+    """
+
+    starts: np.ndarray
+    stops: np.ndarray
+    symbols: np.ndarray
+    letters: np.ndarray
+    skip: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+    n_plain: np.ndarray
+
+    @classmethod
+    def of(cls, codes: np.ndarray) -> "Lattice":
+        """The lattice of some code points that begin and end with a ``TEXT_BREAK``."""
+        is_spacer = IS_SPACER.take(codes, mode="clip")
+        places = np.flatnonzero(~is_spacer | is_run_start(is_spacer))
+        codes, is_spacer = codes[places], is_spacer[places]
+        symbols = SYMBOL_OF.take(codes, mode="clip")
+        in_word, is_sign = symbols != BOUNDARY, _may_be_letter(codes, symbols)
+        is_repeat = in_word & ~is_run_start(codes)
+        at = np.flatnonzero(is_sign | is_repeat | is_spacer & np.roll(in_word, 1) & np.roll(in_word, -1))
+
+        spacing = np.where(in_word[at - 2] | in_word[at + 2], SPLIT, SPACED)
+        repeating = np.where(is_repeat[at], np.where(is_repeat[at - 1], STRETCHED, DOUBLED), -np.inf)
+        triples = symbols.astype(np.uint16)
+        for distance in range(1, ORDER - 1):
+            triples = triples[:-1] << SYMBOL_BITS | symbols[distance:]
+        return cls(
+            places[at],
+            places[at + 1],
+            symbols[at],
+            LETTERS_OF.take(codes[at] * is_sign[at], axis=1),
+            np.where(is_spacer[at], spacing, repeating),
+            triples[at - (ORDER - 1)],
+            triples[at + 1],
+            np.minimum(np.diff(at, append=len(codes)) - 1, ORDER - 1),
+        )
+
+
+def _may_be_letter(codes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """Which signs stand alone or in a word with a letter. Numbers and closing exclamation marks are what they seem."""
+    is_sign = symbols >= DIGIT
+    starts, stops = np.flatnonzero(is_run_start(is_sign))[1:].reshape(-1, 2).T
+    is_number = (stops - starts > 1) & (symbols[starts - 1] == BOUNDARY) & (symbols[stops] == BOUNDARY)
+    signs = np.flatnonzero(is_sign)
+    is_closing = (codes[signs] == ord("!")) & np.repeat(symbols[stops] == BOUNDARY, stops - starts)
+    is_sign[signs[is_closing | np.repeat(is_number, stops - starts)]] = False
+    return is_sign
+
+
+def viterbi(lattice: Lattice, log_probabilities: np.ndarray) -> np.ndarray:
+    """The reading of each character of the lattice on its likeliest path.
+
+    A path is its next character, its state of the last three symbols, its score, and its latest edit: a reading other
+    than as written, which points to the edit before it.
+    """
+    ends = lattice.n_plain == ORDER - 1
+    at = np.flatnonzero(np.roll(ends, 1))
+    states, scores, trails = lattice.before[at].astype(np.int64), np.zeros(len(at)), np.full(len(at), -1)
+    edits, n_edits, winners = [np.zeros((3, 0), np.int64)], 0, [trails[:0]]
+    while len(at):
+        ngrams = states << SYMBOL_BITS | lattice.symbols[at]
+        branches = [(at, ngrams, scores + log_probabilities[ngrams], trails)]
+        for own, readings, reached, gains in _other_readings(lattice, at, states, log_probabilities):
+            edits.append(np.array([at[own], readings, trails[own]]))
+            branches.append((at[own], reached, scores[own] + gains, np.arange(n_edits, n_edits + len(own))))
+            n_edits += len(own)
+        at, states, scores, trails = map(np.concatenate, zip(*branches))
+
+        n_plain, ahead = lattice.n_plain[at], states * N_CONTEXTS | lattice.after[at]
+        for step in range(1, ORDER):
+            ngrams = ahead >> SYMBOL_BITS * (ORDER - 1 - step) & (N_CONTEXTS * N_SYMBOLS - 1)
+            scores += log_probabilities[ngrams] * (step <= n_plain)
+        states = ahead >> SYMBOL_BITS * (ORDER - 1 - n_plain) & (N_CONTEXTS - 1)
+
+        best = _best_of_each(at * N_CONTEXTS | states, scores)
+        is_done = ends[at[best]]
+        winners.append(trails[best[is_done]])
+        best = best[~is_done]
+        at, states, scores, trails = at[best] + 1, states[best], scores[best], trails[best]
+
+    (edited, readings, earlier), trails = np.hstack(edits), np.concatenate(winners)
+    chosen = np.full(len(ends), AS_WRITTEN)
+    while len(trails := trails[trails >= 0]):
+        chosen[edited[trails]], trails = readings[trails], earlier[trails]
+    return chosen
+
+
+def _other_readings(lattice: Lattice, at: np.ndarray, states: np.ndarray, model: np.ndarray) -> Iterator[tuple]:
+    """For each kind of edit: the paths that can make it, what they read, the state they reach and what they gain."""
+    skip = lattice.skip[at]
+    own = np.flatnonzero(skip > -np.inf)
+    yield own, np.full(len(own), NOTHING), states[own], skip[own]
+    for letters in lattice.letters.take(at, axis=1):
+        if len(own := np.flatnonzero(letters)):
+            ngrams = states[own] << SYMBOL_BITS | letters[own]
+            yield own, letters[own], ngrams, model[ngrams] + SUBSTITUTED
+
+
+def _best_of_each(keys: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """The place of the highest score of each key, the first on a tie."""
+    order = np.argsort(keys, kind="stable")
+    groups, scores = np.cumsum(is_run_start(keys[order])), scores[order]
+    highest = np.full(groups[-1] + 1, -np.inf)
+    np.maximum.at(highest, groups, scores)
+    tied = np.flatnonzero(scores == highest[groups])
+    return order[tied[is_run_start(groups[tied])]]
+
+
+def restore(texts: list[str], character_model: np.ndarray) -> list[bytes]:
+    """The likeliest plain form of each text, in lower case and UTF-8."""
+    lowered = pc.utf8_lower(pa.array(texts, pa.string())).to_pylist()
+    codes = np.frombuffer(TEXT_BREAK.join(["", *lowered, ""]).encode("utf-32-le"), np.uint32).copy()
+    lattice = Lattice.of(codes)
+    readings = viterbi(lattice, character_model)
+    codes[lattice.starts[readings > 0]] = readings[readings > 0] + (ord("a") - 1)
+    starts, stops = lattice.starts[readings == NOTHING], lattice.stops[readings == NOTHING]
+    written = codes.tobytes().decode("utf-32-le")
+    plain = "".join(written[start:stop] for start, stop in zip([0, *stops.tolist()], [*starts.tolist(), None]))
+    bounds = offsets([len(text) + len(TEXT_BREAK) for text in lowered])
+    bounds -= offsets(stops - starts)[np.searchsorted(starts, bounds)]
+    return [plain[start + len(TEXT_BREAK) : stop].encode() for start, stop in pairwise(bounds.tolist())]

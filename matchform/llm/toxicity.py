@@ -10,11 +10,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.llm.deobfuscation import Restorer, fit_character_model
+from matchform.llm.deobfuscation import fit_character_model, restore
 from matchform.llm.documents import annotate
 from matchform.llm.labelled import labelled_sample
 from matchform.llm.staging import stage
@@ -109,7 +108,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """All that scoring needs. Its size is bounded by the alphabet and by ``max_terms``."""
+    """All that scoring needs. Its size is bounded by the alphabet and by the labelled sample."""
 
     character_model: np.ndarray
     lexicon: Lexicon
@@ -120,19 +119,17 @@ def _logistic(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(logits / 2)
 
 
-def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_docs: int = 30_000, max_terms: int = 50_000
-) -> ToxicityModel:
+def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_docs: int = 30_000) -> ToxicityModel:
     """Count characters in all ``docs``, and learn from ``labels``: rows of ``doc_id`` and a ``label`` of 0 or 1.
 
     At most ``max_docs`` labelled documents are learned from, as ``labelled_sample`` picks them, and the lexicon
-    keeps the ``max_terms`` strongest terms. Without any usable label every text scores 0.5.
+    keeps every term of theirs that carries any weight. Without any usable label every text scores 0.5.
     """
     character_model = fit_character_model(docs)
-    restorer = broadcast(docs.sparkSession, Restorer(character_model))
-    restore = text_function(lambda texts: restorer.value.restore(texts), "binary")
-    sample = stage(labelled_sample(docs, labels, max_docs).withColumn("text", restore("text")))
-    lexicon = _fit_lexicon(sample, max_terms)
+    characters = broadcast(docs.sparkSession, character_model)
+    restored = text_function(lambda texts: restore(texts, characters.value), "binary")
+    sample = stage(labelled_sample(docs, labels, max_docs).withColumn("text", restored("text")))
+    lexicon = _fit_lexicon(sample)
     shared = broadcast(docs.sparkSession, lexicon)
     describe = text_function(lambda texts, own: shared.value.signals(texts, own), "array<double>")
     examples = sample.select(F.array_append(describe("text", "label"), F.col("label").cast("double"))).toArrow()
@@ -141,7 +138,7 @@ def fit_toxicity_model(
     return ToxicityModel(character_model, lexicon, _fit_logistic(matrix[:, :-1], matrix[:, -1]))
 
 
-def _fit_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
+def _fit_lexicon(sample: DataFrame) -> Lexicon:
     def distinct_terms(texts: list[bytes]) -> Iterator[np.ndarray]:
         words = Words(texts, AT_PUNCTUATION)
         by_kind = [np.split(hashes, np.searchsorted(places, words.bounds[1:-1])) for places, hashes in terms(words)]
@@ -156,8 +153,7 @@ def _fit_lexicon(sample: DataFrame, max_terms: int) -> Lexicon:
 
     # Weighed with one clean text fewer, which is the most that leaving a text out can add.
     weight = F.arrow_udf(weigh, "double")("n_toxic", F.expr("greatest(n_clean - 1, 0)"))
-    strongest = counts.where("n_toxic > 1").withColumn("weight", weight).orderBy(F.desc("weight"), "term")
-    return Lexicon(strongest.limit(max_terms).toArrow().filter(pc.field("weight") > 0), toxic_share)
+    return Lexicon(counts.where("n_toxic > 1").where(weight > 0).toArrow(), toxic_share)
 
 
 def _fit_logistic(signals: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -177,10 +173,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7
     null text scores like an empty one.
     """
     lexicon, coefficients = broadcast(docs.sparkSession, model.lexicon), model.coefficients
-    restorer = broadcast(docs.sparkSession, Restorer(model.character_model))
+    characters = broadcast(docs.sparkSession, model.character_model)
 
     def score(texts: list[str]) -> Iterator[tuple[bytes, float, int]]:
-        restored = restorer.value.restore(texts)
+        restored = restore(texts, characters.value)
         probabilities = _logistic((lexicon.value.signals(restored) * coefficients).sum(axis=1))
         return zip(restored, probabilities.tolist(), (probabilities >= threshold).astype(int).tolist())
 
