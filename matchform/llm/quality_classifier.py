@@ -26,28 +26,26 @@ ship_with_tasks(__name__)
 
 N_CLASSES = 2
 
-# A shard is held by one task. Their number follows from the sample alone, so the model ignores the cluster's size.
-SHARD_TEXTS = 2_500
-SHARD_BYTES = 32 * 1024 * 1024
-
-# A small shard is gone through several times in a pass, so that it takes about this many steps.
-MIN_STEPS = 1_000
-MAX_REPEATS = 10
-
 # Parameters are averaged in pages of this many numbers.
 PAGE = 2**16
 
 
 @dataclass(frozen=True)
 class Settings:
-    """The size of the model and of its training. At most ``max_docs`` labelled documents are learned from."""
+    """The size of the model and of its training, which is the same for any amount of data and any cluster.
+
+    At most ``max_docs`` labelled documents are learned from. In each of the ``passes``, every one of the ``shards``
+    is held by a task and gone through ``epochs_per_pass`` times.
+    """
 
     bucket_bits: int = 18
     dimensions: int = 8
     shortest_ngram: int = 2
     longest_ngram: int = 4
     max_docs: int = 20_000
+    shards: int = 4
     passes: int = 3
+    epochs_per_pass: int = 2
     learning_rate: float = 0.3
     seed: int = 42
 
@@ -117,11 +115,9 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, settings: Settings = S
     Without any usable label the model is untrained and scores every text 0.5.
     """
     sample = stage(labelled_sample(docs, labels, settings.max_docs).select(text_bytes().alias("text"), "label"))
-    n_texts, n_bytes = sample.selectExpr("count(*)", "sum(length(text))").first()
-    model = QualityModel(settings)
-    if not n_texts:
+    model, n_shards = QualityModel(settings), settings.shards
+    if sample.isEmpty():
         return model
-    n_shards = math.ceil(max(n_texts / SHARD_TEXTS, n_bytes / SHARD_BYTES))
     sharded = sample.withColumn("shard", F.pmod(F.xxhash64("text"), n_shards)).repartition(4 * n_shards, "shard")
     for done in range(settings.passes):
         model = _after_pass(model, sharded, done)
@@ -135,7 +131,7 @@ def _after_pass(model: QualityModel, sharded: DataFrame, done: int) -> QualityMo
     def train(shard: pa.Table) -> pa.Table:
         local = QualityModel(settings, start.value.copy())
         examples = sorted(zip(shard["text"].to_pylist(), shard["label"].to_pylist()))
-        examples *= min(math.ceil(MIN_STEPS / len(examples)), MAX_REPEATS)
+        examples *= settings.epochs_per_pass
         for taken, index in enumerate(np.random.default_rng([settings.seed, done]).permutation(len(examples))):
             progress = (done + taken / len(examples)) / settings.passes
             local.step(*examples[index], settings.learning_rate * (1 - progress))

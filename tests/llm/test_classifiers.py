@@ -1,14 +1,16 @@
 """Both classifiers are right on held-out texts. The insults and their disguises are made up for the test."""
 
 import random
-from itertools import product
+import re
 
 import numpy as np
 import pytest
 
-from matchform.llm.deobfuscation import N_CONTEXTS, N_SYMBOLS, SYMBOLS, decode, lattice
+from matchform.llm import deobfuscation as channel
+from matchform.llm.deobfuscation import N_CONTEXTS, N_SYMBOLS, SYMBOLS
 from matchform.llm.labelled import labelled_sample
-from matchform.llm.quality_classifier import Settings, fit_quality_model, score_quality
+from matchform.llm.quality_classifier import QualityModel, Settings, fit_quality_model, score_quality, subwords
+from matchform.llm.text_arrays import AT_WHITE_SPACE, Words
 from matchform.llm.toxicity import fit_toxicity_model, score_toxicity
 from matchform.sources.scratch import small_table
 from tests.helpers import tuples
@@ -23,7 +25,12 @@ DISGUISES = {
     "stuuuuupid": "stupid",
     "l-0-s-3-r": "loser",
     "m000r0nnn": "moron",
+    "stuupid": "stupid",
+    "st upid": "stupid",
+    "st.upid": "stupid",
+    "i  d  i  o  t": "idiot",
 }
+HARMLESS = ("in 1984,", "room 101", "wow!")
 
 
 def labels_table(spark, labels):
@@ -40,13 +47,14 @@ def with_words(seed, inserted):
 @pytest.fixture(scope="module")
 def toxicity_model(spark):
     rows = [(n, with_words(n, random.Random(n).sample(INSULTS, 1 + n % 2) if n % 5 == 0 else [])) for n in range(500)]
+    rows += [(n, with_words(n, HARMLESS)) for n in range(500, 520)]
     labels = [(n, int(n % 5 == 0)) for n in range(500)] + [(9000, 0), (9006, None), (None, 1)]
     return fit_toxicity_model(documents(spark, [*rows, *odd_rows()]), labels_table(spark, labels))
 
 
 def test_disguised_insults_are_restored_and_scored(spark, toxicity_model):
     toxic = {with_words(written, [written]): plain for written, plain in DISGUISES.items()}
-    clean = [with_words(("clean", n), ["in 1984,", "room 101", "wow!"][: n % 4]) for n in range(40)]
+    clean = [with_words(("clean", n), HARMLESS[: n % 4]) for n in range(40)]
     rows = [*enumerate([*toxic, *clean]), *odd_rows()]
     for row in results(score_toxicity(documents(spark, rows), toxicity_model), rows):
         assert 0 <= row["score"] <= 1 and row["predicted"] == (row["score"] >= 0.7) == (row["text"] in toxic)
@@ -56,19 +64,52 @@ def test_disguised_insults_are_restored_and_scored(spark, toxicity_model):
             assert row["restored_text"] == row["text"].lower()
 
 
-@pytest.mark.parametrize("written", ["1d10t", "k4l0", " m i r e n ", "saaaa1", "l1ll1"])
-def test_viterbi_finds_the_best_of_all_paths(toxicity_model, written):
-    table = toxicity_model.character_model
-
-    def likelihood(path):
-        state, total = 0, sum(channel for _, channel in path)
-        for char in "".join(reading for reading, _ in path).rstrip(" ") + " ":
-            ngram = state * N_SYMBOLS + SYMBOLS[ord(char)]
-            state, total = ngram % N_CONTEXTS, total + float(table[ngram])
-        return total
-
-    best = max(product(*lattice(written)), key=likelihood)
-    assert decode(written, memoryview(table)) == "".join(reading for reading, _ in best)
+def plain_readings(text):
+    """For each character of a whole text, or run of spacers, every reading with its log probability."""
+    units = ["\n"] * 3 + re.findall(r"(?s)[ .\-_*]+|.", text.lower()) + ["\n"] * 3
+    symbols = (SYMBOLS[min(ord(unit[0]), 255)] for unit in units)
+    kinds = "".join(" " if not symbol else "#" if symbol >= channel.DIGIT else "a" for symbol in symbols)
+    for at, unit in enumerate(units):
+        readings = [(unit, 0.0)]
+        if kinds[at] == "#":
+            before, after = kinds[:at].rpartition(" ")[2], kinds[at + 1 :].partition(" ")[0]
+            if ("a" in before + after or not before + after) and (unit != "!" or "a" in after):
+                readings += [(letter, channel.SUBSTITUTED) for letter in channel.LEETSPEAK[unit]]
+        if unit[0] in channel.SPACERS and " " not in kinds[at - 1] + kinds[at + 1]:
+            readings.append(("", channel.SPACED if kinds[at - 2] + kinds[at + 2] == "  " else channel.SPLIT))
+        if kinds[at] != " " and unit == units[at - 1]:
+            readings.append(("", channel.STRETCHED if unit == units[at - 2] else channel.DOUBLED))
+        yield readings
+
+
+def plain_best(text, table):
+    """The texts of the likeliest paths, by one pass over all characters."""
+    paths = {0: (0.0, {""})}
+    for readings in plain_readings(text):
+        extended = {}
+        for reading, cost in readings:
+            for state, (score, written) in paths.items():
+                if reading:
+                    ngram = state * N_SYMBOLS + SYMBOLS[min(ord(reading[0]), 255)]
+                    state, score = ngram % N_CONTEXTS, score + float(table[ngram])
+                extended.setdefault(state, []).append((score + cost, {start + reading for start in written}))
+        highest = {state: max(score for score, _ in rivals) for state, rivals in extended.items()}
+        paths = {
+            state: (top, set().union(*(written for score, written in extended[state] if score > top - 1e-5)))
+            for state, top in highest.items()
+        }
+    return {written[3:-3] for written in paths[0][1]}
+
+
+def test_whole_texts_are_decoded_as_by_a_plain_viterbi_pass(spark, toxicity_model):
+    chance, pieces = random.Random(0), [*"kalomié😀  .-*,\n013!$", "ll", "ren", "idi", "ot", "St", "upid"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(200)]
+    texts += [with_words(written, [written]) for written in DISGUISES]
+    found = score_toxicity(documents(spark, enumerate(texts)), toxicity_model).collect()
+    for row in found:
+        assert row.restored_text in plain_best(row.text, toxicity_model.character_model)
+        (signals,) = toxicity_model.lexicon.signals([row.restored_text.encode()])
+        assert row.score == pytest.approx(1 / (1 + np.exp(-signals @ toxicity_model.coefficients)))
 
 
 def test_the_character_model_is_a_distribution_in_every_context(toxicity_model):
@@ -82,8 +123,7 @@ def spoilt(number):
     return " ".join(words if number % 4 else map(forms[number % 3], words))
 
 
-def test_quality_is_learned_alike_under_any_partitioning(spark, monkeypatch):
-    monkeypatch.setattr("matchform.llm.quality_classifier.SHARD_TEXTS", 100)
+def test_quality_is_learned_alike_under_any_partitioning(spark):
     rows = [*((n, spoilt(n)) for n in range(400)), *odd_rows()]
     docs, labels = documents(spark, rows), labels_table(spark, [(n, int(n % 4 > 0)) for n in [*range(250), 9001]])
     model = fit_quality_model(docs, labels)
@@ -94,6 +134,32 @@ def test_quality_is_learned_alike_under_any_partitioning(spark, monkeypatch):
     assert all(row["predicted"] == (row["doc_id"] % 4 > 0) for row in found if row["doc_id"] in range(250, 400))
     assert len({row["score"] for row in found if not row["text"]}) == 1
     assert np.array_equal(fit_quality_model(docs.repartition(3), labels).parameters, model.parameters)
+    plain = [plain_probabilities(model, row["text"] or "")[1] for row in found]
+    np.testing.assert_allclose([row["score"] for row in found], plain, atol=1e-5)
+
+
+def embedding_rows(text, settings):
+    return np.concatenate(list(subwords(text.encode(), Words([text.encode()], AT_WHITE_SPACE).hashes, settings)))
+
+
+def plain_probabilities(model, text):
+    weights = np.exp(model.output @ model.embeddings[embedding_rows(text, model.settings)].mean(axis=0, dtype=float))
+    return weights / weights.sum()
+
+
+def test_a_step_follows_the_numerical_gradient():
+    settings, text = Settings(bucket_bits=4, dimensions=3), "a made up text"
+    start = np.random.default_rng(0).normal(0, 0.3, (16 + 2) * 3)
+
+    def loss(parameters):
+        return -np.log(plain_probabilities(QualityModel(settings, parameters), text)[1])
+
+    gradient = np.array([loss(start + nudge) - loss(start - nudge) for nudge in 1e-6 * np.eye(len(start))]) / 2e-6
+    stepped = QualityModel(settings, start.copy())
+    stepped.step(text.encode(), 1, rate=0.1)
+    shares = np.bincount(rows := embedding_rows(text, settings)) / len(rows)
+    rates = np.append(np.full(16 * 3, 0.1 / (shares @ shares)), np.full(2 * 3, 0.1))
+    np.testing.assert_allclose(stepped.parameters, start - rates * gradient, atol=1e-7)
 
 
 def test_the_sample_is_bounded_and_settles_conflicting_labels(spark):
