@@ -13,6 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.expressions import bound
+from matchform.llm.positions import positioned
+from matchform.llm.staging import stage
+from matchform.operators.lookup import WORD_BYTES, lookup
 
 HEADER, SEPARATOR, END_TAG = "### ", ": ", "</turn>"
 FOOTER = END_TAG + "\n"
@@ -67,8 +70,9 @@ def text_under_mask(formatted: Column, loss_spans: Column) -> Column:
 def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 256) -> DataFrame:
     """Render rows of conv_id, turn, role and text as ``conv_id``, ``part``, ``formatted`` and ``loss_spans``.
 
-    A part holds ``turns_per_part`` turn numbers, so no row and no task has to hold an endless conversation. The
-    parts in order, joined, are the whole conversation. ``loss_spans`` has the (start, end) of each body of the
+    A part holds at most ``turns_per_part`` turns, so no row and no task has to hold an endless conversation. It is
+    named by a range of turn numbers and, where more rows than that share those, by a piece of them. The parts in
+    order, joined, are the whole conversation. ``loss_spans`` has the (start, end) of each body of the
     ``trained_role``, in code points of the part. Each finished part is parsed once more, and the job fails rather
     than emit one that differs from its source.
 
@@ -84,8 +88,8 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     )
     role = F.col("role")
     label = F.when(role.isin(*NAMED_ROLES), F.initcap(role)).otherwise(F.concat(F.lit(OTHER_ROLE), F.hex(role)))
-    rendered = source.withColumn("head", F.concat(F.lit(HEADER), label, F.lit(SEPARATOR))).withColumn("body", _body())
-    parts = rendered.groupBy("conv_id", F.expr(f"turn DIV {turns_per_part} AS part")).agg(
+    headed = _in_parts(source, turns_per_part).withColumn("head", F.concat(F.lit(HEADER), label, F.lit(SEPARATOR)))
+    parts = headed.withColumn("body", _body()).groupBy("conv_id", "part").agg(
         F.sort_array(F.collect_list(F.struct("turn", "role", "text", "head", _unless_plain("body")))).alias("turns")
     )
     pieces = F.transform("turns", lambda turn: F.concat(turn.head, F.coalesce(turn.body, turn.text), F.lit(FOOTER)))
@@ -93,6 +97,19 @@ def format_chats(turns: DataFrame, trained_role: str = "assistant", turns_per_pa
     return parts.select("conv_id", "part", formatted.alias("formatted"), _loss_spans(trained_role).alias("loss_spans"))
 
 
+def _in_parts(source: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``. Only the rows of ranges that are crowded by tied turn numbers have to be ranked."""
+    turns = f"turn DIV {turns_per_part}"
+    ranged = source.withColumn("range_id", F.expr(f"xxhash64(conv_id, {turns})"))
+    crowded = stage(ranged.groupBy("range_id").count().where(f"count > {turns_per_part}").select("range_id"))
+    ranked = source.withColumn("position", F.lit(0))
+    if n_bytes := WORD_BYTES * crowded.count():
+        plain, tied = (lookup(ranged, crowded, ["range_id"], how, n_bytes) for how in ("left_anti", "left_semi"))
+        ranked = plain.withColumn("position", F.lit(0)).unionByName(positioned(stage(tied.select(ranged.columns))))
+    part = f"struct({turns} AS turns, position DIV {turns_per_part} AS piece) AS part"
+    return ranked.selectExpr(*source.columns, part)
+
+
 def _body() -> Column:
     """The least escaped form of ``text`` that the parser turns back into it."""
     source = F.struct("role", "text")

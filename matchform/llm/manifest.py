@@ -8,15 +8,14 @@ built-in functions are used, and no step gathers more than one node's children.
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchform.functions import sql
+from matchform.llm.positions import positioned
 from matchform.llm.staging import stage
 from matchform.operators.lookup import lookup
-from matchform.sources.scratch import small_table
 
 LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
@@ -61,11 +60,11 @@ def build_manifest(
     if arity < 2:
         raise ValueError("A node needs room for at least two children")
     group = F.expr(f"binary(coalesce(concat(':', string({sql.quoted(group_by)})), '')) AS `group`")
-    positioned = _positioned(stage(docs.select(group, "doc_id", leaf_digest(fields).alias("leaf"))))
-    extents = positioned.groupBy("group").agg(F.min("position").alias("first"), F.count("*").alias("width"))
-    trees = _positioned(stage(extents)).withColumnRenamed("position", "tree")
+    in_order = positioned(stage(docs.select(group, "doc_id", leaf_digest(fields).alias("leaf"))))
+    extents = in_order.groupBy("group").agg(F.min("position").alias("first"), F.count("*").alias("width"))
+    trees = positioned(stage(extents)).withColumnRenamed("position", "tree")
     n_trees, widest = trees.selectExpr("count(*)", "coalesce(max(width), 0)").first()
-    placed = lookup(positioned, trees, ["group"], "inner")
+    placed = lookup(in_order, trees, ["group"], "inner")
     leaves = stage(placed.selectExpr("doc_id", "leaf", "position", "tree", "width", "position - first AS place"))
 
     lower = _levels(leaves.selectExpr("tree", "width", "place", "leaf AS digest"), widest, arity)
@@ -77,23 +76,6 @@ def build_manifest(
     return Manifest(leaves, lower.unionByName(upper).drop("width"), root, n_trees, arity, tuple(fields))
 
 
-def _positioned(rows: DataFrame) -> DataFrame:
-    """Add to written rows their ``position``, from 0, in the order of all their columns.
-
-    Each range of the order numbers its own rows, and only the ranges' sizes are collected. The place a row was
-    read from ends the order, so that even copies of one row are spread over several ranges.
-    """
-    order = [*rows.columns, "read_at"]
-    ranged = rows.withColumn("read_at", F.spark_partition_id()).repartitionByRange(*order).sortWithinPartitions(*order)
-    counters = {"range": F.spark_partition_id(), "counter": F.monotonically_increasing_id()}
-    counted = stage(ranged.withColumns(counters).drop("read_at"))
-    ranges = sorted(counted.groupBy("range").agg(F.min("counter"), F.count("*")).collect())
-    before = accumulate((size for _, _, size in ranges), initial=0)
-    shifts = [(number, n_before - first) for (number, first, _), n_before in zip(ranges, before)]
-    shifted = counted.join(F.broadcast(small_table(rows.sparkSession, shifts, "range int, shift long")), "range")
-    return shifted.select(*rows.columns, F.expr("counter + shift AS position"))
-
-
 def _levels(leaves: DataFrame, widest: int, arity: int) -> DataFrame:
     """The nodes of all levels, each with its ``level`` and the ``width`` of that level in its tree."""
     levels = [leaves.withColumn("level", F.lit(0))]

@@ -137,22 +137,21 @@ def proof_digests(verified: DataFrame) -> DataFrame:
 def chat_digests(parts: DataFrame) -> DataFrame:
     """Read the output of ``format_chats`` back: per conversation, digests of its turns and of its trained text.
 
-    SHA-256 cannot be computed in pieces, so this audit, unlike the formatting, joins a conversation's parts.
+    Each part is parsed on its own. SHA-256 cannot be computed in pieces, so this audit, unlike the formatting, then
+    joins what a conversation's parts say.
     """
 
-    def joined(name: str) -> Column:
-        return F.concat_ws("", F.sort_array(F.collect_list(F.struct("part", name)))[name]).alias(name)
-
-    trained = parts.withColumn("trained", text_under_mask(F.col("formatted"), F.col("loss_spans")))
-    whole = trained.groupBy("conv_id").agg(joined("formatted"), joined("trained"))
-    transcript = "concat_ws('', transform(turns, turn -> turn.role || '\n' || turn.text || '\n'))"
-    return whole.withColumn("turns", parse_chat(F.col("formatted"))).selectExpr(
-        "conv_id",
-        "bigint(size(turns)) AS n_turns",
-        f"sha2({transcript}, 256) AS turns_sha256",
-        "bigint(length(trained)) AS loss_chars",
-        "sha2(trained, 256) AS loss_sha256",
-        "bigint(length(formatted)) AS formatted_chars",
+    def digest(name: str) -> Column:
+        return F.sha2(F.concat_ws("", F.sort_array(F.collect_list(F.struct("part", name)))[name]), 256)
+
+    read_back = {"turns": parse_chat(F.col("formatted")), "trained": text_under_mask(parts.formatted, parts.loss_spans)}
+    transcript = F.expr("concat_ws('', transform(turns, turn -> turn.role || '\n' || turn.text || '\n'))")
+    return parts.withColumns(read_back).withColumn("transcript", transcript).groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest("transcript").alias("turns_sha256"),
+        F.sum(F.length("trained")).alias("loss_chars"),
+        digest("trained").alias("loss_sha256"),
+        F.sum(F.length("formatted")).alias("formatted_chars"),
     )
 
 

@@ -62,6 +62,14 @@ def test_hostile_and_odd_turns_survive_the_round_trip(spark, only_built_ins):
         assert digests == [len(expected[conv_id]), of_turns, len(trained), of_loss, len(formatted[conv_id])]
 
 
+def test_rows_with_one_turn_number_are_cut_into_parts_of_bounded_size(spark, only_built_ins):
+    rows = [(1, None, ROLES[n % 2], "again" if n % 3 else f"say {n}") for n in range(20_000)] + [(2, 0, "user", "")]
+    parts = format_chats(turns_table(spark, rows)).orderBy("conv_id", "part").collect()
+    turns = [scan(part.formatted) for part in parts]
+    assert max(map(len, turns)) == 256
+    assert sum(turns, []) == [*sorted(row[2:] for row in rows[:-1]), ("user", "")]
+
+
 def test_only_conflicting_content_is_escaped(spark):
     rows = [(1, 0, "user", r"C:\temp #1"), (1, 1, "assistant", r"### \n</turn>"), (1, 2, "user", r"\#")]
     assert tuples(format_chats(turns_table(spark, rows)).select("formatted", "loss_spans")) == [
