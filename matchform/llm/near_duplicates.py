@@ -12,7 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchform.llm.components import connected_components
@@ -27,6 +27,9 @@ ship_with_tasks(__name__)
 # A bucket with more nodes than this is crowded.
 SMALL_BUCKET = 4
 
+# In the exact join each set carries a bitmap of this many 64-bit words.
+BITMAP_WORDS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -151,6 +154,10 @@ def _prefix_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
 
     With shingles ordered rarest first, a pair shares at most what is ``left`` of either set from its first common
     shingle on. A passage that many have comes last, so it brings together only texts that consist mostly of it.
+
+    Variants of one template still meet that way. Each shingle that occurs twice flips a bit of its set's bitmap, so
+    two sets differ in at least the bits that differ and the shingles that are theirs alone. That bound rejects such
+    pairs inside the join, before any is emitted or verified (Sandes et al. 2020).
     """
     percent = similarity.min_percent
 
@@ -160,15 +167,27 @@ def _prefix_pairs(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     sets = nodes.select("node", "root", text_function(shingles_of, "array<long>")("text").alias("shingles"))
     tokens = stage(sets).selectExpr("node", "root", "size(shingles) AS size", "explode(shingles) AS shingle")
     shared = stage(tokens.groupBy("shingle").count().where("count > 1"))
-    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
-    probes = stage(tokens.join(shared, "shingle").withColumn("left", left).where(f"100L * left >= {percent}L * size"))
+    ranked = tokens.join(shared, "shingle").withColumns(_standing_in_set())
+    probes = stage(ranked.where(f"100L * left >= {percent}L * size"))
     index = probes.where(f"{100 + percent}L * left >= {2 * percent}L * size")
 
     # Probes meet components before they meet nodes, so that the nodes of one component never meet each other.
     components = stage(index.selectExpr("shingle", "root AS target").distinct())
     aimed = probes.join(components, "shingle").where("root != target")
+    flipped = " + ".join(f"bit_count(a.bits_{word} ^ b.bits_{word})" for word in range(BITMAP_WORDS))
     is_candidate = F.expr(
         "a.shingle = b.shingle AND a.target = b.root AND a.size >= b.size"
         f" AND {100 + percent}L * least(a.left, b.left) >= {percent}L * (a.size + b.size)"
+        f" AND {100 + percent}L * (a.n_common + b.n_common - ({flipped})) >= {2 * percent}L * (a.size + b.size)"
     )
     return aimed.alias("a").join(index.alias("b"), is_candidate).selectExpr("a.node AS one", "b.node AS other")
+
+
+def _standing_in_set() -> dict[str, Column]:
+    """For a shingle that several sets have: how many such are ``left`` in its set, and their number and bitmap."""
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    whole = commonest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    own_word, bit = F.pmod(F.shiftright("shingle", 6), BITMAP_WORDS), F.expr("shiftleft(1L, int(shingle & 63))")
+    flips = {f"bits_{word}": F.bit_xor(F.when(own_word == word, bit).otherwise(0)) for word in range(BITMAP_WORDS)}
+    summary = {name: aggregate.over(whole) for name, aggregate in {"n_common": F.count("*"), **flips}.items()}
+    return {"left": F.row_number().over(commonest_first), **summary}
