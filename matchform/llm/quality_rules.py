@@ -29,6 +29,7 @@ STOP_WORDS = {
     "fr": "de la le et les des en un du une que est pour qui dans par pas au sur avec",
 }
 
+MIN_WORDS = 50
 REPEAT_WINDOW = 3
 
 # There are three to the power of this many patterns of votes, and their counts are all that the fit collects.
@@ -128,7 +129,7 @@ def judge_quality(
     docs: DataFrame,
     rules: Sequence[Rule] = RULES,
     min_probability: float = 0.5,
-    min_words: int = 50,
+    min_words: int = MIN_WORDS,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
     """Add the ``COUNTS``, each rule's vote under ``votes``, ``quality_probability``, ``base_failed`` and ``kept``.

@@ -2,12 +2,17 @@
 
 import math
 from collections import Counter, defaultdict
+from functools import reduce
 from itertools import accumulate, count
+from struct import pack, unpack
 
+import pyarrow.parquet as pq
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from matchform.llm.mixing import mix_sources, poisson_quantile, source_rates
+from matchform.llm.queries import mixed_sources
 from matchform.sources.scratch import small_table
 from tests.helpers import session_settings, tuples
 from tests.llm.corpora import CLASHING, documents, odd_rows
@@ -19,12 +24,33 @@ def sourced(spark, sizes):
     return small_table(spark, rows, "doc_id long, text string, source string")
 
 
+def plain_quantile(mean, uniform):
+    masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
+    return next(k for k, below in enumerate(accumulate(masses)) if below > uniform)
+
+
+def hash_of(*values):
+    return reduce(lambda seed, value: xxhash.xxh64_intdigest(value, seed), values, 42)
+
+
 def test_quantiles_equal_a_plain_inversion(spark):
     cases = [(mean, u) for mean in (0.01, 1.0, 7.5, 3000.0) for u in (1e-6, 0.2, 0.5, 0.9, 0.999999)]
     table = small_table(spark, cases, "mean double, u double")
     for mean, u, drawn in table.select("*", poisson_quantile(F.col("mean"), F.col("u"))).collect():
-        masses = (math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in count())
-        assert drawn == next(k for k, below in enumerate(accumulate(masses)) if below > u)
+        assert drawn == plain_quantile(mean, u)
+
+
+def test_the_whole_mix_equals_a_plain_one(spark, small_dir):
+    docs, sizes, expected = pq.read_table(f"{small_dir}/documents.parquet").to_pylist(), Counter(), []
+    for doc in docs:
+        sizes[doc["source"]] += len(doc["text"])
+    rates = {source: sizes.total() / size**0.5 / sum(map(math.sqrt, sizes.values())) for source, size in sizes.items()}
+    for doc in docs:
+        draw = hash_of(pack("<i", 42), pack("<q", doc["doc_id"]), pack("<Q", hash_of(doc["text"].encode())))
+        for copy in range(plain_quantile(rates[doc["source"]], (draw >> 11) / 2**53)):
+            (key,) = unpack("<q", pack("<Q", hash_of(pack("<Q", draw), pack("<q", copy))))
+            expected.append((*doc.values(), copy, key))
+    assert tuples(mixed_sources(spark, small_dir)) == sorted(expected, key=lambda row: row[-1])
 
 
 def test_rates_follow_the_temperature(spark):
