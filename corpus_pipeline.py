@@ -16,9 +16,9 @@ from matchform.llm.decontamination import find_contamination
 from matchform.llm.line_dedup import deduplicate_lines
 from matchform.llm.mixing import mix_sources
 from matchform.llm.near_duplicates import drop_near_duplicates
-from matchform.llm.quality_rules import judge_quality
+from matchform.llm.quality_rules import MIN_WORDS, judge_quality
 from matchform.llm.queries import read_table
-from matchform.llm.staging import staged
+from matchform.llm.staging import stage, staged
 from matchform.session import create_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
@@ -30,8 +30,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly repeat earlier ones, and documents that lose all of theirs. ``n_chars`` follows."""
-    remaining = deduplicate_lines(docs).where("n_lines = 0 OR n_removed_lines < n_lines")
+    """Remove lines that nearly repeat earlier ones, and the scraps that this leaves of copies. ``n_chars`` follows.
+
+    What is left of a near copy no longer resembles its original, so the next stage would keep it. A document that
+    loses lines therefore goes if it is now too short for the quality rules, or under a quarter of what it was.
+    """
+    cut = stage(deduplicate_lines(docs.select(*DOCUMENT_COLUMNS).withColumn("n_chars", F.length("text"))))
+    is_long_enough = F.col("text").rlike(rf"\A\s*+(?:\S++\s*+){{{MIN_WORDS}}}")
+    remaining = cut.where(F.expr("n_removed_lines = 0") | is_long_enough & F.expr("4L * length(text) >= n_chars"))
     return remaining.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
