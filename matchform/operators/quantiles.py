@@ -17,12 +17,13 @@ from matchform.functions import sql
 from matchform.operators.arrow_tasks import Batches, blocks_of, keys_and_doubles, map_to_records, records_of
 from matchform.operators.lookup import split_by_group_size
 from matchform.operators.narrowing import quantiles_by_narrowing
+from matchform.operators.summaries import lot_count
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
-# A sketch errs by at most 1 / accuracy in rank. One task merges a group's sketches, so their number is bounded.
+# A sketch errs by at most 1 / accuracy in rank, and merging in lots adds as much again.
 SKETCH_ACCURACY = 2_500
-MAX_SKETCHES = 4_096
+MAX_LOTS = 512
 
 
 def exact_quantiles(
@@ -67,30 +68,39 @@ def approximate_quantiles(
     is only offered for a whole table.
     """
     names = [sql.quoted(name) for name in columns]
-    counted = F.expr("count(*) AS _rows"), F.expr(f"{sql.array(f'count({name})' for name in names)} AS _counts")
     wanted = [list(quantiles.values())] * len(columns)
     if fill_with_median:
         if by:
             raise ValueError("Approximate quantiles of filled columns cannot be grouped")
-        n_rows, counts = rows.agg(*counted).first()
+        n_rows, *counts = rows.selectExpr("count(*)", *(f"count({name})" for name in names)).first()
         wanted = [[_before_filling(p, n_values, n_rows) for p in quantiles.values()] for n_values in counts]
-    sketches = sql.array(
-        f"approx_percentile(double({name}), {sql.array(map(sql.double, probabilities))}, {SKETCH_ACCURACY})"
+    wanted = [sql.array(map(sql.double, probabilities)) for probabilities in wanted]
+    method = _sketched_in_lots if lot_count(rows.sparkSession) > 1 else _sketched
+    named = (f"_quantiles[{index}] AS {name}" for index, name in enumerate(quantiles))
+    return method(rows, names, by, wanted).selectExpr(*by, _column_name(columns), "n_values", "n_missing", *named)
+
+
+def _sketched(rows: DataFrame, names: Sequence[str], by: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    by_column = sql.array(
+        f"struct(count({name}) AS n_values, count(*) - count({name}) AS n_missing, "
+        f"approx_percentile(double({name}), {probabilities}, {SKETCH_ACCURACY}) AS _quantiles)"
         for name, probabilities in zip(names, wanted)
     )
-    return (
-        rows.coalesce(MAX_SKETCHES)
-        .groupBy(*by)
-        .agg(*counted, F.expr(f"{sketches} AS _sketches"))
-        .selectExpr("*", "posexplode(_sketches) AS (column_no, _quantiles)")
-        .selectExpr(
-            *by,
-            _column_name(columns),
-            "_counts[column_no] AS n_values",
-            "_rows - _counts[column_no] AS n_missing",
-            *(f"_quantiles[{index}] AS {name}" for index, name in enumerate(quantiles)),
-        )
-    )
+    sketched = rows.groupBy(*by).agg(F.expr(f"{by_column} AS _columns"))
+    return sketched.selectExpr(*by, "posexplode(_columns) AS (column_no, _one)").select(*by, "column_no", "_one.*")
+
+
+def _sketched_in_lots(rows: DataFrame, names: Sequence[str], by: Sequence[str], wanted: Sequence[str]) -> DataFrame:
+    """On a large cluster no task can merge all sketches, so each lot of them is reduced to evenly spaced points."""
+    lot = F.spark_partition_id() % min(lot_count(rows.sparkSession), MAX_LOTS)
+    steps = ",".join(str((step + 0.5) / SKETCH_ACCURACY) for step in range(SKETCH_ACCURACY))
+    grid = f"CAST(split('{steps}', ',') AS ARRAY<DOUBLE>)"
+    lots = _sketched(rows.withColumn("_lot", lot), names, [*by, "_lot"], [grid] * len(names))
+    points = lots.selectExpr("*", "posexplode_outer(_quantiles) AS (_step, _point)").groupBy(*by, "column_no")
+    counts = (F.expr(f"sum(if(_step > 0, 0, {count})) AS {count}") for count in ("n_values", "n_missing"))
+    merged = points.agg(*counts, F.expr(f"percentile(_point, {grid}, n_values) AS _points"))
+    nearest = f"_points[least(int(probability * {SKETCH_ACCURACY}), {SKETCH_ACCURACY - 1})]"
+    return merged.selectExpr("*", f"transform({sql.array(wanted)}[column_no], probability -> {nearest}) AS _quantiles")
 
 
 def _before_filling(probability: float, n_values: int, n_rows: int) -> float:

@@ -10,7 +10,7 @@ from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
@@ -40,6 +40,11 @@ class Summary(NamedTuple):
     merge: Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
+def lot_count(spark: SparkSession) -> int:
+    """In how many lots partial results are merged first. Below two, they are merged at once."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_LOT
+
+
 def summarize(rows: DataFrame, by: Sequence[str], values: Sequence[str], summary: Summary) -> DataFrame:
     """One row per group: ``n_rows`` and the ``summary`` of its ``values``, flattened row by row."""
     width, create, merge = summary
@@ -68,7 +73,7 @@ def summarize(rows: DataFrame, by: Sequence[str], values: Sequence[str], summary
         return map_to_records(gathered.sortWithinPartitions(*by) if by else gathered, fold_partials, schema)
 
     partials = map_to_records(rows, fold_rows, schema)
-    n_lots = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_LOT
+    n_lots = lot_count(rows.sparkSession)
     if n_lots > 1:
         partials = merged(partials.repartition(*by, F.pmod(F.xxhash64("summary"), n_lots)))
     return merged(partials.repartition(*by) if by else partials.repartition(1))

@@ -9,6 +9,7 @@ import pytest
 
 from matchform.jobs.checks import check_quality, diagnose
 from matchform.operators.quantiles import approximate_quantiles
+from matchform.operators.summaries import PARTITIONS_PER_LOT
 from matchform.plans import models, reports
 from matchform.plans.inputs import written_modeling
 from matchform.reports.completeness import feed_overview
@@ -114,6 +115,19 @@ def test_sketches_keep_their_bound_on_many_values(spark):
             assert_rank_is_close(table[row.column_name], row[name], probability)
 
 
+def test_sketches_merged_in_lots_keep_their_accuracy(spark):
+    rising = np.sort(np.random.default_rng(0).lognormal(0, 2, 100_000))
+    table = pd.DataFrame({"rising": rising, "gappy": np.where(rising > 5, rising, np.nan), "empty": np.nan})
+    rows = spark.createDataFrame(pa.Table.from_pandas(table))
+    with session_settings(spark, {"spark.sql.shuffle.partitions": 3 * PARTITIONS_PER_LOT}):
+        found = {row.column_name: row for row in approximate_quantiles(rows, rows.columns).collect()}
+    assert found.pop("empty")[1:] == (0, len(table), None, None, None)
+    for column, row in found.items():
+        assert (row.n_values, row.n_missing) == (table[column].count(), table[column].isna().sum())
+        for name, probability in QUARTILES.items():
+            assert_rank_is_close(table[column], row[name], probability)
+
+
 @pytest.mark.parametrize("job, most_passes", [(check_quality, 4), (diagnose, 3)])
 def test_a_report_reads_the_modeling_table_a_few_times(spark, workspace, crowded_dir, job, most_passes):
     modeling = workspace.modeling.replace(written_modeling(spark, crowded_dir))
