@@ -9,7 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.features.modeling import PAIRINGS
 from matchform.features.refresh import refresh_modeling_table, write_modeling_table
-from matchform.jobs import checks, loading, prediction, refresh, training
+from matchform.functions.dates import OPENING_MONTH, season_of
+from matchform.functions.numeric import null_non_finite
+from matchform.ingest.feed import without_empty_extras
+from matchform.jobs import checks, exact_trees, loading, prediction, refresh, selection, training, undeclared
+from matchform.models.selection import usual_candidates
 from matchform.models.trees import TreeSettings
 from matchform.plans.catalog import QUERIES
 from matchform.schema import LABEL, WINDOW_SIZES
@@ -33,6 +37,7 @@ STREAMS = {
     "predictions": (RequestScorer, [FIXTURES]),
     "live-odds": (LiveOdds, [MATCH_FEED, FIXTURES]),
 }
+REVISING_STREAMS = ("team-form", "weekly-totals", "live-odds")
 
 
 def _import(workspace: Workspace, options: Namespace) -> None:
@@ -46,14 +51,25 @@ def _import_csv(workspace: Workspace, options: Namespace) -> None:
     workspace.store.import_matches(latest_exports(good))
 
 
+def _infer_csv(workspace: Workspace, options: Namespace) -> None:
+    """load any CSV files in --data as one table, with types inferred from their values"""
+    loading.load_undeclared_lines(workspace, read_lines(workspace.spark, _data_dir(options)))
+
+
 def _ingest(workspace: Workspace, options: Namespace) -> None:
     """backfill the match table from the feed, or append the current season's new matches"""
-    workspace.store.ingest(_landed(MATCH_FEED, workspace, options), options.run_at)
+    feed = _whole_feed(workspace, options)
+    workspace.store.ingest(without_empty_extras(feed) if options.widen else feed, options.run_at, options.widen)
 
 
 def _repair(workspace: Workspace, options: Namespace) -> None:
     """merge the provider's corrections and missed matches into the match table"""
-    workspace.store.upsert(_landed(MATCH_FEED, workspace, options), options.run_at)
+    workspace.store.upsert(_whole_feed(workspace, options), options.run_at)
+
+
+def _versions(workspace: Workspace, options: Namespace) -> None:
+    """write the history of every match's versions in the feed"""
+    loading.write_version_history(workspace, _landed(MATCH_FEED, workspace, options))
 
 
 def _clean(workspace: Workspace, options: Namespace) -> None:
@@ -80,6 +96,11 @@ def _diagnose(workspace: Workspace, options: Namespace) -> None:
         checks.diagnose(workspace)
 
 
+def _drift(workspace: Workspace, options: Namespace) -> None:
+    """report how far the features have moved since --since"""
+    checks.check_drift(workspace, options.since or date(season_of(options.run_at), OPENING_MONTH, 1))
+
+
 def _train(workspace: Workspace, options: Namespace) -> None:
     """fit and compare the six models, and without --modeling-csv the one that scores fixtures"""
     run_id = refresh.run_id_of(options.run_at)
@@ -95,6 +116,34 @@ def _train_leagues(workspace: Workspace, options: Namespace) -> None:
     workspace.report("league_models").replace(training.train_by_league(workspace))
 
 
+def _select_model(workspace: Workspace, options: Namespace) -> None:
+    """cross-validate the four base models and save the best"""
+    selection.select_and_save(workspace, usual_candidates(_trees(options), options.label), options.label).show()
+
+
+def _model_csv(workspace: Workspace, options: Namespace) -> None:
+    """class the columns of --modeling-csv by their values and fit least squares on the usable ones"""
+    if not options.modeling_csv:
+        raise ValueError("this job needs --modeling-csv")
+    undeclared.model_undeclared_csv(workspace, options.modeling_csv, options.label)
+
+
+def _exact_boosting(workspace: Workspace, options: Namespace) -> None:
+    """fit boosting with exact splits, as a table of nodes and as the forecaster that explain uses"""
+    exact_trees.train_exact_boosting(workspace, _trees(options))
+    exact_trees.train_exact_forecaster(workspace, _trees(options))
+
+
+def _deep_forest(workspace: Workspace, options: Namespace) -> None:
+    """grow the forest to full depth and write its out-of-bag predictions"""
+    exact_trees.train_deep_forest(workspace, _trees(options))
+
+
+def _explain(workspace: Workspace, options: Namespace) -> None:
+    """write the five features that move each landed fixture's predicted xG most"""
+    exact_trees.explain(workspace, _landed(FIXTURES, workspace, options))
+
+
 def _predict(workspace: Workspace, options: Namespace) -> None:
     """score the landed fixtures from the modeling table, or from --modeling-csv"""
     fixtures = _landed(FIXTURES, workspace, options)
@@ -126,6 +175,14 @@ def _stream(workspace: Workspace, options: Namespace) -> None:
     job(workspace).start(*inputs, every=options.every).awaitTermination()
 
 
+def _compact(workspace: Workspace, options: Namespace) -> None:
+    """drop the outdated rows from the output of the stopped stream NAME"""
+    if _name(options) not in REVISING_STREAMS:
+        raise ValueError(f"NAME must be one of {', '.join(REVISING_STREAMS)}")
+    job, _ = STREAMS[options.name]
+    job(workspace).output.compact()
+
+
 def _query(workspace: Workspace, options: Namespace) -> None:
     """write the result of the ready-made query NAME and show its first rows"""
     if _name(options) not in QUERIES:
@@ -137,18 +194,27 @@ def _query(workspace: Workspace, options: Namespace) -> None:
 JOBS: dict[str, Callable[[Workspace, Namespace], None]] = {
     "import": _import,
     "import-csv": _import_csv,
+    "infer-csv": _infer_csv,
     "ingest": _ingest,
     "repair": _repair,
+    "versions": _versions,
     "clean": _clean,
     "features": _features,
     "update-features": _update_features,
     "diagnose": _diagnose,
+    "drift": _drift,
     "train": _train,
     "train-leagues": _train_leagues,
+    "select-model": _select_model,
+    "model-csv": _model_csv,
+    "exact-boosting": _exact_boosting,
+    "deep-forest": _deep_forest,
+    "explain": _explain,
     "predict": _predict,
     "refresh": _refresh,
     "export": _export,
     "stream": _stream,
+    "compact": _compact,
     "query": _query,
 }
 
@@ -175,6 +241,8 @@ def _parser() -> ArgumentParser:
     add("--output", required=True, help="the workspace folder")
     add("--data", help="the folder of landed tables")
     add("--run-at", type=datetime.fromisoformat, default=datetime.combine(date.today(), time()), help="default: today")
+    add("--widen", action="store_true", help="let ingest add the feed's extra columns to the match table")
+    add("--since", type=date.fromisoformat, help="the cut-off of drift; default: the opening of the season")
     add("--windows", type=int, nargs="+", default=WINDOW_SIZES, help="the window sizes of form")
     add("--pairing", choices=PAIRINGS, default="match", help="mirror reproduces the legacy positional pairing")
     add("--modeling-csv", help="a CSV file or folder to use in place of the modeling table")
@@ -203,5 +271,9 @@ def _landed(table: LandedTable, workspace: Workspace, options: Namespace) -> Dat
     return table.read(workspace.spark, _data_dir(options))
 
 
+def _whole_feed(workspace: Workspace, options: Namespace) -> DataFrame:
+    return null_non_finite(MATCH_FEED.read_as_landed(workspace.spark, _data_dir(options)))
+
+
 def _trees(options: Namespace) -> TreeSettings:
     return TreeSettings(n_trees=options.trees, n_stages=options.stages)
