@@ -27,7 +27,7 @@ def load_csv_lines(workspace: Workspace, lines: DataFrame) -> tuple[DataFrame, D
 
 
 def load_undeclared_lines(workspace: Workspace, lines: DataFrame) -> DataFrame:
-    """Write CSV lines as one table of inferred types and set the skipped ones aside. Returns the report on the types."""
+    """Write CSV lines as one table of inferred types and set the skipped ones aside. Returns the types."""
     found = infer_and_load(lines)
     report, *_ = together(
         workspace.spark,

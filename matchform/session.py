@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Fusing a 60-column scan into one method takes the JVM longer to compile than most stages run.
     "spark.sql.codegen.maxFields": "40",
-    # The feed monitor remembers every delivery id, which belongs on disk rather than on the heap.
+    # The streams remember every match or delivery, which belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

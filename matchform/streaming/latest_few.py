@@ -69,7 +69,6 @@ def latest_few(changes: DataFrame, count: int) -> DataFrame:
 
     schema = StructType.fromDDL(f"key string, {TALLY_COLUMNS}")
     by_key = map_to_records(changes.select("key", "entry", "sign"), tally_each_batch, schema).groupBy("key")
-    latest = by_key.applyInPandasWithState(
-        update, "key string, n_entries long, entries array<string>", TALLY_COLUMNS, "append", GroupStateTimeout.NoTimeout
-    )
+    result = "key string, n_entries long, entries array<string>"
+    latest = by_key.applyInPandasWithState(update, result, TALLY_COLUMNS, "append", GroupStateTimeout.NoTimeout)
     return latest.selectExpr("*", f"size(entries) < least(n_entries, {count}) AS is_short")

@@ -33,6 +33,7 @@ ship_with_tasks(__name__)
 REQUEST = 0
 
 _TEAM = "to_json(struct(league, home_team)) AS team"
+_ANSWER = "struct<fixture_id: long, n_matches: long, home_rate: double>"
 
 
 class LiveOdds:
@@ -99,7 +100,7 @@ def _form_by_team(events: DataFrame) -> DataFrame:
     event = "to_json(struct(sign, string(time) AS time, id, string(known) AS known, home_xg)) AS event"
     schema = StructType.fromDDL("team string, since string, events array<string>")
     by_team = map_to_records(events.selectExpr("team", "string(known)", event), bundle, schema).groupBy("team")
-    result = "team string, busy_since string, answers array<struct<fixture_id: long, n_matches: long, home_rate: double>>"
+    result = f"team string, busy_since string, answers array<{_ANSWER}>"
     return by_team.applyInPandasWithState(update, result, "events array<string>", "append", GroupStateTimeout.NoTimeout)
 
 

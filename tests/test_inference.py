@@ -175,8 +175,10 @@ def test_the_feeds_extras_are_modelled_as_in_pandas(spark, small_dir):
     found = model_undeclared_columns(spark, small_dir).toPandas().set_index("column_name").loc[table.columns]
 
     assert found.index[found.role == "feature"].tolist() == features.columns.tolist()
-    assert found.kind[["fetched_at", "home_shots", "remarks", "season"]].tolist() == ["timestamp", "number", "text", "text"]
+    kinds = {"fetched_at": "timestamp", "home_shots": "number", "remarks": "text", "season": "text"}
+    assert found.kind[list(kinds)].to_dict() == kinds
     assert found.n_missing.tolist() == (table.isna() | (table == "")).sum().tolist()
     np.testing.assert_allclose(found.r, numbers.corrwith(table.target_xg).reindex(table.columns), atol=1e-9)
     for split in ("train", "test"):
-        np.testing.assert_allclose(found[f"{split}_mse"], brute_force.mse(guesses, table.target_xg[rows.split == split]))
+        actual = table.target_xg[rows.split == split]
+        np.testing.assert_allclose(found[f"{split}_mse"], brute_force.mse(guesses, actual))

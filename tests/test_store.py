@@ -86,6 +86,7 @@ def test_any_csv_reader_finds_only_the_latest_export(spark, workspace):
     export.replace(spark.range(5))
     rows = [row for file in Path(export.path).rglob("*.csv") for row in csv.DictReader(file.read_text().splitlines())]
     assert sorted(row["id"] for row in rows) == list("01234") and unrelated.read_text() == "kept"
+    assert len(export.earlier_folders()) == 2 and not workspace.export("number").earlier_folders()
 
 
 def test_an_empty_backfill_still_counts_as_a_table(workspace, feed):

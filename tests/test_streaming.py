@@ -1,7 +1,6 @@
 """Batch boundaries, arrival order and restarts do not change what the streams keep, and a batch touches little."""
 
 import random
-from collections import Counter
 from datetime import date, datetime, timedelta
 from itertools import count
 from pathlib import Path
@@ -137,8 +136,9 @@ def test_form_is_right_when_more_matches_are_withdrawn_than_the_state_holds(work
 def test_tallies_add_up_alike_in_any_grouping():
     chance = random.Random(0)
     added = [f"{number:03d}" for number in range(200)]
-    changes = [(entry, 1) for entry in added] + [(entry, -1) for entry in chance.sample(added, 60)]
-    live = sorted((entry for entry, times in Counter(entry for entry, _ in changes).items() if times == 1), reverse=True)
+    withdrawn = chance.sample(added, 60)
+    changes = [(entry, 1) for entry in added] + [(entry, -1) for entry in withdrawn]
+    live = sorted(set(added).difference(withdrawn), reverse=True)
     for size in (1, 7, 100):
         chance.shuffle(changes)
         singles = [(sign, "", [entry], [sign]) for entry, sign in changes]

@@ -171,3 +171,65 @@ def test_audits_of_the_store_against_the_feed(spark, tmp_path):
     missed = QUERIES["missed_matches"](spark, folder).select("game_id", "home_team", "n_deliveries", "league_is_stored")
     stale = QUERIES["stale_stored_values"](spark, folder).select("game_id", "column_name", "stored_value", "feed_value")
     assert (tuples(missed), tuples(stale)) == ([(2, "A", 2, False)], [(1, "away_xg", 1, None)])
+
+
+# A query, the rows and columns that were worked out, and their values.
+WORKED_CELLS = [
+    ("team_rolling_xg", "game_id = 6 AND is_home", ["team_rolling_xg_4"], [(1.9375,)]),
+    ("interaction_features", "game_id = 6", ["home_away_xg_interaction", "xg_dominance"], [(3.125, 1.25)]),
+    ("log_features", "game_id = 2 AND is_home", ["target_xg_log", "xg_overperformance_log"], [(math.log(2), None)]),
+    ("dataset_overview", "true", ["n_rows", "n_columns", "n_teams", "min_games", "max_games"], [(12, 67, 4, 2, 4)]),
+    (
+        "venue_columns",
+        "game_id = 6 AND window_size = 4",
+        ["is_home", "home_rolling_xg", "away_rolling_xg", "away_rolling_xg_conceded"],
+        [(False, None, 1.25, 2.25), (True, 2.5, None, None)],
+    ),
+    (
+        "season_coverage",
+        "true",
+        ["season", "n_matches", "n_teams", "n_weeks", "is_current"],
+        [("2024/2025", 5, 4, 4, True), ("2025/2026", 1, 2, 1, False)],
+    ),
+    (
+        "recent_matches",
+        "fixture_id = 3",
+        ["is_home", "recency", "game_id", "xg_conceded"],
+        [(False, 1, 5, 2.5), (False, 2, 3, 0.0), (True, 1, 5, 1.0), (True, 2, 1, 0.5)],
+    ),
+    (
+        "goal_distribution",
+        "fixture_id = 3 AND goals = 1",
+        ["home_probability", "away_probability"],
+        [(2 * math.exp(-2), 1.6 * math.exp(-1.6))],
+    ),
+    (
+        "scoreline_grid",
+        "fixture_id = 3 AND home_goals = 2 AND away_goals = 1",
+        ["outcome", "probability"],
+        [("win", 3.2 * math.exp(-3.6))],
+    ),
+]
+
+
+@pytest.mark.parametrize("name, condition, columns, expected", WORKED_CELLS, ids=[case[0] for case in WORKED_CELLS])
+def test_cells_that_were_worked_out(spark, data_dir, name, condition, columns, expected):
+    found = sorted(tuples(QUERIES[name](spark, data_dir).where(condition).select(columns)))
+    assert found == [pytest.approx(row) for row in expected]
+
+
+def test_one_faulty_match_and_three_deliveries(spark, tmp_path):
+    faulty = made_up.match(1, "2024-09-01", home_xg=5.5, away_xg=5.0, home_ppda=None)
+    new = made_up.delivery(2, "2024-09-09", made_up.match(2, "2024-09-08", attendance=900))
+    feed = [made_up.delivery(1, "2024-09-09", faulty | {"home_shots": 9}), new, new]
+    data_dir = made_up.write_tables(tmp_path, stored_matches=[faulty], match_feed=feed)
+
+    def found(name, *columns):
+        return sorted(tuples(QUERIES[name](spark, data_dir).select(*columns)))
+
+    assert found("rolling_range_check", "window_size", "team", "rolling_xg") == [(n, "A", 5.5) for n in range(4, 9)]
+    # Each side lacks five form columns, and both lack the ratio.
+    assert found("missing_report", "n_missing", "percent_missing", "total_missing") == [(1, 50, 12)] * 10 + [(2, 100, 12)]
+    assert found("append_matches", "game_id", "attendance") == [(1, None), (2, 900), (2, 900)]
+    dropped = [name for name, kept in found("drop_sparse_columns", "column_name", "kept") if not kept]
+    assert dropped == ["away_shots", "home_possession", "home_shots"]
