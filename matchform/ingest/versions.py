@@ -1,6 +1,6 @@
 """The history of what the provider said about each match, as a slowly changing dimension."""
 
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import DataFrame
 
@@ -37,7 +37,7 @@ def version_history(feed: DataFrame) -> DataFrame:
     )
 
 
-def as_known_at(history: DataFrame, moment: datetime) -> DataFrame:
+def as_known_at(history: DataFrame, moment: date) -> DataFrame:
     """The matches as the provider had last shown them at a moment."""
     at = sql.timestamp(moment)
     return history.where(f"valid_from <= {at} AND (valid_to IS NULL OR valid_to > {at})").select(*MATCH_COLUMNS)

@@ -10,6 +10,7 @@ from matchform.functions import sql
 from matchform.functions.dates import season_label, season_of
 from matchform.ingest import audit
 from matchform.ingest.feed import accepted, extra_columns, in_seasons, rejected, unseen_matches, with_unseen_deliveries
+from matchform.ingest.versions import as_known_at
 from matchform.jobs.loading import (
     catch_up_by_year,
     load_csv_lines,
@@ -79,6 +80,11 @@ def match_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_version_history(Workspace.temporary(spark), MATCH_FEED.read(spark, data_dir))
 
 
+def matches_as_known(spark: SparkSession, data_dir: str, moment: date = SCHEDULE[-2]) -> DataFrame:
+    """The matches as the provider showed them at a past moment, by default that of the last run but one."""
+    return as_known_at(match_version_history(spark, data_dir), moment)
+
+
 def new_matches(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """A dry run of the update: the matches it would append, and the delivery each would come from."""
     season = season_of(run_date)

@@ -32,7 +32,7 @@ ship_with_tasks(__name__)
 # the time from which it is ``known``: when it was asked or fetched.
 REQUEST = 0
 
-_TEAM = "to_json(struct(league, home_team)) AS team"
+_TEAM = "if(league IS NULL OR home_team IS NULL, NULL, to_json(struct(league, home_team))) AS team"
 _ANSWER = "struct<fixture_id: long, n_matches: long, home_rate: double>"
 
 
@@ -55,7 +55,7 @@ class LiveOdds:
             _TEAM, "sign", "date AS time", "game_id AS id", "fetched_at AS known", "home_xg"
         )
         requests = fixtures.selectExpr(_TEAM, str(REQUEST), "match_date", "fixture_id", "requested_at", "double(NULL)")
-        return Relay.start(matches.union(requests), self._checkpoint, _form_by_team, self.write_batch, every)
+        return Relay.start(matches.union(requests), self._checkpoint, _form, self.write_batch, every)
 
     def read(self) -> DataFrame:
         """The current answers."""
@@ -70,6 +70,12 @@ class LiveOdds:
         self.output.write(with_outcome_probabilities(rates, "home_rate", away_rate("home_rate")), name)
 
 
+def _form(events: DataFrame) -> DataFrame:
+    """A request that names no team can never have a match, so it is answered without being remembered."""
+    nameless = events.where("team IS NULL").selectExpr("team", "NULL", f"array(CAST(struct(id, 0, NULL) AS {_ANSWER}))")
+    return _form_by_team(events.where("team IS NOT NULL")).union(nameless)
+
+
 def _form_by_team(events: DataFrame) -> DataFrame:
     """For each ``team`` of a micro-batch its new ``answers``, or else since when the requests of a busy one are due."""
     most_events = STATE_ROWS.of(events.sparkSession)
