@@ -74,10 +74,10 @@ def _common(settings: TreeSettings, label: str, output: str) -> dict[str, object
 LEARNERS = {"forest": forest_learner, "boosting": boosting_learner}
 
 
-def arranged_vectors(train: DataFrame, n_rows: int, label: str) -> DataFrame:
+def arranged_vectors(train: DataFrame, n_tasks: int, label: str) -> DataFrame:
     """The label and ``features`` of some training rows, ready for the learners."""
     # Arranged by key, the rows get the same bootstrap draws however the input was laid out.
-    arranged = train.repartition(training_tasks(n_rows), *SIDE_KEY).sortWithinPartitions(*SIDE_KEY)
+    arranged = train.repartition(n_tasks, *SIDE_KEY).sortWithinPartitions(*SIDE_KEY)
     # The learners run hundreds of short stages. From a checkpoint, none of them ships the SQL plan, and
     # a lost executor's rows are read again instead of recomputed.
     return checkpoint(arranged.select(label, "features"))
@@ -91,7 +91,7 @@ class TreeModels:
         self.settings = settings
         self.assembler = VectorAssembler(inputCols=design.preprocessing.outputs, outputCol="features")
         vectors = self.assembler.transform(design.train)
-        self._rows = arranged_vectors(vectors, design.preprocessing.n_train, design.label)
+        self._rows = arranged_vectors(vectors, training_tasks(design.preprocessing.n_train), design.label)
 
     def forest(self, output: str) -> RandomForestRegressionModel:
         """The fitted ``forest_learner``."""
