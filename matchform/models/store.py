@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.functions import sql
 from matchform.schema import LABEL
 from matchform.sources.files import OwnFolder
 from matchform.sources.table import Versions

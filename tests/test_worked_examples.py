@@ -229,7 +229,8 @@ def test_one_faulty_match_and_three_deliveries(spark, tmp_path):
 
     assert found("rolling_range_check", "window_size", "team", "rolling_xg") == [(n, "A", 5.5) for n in range(4, 9)]
     # Each side lacks five form columns, and both lack the ratio.
-    assert found("missing_report", "n_missing", "percent_missing", "total_missing") == [(1, 50, 12)] * 10 + [(2, 100, 12)]
+    missing = found("missing_report", "n_missing", "percent_missing", "total_missing")
+    assert missing == [(1, 50, 12)] * 10 + [(2, 100, 12)]
     assert found("append_matches", "game_id", "attendance") == [(1, None), (2, 900), (2, 900)]
     dropped = [name for name, kept in found("drop_sparse_columns", "column_name", "kept") if not kept]
     assert dropped == ["away_shots", "home_possession", "home_shots"]
