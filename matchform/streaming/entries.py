@@ -21,7 +21,12 @@ def entry(time: str, row_id: str, content: StructType) -> Column:
     return F.concat(order, F.to_json(F.struct(*content.names).cast(_numbered(content)), _TO_THE_MICROSECOND))
 
 
-def content_of(packed: str, content: StructType) -> Column:
+def time_of(packed: Column | str) -> Column:
+    """The time of a column of entries."""
+    return F.rtrim(F.left(packed, F.lit(TIME_CHARS))).cast("timestamp_ntz")
+
+
+def content_of(packed: Column | str, content: StructType) -> Column:
     """The content of a column of entries, as a struct."""
     text = F.substr(packed, F.lit(ORDER_CHARS + 1))
     return F.from_json(text, _numbered(content), _TO_THE_MICROSECOND).cast(content.toNullable())

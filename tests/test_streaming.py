@@ -20,6 +20,7 @@ from matchform.streaming.feed_quality import FeedQuality
 from matchform.streaming.ingest import ContinuousIngest
 from matchform.streaming.latest_few import Tally
 from matchform.streaming.live_odds import LiveOdds
+from matchform.streaming.match_versions import MatchVersions
 from matchform.streaming.runner import Relay, start
 from matchform.streaming.team_form import TeamForm
 from matchform.streaming.weekly_totals import WeeklyTotals
@@ -30,6 +31,7 @@ from tests.made_up import delivery, match
 # Each job with the tables it follows.
 JOBS = {
     "stream_ingest": (ContinuousIngest, [MATCH_FEED]),
+    "stream_match_versions": (MatchVersions, [MATCH_FEED]),
     "stream_team_form": (TeamForm, [MATCH_FEED]),
     "stream_gameweek_totals": (WeeklyTotals, [MATCH_FEED]),
     "stream_feed_quality": (FeedQuality, [MATCH_FEED]),
@@ -117,6 +119,27 @@ def test_a_correction_empties_the_week_it_leaves(workspace, poll):
     assert len(job.output.table.folders()) == 1 and tuples(job.read().select("n_matches")) == [(2,)]
 
 
+@pytest.mark.parametrize("period_days", [1, 1000])
+def test_late_polls_cut_and_join_match_versions(workspace, poll, period_days):
+    job = MatchVersions(workspace, period_days)
+    usual, odd = match(2**62 + 1, "2024-09-01"), match(2**62 + 1, "2024-09-01", home_goals=9, away_xg=None)
+    polls = ["2024-09-02", "2024-09-09", "2024-09-16 00:00:00.5", "2024-09-23"]
+    days = list(map(datetime.fromisoformat, polls))
+
+    def history():
+        return sorted(tuples(job.read().select("version", "valid_from", "valid_to", "n_polls", "n_changed")))
+
+    poll(job, [delivery(number, polls[number], usual) for number in (0, 1, 3)])
+    poll(job, [delivery(4, polls[2], odd)])
+    assert history() == [(1, days[0], days[2], 2, 0), (2, days[2], days[3], 1, 2), (3, days[3], None, 1, 2)]
+    poll(job, [delivery(5, polls[2], usual)])
+    written = job.output.table.version()
+    poll(job, [delivery(4, polls[2], odd), delivery(0, polls[0], usual)])
+    assert job.output.table.version() == written
+    job.output.compact()
+    assert history() == [(1, days[0], None, 4, 0)] and tuples(job.read().select("game_id")) == [(2**62 + 1,)]
+
+
 def test_an_earlier_delivery_withdraws_a_misnamed_team(workspace, poll):
     job = TeamForm(workspace)
     poll(job, [delivery(1, "2024-09-09 00:00:00.000001", match(-1, "2024-09-01", home="Typo"))])
