@@ -23,6 +23,7 @@ from matchform.sources.match_csv import latest_exports, read_lines
 from matchform.streaming.feed_quality import FeedQuality
 from matchform.streaming.ingest import ContinuousIngest
 from matchform.streaming.live_odds import LiveOdds
+from matchform.streaming.match_versions import MatchVersions
 from matchform.streaming.predictions import RequestScorer
 from matchform.streaming.team_form import TeamForm
 from matchform.streaming.weekly_totals import WeeklyTotals
@@ -31,13 +32,14 @@ from matchform.workspace import Workspace
 # Each streaming job, and the landed tables it follows.
 STREAMS = {
     "ingest": (ContinuousIngest, [MATCH_FEED]),
+    "versions": (MatchVersions, [MATCH_FEED]),
     "team-form": (TeamForm, [MATCH_FEED]),
     "weekly-totals": (WeeklyTotals, [MATCH_FEED]),
     "feed-quality": (FeedQuality, [MATCH_FEED]),
     "predictions": (RequestScorer, [FIXTURES]),
     "live-odds": (LiveOdds, [MATCH_FEED, FIXTURES]),
 }
-REVISING_STREAMS = ("team-form", "weekly-totals", "live-odds")
+REVISING_STREAMS = ("versions", "team-form", "weekly-totals", "live-odds")
 
 
 def _import(workspace: Workspace, options: Namespace) -> None:
@@ -135,10 +137,15 @@ def _exact_boosting(workspace: Workspace, options: Namespace) -> None:
 
 
 def _deep_forest(workspace: Workspace, options: Namespace) -> None:
-    """grow the forest to full depth and write its out-of-bag predictions"""
+    """grow the forest to full depth, save it and write its out-of-bag predictions"""
     exact_trees.train_deep_forest(workspace, _trees(options))
 
 
+def _rank_features(workspace: Workspace, options: Namespace) -> None:
+    """rank the features by how much shuffling each one hurts the forest that deep-forest saved"""
+    exact_trees.rank_forest_features(workspace).orderBy("importance_rank").show(truncate=False)
+
+
 def _explain(workspace: Workspace, options: Namespace) -> None:
     """write the five features that move each landed fixture's predicted xG most"""
     exact_trees.explain(workspace, _landed(FIXTURES, workspace, options))
@@ -209,6 +216,7 @@ JOBS: dict[str, Callable[[Workspace, Namespace], None]] = {
     "model-csv": _model_csv,
     "exact-boosting": _exact_boosting,
     "deep-forest": _deep_forest,
+    "rank-features": _rank_features,
     "explain": _explain,
     "predict": _predict,
     "refresh": _refresh,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.concurrency import together
 from matchform.features.modeling import by_window_size
-from matchform.jobs.exact_trees import train_deep_forest, train_exact_boosting
+from matchform.jobs.exact_trees import grow_deep_forest, rank_forest_features, train_deep_forest, train_exact_boosting
 from matchform.jobs.refresh import run_id_of
 from matchform.jobs.selection import select_and_save
 from matchform.jobs.training import MATCH_MODEL, train_and_compare, train_by_league, train_from_csv
@@ -115,6 +115,13 @@ def forest_out_of_bag(spark: SparkSession, data_dir: str, settings: TreeSettings
     return train_deep_forest(workspace_with_features(spark, data_dir), settings)
 
 
+def deep_forest_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
+    """The features ranked by how much shuffling each one raises the out-of-bag error of fully grown trees."""
+    workspace = workspace_with_features(spark, data_dir)
+    grow_deep_forest(workspace, settings)
+    return rank_forest_features(workspace)
+
+
 def feature_importance(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """The features ranked by how much the forest and the boosting model rely on them."""
     trees = TreeModels(_design(spark, data_dir), settings)

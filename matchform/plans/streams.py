@@ -11,6 +11,7 @@ from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES
 from matchform.streaming.feed_quality import FeedQuality
 from matchform.streaming.ingest import ContinuousIngest
 from matchform.streaming.live_odds import LiveOdds
+from matchform.streaming.match_versions import MatchVersions
 from matchform.streaming.predictions import RequestScorer
 from matchform.streaming.team_form import TeamForm
 from matchform.streaming.weekly_totals import WeeklyTotals
@@ -24,6 +25,13 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def stream_match_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every match with the polls between which it held, kept current from the feed."""
+    job = MatchVersions(Workspace.temporary(spark))
+    job.start(MATCH_FEED.stream(spark, data_dir)).awaitTermination()
+    return job.read()
+
+
 def stream_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's current home and away form according to the feed."""
     job = TeamForm(Workspace.temporary(spark))
