@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.llm.documents import text_bytes
-from matchform.llm.line_summaries import HASH_BITS, SMALL_SET, SUMMARY
+from matchform.llm.line_summaries import HASH_BITS, SMALL_SET, SUMMARY, TOKEN_MASK
 from matchform.llm.text_arrays import Words, block_slices, is_run_start, mix, offsets, text_blocks
 from matchform.operators.arrow_tasks import Batches, ship_with_tasks
 
@@ -22,7 +22,7 @@ KEEPING_CASE = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 
 
 def array_summaries(texts: DataFrame, min_percent: int, n_counters: int) -> DataFrame:
-    """The ``place``, ``SUMMARY`` and ``prefix`` of each line that has a word."""
+    """The ``place``, ``SUMMARY``, ``prefix`` and ``next_token`` of each line that has a word."""
     texts = texts.select(text_bytes().alias("text"), "key")
     classes = texts.sparkSession.sparkContext.broadcast(_frequency_classes(texts.select("text"), n_counters))
 
@@ -36,8 +36,9 @@ def array_summaries(texts: DataFrame, min_percent: int, n_counters: int) -> Data
             yield pa.record_batch({"key": block["key"].take(owners), "line_no": line_nos, **columns})
 
     place = f"key {texts.schema['key'].dataType.simpleString()}, line_no int"
-    found = texts.mapInArrow(summarize, f"{place}, set_id long, size int, bits long, half_bits long, prefix array<int>")
-    return found.selectExpr("struct(key, line_no) AS place", *SUMMARY, "prefix")
+    summary = "set_id long, size int, bits long, half_bits long, prefix array<int>, next_token int"
+    found = texts.mapInArrow(summarize, f"{place}, {summary}")
+    return found.selectExpr("struct(key, line_no) AS place", *SUMMARY, "prefix", "next_token")
 
 
 def _frequency_classes(texts: DataFrame, n_counters: int) -> np.ndarray:
@@ -71,7 +72,8 @@ def _summaries(lines: list[bytes], classes: np.ndarray, min_percent: int) -> tup
     sizes = np.diff(starts, append=len(ranks))
     lengths = sizes - (min_percent * sizes - 1) // 100
     bounds = offsets(lengths)
-    tokens = ranks[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)] & (2**31 - 1)
+    tokens = ranks[np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)] & TOKEN_MASK
+    next_tokens = ranks.take(starts + lengths, mode="clip") & TOKEN_MASK
     flips = (1 << (ranks & 63)).view(np.int64)
     return owners[starts], {
         "set_id": np.add.reduceat(mix(ranks), starts).view(np.int64),
@@ -79,4 +81,5 @@ def _summaries(lines: list[bytes], classes: np.ndarray, min_percent: int) -> tup
         "bits": np.bitwise_xor.reduceat(flips, starts),
         "half_bits": pa.array(np.bitwise_xor.reduceat(flips * (ranks & 64 == 0), starts), mask=sizes <= SMALL_SET),
         "prefix": pa.ListArray.from_arrays(bounds, tokens.astype(np.int32)),
+        "next_token": pa.array(next_tokens.astype(np.int32), mask=lengths == sizes),
     }

@@ -1,9 +1,10 @@
 """Removing lines that nearly repeat an earlier line anywhere in the corpus, by an exact set-similarity join.
 
 A line is the set of its words. With all words in one order, rarest first, two similar sets must share one of
-their first few words (Xiao et al. 2008), so only those are joined. Length, position and bitmap bounds (Sandes et
-al. 2020) discard pairs inside the join, and the rest are verified on their words. None of the filters can lose a
-match. By default only built-in functions are used.
+their first few words (Xiao et al. 2008), so only those are joined. In a large corpus even those are common, and are
+then joined in twos (Wang et al. 2012). Length, position and bitmap bounds (Sandes et al. 2020) discard pairs inside
+the join, and the rest are verified on their words. None of the filters can lose a match. By default only built-in
+functions are used.
 """
 
 from collections.abc import Callable
@@ -31,16 +32,24 @@ CROWD_LEADERS = 8
 # From this many settled sets with one token on, they are kept from meeting in the join at all.
 BUSY_TOKEN = 64
 
+# Larger sets than this have too many pairs of tokens, and always probe with single ones.
+PAIRED_SET = 128
+
 
 def deduplicate_lines(
-    docs: DataFrame, min_percent: int = 80, counter_bits: int = 18, summarize: Summarize = built_in_summaries
+    docs: DataFrame,
+    min_percent: int = 80,
+    counter_bits: int = 18,
+    summarize: Summarize = built_in_summaries,
+    common_token: int = 1024,
 ) -> DataFrame:
     """Remove from ``text`` each line whose Jaccard similarity to an earlier line is at least ``min_percent``.
 
     Lines are ordered by ``doc_id`` and then by place, and compared with all earlier lines of the input, removed or
     not. Words compare exactly. Adds ``n_lines`` and ``n_removed_lines``, which count lines that have a word; lines
     without one always stay. Word frequencies are kept in ``2 ** counter_bits`` hashed counters, eight bytes each in
-    every task; their number, like ``summarize``, changes the speed and never the result.
+    every task. A word in the prefixes of ``common_token`` lines is joined only together with another. These two
+    numbers, like ``summarize``, change the speed and never the result.
 
     A null or empty text is returned as it is, and lines of any length are compared whole. A similarity of exactly
     ``min_percent`` is a match. Rows equal in id and text are one document and get the same result. Different texts
@@ -49,22 +58,24 @@ def deduplicate_lines(
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be above 0 and at most 100")
     texts = docs.select(document_key().alias("key"), "text")
-    staying = _staying_lines(texts, min_percent, 2**counter_bits, summarize)
+    staying = _staying_lines(texts, min_percent, 2**counter_bits, summarize, common_token)
     return attach(docs, staying, lambda found: _rewritten(F.coalesce(found.line_nos, F.array())))
 
 
 @staged
-def _staying_lines(texts: DataFrame, min_percent: int, n_counters: int, summarize: Summarize) -> DataFrame:
+def _staying_lines(
+    texts: DataFrame, min_percent: int, n_counters: int, summarize: Summarize, common_token: int
+) -> DataFrame:
     """Each ``key`` with the ``line_nos`` that are the first of their set and match no earlier set."""
     sets = _distinct_sets(summarize(texts, min_percent, n_counters))
     led = _crowd_pairs(sets, min_percent)
     followers = led.selectExpr("one AS set_id").distinct()
-    pairs = led.union(_prefix_pairs(sets, followers, min_percent))
+    pairs = led.union(_prefix_pairs(sets, followers, min_percent, common_token))
     spelled = _spelled_out(sets, pairs, texts)
     matched = _confirmed(pairs, spelled, min_percent)
     # Followers were not compared with each other, which those that still lack a match have to make up for.
     following = stage(spelled.join(followers, "set_id", "left_semi"))
-    remaining_pairs = _prefix_pairs(following, matched.select("set_id").distinct(), min_percent)
+    remaining_pairs = _prefix_pairs(following, matched.select("set_id").distinct(), min_percent, common_token)
     matched = matched.union(_confirmed(remaining_pairs, following, min_percent))
     places = sets.selectExpr("place.key", "place.line_no AS first", "NULL AS removed")
     places = places.union(matched.selectExpr("place.key", "NULL", "place.line_no"))
@@ -74,8 +85,9 @@ def _staying_lines(texts: DataFrame, min_percent: int, n_counters: int, summariz
 
 @staged
 def _distinct_sets(summaries: DataFrame) -> DataFrame:
-    """One row per distinct set of words: its ``SUMMARY``, its ``prefix`` and the earliest ``place`` that has it."""
-    return summaries.groupBy(*SUMMARY).agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
+    """One row per distinct set of words: its ``SUMMARY``, its tokens and the earliest ``place`` that has it."""
+    by_set = summaries.groupBy(*SUMMARY, "next_token")
+    return by_set.agg(F.min("place").alias("place"), F.first("prefix").alias("prefix"))
 
 
 def _may_match(min_percent: int) -> Column:
@@ -113,21 +125,48 @@ def _crowd_pairs(sets: DataFrame, min_percent: int) -> DataFrame:
     return possible.groupBy(F.col("a.set_id").alias("one")).agg(closest)
 
 
-@staged
-def _prefix_pairs(sets: DataFrame, settled: DataFrame, min_percent: int) -> DataFrame:
-    """The ids of all pairs of sets that pass the filters, except pairs of two ``settled`` ids.
+def join_sides(sets: DataFrame, settled: DataFrame, min_percent: int, common_token: int) -> tuple[DataFrame, DataFrame]:
+    """The probes and the index of the join: each set under every ``token`` on which it may meet a similar one.
 
     The larger set of a pair probes with its whole prefix, and a shorter one is enough for the smaller set. Where
-    many settled sets have a token, they probe under its complement, which only open sets are indexed under.
+    many ``settled`` sets have a token, they probe under its complement, which only open sets are indexed under.
+    A token that ``common_token`` open sets have is joined only together with a second one.
     """
     marked = lookup(sets, settled.withColumn("is_settled", F.lit(True)), ["set_id"])
-    entries = marked.select(*SUMMARY, "is_settled", F.posexplode("prefix").alias("position", "token"))
-    busy = entries.where("is_settled").groupBy("token").count().where(f"count >= {BUSY_TOKEN}")
-    entries = lookup(entries, busy.selectExpr("token", "true AS is_busy"), ["token"])
-    probes = entries.withColumn("token", F.expr("if(is_busy AND is_settled, ~token, token)"))
-    index = entries.where(f"{100 + min_percent}L * (size - position) >= {2 * min_percent}L * size").withColumn(
-        "token", F.expr("explode(if(is_busy AND is_settled IS NULL, array(token, ~token), array(token)))")
+    marked = marked.withColumn("pairable", F.expr(f"if(size <= {PAIRED_SET}, concat(prefix, array(next_token)), NULL)"))
+    entries = marked.select(*SUMMARY, "is_settled", "pairable", F.posexplode("prefix").alias("position", "token"))
+    kinds = entries.groupBy("token").agg(
+        F.expr(f"count(is_settled) >= {BUSY_TOKEN} AS is_busy"),
+        F.expr(f"count_if(is_settled IS NULL) >= {common_token} AS is_common"),
     )
+    frequent = stage(kinds.where("is_busy OR is_common"))
+    entries = lookup(entries, frequent, ["token"], table_bytes=len(frequent.columns) * WORD_BYTES * frequent.count())
+    probes = _paired(entries, "false").withColumn("token", F.expr("if(is_busy AND is_settled, ~token, token)"))
+    is_indexed = f"{100 + min_percent}L * (size - position) >= {2 * min_percent}L * size"
+    may_match_unpaired = f"100L * size >= {min_percent * (PAIRED_SET + 1)}"
+    index = _paired(entries.where(is_indexed), may_match_unpaired).where(is_indexed)
+    both_tokens = "explode(if(is_busy AND is_settled IS NULL, array(token, ~token), array(token)))"
+    return probes, index.withColumn("token", F.expr(both_tokens))
+
+
+def _paired(entries: DataFrame, also_alone: str) -> DataFrame:
+    """Replace each common token by its pairs with the later ``pairable`` ones, and keep it where ``also_alone``.
+
+    The first two words that similar sets share are such a pair in both. Sets so small that one word is enough have
+    no token after their prefix, and meet on the pair with that null. Just one shared word precedes the second, so
+    the pair takes the position before it.
+    """
+    seconds = f"sequence(position + if({also_alone}, 0, 1), size(pairable) - 1)"
+    is_paired = f"is_common AND size <= {PAIRED_SET}"
+    entries = entries.withColumn("second", F.expr(f"explode_outer(if({is_paired}, {seconds}, NULL))"))
+    token = "if(second > position, xxhash64(token, pairable[second]), token) AS token"
+    return entries.selectExpr(*SUMMARY, "is_settled", "is_busy", token, "greatest(position, second - 1) AS position")
+
+
+@staged
+def _prefix_pairs(sets: DataFrame, settled: DataFrame, min_percent: int, common_token: int) -> DataFrame:
+    """The ids of all pairs of sets that pass the filters, except pairs of two ``settled`` ids."""
+    probes, index = join_sides(sets, settled, min_percent, common_token)
     most_shared = "least(a.size - a.position, b.size - b.position)"
     is_candidate = F.expr(
         "a.token = b.token AND (a.size > b.size OR a.size = b.size AND a.set_id > b.set_id)"

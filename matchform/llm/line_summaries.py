@@ -1,7 +1,8 @@
 """What line deduplication needs to know of a line to find its matches, computed with built-in functions.
 
 A line's distinct words are ordered by rank, rarest first. Its ``prefix`` is so many of the first that a similar
-line must share one. Each word also flips one of 64 ``bits``, so two sets differ in at least as many words as bits.
+line must share one, and two if the ``next_token`` is added. Each word also flips one of 64 ``bits``, so two sets
+differ in at least as many words as bits.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,15 +14,16 @@ from matchform.llm.staging import stage
 
 SUMMARY = ("set_id", "size", "bits", "half_bits")
 
-# A word's rank is its frequency class above this many bits of its hash.
+# A word's rank is its frequency class above this many bits of its hash. Its token is the lowest of those.
 HASH_BITS = 56
+TOKEN_MASK = 2**31 - 1
 
 # Larger sets than this also record the flips of one half of all words, which in effect doubles their bits.
 SMALL_SET = 64
 
 
 def built_in_summaries(texts: DataFrame, min_percent: int, n_counters: int) -> DataFrame:
-    """The ``place``, ``SUMMARY`` and ``prefix`` of each line that has a word."""
+    """The ``place``, ``SUMMARY``, ``prefix`` and ``next_token`` of each line that has a word."""
     occurrences = texts.selectExpr("key", f"posexplode({lines('text')}) AS (line_no, line)").where(has_word("line"))
     hashes = f"transform({line_words('line')}, word -> xxhash64(word))"
     rank = f"classes[hash & {n_counters - 1}] | shiftrightunsigned(hash, {64 - HASH_BITS})"
@@ -30,14 +32,15 @@ def built_in_summaries(texts: DataFrame, min_percent: int, n_counters: int) -> D
         "struct(key, line_no) AS place",
         f"sort_array(array_distinct(transform({hashes}, hash -> coalesce({rank}, 0L)))) AS ranks",
     )
-    prefix = f"slice(ranks, 1, size(ranks) - int(({min_percent}L * size(ranks) - 1) DIV 100))"
+    n_prefix = f"size(ranks) - int(({min_percent}L * size(ranks) - 1) DIV 100)"
     return ranked.selectExpr(
         "place",
         "xxhash64(ranks) AS set_id",
         "size(ranks) AS size",
         f"{_bitmap(128)} AS bits",
         f"if(size(ranks) > {SMALL_SET}, {_bitmap(64)}, NULL) AS half_bits",
-        f"transform({prefix}, rank -> int(rank & {2**31 - 1})) AS prefix",
+        f"transform(slice(ranks, 1, {n_prefix}), rank -> int(rank & {TOKEN_MASK})) AS prefix",
+        f"int(get(ranks, {n_prefix}) & {TOKEN_MASK}) AS next_token",
     )
 
 

@@ -7,8 +7,9 @@ from collections import Counter
 import pytest
 
 from matchform.llm.line_arrays import array_summaries
-from matchform.llm.line_dedup import deduplicate_lines
+from matchform.llm.line_dedup import PAIRED_SET, deduplicate_lines, join_sides
 from matchform.llm.line_summaries import built_in_summaries
+from matchform.llm.staging import stage
 from tests.helpers import tuples
 from tests.llm.corpora import CLASHING, documents, made_up_words, odd_rows, phrase
 
@@ -66,6 +67,38 @@ def test_array_summaries_remove_the_same_lines(spark):
     assert Counter(row[:2] + row[-2:] for row in tuples(cut)) == plain_dedup(rows, 80)
 
 
+def barely_similar(min_percent):
+    """Texts of two lines that share just enough words, or one too few. Their other words are rarer and come first."""
+    for larger in (1, 2, 3, 4, 9, 10, 27, PAIRED_SET - 1, PAIRED_SET, PAIRED_SET + 1, PAIRED_SET + 20):
+        for smaller in {larger, min(larger, PAIRED_SET), -(-min_percent * larger // 100)}:
+            enough = -(-min_percent * (larger + smaller) // (100 + min_percent))
+            for n_shared in (enough - 1, enough):
+                case = f"{larger}/{smaller}/{n_shared}"
+                yield "\n".join(
+                    " ".join(f"{case}:{place}{'' if place < n_shared else side}" for place in range(size))
+                    for side, size in (("a", larger), ("b", smaller))
+                )
+
+
+@pytest.mark.parametrize("min_percent, summarize", [(80, array_summaries), (30, built_in_summaries)])
+def test_joining_on_two_tokens_loses_no_match(spark, staged_plans, min_percent, summarize):
+    rows = [*corpus(), *enumerate(barely_similar(min_percent), 1000)]
+    cut = deduplicate_lines(documents(spark, rows), min_percent, summarize=summarize, common_token=2)
+    assert Counter(row[:2] + row[-2:] for row in tuples(cut)) == plain_dedup(rows, min_percent)
+
+
+def test_a_line_meets_no_more_others_as_a_corpus_outgrows_its_vocabulary(spark):
+    def meetings_per_line(n_lines, common_token):
+        text = "concat_ws(' ', transform(sequence(1, 12), place -> string(pmod(xxhash64(id, place), 3000)))) AS text"
+        sets = stage(built_in_summaries(spark.range(n_lines).selectExpr("id AS key", text), 80, 2**12))
+        probes, index = join_sides(sets, sets.select("set_id").limit(1), 80, common_token)
+        return probes.join(index, "token").count() / n_lines
+
+    paired = meetings_per_line(32_000, common_token=16)
+    assert paired < 1.25 * meetings_per_line(2_000, common_token=16)
+    assert paired < meetings_per_line(32_000, common_token=10**6) / 20
+
+
 @pytest.mark.parametrize("summarize", [built_in_summaries, array_summaries])
 def test_texts_without_words_have_no_summaries(spark, summarize):
     texts = documents(spark, [(1, None), (2, " \n")]).selectExpr("doc_id AS key", "text")
