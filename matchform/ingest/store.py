@@ -33,6 +33,12 @@ def stamped(deliveries: DataFrame, origin: str, run_at: date | None = None) -> D
     return deliveries.selectExpr("*", f"{origin} AS origin", f"{moment} AS run_at")
 
 
+def imported(matches: DataFrame) -> DataFrame:
+    """Matches that no delivery brought, as rows of the match table."""
+    undelivered = ["CAST(NULL AS BIGINT) AS delivery_id", "CAST(NULL AS TIMESTAMP_NTZ) AS fetched_at"]
+    return stamped(matches.selectExpr("*", *undelivered), "'imported'")
+
+
 class MatchStore:
     """One row per match, split by season, with the rejected deliveries in a table beside it.
 
@@ -58,18 +64,21 @@ class MatchStore:
         columns = self.table.columns() if self.table.exists() else []
         return [name for name in columns if name not in (*DELIVERY_COLUMNS, *RECORD_COLUMNS)]
 
-    def accepted(self, feed: DataFrame, widen: bool = False) -> DataFrame:
-        """The complete deliveries with the extra columns that the table has or, to ``widen`` it, with all."""
+    def taken_columns(self, feed: DataFrame, widen: bool = False) -> list[str]:
+        """The feed's extra columns that the table has or, to ``widen`` it, all of them."""
         stored = {name.lower() for name in self.extra_columns()}
         extras = [name for name in extra_columns(feed) if widen or name.lower() in stored]
         if clashing := [name for name in extras if name.lower() in RECORD_COLUMNS]:
             raise ValueError(f"The feed's columns {clashing} have names that the match table uses itself")
-        return accepted(feed, extras)
+        return extras
+
+    def accepted(self, feed: DataFrame, widen: bool = False) -> DataFrame:
+        """The complete deliveries with their ``taken_columns``."""
+        return accepted(feed, self.taken_columns(feed, widen))
 
     def import_matches(self, matches: DataFrame) -> None:
         """Start the table from matches that were collected elsewhere."""
-        undelivered = ["CAST(NULL AS BIGINT) AS delivery_id", "CAST(NULL AS TIMESTAMP_NTZ) AS fetched_at"]
-        self.table.replace(stamped(matches.selectExpr(*MATCH_COLUMNS, *undelivered), "'imported'"))
+        self.table.replace(imported(matches.select(*MATCH_COLUMNS)))
 
     def ingest(self, feed: DataFrame, run_at: date, widen: bool = False) -> None:
         """One scheduled run on what had been fetched by then: a backfill if there is no table, else an update."""

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchform.concurrency import together
 from matchform.features.modeling import current_and_lagged
+from matchform.functions import sql
+from matchform.ingest.feed import extra_columns
 from matchform.jobs.training import train_forecaster
 from matchform.models.trees import TreeSettings
 from matchform.plans.inputs import workspace_with_matches
+from matchform.schema import MATCH_COLUMNS
 from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES
 from matchform.streaming.feed_quality import FeedQuality
 from matchform.streaming.ingest import ContinuousIngest
@@ -25,6 +28,14 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read()
 
 
+def stream_evolve_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after a continuous update that takes on the feed's extra columns, with each new row's delivery."""
+    workspace, feed = workspace_with_matches(spark, data_dir), MATCH_FEED.read_as_landed(spark, data_dir)
+    ContinuousIngest(workspace, widen=True).start(MATCH_FEED.stream(spark, data_dir)).awaitTermination()
+    stored = workspace.store.table.read().unionByName(feed.limit(0), allowMissingColumns=True)
+    return stored.select(*MATCH_COLUMNS, *map(sql.quoted, extra_columns(feed)), "delivery_id")
+
+
 def stream_match_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version of every match with the polls between which it held, kept current from the feed."""
     job = MatchVersions(Workspace.temporary(spark))

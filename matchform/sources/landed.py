@@ -1,6 +1,9 @@
 """The landed input tables of a data folder, read under declared schemas."""
 
+import re
+from collections.abc import Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -55,6 +58,13 @@ class LandedTable(NamedTuple):
             raise FileNotFoundError(f"Nothing has landed at {self.path(data_dir)}")
 
 
+def read_files(spark: SparkSession, uris: Iterable[str]) -> DataFrame:
+    """Some landed files, as ``input_file_name`` names them, with every column that any of them has."""
+    # A reader takes plain paths, and takes them as patterns.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in sorted(uris)]
+    return spark.read.option("mergeSchema", True).parquet(*paths)
+
+
 MATCH_FEED = LandedTable("match_feed", FEED_SCHEMA)
 STORED_MATCHES = LandedTable("stored_matches", MATCH_SCHEMA)
 FIXTURES = LandedTable("fixtures", FIXTURE_SCHEMA)

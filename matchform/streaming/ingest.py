@@ -6,11 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from matchform.concurrency import together
 from matchform.functions import sql
-from matchform.ingest.feed import DELIVERY_ORDER, IN_OWN_SEASON, IS_INCOMPLETE
+from matchform.functions.numeric import null_non_finite
+from matchform.ingest.feed import DELIVERY_ORDER, IN_OWN_SEASON, IS_INCOMPLETE, without_empty_extras
 from matchform.ingest.store import stamped
 from matchform.operators.bloom import absent_from
 from matchform.schema import MATCH_SCHEMA
-from matchform.sources.scratch import materialize_measuring
+from matchform.sources.landed import read_files
+from matchform.sources.scratch import materialize, materialize_measuring
 from matchform.sources.table import Table
 from matchform.streaming.runner import start
 from matchform.workspace import Workspace
@@ -25,9 +27,14 @@ class ContinuousIngest:
     stream began. So a micro-batch reads none of those rows, only the ids that other jobs have added since. Later
     corrections are ignored. The one case in which a row gives way is a poll that landed out of order with an even
     earlier delivery of a match that this stream added.
+
+    The stream fills the extra columns that the store has, and adds all others if it is to ``widen`` the store. Spark
+    fixes a stream's columns when it starts and those of its state for good, so the state only names each delivery's
+    file and undeclared columns are read from there. The provider can add one at any time, without a restart.
     """
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, widen: bool = False):
+        self._widen = widen
         self._checkpoint = workspace.checkpoint("ingest")
         self._store = workspace.store
         self._initial_ids = Table(workspace.spark, f"{self._checkpoint}/initial_ids")
@@ -39,6 +46,7 @@ class ContinuousIngest:
             f"if({IS_INCOMPLETE}, delivery_id, game_id) AS id",
             *DELIVERY_ORDER,
             f"{sql.struct(feed.columns)} AS delivery",
+            "nullif(input_file_name(), '') AS file",
         )
         if (marks := self._marks()) is not None:
             offers = offers.unionByName(marks, allowMissingColumns=True)
@@ -50,18 +58,33 @@ class ContinuousIngest:
 
     def write_batch(self, winners: DataFrame, name: str) -> None:
         """Store a micro-batch's new first deliveries and set its new incomplete rows aside."""
-        winners, measured = materialize_measuring(winners, n_displacing="count_if(displaces)")
-        deliveries = winners.select("delivery.*")
+        winners, measured = materialize_measuring(winners, n_displacing="count_if(displaces)", uris="collect_set(file)")
+        deliveries = self._with_undeclared(winners.select("delivery.*"), measured["uris"])
         together(
             self._store.spark,
             lambda: self._add(deliveries, measured["n_displacing"], name),
             lambda: self._store.set_aside(deliveries),
         )
 
+    def _with_undeclared(self, deliveries: DataFrame, uris: list[str]) -> DataFrame:
+        """Add the columns of the deliveries' files that the stream does not read and the store takes."""
+        declared = {name.lower() for name in deliveries.columns}
+        if not uris or not self._widen and declared.issuperset(map(str.lower, self._store.extra_columns())):
+            return deliveries
+        landed = read_files(deliveries.sparkSession, uris)
+        names = [name for name in self._store.taken_columns(landed, self._widen) if name.lower() not in declared]
+        if not names:
+            return deliveries
+        extras = null_non_finite(landed.select("delivery_id", *map(sql.quoted, names))).dropDuplicates(["delivery_id"])
+        return materialize(deliveries.join(extras, "delivery_id", "left"))
+
     def _add(self, deliveries: DataFrame, n_displacing: int, name: str) -> None:
         table = self._store.table
         by_others = table.written_since(int(self._initial_ids.last_batch())).where(f"NOT ({_IS_STREAMED})")
-        rows = absent_from(stamped(self._store.accepted(deliveries), "'streamed'"), by_others, "game_id")
+        offered = self._store.accepted(deliveries, self._widen)
+        if self._widen:
+            offered = without_empty_extras(offered)
+        rows = absent_from(stamped(offered, "'streamed'"), by_others, "game_id")
         if n_displacing:
             table.merge(rows, ["game_id"], batch=name)
         else:
@@ -83,8 +106,8 @@ def _new_winners(offers: DataFrame) -> DataFrame:
     An aggregation keeps this state, as it reduces a much polled match inside every task. A mark has no time, so it
     comes before all deliveries. The current timestamp identifies the micro-batch, also when it is replayed.
     """
-    first = F.min(F.struct(*DELIVERY_ORDER, "batch", "delivery")).alias("first")
+    first = F.min(F.struct(*DELIVERY_ORDER, "batch", "delivery", "file")).alias("first")
     by_id = offers.withColumn("batch", F.current_timestamp()).groupBy("is_rejected", "id")
     held = by_id.agg(first, F.min("batch").alias("first_batch"), F.max("batch").alias("this_batch"))
     won_now = held.where("first.batch = this_batch AND first.delivery IS NOT NULL")
-    return won_now.selectExpr("first.delivery", "first_batch != this_batch AS displaces")
+    return won_now.selectExpr("first.delivery", "first.file", "first_batch != this_batch AS displaces")
