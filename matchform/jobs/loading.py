@@ -6,10 +6,13 @@ from pyspark.sql import functions as F
 from matchform.concurrency import together
 from matchform.functions.numeric import null_non_finite
 from matchform.ingest.cleaning import clean_matches
-from matchform.ingest.feed import without_empty_extras
+from matchform.ingest.feed import DELIVERY_COLUMNS, without_empty_extras
+from matchform.ingest.store import RECORD_COLUMNS, imported
 from matchform.ingest.versions import version_history
+from matchform.operators.bloom import absent_from
 from matchform.schema import MATCH_COLUMNS
-from matchform.sources.match_csv import parse_lines
+from matchform.sources.csv_extras import with_extra_columns
+from matchform.sources.match_csv import headers_of, latest_exports, parse_lines
 from matchform.sources.scratch import materialize
 from matchform.sources.undeclared_csv import infer_and_load
 from matchform.workspace import Workspace
@@ -17,7 +20,28 @@ from matchform.workspace import Workspace
 
 def load_csv_lines(workspace: Workspace, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write the good lines as typed rows and set the bad ones aside with their text. Returns both as read back."""
-    parsed = materialize(parse_lines(lines))
+    return _write_lines(workspace, materialize(parse_lines(lines)))
+
+
+def append_csv_lines(workspace: Workspace, lines: DataFrame, widen: bool = False) -> int:
+    """Add the exported matches that the store lacks, and return how many. Stored rows and their files never change.
+
+    They fill the store's extra columns, and bring all their others if they are to ``widen`` it. Only the lines that
+    are stored decide a column's type, so a broken line cannot turn numbers into text. Values that do not fit a stored
+    column are refused, and then no match is added. All lines are also written as by ``load_csv_lines``.
+    """
+    table, parsed = workspace.store.table, materialize(parse_lines(lines))
+    _write_lines(workspace, parsed)
+    matches, stored_types = latest_exports(parsed.where("status = 'ok'"), "file_name", "line"), {}
+    if table.exists():
+        stored = table.read()
+        matches, stored_types = absent_from(matches, stored, "game_id"), dict(stored.dtypes)
+    reserved = (*DELIVERY_COLUMNS, *RECORD_COLUMNS)
+    widened = with_extra_columns(materialize(matches), headers_of(lines), stored_types, reserved, widen)
+    return table.append(imported(widened))
+
+
+def _write_lines(workspace: Workspace, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     good, bad = together(
         workspace.spark,
         lambda: workspace.table("csv_matches").replace(parsed.where("status = 'ok'").drop("line")),

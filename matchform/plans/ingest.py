@@ -12,6 +12,7 @@ from matchform.ingest import audit
 from matchform.ingest.feed import accepted, extra_columns, in_seasons, rejected, unseen_matches, with_unseen_deliveries
 from matchform.ingest.versions import as_known_at
 from matchform.jobs.loading import (
+    append_csv_lines,
     catch_up_by_year,
     load_csv_lines,
     load_undeclared_lines,
@@ -110,6 +111,13 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_undeclared_lines(Workspace.temporary(spark), MATCH_CSV_LINES.read(spark, data_dir))
 
 
+def append_csv_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after it has taken on the matches of the CSV exports, with their extra columns under inferred types."""
+    workspace = workspace_with_matches(spark, data_dir)
+    append_csv_lines(workspace, MATCH_CSV_LINES.read(spark, data_dir), widen=True)
+    return workspace.store.table.read().select(*MATCH_COLUMNS, *map(sql.quoted, workspace.store.extra_columns()))
+
+
 def export_matches_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored matches as read back from a CSV export."""
     return Workspace.temporary(spark).export("matches").replace(STORED_MATCHES.read(spark, data_dir))

@@ -73,9 +73,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_exports(good_lines: DataFrame) -> DataFrame:
+def latest_exports(good_lines: DataFrame, *more_columns: str) -> DataFrame:
     """One row per match. A season exported again sorts after the original, so its corrections win."""
-    return one_per_key(good_lines, ["game_id"], ["file_name", "line_no"]).select(*MATCH_COLUMNS)
+    return one_per_key(good_lines, ["game_id"], ["file_name", "line_no"]).select(*MATCH_COLUMNS, *more_columns)
 
 
 def headers_of(lines: DataFrame) -> DataFrame:

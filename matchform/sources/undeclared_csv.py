@@ -81,10 +81,10 @@ def _aligned(kept: DataFrame, headers: DataFrame, merged: DataFrame) -> DataFram
     places = sql.array(f"int(array_position(_names, {sql.text(name)})) - 1" for name in types)
     placed = lookup(kept, headers.selectExpr("file_name", f"CAST({places} AS ARRAY<INT>) AS places"), ["file_name"])
     values = (EXPORT_SPELLING.typed(f"get(fields, places[{at}])", kind) for at, kind in enumerate(types.values()))
-    return placed.selectExpr(*_PLACE, *values).toDF(*_distinct_names(["_file_name", "_line_no", *types]))
+    return placed.selectExpr(*_PLACE, *values).toDF(*distinct_names(["_file_name", "_line_no", *types]))
 
 
-def _distinct_names(names: Sequence[str]) -> Iterator[str]:
+def distinct_names(names: Sequence[str]) -> Iterator[str]:
     """Spark ignores the case of column names, so a name that is taken or empty gets a number."""
     taken = {""}
     for name in names:
