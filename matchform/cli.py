@@ -53,6 +53,12 @@ def _import_csv(workspace: Workspace, options: Namespace) -> None:
     workspace.store.import_matches(latest_exports(good))
 
 
+def _append_csv(workspace: Workspace, options: Namespace) -> None:
+    """add the matches of the CSV exports in --data that the match table lacks"""
+    n_added = loading.append_csv_lines(workspace, read_lines(workspace.spark, _data_dir(options)), options.widen)
+    print(f"Matches added: {n_added}")
+
+
 def _infer_csv(workspace: Workspace, options: Namespace) -> None:
     """load any CSV files in --data as one table, with types inferred from their values"""
     loading.load_undeclared_lines(workspace, read_lines(workspace.spark, _data_dir(options)))
@@ -179,7 +185,8 @@ def _stream(workspace: Workspace, options: Namespace) -> None:
         raise ValueError(f"NAME must be one of {', '.join(STREAMS)}")
     job, tables = STREAMS[options.name]
     inputs = [table.stream(workspace.spark, _data_dir(options), options.files_per_batch) for table in tables]
-    job(workspace).start(*inputs, every=options.every).awaitTermination()
+    settings = {"widen": options.widen} if job is ContinuousIngest else {}
+    job(workspace, **settings).start(*inputs, every=options.every).awaitTermination()
 
 
 def _compact(workspace: Workspace, options: Namespace) -> None:
@@ -201,6 +208,7 @@ def _query(workspace: Workspace, options: Namespace) -> None:
 JOBS: dict[str, Callable[[Workspace, Namespace], None]] = {
     "import": _import,
     "import-csv": _import_csv,
+    "append-csv": _append_csv,
     "infer-csv": _infer_csv,
     "ingest": _ingest,
     "repair": _repair,
@@ -249,7 +257,7 @@ def _parser() -> ArgumentParser:
     add("--output", required=True, help="the workspace folder")
     add("--data", help="the folder of landed tables")
     add("--run-at", type=datetime.fromisoformat, default=datetime.combine(date.today(), time()), help="default: today")
-    add("--widen", action="store_true", help="let ingest add the feed's extra columns to the match table")
+    add("--widen", action="store_true", help="let ingest, its stream and append-csv add columns to the match table")
     add("--since", type=date.fromisoformat, help="the cut-off of drift; default: the opening of the season")
     add("--windows", type=int, nargs="+", default=WINDOW_SIZES, help="the window sizes of form")
     add("--pairing", choices=PAIRINGS, default="match", help="mirror reproduces the legacy positional pairing")
