@@ -10,6 +10,7 @@ from matchform.functions.dates import season_label
 from matchform.ingest.feed import accepted, extra_columns, latest_versions
 from matchform.jobs.loading import load_csv_lines
 from matchform.schema import MATCH_COLUMNS
+from matchform.session import suit_wide_tables
 from matchform.sources.landed import MATCH_CSV_LINES, MATCH_FEED, STORED_MATCHES
 from matchform.sources.match_csv import latest_exports
 from matchform.sources.scratch import materialize
@@ -26,17 +27,20 @@ def stored_sides(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def written_modeling(spark: SparkSession, data_dir: str, lagged: bool = False) -> DataFrame:
     """The modeling table of the stored matches, written once for queries that read it several times."""
+    suit_wide_tables(spark)
     return materialize(modeling_table(STORED_MATCHES.read(spark, data_dir), lagged=lagged))
 
 
 def modeling_of_csv_lines(workspace: Workspace, data_dir: str) -> DataFrame:
     """The modeling table of the landed CSV exports, whose bad lines are set aside in the workspace."""
+    suit_wide_tables(workspace.spark)
     good, _ = load_csv_lines(workspace, MATCH_CSV_LINES.read(workspace.spark, data_dir))
     return modeling_table(materialize(latest_exports(good)))
 
 
 def modeling_of_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modeling table of the feed's latest versions, with all else that their deliveries say, and their season."""
+    suit_wide_tables(spark)
     feed = MATCH_FEED.read(spark, data_dir)
     extras = extra_columns(feed)
     latest = materialize(latest_versions(accepted(feed, extras)))
@@ -53,6 +57,7 @@ def workspace_with_matches(spark: SparkSession, data_dir: str) -> Workspace:
 
 def workspace_with_features(spark: SparkSession, data_dir: str) -> Workspace:
     """A temporary workspace that holds the modeling table of the stored matches."""
+    suit_wide_tables(spark)
     workspace = Workspace.temporary(spark)
     workspace.modeling.replace(modeling_table(STORED_MATCHES.read(spark, data_dir)))
     return workspace

@@ -28,6 +28,7 @@ from matchform.plans.inputs import (
     written_modeling,
 )
 from matchform.schema import LABEL, SIDE_KEY, feature_columns
+from matchform.session import suit_wide_tables
 from matchform.sources.landed import STORED_MATCHES
 from matchform.workspace import Workspace
 
@@ -210,6 +211,7 @@ def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pairing_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of least squares under the real and the legacy positional pairing of opponents."""
+    suit_wide_tables(spark)
     return pairing_errors(STORED_MATCHES.read(spark, data_dir))
 
 
