@@ -2,8 +2,9 @@
 
 from matchform.operators import narrowing
 from matchform.operators.arrow_tasks import keys_and_doubles
+from matchform.operators.quantiles import PIECE_VALUES, exact_quantiles
 from matchform.session import JIT_METHOD_BYTES, METHOD_LIMIT, suit_wide_tables
-from tests.helpers import tuples
+from tests.helpers import shuffled_rows, tuples
 
 
 def test_values_reach_python_as_one_column(spark):
@@ -29,3 +30,9 @@ def test_the_method_limit_is_set_only_where_none_was_chosen(spark):
     for session in (unset, chosen):
         suit_wide_tables(session)
     assert [session.conf.get(METHOD_LIMIT) for session in (unset, chosen)] == [JIT_METHOD_BYTES, "20000"]
+
+
+def test_a_long_column_travels_in_short_pieces(spark):
+    quartiles = exact_quantiles(spark.range(40_001).selectExpr("'league' AS league", "id AS xg"), ["xg"], ["league"])
+    assert tuples(quartiles) == [("league", "xg", 40_001, 0, 10_000, 20_000, 30_000)]
+    assert shuffled_rows(quartiles) >= 40_001 / PIECE_VALUES
