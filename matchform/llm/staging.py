@@ -1,20 +1,16 @@
 """Intermediate tables of the corpus jobs, written to the shared checkpoint folder."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from functools import wraps
-from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from matchform.sources import scratch
 from matchform.sources.formats import PARQUET
 from matchform.sources.scratch import scratch_folder, scratch_scope
 
-SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-# For each session that is writing: what the setting was when each of its running writes began, the earliest first.
-_settings_before: dict[SparkSession, list[str]] = {}
-_settings_lock = Lock()
+SHUFFLE_CLEANUP = scratch.SHUFFLE_CLEANUP
+_freeing_shuffles = scratch.freeing_shuffles
 
 
 def stage(rows: DataFrame) -> DataFrame:
@@ -42,18 +38,3 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
     with _freeing_shuffles(rows.sparkSession):
         PARQUET.writer(rows).mode("append").save(folder)
     return PARQUET.reader(rows.sparkSession).schema(rows.schema).load(folder)
-
-
-@contextmanager
-def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Turn the session's shuffle clean-up on. The last of several overlapping writes puts back what the first found."""
-    with _settings_lock:
-        _settings_before.setdefault(spark, []).append(spark.conf.get(SHUFFLE_CLEANUP))
-        spark.conf.set(SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        with _settings_lock:
-            spark.conf.set(SHUFFLE_CLEANUP, _settings_before[spark].pop())
-            if not _settings_before[spark]:
-                del _settings_before[spark]
