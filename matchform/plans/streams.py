@@ -11,7 +11,6 @@ from matchform.models.trees import TreeSettings
 from matchform.plans.inputs import workspace_with_matches
 from matchform.schema import MATCH_COLUMNS
 from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES
-from matchform.sources.scratch import materialize
 from matchform.streaming.feed_quality import FeedQuality
 from matchform.streaming.ingest import ContinuousIngest
 from matchform.streaming.live_odds import LiveOdds
@@ -69,7 +68,6 @@ def stream_predict_fixtures(spark: SparkSession, data_dir: str, settings: TreeSe
     """The predictions for the stream of fixtures, from a model that is saved before the stream starts."""
     workspace = Workspace.temporary(spark)
     modeling, lagged = current_and_lagged(STORED_MATCHES.read(spark, data_dir))
-    lagged = materialize(lagged)
     together(spark, lambda: train_forecaster(workspace, settings, lagged), lambda: workspace.modeling.replace(modeling))
     job = RequestScorer(workspace)
     job.start(FIXTURES.stream(spark, data_dir)).awaitTermination()

@@ -5,11 +5,15 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
+from matchform.models.trees import TreeSettings
+from matchform.plans.catalog import QUERIES
 from matchform.reports.drift import drift_since
 from matchform.settings import LOT_CELLS
 from matchform.sources import scratch
 from tests.helpers import assert_same_rows, session_settings
 
+FEW_STAGES = TreeSettings(n_stages=2)
+
 
 @pytest.fixture
 def tables_with(tmp_path, monkeypatch):
@@ -33,3 +37,8 @@ def test_drift_in_lots_of_columns_is_the_same_and_keeps_no_copy(spark, tables_wi
     with session_settings(spark, {LOT_CELLS.key: 300}):
         assert_same_rows(drift_since(rows, date(2024, 8, 1)), whole, tolerance=0)
     assert (whole.count(), tables_with("rising"), tables_with("distance")) == (6, 0, 3)
+
+
+def test_predicting_keeps_no_table_of_team_rows(spark, small_dir, tables_with):
+    assert QUERIES["predict_fixtures"](spark, small_dir, FEW_STAGES).count() > 0
+    assert tables_with("target_xg") == 0
