@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchform.concurrency import together
 from matchform.features.modeling import current_and_lagged
 from matchform.functions import sql
 from matchform.ingest.feed import extra_columns
@@ -10,7 +9,9 @@ from matchform.jobs.training import train_forecaster
 from matchform.models.trees import TreeSettings
 from matchform.plans.inputs import workspace_with_matches
 from matchform.schema import MATCH_COLUMNS
+from matchform.session import suit_wide_tables
 from matchform.sources.landed import FIXTURES, MATCH_FEED, STORED_MATCHES
+from matchform.sources.scratch import freeing_shuffles
 from matchform.streaming.feed_quality import FeedQuality
 from matchform.streaming.ingest import ContinuousIngest
 from matchform.streaming.live_odds import LiveOdds
@@ -67,9 +68,13 @@ def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_predict_fixtures(spark: SparkSession, data_dir: str, settings: TreeSettings = TreeSettings()) -> DataFrame:
     """The predictions for the stream of fixtures, from a model that is saved before the stream starts."""
     workspace = Workspace.temporary(spark)
+    suit_wide_tables(spark)
     modeling, lagged = current_and_lagged(STORED_MATCHES.read(spark, data_dir))
-    together(spark, lambda: train_forecaster(workspace, settings, lagged), lambda: workspace.modeling.replace(modeling))
-    job = RequestScorer(workspace)
+    # Each of these needs a few times the table's size on disk while it runs, so they take turns.
+    with freeing_shuffles(spark):
+        train_forecaster(workspace, settings, lagged)
+        workspace.modeling.replace(modeling)
+        job = RequestScorer(workspace)
     job.start(FIXTURES.stream(spark, data_dir)).awaitTermination()
     return job.predictions.read()
 

@@ -42,3 +42,8 @@ def test_drift_in_lots_of_columns_is_the_same_and_keeps_no_copy(spark, tables_wi
 def test_predicting_keeps_no_table_of_team_rows(spark, small_dir, tables_with):
     assert QUERIES["predict_fixtures"](spark, small_dir, FEW_STAGES).count() > 0
     assert tables_with("target_xg") == 0
+
+
+def test_the_request_stream_keeps_only_the_published_history(spark, small_dir, tables_with):
+    assert QUERIES["stream_predict_fixtures"](spark, small_dir, FEW_STAGES).count() > 0
+    assert tables_with("target_xg") == 2
