@@ -47,3 +47,8 @@ def test_predicting_keeps_no_table_of_team_rows(spark, small_dir, tables_with):
 def test_the_request_stream_keeps_only_the_published_history(spark, small_dir, tables_with):
     assert QUERIES["stream_predict_fixtures"](spark, small_dir, FEW_STAGES).count() > 0
     assert tables_with("target_xg") == 2
+
+
+def test_rescoring_keeps_no_copy_of_the_csv(spark, small_dir, tables_with):
+    assert QUERIES["rescore_from_modeling_csv"](spark, small_dir, FEW_STAGES).count() > 0
+    assert tables_with("target_xg") == 0
