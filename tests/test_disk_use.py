@@ -52,3 +52,8 @@ def test_the_request_stream_keeps_only_the_published_history(spark, small_dir, t
 def test_rescoring_keeps_no_copy_of_the_csv(spark, small_dir, tables_with):
     assert QUERIES["rescore_from_modeling_csv"](spark, small_dir, FEW_STAGES).count() > 0
     assert tables_with("target_xg") == 0
+
+
+def test_corrections_keep_no_working_tables(spark, small_dir, tables_with):
+    assert QUERIES["propagate_corrections"](spark, small_dir).where("merge_action = 'updated'").count() > 0
+    assert (tables_with("is_open"), tables_with("merge_action")) == (0, 1)
