@@ -22,7 +22,7 @@ from tests import plain_trees
 from tests.brute_force import mae
 
 NAMES = ["wide", "few", "copy", "noise", "constant"]
-SETTINGS = TreeSettings(n_trees=3, n_stages=5, mllib_forest_rows=0)
+SETTINGS = TreeSettings(n_trees=3, n_stages=5, mllib_forest_rows=0, mllib_boosting_rows=0)
 
 
 @pytest.fixture(scope="module")
@@ -99,3 +99,13 @@ def test_a_large_design_is_fitted_without_mllib_and_its_model_reloads(spark, tab
     scored = XgModel.load(spark, str(tmp_path)).predict(model.predict(table, "before"), "after").toPandas()
     assert scored.before.equals(scored.after)
     assert mae(scored.after, scored.label) < 0.7 * mae(scored.label.mean(), scored.label)
+
+
+def test_boosting_and_its_importances_equal_those_of_mllib(table, monkeypatch):
+    monkeypatch.setattr(growing, "STAGES_PER_COPY", 2)
+    vectors = VectorAssembler(inputCols=NAMES, outputCol="features").transform(table)
+    expected = trees.boosting_learner(SETTINGS, "label", "predicted").fit(vectors)
+    keyed = trees.keyed_values(table, NAMES, "label", SETTINGS.seed)
+    found = trees.large_boosting(keyed, table.count(), SETTINGS, "predicted")
+    np.testing.assert_allclose(predicted(found, table), predicted(expected, table), atol=1e-10)
+    np.testing.assert_allclose(found.featureImportances.toArray(), expected.featureImportances.toArray(), atol=1e-10)
