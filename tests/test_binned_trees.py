@@ -109,3 +109,11 @@ def test_boosting_and_its_importances_equal_those_of_mllib(table, monkeypatch):
     found = trees.large_boosting(keyed, table.count(), SETTINGS, "predicted")
     np.testing.assert_allclose(predicted(found, table), predicted(expected, table), atol=1e-10)
     np.testing.assert_allclose(found.featureImportances.toArray(), expected.featureImportances.toArray(), atol=1e-10)
+
+
+def test_a_pipeline_on_a_large_table_is_fitted_without_mllib(table, tmp_path):
+    forest = BinnedTrees(kind="forest", settings=asdict(replace(SETTINGS, forest_depth=4)), predictionCol="predicted")
+    with mock.patch.object(JavaEstimator, "_fit", side_effect=AssertionError):
+        Pipeline(stages=[MedianScaler(inputCols=NAMES), forest]).fit(table).save(str(tmp_path / "fitted"))
+    scored = PipelineModel.load(str(tmp_path / "fitted")).transform(table).select("label", "predicted").toPandas()
+    assert mae(scored.predicted, scored.label) < 0.7 * mae(scored.label.mean(), scored.label)
