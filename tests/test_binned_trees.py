@@ -20,6 +20,7 @@ from matchform.models.store import XgModel
 from matchform.models.trees import TreeModels, TreeSettings
 from tests import plain_trees
 from tests.brute_force import mae
+from tests.helpers import physical_plan
 
 NAMES = ["wide", "few", "copy", "noise", "constant"]
 SETTINGS = TreeSettings(n_trees=3, n_stages=5, mllib_forest_rows=0, mllib_boosting_rows=0)
@@ -101,6 +102,21 @@ def test_a_large_design_is_fitted_without_mllib_and_its_model_reloads(spark, tab
     assert mae(scored.after, scored.label) < 0.7 * mae(scored.label.mean(), scored.label)
 
 
+def test_both_learners_share_their_bins_and_score_without_vectors(table):
+    preprocessing = Preprocessing(dict.fromkeys(NAMES, Scaling(0, 1)), table.count())
+    design = Design(preprocessing.stage().transform(table), preprocessing, NAMES, "label")
+    settings, keyed = replace(SETTINGS, forest_depth=3, n_stages=2), trees.keyed_values(table, NAMES, "label", 42)
+    with mock.patch.object(growing.BinnedRows, "of", wraps=growing.BinnedRows.of) as binning:
+        models = TreeModels(design, settings)
+        fitted = {kind: getattr(models, kind)("predicted") for kind in trees.LARGE_LEARNERS}
+    assert binning.call_count == 1
+    for kind, model in fitted.items():
+        scored = model.transform(models.assembler.transform(design.rows)).select("predicted")
+        assert "UDF(" not in physical_plan(scored)
+        alone = trees.LARGE_LEARNERS[kind](keyed, preprocessing.n_train, settings, "predicted")
+        assert sorted(scored.toPandas().predicted) == sorted(predicted(alone, table))
+
+
 def test_boosting_and_its_importances_equal_those_of_mllib(table, monkeypatch):
     monkeypatch.setattr(growing, "STAGES_PER_COPY", 2)
     vectors = VectorAssembler(inputCols=NAMES, outputCol="features").transform(table)
