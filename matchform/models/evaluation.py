@@ -1,15 +1,14 @@
 """Yardsticks for the models: plain form as a forecast, and the effect of label leakage."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchform.concurrency import together
-from matchform.features.modeling import lag_features, modeling_table
-from matchform.features.sides import mispaired_sides
+from matchform.features.modeling import lag_features, modeling_rows, modeling_table
+from matchform.features.sides import mirrored_and_mispaired
 from matchform.features.timeline import SAME_VENUE, Timeline
 from matchform.functions import sql
 from matchform.models.linear import LinearModels
@@ -17,7 +16,7 @@ from matchform.models.preprocessing import Design
 from matchform.models.split import IS_TEST, with_split
 from matchform.operators.ordered import Trailing
 from matchform.schema import SIDE_KEY, WINDOW_SIZES
-from matchform.sources.scratch import materialize
+from matchform.sources.scratch import freeing_disk, materialize, small_table
 
 
 def held_out_predictions(design: Design, *stages: Transformer) -> DataFrame:
@@ -57,21 +56,24 @@ def pairing_errors(matches: DataFrame) -> DataFrame:
 
     Rows, labels and split are the same under both. ``n_mispaired`` counts the test rows given another match's side.
     """
-
-    def evaluate(pairing: str) -> DataFrame:
-        return _least_squares_errors(materialize(modeling_table(matches, pairing=pairing)), f"'{pairing}' AS pairing")
-
-    def count_mispaired() -> int:
-        return with_split(mispaired_sides(matches), label="xg").where(IS_TEST).count()
-
-    real, mirrored, n_mispaired = together(
-        matches.sparkSession, partial(evaluate, "match"), partial(evaluate, "mirror"), count_mispaired
-    )
+    real = _errors_of_written(modeling_table(matches), "'match' AS pairing")
+    with freeing_disk(matches.sparkSession):
+        sides, mispaired_sides = mirrored_and_mispaired(matches)
+        mirrored = _errors_of_written(modeling_rows(sides), "'mirror' AS pairing")
+        n_mispaired = with_split(mispaired_sides, label="xg").where(IS_TEST).count()
     mispaired = f"if(pairing = 'mirror', {n_mispaired}L, 0) AS n_mispaired"
     errors = ("train_mse", "mse", "mae", "baseline_mse")
     return real.unionByName(mirrored).selectExpr("pairing", "n_train", "n_test", mispaired, *errors)
 
 
+def _errors_of_written(modeling: DataFrame, heading: str) -> DataFrame:
+    """The one row of ``_least_squares_errors``. The table is on disk only while it is fitted and judged."""
+    spark = modeling.sparkSession
+    with freeing_disk(spark):
+        errors = _least_squares_errors(materialize(modeling.drop("league", "date", "opponent")), heading)
+        return small_table(spark, errors.collect(), errors.schema.toDDL())
+
+
 def _least_squares_errors(modeling: DataFrame, heading: str) -> DataFrame:
     design = Design.fit(modeling)
     linear = LinearModels.of(design)
