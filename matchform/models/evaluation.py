@@ -6,8 +6,7 @@ from pyspark.ml import PipelineModel, Transformer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchform.concurrency import together
-from matchform.features.modeling import lag_features, modeling_rows, modeling_table
+from matchform.features.modeling import current_and_lagged, modeling_rows, modeling_table
 from matchform.features.sides import mirrored_and_mispaired
 from matchform.features.timeline import SAME_VENUE, Timeline
 from matchform.functions import sql
@@ -38,16 +37,14 @@ def form_forecast_errors(sides: DataFrame, windows: Sequence[int] = WINDOW_SIZES
     )
 
 
-def leakage_errors(modeling: DataFrame) -> DataFrame:
-    """The test errors of least squares on a written modeling table as it is, and with its features lagged.
+def leakage_errors(matches: DataFrame) -> DataFrame:
+    """The test errors of least squares on the modeling table of some matches, as it is and with its features lagged.
 
     The gap between the two is the accuracy that comes from features containing the label.
     """
-    same_match, lagged = together(
-        modeling.sparkSession,
-        lambda: _least_squares_errors(modeling, "'same_match' AS feature_set"),
-        lambda: _least_squares_errors(materialize(lag_features(modeling)), "'lagged' AS feature_set"),
-    )
+    current, earlier = current_and_lagged(matches)
+    same_match = _errors_of_written(current, "'same_match' AS feature_set")
+    lagged = _errors_of_written(earlier, "'lagged' AS feature_set")
     return same_match.unionByName(lagged).drop("train_mse")
 
 

@@ -206,7 +206,8 @@ def walk_forward_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The errors of least squares with the match's own features and with lagged ones."""
-    return leakage_errors(written_modeling(spark, data_dir))
+    suit_wide_tables(spark)
+    return leakage_errors(STORED_MATCHES.read(spark, data_dir))
 
 
 def pairing_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
