@@ -48,7 +48,18 @@ def regression_factors(
 
 
 def _triangle_with_flags(block: np.ndarray) -> np.ndarray:
-    return _triangle(np.hstack([np.nan_to_num(block[:, :-1]), np.isnan(block[:, 1:-1]), block[:, -1:]]))
+    """Flags that are all 0 take no part in the decomposition, so complete rows cost no more than without gaps."""
+    gaps, factors = np.isnan(block[:, 1:-1]), []
+    has_gap = gaps.any(axis=1)
+    for part in (~has_gap, has_gap):
+        rows, flags = block[part], gaps[part]
+        if not np.isfinite(rows).all():
+            rows[:, :-1] = np.nan_to_num(rows[:, :-1])
+        flagged = np.flatnonzero(flags.any(axis=0))
+        narrow = _triangle(np.hstack([rows[:, :-1], flags[:, flagged], rows[:, -1:]]))
+        factors.append(np.zeros((len(narrow), block.shape[1] + gaps.shape[1])))
+        factors[-1][:, np.r_[: block.shape[1] - 1, block.shape[1] - 1 + flagged, -1]] = narrow
+    return _triangle(np.vstack(factors))
 
 
 def _triangle(block: np.ndarray) -> np.ndarray:
