@@ -7,6 +7,7 @@ zeroes a feature whose quartiles coincide. So the statistics are fitted here and
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.ml.feature import SQLTransformer
@@ -27,7 +28,8 @@ def feature_statistics(
     A feature is kept if at least half of all rows, and some training row, have a value in it. Its ``median``
     is that of the training values; ``q1``, ``q3`` and ``scale`` describe them after the gaps are filled.
     """
-    quantiles = exact_quantiles if exact else approximate_quantiles
+    # All rows are counted without reading a column, while counting the training rows would draw every row's split.
+    quantiles = partial(exact_quantiles, n_rows=None if by else rows.count()) if exact else approximate_quantiles
     training = quantiles(rows.where(IS_TRAIN), features, by, fill_with_median=True)
     present = present_counts(rows.select(*by, *map(sql.quoted, features)), by)
     fitted = {"median": "median", "q1": "q1", "q3": "q3", "scale": "if(q3 = q1, 1D, q3 - q1)"}
